@@ -1,7 +1,8 @@
 """Forecasting each tenant's gross payroll one month ahead.
 
-Most tenants are too small for a model of their own, so one regression is fitted across all of
-them. It predicts growth over the previous month from the calendar, which carries bonuses and
+Some tenants pay a bonus at the end of each quarter and others do not, so each gets its own
+quarter-end uplift. Most are too small for more than that, so one regression across all tenants
+does the rest. It predicts growth over the previous month from the uplift, from the half-yearly
 raises, and from how unusual that month was against the two before it.
 """
 
@@ -19,10 +20,12 @@ from wagemill.sources.scratch import materialize
 
 # Relative changes are clipped to this, so that one mistyped payroll cannot steer the fit.
 LARGEST_CHANGE = 0.5
+# A tenant's uplift is shrunk as if this many further payrolls had shown none.
+DOUBTING_PAYROLLS = 20
 REGULARIZATION = 1e-4
 
-# A tenant has one row per month, so the calendar bounds this window.
-_IN_TIME = "OVER (PARTITION BY company_id ORDER BY month)"
+# A tenant has one row per month, so the calendar bounds its windows.
+_IN_TIME = "PARTITION BY company_id ORDER BY month"
 
 
 def _change(value: str, base: str) -> str:
@@ -33,37 +36,56 @@ def _change(value: str, base: str) -> str:
 
 def _months_away(measure: str, distance: int) -> str:
     frame = f"RANGE BETWEEN {distance} FOLLOWING AND {distance} FOLLOWING"
-    return f"max({measure}) OVER (PARTITION BY company_id ORDER BY month {frame})"
+    return f"max({measure}) OVER ({_IN_TIME} {frame})"
+
+
+def _season(distance: int) -> str:
+    return f"if(pmod(month + {distance}, 3) = 2, 1 + uplift, 1)"
+
+
+def _plain_cost(distance: int) -> str:
+    return f"{_months_away('cost', distance)} / {_season(distance)}"
 
 
 FEATURES = {
-    "next_ends_quarter": "int(pmod(month + 1, 3) = 2)",
-    "next_starts_quarter": "int(pmod(month + 1, 3) = 0)",
+    "seasonal_step": _change(_season(1), _season(0)),
     "next_starts_half_year": "int(pmod(month + 1, 6) = 0)",
-    **{
-        f"{measure}_{back}_before": _change(_months_away(measure, -back), measure)
-        for measure in ("cost", "payrolls")
-        for back in (1, 2)
-    },
+    "cost_month_before": _change(_plain_cost(-1), _plain_cost(0)),
+    "cost_two_months_before": _change(_plain_cost(-2), _plain_cost(0)),
+    "staff_month_before": _change(_months_away("payrolls", -1), "payrolls"),
+    "staff_two_months_before": _change(_months_away("payrolls", -2), "payrolls"),
 }
 
 
-def forecast_costs(tables: Tables, held_out: bool = True) -> DataFrame:
-    """Forecast the latest month from earlier ones, for tenants that paid in the month before it.
-
-    ``actual_gross`` is given for comparison only. With ``held_out`` off, the model learns from
-    all months and forecasts the one after them.
-    """
+def _tenant_months(tables: Tables) -> DataFrame:
+    """Each tenant-month with what is known at its end, and with the ``next_cost`` to predict."""
     measures = f"{total('gross_salary')} AS cost", "count(*) AS payrolls"
-    months = materialize(
-        summarize(paid_months(tables), ["company_id", "month"], *measures).selectExpr(
+    earlier_pay = _months_away("cost / payrolls", -1)
+    evidence = f"if(pmod(month, 3) = 2 AND {earlier_pay} IS NOT NULL, payrolls, 0)"
+    weight = f"sum(evidence) OVER ({_IN_TIME}) + {DOUBTING_PAYROLLS}"
+    return (
+        summarize(paid_months(tables), ["company_id", "month"], *measures)
+        .selectExpr("*", f"{_change('cost / payrolls', earlier_pay)} AS rise")
+        .selectExpr("*", f"{evidence} AS evidence")
+        .selectExpr("*", f"sum(evidence * rise) OVER ({_IN_TIME}) / ({weight}) AS uplift")
+        .selectExpr(
             "*",
-            f"count(*) {_IN_TIME} AS history_months",
+            f"count(*) OVER ({_IN_TIME}) AS history_months",
             f"{_months_away('cost', 1)} AS next_cost",
             *(f"{feature} AS {name}" for name, feature in FEATURES.items()),
         )
     )
-    origin = (months.selectExpr("max(month)").first()[0] or 0) - held_out
+
+
+def forecast_costs(tables: Tables, held_out: bool = True) -> DataFrame:
+    """Forecast the latest month from earlier ones, for tenants that paid in the month before it.
+
+    ``actual_gross`` is given for comparison only. With ``held_out`` off, the model learns from
+    all months and forecasts the one after them.
+    """
+    months = materialize(_tenant_months(tables))
+    latest = months.selectExpr("max(month)").first()[0] or 0
+    origin = latest - 1 if held_out else latest
     months = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(months)
 
     # The cost of a larger staff is steadier, so it says more about the common pattern.
@@ -71,11 +93,11 @@ def forecast_costs(tables: Tables, held_out: bool = True) -> DataFrame:
         "features", f"{_change('next_cost', 'cost')} AS label", "sqrt(payrolls) AS weight"
     )
     current = months.filter(f"month = {origin}")
-    if not examples.selectExpr("min(label) < max(label)").first()[0]:
-        predicted = current.selectExpr("*", "0D AS prediction")
-    else:
+    if examples.selectExpr("min(label) < max(label)").first()[0]:
         regression = LinearRegression(weightCol="weight", regParam=REGULARIZATION, solver="normal")
         predicted = regression.fit(examples).transform(current)
+    else:
+        predicted = current.selectExpr("*", "0D AS prediction")
     return predicted.selectExpr(
         "company_id",
         "history_months",

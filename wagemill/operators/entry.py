@@ -196,7 +196,7 @@ def _store(tables: Tables, added: Mapping[str, Entries], result: DataFrame | Non
     return Change(result=result, appended=appended, rejects=rejects)
 
 
-def enter(tables: Tables, feed: DataFrame, *names: str) -> Change:
+def enter(tables: Tables, feed: DataFrame, names: Sequence[str]) -> Change:
     """Apply the add requests of any set of types as one load. Gives each request's outcome."""
     added = judge_entries(tables, feed, *names)
     return _store(tables, added, union_all(entries.outcomes() for entries in added.values()))
@@ -204,7 +204,7 @@ def enter(tables: Tables, feed: DataFrame, *names: str) -> Change:
 
 def onboard_tenants(tables: Tables, feed: DataFrame) -> Change:
     """Enter companies with their departments, job titles, users, employees and contracts."""
-    return enter(tables, feed, *ONBOARDING_TYPES)
+    return enter(tables, feed, ONBOARDING_TYPES)
 
 
 def load_pay_rules(tables: Tables, feed: DataFrame) -> Change:
@@ -220,14 +220,14 @@ def load_pay_rules(tables: Tables, feed: DataFrame) -> Change:
 
 def hire_employees(tables: Tables, feed: DataFrame) -> Change:
     """Hire into stored tenants. Gives the new employees."""
-    change = enter(tables, feed, "add_employee")
+    change = enter(tables, feed, ["add_employee"])
     hired = change.appended[EMPLOYEES.name].drop("birth_date", "marital_status")
     return replace(change, result=hired)
 
 
 def add_contracts(tables: Tables, feed: DataFrame) -> Change:
     """Start active contracts for stored employees; earlier ones stay. Gives the new contracts."""
-    change = enter(tables, feed, "add_contract")
+    change = enter(tables, feed, ["add_contract"])
     return replace(change, result=change.appended[CONTRACTS.name])
 
 

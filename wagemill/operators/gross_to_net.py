@@ -17,7 +17,7 @@ from wagemill.functions.money import EXACT_AMOUNT, STORED_AMOUNT, WITHHELD_SHARE
 from wagemill.functions.periods import VALID_PERIOD
 from wagemill.operators.ledgers import LEDGERS, ledger_month_totals, reject_unknown_types
 from wagemill.operators.pay_rules import with_statutory_rate, with_tax_slab
-from wagemill.operators.requests import reject
+from wagemill.operators.requests import reject, requests_of
 from wagemill.operators.salaries import salaries
 from wagemill.relational.keyed import lookup
 from wagemill.schema import FIGURES, PERIOD, RATES, SLABS, Tables
@@ -32,6 +32,7 @@ INCOMPLETE_RUN = f"({any_null('payroll_id', *PAY_ITEMS.values())} OR NOT {VALID_
 
 # A gross too large for its type becomes null. No slab could hold it anyway.
 GROSS = f"try_cast(contract_salary + taxable_allowances AS {EXACT_AMOUNT}) AS gross"
+_EXACT_TAX = "decimal(35,10)"
 _TAX = f"gross * {WITHHELD_SHARE}"
 _NET = f"gross - {_TAX} + (untaxed_allowances - deductions)"
 
@@ -74,6 +75,18 @@ def price_requests(tables: Tables, requests: DataFrame) -> DataFrame:
     return _priced(tables, reject(rows, UNKNOWN_EMPLOYEE="(employer_id = company_id) IS NOT TRUE"))
 
 
+def payslip_steps(tables: Tables, feed: DataFrame) -> DataFrame:
+    """Every step of the formula for each payroll request that can be priced."""
+    priced = price_requests(tables, requests_of(feed, "run_payroll")).filter("outcome IS NULL")
+    return priced.selectExpr(
+        *("request_seq", "employee_id", *PERIOD),
+        *("base_salary", "contract_id", "contract_salary", "taxable_allowances", "gross_salary"),
+        *("slab_id", "tax_rate", f"CAST(gross * tax_rate * 0.01 AS {_EXACT_TAX}) AS income_tax"),
+        *("statutory_rate", f"CAST(gross * statutory_rate AS {_EXACT_TAX}) AS contribution"),
+        *("total_tax", "deductions", "untaxed_allowances", "net_salary"),
+    )
+
+
 def price_months(tables: Tables, months: DataFrame) -> DataFrame:
     """Price distinct employee-months with valid periods, from the pay items in the ledgers."""
     rows = (

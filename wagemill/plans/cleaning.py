@@ -12,10 +12,23 @@ from wagemill.plans.runner import apply_to_tables
 from wagemill.schema import ATTENDANCE, COMPANIES, CONTRACTS, DEFINITIONS, EMPLOYEES, LOGS, Table
 
 
+def dedupe_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    kind: str | None = None,
+    out_dir: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Keep one row per business key in any one table, or in one kind of definitions."""
+    options = {"table_name": table, "kind": kind, "as_of": as_of}
+    return apply_to_tables(duplicates.dedupe_table, spark, data_dir, out_dir, **options)
+
+
 def _dedupe(
     table: Table, shown: Sequence[str], spark: SparkSession, data_dir: str, out_dir: str | None
 ) -> DataFrame:
-    kept = apply_to_tables(duplicates.dedupe_table, spark, data_dir, out_dir, table_name=table.name)
+    kept = dedupe_table(spark, data_dir, table.name, out_dir=out_dir)
     return kept.selectExpr(table.id, *shown, "removed")
 
 

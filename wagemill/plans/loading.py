@@ -31,6 +31,14 @@ def dataset_load(
     return loading.load_summary(tables, change.reports, snapshot)
 
 
+def dataset_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a version that holds all its tables itself, sorted for reads by month and company.
+
+    Afterwards the earlier versions can be retired, and with them the rows that were erased.
+    """
+    return apply_to_tables(loading.compact, spark, data_dir, out_dir)
+
+
 def text_import(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +53,17 @@ def text_import(
     return publish(change, Dataset(spark, data_dir), out_dir, "text_import", dump=dump_dir)[table]
 
 
+def entry_load(
+    spark: SparkSession,
+    data_dir: str,
+    request_types: Sequence[str],
+    out_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Apply the add requests of any chosen types, such as add_user, as one load."""
+    return apply_requests(entry.enter, spark, data_dir, out_dir, strict, names=request_types)
+
+
 def tenant_onboarding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -42,6 +42,10 @@ SELECT table_name, rows_read, rows_read - different AS rows_repeated,
 FROM ({union(map(_load_counts, ID_COLUMNS))})
 """
 
+DATASET_COMPACTION = union(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in ID_COLUMNS
+)
+
 
 def _screened(types: tuple[str, ...], missing: str, oversized: str, has_parents: str) -> str:
     return f"""(SELECT r.*, CASE

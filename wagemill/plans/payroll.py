@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.operators import ledgers, pay_run, salaries, take_home, tax_reports
+from wagemill.operators import gross_to_net, ledgers, pay_run, salaries, take_home, tax_reports
 from wagemill.plans.runner import apply_requests, apply_to_tables
 from wagemill.sources.dataset import Dataset
 
@@ -43,6 +43,12 @@ def payroll_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return apply_to_tables(pay_run.backfill, spark, data_dir, out_dir)
 
 
+def payslip_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each payroll request's pay step by step, from base salary to net."""
+    dataset = Dataset(spark, data_dir)
+    return gross_to_net.payslip_steps(dataset, dataset.feed)
+
+
 def back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each employee would be owed if their stored months were paid under today's terms."""
     return pay_run.back_pay(Dataset(spark, data_dir))

@@ -50,7 +50,7 @@ def figures(success: str) -> str:
 
 
 PRICED_REQUESTS = _priced(f"""
-    SELECT r.*, s.contract_salary, s.contract_id AS paying_contract,
+    SELECT r.*, s.base_salary, s.contract_salary, s.contract_id AS paying_contract,
         bonus_amount AS taxed, meal_amount AS untaxed, deduction_amount AS withheld,
         CASE WHEN r.payroll_id IS NULL OR meal_amount IS NULL OR bonus_amount IS NULL
             OR deduction_amount IS NULL OR NOT {VALID_PERIOD}
@@ -119,6 +119,17 @@ FROM (
 )
 """
 
+PAYSLIP_STEPS = f"""
+SELECT request_seq, employee_id, period_year, period_month, base_salary,
+    paying_contract AS contract_id, contract_salary, taxed AS taxable_allowances,
+    gross::DECIMAL(15,2) AS gross_salary,
+    {slab_for("j.company_id", "j.gross", "slab_id")} AS slab_id, slab_rate AS tax_rate,
+    (gross * slab_rate * 0.01)::DECIMAL(35,10) AS income_tax, statutory_rate,
+    (gross * statutory_rate)::DECIMAL(35,10) AS contribution, tax::DECIMAL(15,2) AS total_tax,
+    withheld AS deductions, untaxed AS untaxed_allowances, net::DECIMAL(15,2) AS net_salary
+FROM {PRICED_REQUESTS} j WHERE outcome IS NULL
+"""
+
 _ATTENDED_MONTHS = f"""
     SELECT DISTINCT fk_employee_id AS employee_id, record_year AS period_year,
         record_month AS period_month

@@ -32,6 +32,9 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

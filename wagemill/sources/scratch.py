@@ -7,8 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -42,4 +46,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = fresh_folder(spark, "step")
     write_unmarked(rows, folder)
+    _intermediates.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Remove the folders that ``materialize`` has made in this process, and nothing else.
+
+    Results that jobs have returned may read from them, so call this once those are consumed.
+    Published data sets never depend on them.
+    """
+    while _intermediates:
+        Location(spark, _intermediates.pop()).remove()

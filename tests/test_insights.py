@@ -67,6 +67,13 @@ def test_people_are_counted_within_five_percent(dataset):
         assert grain == ("all" if year is None else "year" if month is None else "month")
 
 
+def test_repeating_and_reordering_payrolls_changes_no_count_of_people(large):
+    payrolls = large["payroll_summary"]
+    repeated = {**large, "payroll_summary": payrolls.union(payrolls).repartition(5)}
+    shown = "period_year", "period_month", "people"
+    assert tuples_of(distinct_people_paid(repeated), *shown) == tuples_of(distinct_people_paid(large), *shown)
+
+
 def test_the_forecast_beats_last_months_cost_without_seeing_the_test_month(large):
     costs = f"""SELECT fk_company_id, count(DISTINCT {MONTH}) FILTER ({MONTH} < {LATEST_MONTH}),
             coalesce(sum(gross_salary) FILTER ({MONTH} = {LATEST_MONTH}), 0),

@@ -14,7 +14,7 @@ from wagemill.functions.money import total
 from wagemill.functions.values import same_names, table_row
 from wagemill.operators.audit import removal_logs
 from wagemill.operators.ledgers import LEDGERS
-from wagemill.operators.links import children_of
+from wagemill.operators.links import children_of, eligible_parents
 from wagemill.relational.keyed import BROADCAST_ROWS, lookup_with_nulls, summarize, union_all
 from wagemill.schema import (
     COMPANIES,
@@ -61,30 +61,30 @@ class Cleaning:
     def __init__(self, table: Table, rows: DataFrame, scope: str = "true"):
         self.table = table
         groups = materialize(_duplicate_groups(table, rows, scope))
-        self._marked = lookup_with_nulls(rows, groups, table.business_key)
+        marked = lookup_with_nulls(rows, groups, table.business_key)
         if groups.count() > BROADCAST_ROWS:
             # This join shuffles the table, so it is done once and not for every output.
-            self._marked = materialize(self._marked)
+            marked = materialize(marked)
+        self._alone = marked.filter("kept_id IS NULL")
+        copies = f"count(*) - int(kept_id = {table.id}) AS copies"
+        self._grouped = materialize(summarize(marked.filter("removed > 0"), marked.columns, copies))
 
     @cached_property
     def survivors(self) -> DataFrame:
         """The rows that stay, each with the number of others ``removed`` from its group."""
-        alone, first = "kept_id IS NULL", f"kept_id = {self.table.id}"
-        if self.table.holds_copies:
-            kept = self._marked.filter(alone).union(self._marked.filter(first).distinct())
-        else:
-            kept = self._marked.filter(f"{alone} OR {first}")
+        kept = union_all([self._alone, self._grouped.filter(f"kept_id = {self.table.id}")])
         return kept.selectExpr(*self.table.columns, "coalesce(removed, 0) AS removed")
 
     @cached_property
     def removed(self) -> DataFrame:
         """Each distinct removed row, its group's ``kept_id`` and how many ``copies`` of it go."""
-        if not self.table.holds_copies:
-            later = self._marked.filter(f"kept_id <> {self.table.id}")
-            return later.selectExpr(*self.table.columns, "kept_id", "1L AS copies")
-        grouped = self._marked.filter("kept_id IS NOT NULL")
-        copies = f"count(*) - int(kept_id = {self.table.id}) AS copies"
-        return summarize(grouped, [*self.table.columns, "kept_id"], copies).filter("copies > 0")
+        return self._grouped.filter("copies > 0").drop("removed")
+
+    @cached_property
+    def id_map(self) -> DataFrame:
+        """The removed rows whose id disappears, with ``table_name`` and that ``removed_id``."""
+        named = f"'{self.table.name}' AS table_name", f"{self.table.id} AS removed_id"
+        return self._grouped.selectExpr("*", *named).filter("removed_id <> kept_id")
 
 
 def _clean(tables: Tables, chosen: Iterable[Table], **scopes: str) -> dict[str, Cleaning]:
@@ -214,24 +214,15 @@ def remove_all_duplicates(tables: Tables, as_of: datetime | None = None) -> Chan
     return _as_change(tables, cleanings, result, as_of)
 
 
-def _merge_table(table: Table, rows: DataFrame, id_maps: Tables) -> tuple[Cleaning, DataFrame]:
-    """Point the links at surviving parents, then clean. Also gives the ids that disappear."""
+def _merged(table: Table, rows: DataFrame, parents: Mapping[str, Cleaning]) -> Cleaning:
+    """Point the links at surviving parents, then clean."""
     values = same_names(*table.columns)
     for link in table.links:
-        moved = id_maps[link.parent]
-        if link.kind is not None:
-            moved = moved.filter(f"kind = '{link.kind}'")
+        moved = eligible_parents(parents[link.parent].id_map, link)
         moved = moved.selectExpr(f"removed_id AS {link.column}", f"kept_id AS new_{link.column}")
         rows = rows.join(moved, link.column, "left")
         values[link.column] = f"coalesce(new_{link.column}, {link.column})"
-    cleaning = Cleaning(table, rows.selectExpr(*table_row(table, values)))
-    id_map = cleaning.removed.filter(f"kept_id <> {table.id}").selectExpr(
-        f"'{table.name}' AS table_name",
-        f"{table.id} AS removed_id",
-        "kept_id",
-        *(["kind"] if table is DEFINITIONS else []),
-    )
-    return cleaning, materialize(id_map)
+    return Cleaning(table, rows.selectExpr(*table_row(table, values)))
 
 
 def merge_duplicates(tables: Tables, as_of: datetime | None = None) -> Change:
@@ -240,10 +231,10 @@ def merge_duplicates(tables: Tables, as_of: datetime | None = None) -> Change:
     Merging two companies can make their employees duplicates, and those employees' months in turn.
     """
     spark = tables[COMPANIES.name].sparkSession
-    cleanings, id_maps = {}, {}
+    cleanings: dict[str, Cleaning] = {}
     for generation in GENERATIONS:
-        steps = [partial(_merge_table, table, tables[table.name], id_maps) for table in generation]
-        for table, (cleaning, id_map) in zip(generation, in_parallel(spark, steps)):
-            cleanings[table.name], id_maps[table.name] = cleaning, id_map
-    id_map = union_all(id_maps.values()).drop("kind")
+        steps = [partial(_merged, table, tables[table.name], cleanings) for table in generation]
+        cleanings.update({cleaning.table.name: cleaning for cleaning in in_parallel(spark, steps)})
+    mapping = "table_name", "removed_id", "kept_id"
+    id_map = union_all(cleaning.id_map.selectExpr(*mapping) for cleaning in cleanings.values())
     return _as_change(tables, cleanings, id_map, as_of, id_map=id_map)

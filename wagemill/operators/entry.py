@@ -14,6 +14,7 @@ from wagemill.functions.periods import whole_seconds
 from wagemill.functions.values import stored_as, table_row
 from wagemill.operators.attendance import hire_months, records_for_new_months
 from wagemill.operators.audit import logs_for
+from wagemill.operators.links import eligible_parents
 from wagemill.operators.requests import (
     BEFORE_FEED,
     Verdicts,
@@ -125,9 +126,7 @@ def reject_unknown_parent(
 ) -> DataFrame:
     """Reject the requests that link to a parent which, by its history, does not exist yet."""
     argument = argument or link.column.removeprefix("fk_")
-    if link.kind is not None:
-        parents = parents.filter(f"kind = '{link.kind}'")
-    known = parents.selectExpr(f"{link.parent_id} AS {argument}", "since")
+    known = eligible_parents(parents, link).selectExpr(f"{link.parent_id} AS {argument}", "since")
     is_unknown = f"NOT coalesce(since <= request_seq, {argument} IS NULL)"
     return reject(requests.join(known, argument, "left"), **{outcome: is_unknown}).drop("since")
 

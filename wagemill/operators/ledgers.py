@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wagemill.change import Change
 from wagemill.functions.logic import any_null
 from wagemill.functions.money import total
-from wagemill.functions.periods import MID_MONTH, VALID_PERIOD, period_of
+from wagemill.functions.periods import MID_MONTH, VALID_PERIOD, month_number_of, period_of
 from wagemill.operators.definitions import definitions_of
 from wagemill.operators.ids import generated_rows
 from wagemill.operators.requests import reject, reject_unless_in, requests_of, settle
@@ -125,17 +125,16 @@ def ledger_month_totals(tables: Tables) -> DataFrame:
     )
 
 
-def monthly_items(tables: Tables) -> DataFrame:
-    """The summed ``amount`` per employee, month, ledger (``kind``) and ``type_id``."""
-    entries = union_all(
+def ledger_entries(tables: Tables) -> DataFrame:
+    """The rows of both ledgers, with their month, their ledger as ``kind``, and ``type_id``."""
+    return union_all(
         tables[ledger.table.name].selectExpr(
             "fk_employee_id AS employee_id",
             *period_of(ledger.date_column),
+            f"{month_number_of(ledger.date_column)} AS month",
             f"'{ledger.name}' AS kind",
             f"{ledger.type_column} AS type_id",
             "amount",
         )
         for ledger in LEDGERS
     )
-    key = "employee_id", *PERIOD, "kind", "type_id"
-    return summarize(entries, key, f"{total('amount')} AS amount")

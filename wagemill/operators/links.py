@@ -11,6 +11,11 @@ from wagemill.relational.keyed import lookup, summarize, union_all
 from wagemill.schema import COMPANIES, DEFINITIONS, STORED_TABLES, Link, Table, Tables
 
 
+def eligible_parents(parents: DataFrame, link: Link) -> DataFrame:
+    """The rows of the parent table that ``link`` may name."""
+    return parents if link.kind is None else parents.filter(f"kind = '{link.kind}'")
+
+
 def parent_company(link: Link) -> str:
     """The column that ``with_parents`` adds for ``link``."""
     return f"_company_of_{link.column}"
@@ -24,9 +29,7 @@ def is_broken(link: Link) -> str:
 def with_parents(tables: Tables, rows: DataFrame, links: Sequence[Link]) -> DataFrame:
     """Add for each link the company that owns the parent, or null if it is not in ``tables``."""
     for link in links:
-        parents = tables[link.parent]
-        if link.kind is not None:
-            parents = parents.filter(f"kind = '{link.kind}'")
+        parents = eligible_parents(tables[link.parent], link)
         owner = COMPANIES.id if link.parent == COMPANIES.name else "fk_company_id"
         known = f"{link.parent_id} AS {link.column}", f"{owner} AS {parent_company(link)}"
         rows = rows.join(parents.selectExpr(*known), link.column, "left")

@@ -113,17 +113,20 @@ def close_months(tables: Tables, feed: DataFrame) -> Change:
     )
     verdicts = settle(closed, "COMMITTED")
 
-    paid = verdicts.accepted
-    change = _store(tables, paid)
-    after = change.applied_to(tables)
-    closing_reports = {
-        "register": reports.payroll_register(after, paid),
-        "audit_trail": reports.audit_trail(after, paid),
-        "pay_items": reports.pay_item_totals(after, reports.with_full_name(tables, paid)),
-    }
+    change = _store(tables, verdicts.accepted)
+    closing_reports = _closing_reports(change.applied_to(tables), verdicts.accepted)
     return replace(change, result=months, rejects=verdicts.rejects, reports=closing_reports)
 
 
+def _closing_reports(tables: Tables, paid: DataFrame) -> Tables:
+    types = paid.selectExpr("employee_id", *PERIOD, *ALLOWANCE_LEDGER.type_arguments)
+    return {
+        "register": reports.payroll_register(tables, paid),
+        "audit_trail": reports.audit_trail(tables, paid),
+        "pay_items": reports.pay_item_totals(tables, reports.with_full_name(tables, paid), types),
+    }
+
+
 def _latest_reruns(tables: Tables, feed: DataFrame) -> DataFrame:
     """Per stored payroll, the last payroll request that repeats its id, employee and month."""
     key = ["payroll_id", "employee_id", "company_id", *PERIOD]

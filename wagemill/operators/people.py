@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagemill.functions.logic import exprs
+from wagemill.functions.logic import exprs, first_that_applies
 from wagemill.functions.text import WELL_FORMED_NATIONAL_ID, folded
 from wagemill.operators.months import valid_payrolls
 from wagemill.operators.salaries import staff
@@ -20,7 +20,8 @@ IDENTITIES = {
         struct(birth_date, {folded("first_name")} AS given, {folded("last_name")} AS family))""",
 }
 
-# A sketch of 2**14 buckets counts with a standard error of about 0.8 percent.
+# A sketch keeps the 2**14 lowest hashes, whatever the order of the rows. It is exact up to that
+# many people, and has a standard error of about 0.8 percent beyond.
 SKETCH_BITS = 14
 
 
@@ -60,9 +61,13 @@ def distinct_people_paid(tables: Tables) -> DataFrame:
         valid_payrolls(tables).join(people, "employee_id"),
         PERIOD,
         "count(*) AS payrolls",
-        f"hll_sketch_agg(person, {SKETCH_BITS}) AS sketch",
+        f"theta_sketch_agg(person, {SKETCH_BITS}) AS sketch",
+    )
+    measures = (
+        "coalesce(sum(payrolls), 0) AS payrolls",
+        f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS})) AS people",
     )
-    measures = "coalesce(sum(payrolls), 0) AS payrolls", "hll_sketch_estimate(hll_union_agg(sketch)) AS people"
     periods = months.groupingSets([PERIOD, PERIOD[:1]], *PERIOD).agg(*exprs(*measures))
-    grain = "CASE WHEN period_year IS NULL THEN 'all' WHEN period_month IS NULL THEN 'year' ELSE 'month' END"
-    return union_all([periods, months.selectExpr(*measures)]).selectExpr(f"{grain} AS grain", "*")
+    wider = {"all": "period_year IS NULL", "year": "period_month IS NULL"}
+    grain = f"{first_that_applies(wider, 'month')} AS grain"
+    return union_all([periods, months.selectExpr(*measures)]).selectExpr(grain, "*")

@@ -1,15 +1,12 @@
 """The whole mixed feed, with the result it would have if each call were made in turn.
 
-Companies, definitions and rules are never removed, so they are settled first. Employees follow,
-then their contracts, then payrolls, then attendance, ledgers and logs. One thing points back: an
-erasure is blocked while the employee has a record under another company. So the blocked erasures
-are guessed, everything is traced, and the guess is corrected until it agrees with what follows
-from it. Each correction fixes the earliest wrong guess at least, so the outcome is exact.
+Companies, definitions and rules are never removed, so they are settled first. Employees,
+contracts and payrolls follow, and last come attendance, the ledgers and the log.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,222 +14,66 @@ from pyspark.sql import functions as F
 
 from wagemill.change import Change, combined
 from wagemill.functions.logic import any_null
-from wagemill.operators.entry import (
-    history_of,
-    judge_entries,
-    reject_unknown_parent,
-    stored_values,
-    unique_keys,
-)
+from wagemill.operators.entry import history_of, judge_entries, reject_unknown_parent
 from wagemill.operators.gross_to_net import INCOMPLETE_RUN
 from wagemill.operators.ledgers import LEDGERS
-from wagemill.operators.pay_run import PAID
-from wagemill.operators.replay.lives import IS_ALIVE, History, stored_lives, trace
-from wagemill.operators.replay.payrolls import (
-    EDIT_TYPES,
-    judge_payroll_requests,
-    payroll_changes,
-    trace_payrolls,
-)
-from wagemill.operators.replay.pricing import price_at_their_turn
-from wagemill.operators.replay.records import replay_allowances, replay_attendance, replay_deductions
+from wagemill.operators.replay import records
+from wagemill.operators.replay.course import ERASURE, RUN, Course, erasures_in, settled_course
+from wagemill.operators.replay.lives import IS_ALIVE, busiest_key
+from wagemill.operators.replay.payrolls import EDIT_TYPES, judge_payroll_requests, payroll_changes
 from wagemill.operators.requests import (
-    AFTER_FEED,
     ERROR_CODE,
     is_incomplete,
     is_oversized,
     is_type,
     reject,
     requests_of,
+    standing,
 )
 from wagemill.operators.updates import CORRECTION, JOB_CHANGE, SALARY_CHANGE, overwritten
-from wagemill.relational.keyed import among, not_among, summarize, union_all
-from wagemill.relational.timeline import as_of
+from wagemill.relational.keyed import not_among, union_all
 from wagemill.request_types import ADD_TYPES
-from wagemill.schema import (
-    ALLOWANCES,
-    ATTENDANCE,
-    COMPANIES,
-    CONTRACTS,
-    DEDUCTIONS,
-    DEFINITIONS,
-    EMPLOYEES,
-    LINKS,
-    PAYROLLS,
-    RATES,
-    SLABS,
-    Tables,
-)
+from wagemill.schema import COMPANIES, CONTRACTS, DEFINITIONS, EMPLOYEES, LINKS, Tables
 from wagemill.session import in_parallel
 from wagemill.sources.scratch import materialize
 
 JOURNAL_TABLE = "request_outcomes"
 
-_LASTING_TABLES = (COMPANIES, DEFINITIONS, SLABS, RATES)
-_LASTING_ADDS = tuple(call.name for call in ADD_TYPES if call.table in _LASTING_TABLES)
 _STAFF_ADDS = ("add_employee", "add_contract", "add_payroll")
-_CHANGES = (JOB_CHANGE, SALARY_CHANGE, CORRECTION, *EDIT_TYPES, "delete_employee", "delete_allowance")
-_RUN = "run_payroll"
-
-
-@dataclass(frozen=True)
-class _Course:
-    """How the feed runs if certain erasures are blocked. Standing requests are the applied ones."""
-
-    employees: History
-    about_staff: DataFrame
-    contracts: History
-    raises: DataFrame
-    payrolls: History
-
-
-def _standing(requests: DataFrame, *names: str) -> DataFrame:
-    return requests.filter(f"outcome IS NULL AND {is_type(*names)}")
-
-
-def _erasures(about_staff: DataFrame) -> DataFrame:
-    erasures = _standing(about_staff, "delete_employee")
-    return erasures.selectExpr("employee_id AS fk_employee_id", "request_seq")
+_LASTING_ADDS = tuple(call.name for call in ADD_TYPES if call.name not in _STAFF_ADDS)
+_CHANGES = (JOB_CHANGE, SALARY_CHANGE, CORRECTION, *EDIT_TYPES, ERASURE, "delete_allowance")
 
 
 def _screened(feed: DataFrame, known: Tables) -> DataFrame:
     """The requests about staff and pay, after the checks that no other such request can affect."""
     checked = *_STAFF_ADDS, *_CHANGES
-    type_ids = [argument for ledger in LEDGERS for argument in ledger.type_arguments]
+    type_links = {name: LINKS[led.type_column] for led in LEDGERS for name in led.type_arguments}
     no_post = f"{is_type(JOB_CHANGE)} AND {any_null('department_id', 'job_title_id')}"
     requests = reject(
-        requests_of(feed, *checked, _RUN),
+        requests_of(feed, *checked, RUN),
         MISSING_VALUE=f"{is_incomplete(*checked)} OR {no_post}",
         TOO_LARGE=is_oversized(*checked),
-        INVALID=f"{is_type(_RUN)} AND ({INCOMPLETE_RUN} OR {any_null(*type_ids)})",
-    ).selectExpr("*", f"if({is_type(*_STAFF_ADDS)}, company_id, NULL) AS linked_company_id")
-
-    links = [("fk_company_id", "linked_company_id"), ("fk_department_id",), ("fk_job_title_id",)]
-    links += [(led.type_column, name, "INVALID") for led in LEDGERS for name in led.type_arguments]
-    for column, *check in links:
-        requests = reject_unknown_parent(requests, known[LINKS[column].parent], LINKS[column], *check)
-    return materialize(requests.drop("linked_company_id"))
-
-
-def _with_employer(requests: DataFrame, employees: History, busiest: int) -> DataFrame:
-    """The requests that need their employee to exist, with the life that they meet."""
-    linking = is_type("add_contract", "add_payroll")
-    requests = requests.filter(f"{linking} OR {is_type(_RUN, JOB_CHANGE, 'delete_employee')}")
-    lives = among(employees.lives, requests, ["employee_id"]).selectExpr(
-        "employee_id",
-        "since AS request_seq",
-        "struct(since, until, fk_company_id, fk_job_title_id) AS employer",
-    )
-    is_absent = "(employer.until >= request_seq) IS NOT TRUE"
-    is_not_own = f"({is_absent} OR NOT employer.fk_company_id <=> company_id)"
-    judged = reject(
-        as_of(requests, lives, largest_group=busiest),
-        UNKNOWN_PARENT=f"{linking} AND {is_absent}",
-        UNKNOWN_EMPLOYEE=f"{is_type(_RUN)} AND {is_not_own}",
-        NOT_FOUND=f"NOT {linking} AND {is_not_own}",
-        BLOCKED=f"{is_type('delete_employee')} AND employer.until > request_seq",
-    )
-    return materialize(judged)
-
-
-def _judge_raises(requests: DataFrame, contracts: History, busiest: int) -> DataFrame:
-    raises = requests.filter(is_type(SALARY_CHANGE))
-    key = "employee_id", "company_id"
-    active = contracts.lives.filter("is_active = 1").selectExpr(
-        "fk_employee_id AS employee_id", "fk_company_id AS company_id", "since", "until"
-    )
-    begun = summarize(among(active, raises, key), [*key, "since AS request_seq"], "max(until) AS until")
-    met = as_of(raises, begun, largest_group=busiest)
-    return materialize(reject(met, NOT_FOUND="(until > request_seq) IS NOT TRUE").drop("until"))
-
-
-def _trace_course(
-    tables: Tables, known: Tables, requests: DataFrame, blocked: DataFrame, busiest: int
-) -> _Course:
-    def trace_adds(name: str, among_requests: DataFrame, removal: DataFrame) -> History:
-        table = EMPLOYEES if name == "add_employee" else CONTRACTS
-        adds = among_requests.filter(is_type(name))
-        return trace(table, tables[table.name], adds, stored_values(name), unique_keys(table), [removal], busiest)
-
-    unblocked = _standing(requests, "delete_employee").join(blocked, "request_seq", "left_anti")
-    removal = unblocked.selectExpr("employee_id", "company_id AS fk_company_id", "request_seq")
-    employees = trace_adds("add_employee", requests, removal)
-    about_staff = _with_employer(requests, employees, busiest)
-    contracts = trace_adds("add_contract", about_staff, _erasures(about_staff))
-    raises = _judge_raises(requests, contracts, busiest)
-
-    runs = price_at_their_turn(
-        about_staff.filter(is_type(_RUN)).withColumn("payment_status", F.lit(PAID)),
-        known,
-        _standing(about_staff, JOB_CHANGE),
-        contracts.lives,
-        _standing(raises, SALARY_CHANGE),
-        busiest,
-    )
-    adds = materialize(about_staff.filter(is_type("add_payroll")).unionByName(runs))
-    payrolls = trace_payrolls(tables, adds, requests, unique_keys(PAYROLLS), [_erasures(about_staff)], busiest)
-    return _Course(employees, about_staff, contracts, raises, payrolls)
-
-
-def _blocked_erasures(
-    tables: Tables, requests: DataFrame, erasures: DataFrame, traced: list[DataFrame]
-) -> DataFrame:
-    """The erasure requests that meet a record of their employee under another company.
-
-    ``traced`` are the lives of contracts and payrolls. New attendance and ledger rows always
-    belong to the employee's own company, so of those tables only the stored rows matter.
-    """
-    asked = _standing(requests, "delete_employee").selectExpr(
-        "request_seq", "employee_id AS fk_employee_id", "company_id AS fk_company_id"
+        INVALID=f"{is_type(RUN)} AND ({INCOMPLETE_RUN} OR {any_null(*type_links)})",
     )
-    deletions = _standing(requests, "delete_allowance").selectExpr(
-        "emp_allowance_id", "company_id AS fk_company_id", "request_seq"
-    )
-    lives = [
-        *traced,
-        stored_lives(tables[ATTENDANCE.name], erasures),
-        stored_lives(tables[DEDUCTIONS.name], erasures),
-        stored_lives(tables[ALLOWANCES.name], erasures, deletions),
-    ]
-    owner = "fk_employee_id", "fk_company_id"
-    records = among(union_all(rows.selectExpr(*owner, "since", "until") for rows in lives), asked, owner[:1])
-    # A record still counts for the very request that ends it.
-    steps = records.selectExpr(*owner, "stack(2, since, 1, try_add(until, 1), -1) AS (request_seq, step)")
-    steps = materialize(summarize(steps.dropna(), [*owner, "request_seq"], "sum(step) AS own"))
-    counted = as_of(asked, steps.selectExpr(owner[0], "request_seq", "own AS records"), "sum")
-    counted = as_of(counted, steps, "sum")
-    return materialize(counted.filter("records > coalesce(own, 0)").select("request_seq"))
-
 
-def _settled_course(tables: Tables, known: Tables, requests: DataFrame, busiest: int) -> _Course:
-    # The first guess supposes that every add succeeds and that nobody is erased.
-    nobody = _erasures(requests).filter("false")
-    supposed = _standing(requests, "add_contract", "add_payroll").selectExpr(
-        "employee_id AS fk_employee_id",
-        "company_id AS fk_company_id",
-        "request_seq AS since",
-        f"{AFTER_FEED} AS until",
-    )
-    stored = [stored_lives(tables[table.name], nobody) for table in (CONTRACTS, PAYROLLS)]
-    blocked = _blocked_erasures(tables, requests, nobody, [supposed, *stored])
-    while True:
-        course = _trace_course(tables, known, requests, blocked, busiest)
-        traced = [course.contracts.lives, course.payrolls.lives]
-        blocked = _blocked_erasures(tables, requests, _erasures(course.about_staff), traced)
-        found = course.about_staff.filter(f"{is_type('delete_employee')} AND NOT outcome <=> 'NOT_FOUND'")
-        compared = found.join(blocked.selectExpr("*", "'BLOCKED' AS follows"), "request_seq", "left")
-        if compared.filter("NOT outcome <=> follows").isEmpty():
-            return course
+    # Only an add links to its company. The other requests use it to find their row.
+    requests = requests.selectExpr("*", f"if({is_type(*_STAFF_ADDS)}, company_id, NULL) AS linked")
+    companies, definitions = known[COMPANIES.name], known[DEFINITIONS.name]
+    requests = reject_unknown_parent(requests, companies, LINKS["fk_company_id"], "linked")
+    for column in ("fk_department_id", "fk_job_title_id"):
+        requests = reject_unknown_parent(requests, definitions, LINKS[column])
+    for argument, link in type_links.items():
+        requests = reject_unknown_parent(requests, definitions, link, argument, "INVALID")
+    return materialize(requests.drop("linked"))
 
 
-def _staff_changes(course: _Course) -> Change:
-    moves = _standing(course.about_staff, JOB_CHANGE)
-    raises = _standing(course.raises, SALARY_CHANGE)
+def _staff_changes(course: Course) -> Change:
+    moves, raises = standing(course.about_staff, JOB_CHANGE), standing(course.raises)
     employees = overwritten(course.employees.lives.filter(IS_ALIVE), moves, JOB_CHANGE, "since")
     contracts = overwritten(course.contracts.lives.filter(IS_ALIVE), raises, SALARY_CHANGE, "since")
-    updates = course.about_staff.filter(is_type(JOB_CHANGE, "delete_employee"))
+    others = course.about_staff.filter(is_type(JOB_CHANGE, ERASURE))
     return Change(
-        result=union_all([course.employees.adds, course.contracts.adds, course.raises, updates]),
+        result=union_all([course.employees.adds, course.contracts.adds, course.raises, others]),
         replaced={
             EMPLOYEES.name: employees.drop("applied_seq"),
             CONTRACTS.name: contracts.drop("applied_seq"),
@@ -240,10 +81,24 @@ def _staff_changes(course: _Course) -> Change:
     )
 
 
-def _pay_changes(tables: Tables, course: _Course, requests: DataFrame, busiest: int) -> Change:
-    verdicts = judge_payroll_requests(course.payrolls, requests.filter(is_type(*EDIT_TYPES)), busiest)
-    change = payroll_changes(tables, course.payrolls, verdicts, _standing(course.about_staff, "delete_employee"))
-    return Change(verdicts.rows, change.replaced, change.appended)
+def _pay_changes(tables: Tables, course: Course, requests: DataFrame, busiest: int) -> Change:
+    edits = requests.filter(is_type(*EDIT_TYPES))
+    verdicts = judge_payroll_requests(course.payrolls, edits, busiest)
+    erasures = standing(course.about_staff, ERASURE)
+    change = payroll_changes(tables, course.payrolls, verdicts, erasures)
+    return replace(change, result=verdicts.rows)
+
+
+def _journal(changes: list[Change]) -> Change:
+    outcome = "coalesce(nullif(outcome, 'ADDED'), 'APPLIED') AS outcome"
+    entries = union_all(
+        change.result.selectExpr("request_seq", "request_type", outcome, ERROR_CODE)
+        for change in changes
+        if change.result is not None
+    )
+    journal = materialize(entries)
+    rejects = journal.filter("outcome <> 'APPLIED'")
+    return Change(result=journal, appended={JOURNAL_TABLE: journal}, rejects=rejects)
 
 
 def replay_feed(tables: Tables, feed: DataFrame, until_seq: int | None = None) -> Change:
@@ -260,27 +115,22 @@ def replay_feed(tables: Tables, feed: DataFrame, until_seq: int | None = None) -
     added = judge_entries(tables, feed, *_LASTING_ADDS)
     known = {name: history_of(tables, added, name) for name in added}
     requests = _screened(feed, known)
-    busiest = requests.count() + 1
-    course = _settled_course(tables, known, requests, busiest)
+    busiest = busiest_key(requests, "employee_id", "national_id", "contract_id", "payroll_id")
+    course = settled_course(tables, known, requests, busiest)
 
-    erasures = _erasures(course.about_staff)
-    hires = _standing(course.employees.adds, "add_employee")
-    paid = materialize(_standing(course.payrolls.adds, _RUN))
+    erasures = erasures_in(course.about_staff)
+    hires = standing(course.employees.adds)
+    paid = materialize(standing(course.payrolls.adds, RUN))
     changes = in_parallel(
         feed.sparkSession,
         [
             partial(_staff_changes, course),
             partial(_pay_changes, tables, course, requests, busiest),
-            partial(replay_attendance, tables, hires, paid, requests, erasures, busiest),
-            partial(replay_allowances, tables, paid, requests, erasures),
-            partial(replay_deductions, tables, paid, erasures),
+            partial(records.replay_attendance, tables, hires, paid, requests, erasures, busiest),
+            partial(records.replay_allowances, tables, paid, requests, erasures),
+            partial(records.replay_deductions, tables, paid, erasures),
         ],
     )
-    changes += [Change(e.verdicts.rows, appended={name: e.rows()}) for name, e in added.items()]
-
-    outcome = "coalesce(nullif(outcome, 'ADDED'), 'APPLIED') AS outcome"
-    judged = [change.result for change in changes if change.result is not None]
-    entry = "request_seq", "request_type", outcome, ERROR_CODE
-    journal = materialize(union_all(rows.selectExpr(*entry) for rows in judged))
-    recorded = Change(journal, appended={JOURNAL_TABLE: journal}, rejects=journal.filter("outcome <> 'APPLIED'"))
-    return combined(recorded, *changes)
+    for name, entries in added.items():
+        changes.append(Change(result=entries.verdicts.rows, appended={name: entries.rows()}))
+    return combined(_journal(changes), *changes)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from wagemill.functions.logic import translated
 from wagemill.functions.values import table_row
-from wagemill.operators.requests import AFTER_FEED, BEFORE_FEED
+from wagemill.operators.requests import AFTER_FEED, BEFORE_FEED, standing
 from wagemill.relational.keyed import lookup, summarize
+from wagemill.relational.ordered import largest_group_of
 from wagemill.relational.timeline import as_of, refusals
 from wagemill.schema import Table
 from wagemill.sources.scratch import materialize
@@ -26,9 +27,20 @@ class History:
     lives: DataFrame
 
 
+def busiest_key(requests: DataFrame, *keys: str) -> int:
+    """A bound on the requests and lives that share one value of any of the ``keys``.
+
+    Measuring it once spares every later step its own search for hot groups.
+    """
+    values = ", ".join(f"'{key}=' || {key}" for key in keys)
+    named = requests.selectExpr(f"explode(array_compact(array({values}))) AS value")
+    return 2 * largest_group_of(named, ["value"]) + 1
+
+
 def _until_first_of(rows: DataFrame, count: int) -> DataFrame:
-    ends = ", ".join(f"_end_{number}" for number in range(count))
-    return rows.selectExpr(f"* EXCEPT ({ends})", f"least({ends}, {AFTER_FEED}) AS until")
+    ends = [f"_end_{number}" for number in range(count)]
+    first = f"least({', '.join(ends)}, {AFTER_FEED})" if ends else AFTER_FEED
+    return rows.selectExpr("*", f"{first} AS until").drop(*ends)
 
 
 def stored_lives(stored: DataFrame, *removals: DataFrame) -> DataFrame:
@@ -43,7 +55,8 @@ def stored_lives(stored: DataFrame, *removals: DataFrame) -> DataFrame:
 def added_lives(rows: DataFrame, *removals: DataFrame, busiest: int | None = None) -> DataFrame:
     """New rows, which have a ``since``, with the first later removal as their ``until``."""
     for number, removal in enumerate(removals):
-        ends = removal.selectExpr(*removal.columns[:-1], "request_seq AS since", f"request_seq AS _end_{number}")
+        key = removal.columns[:-1]
+        ends = removal.selectExpr(*key, "request_seq AS since", f"request_seq AS _end_{number}")
         rows = as_of(rows, ends, "min", later=True, largest_group=busiest)
     return _until_first_of(rows, len(removals))
 
@@ -57,12 +70,8 @@ def trace(
     removals: Sequence[DataFrame],
     busiest: int | None = None,
 ) -> History:
-    """Admit the standing ``adds`` whose ``unique`` keys are free at their turn.
-
-    ``busiest`` bounds the number of requests and rows that share a key, if that is known.
-    """
-    standing = adds.filter("outcome IS NULL")
-    candidates = standing.selectExpr(*table_row(table, values), "request_seq AS since")
+    """Admit the standing ``adds`` whose ``unique`` keys are free at their turn."""
+    candidates = standing(adds).selectExpr(*table_row(table, values), "request_seq AS since")
     candidates = materialize(added_lives(candidates, *removals, busiest=busiest))
     holders = stored_lives(stored, *removals)
 

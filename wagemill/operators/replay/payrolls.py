@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wagemill.change import Change
 from wagemill.operators import audit
 from wagemill.operators.entry import stored_values, well_formed
-from wagemill.operators.replay.lives import IS_ALIVE, History, trace
+from wagemill.operators.replay.lives import IS_ALIVE, History, busiest_key, trace
 from wagemill.operators.requests import BEFORE_FEED, Verdicts, is_type, reject, settle
 from wagemill.operators.updates import AMENDABLE, AMENDMENT, amended
 from wagemill.relational.keyed import among, lookup, summarize, union_all
@@ -93,7 +93,7 @@ def replay_payroll_changes(tables: Tables, feed: DataFrame) -> Change:
     payroll's final state.
     """
     requests = materialize(well_formed(feed, "add_payroll", *EDIT_TYPES))
-    busiest = requests.count() + 1
+    busiest = busiest_key(requests, "payroll_id")
     adds, edits = requests.filter(is_type("add_payroll")), requests.filter(is_type(*EDIT_TYPES))
     history = trace_payrolls(tables, adds, edits, {"DUPLICATE_ID": [["payroll_id"]]}, busiest=busiest)
     verdicts = judge_payroll_requests(history, edits, busiest)

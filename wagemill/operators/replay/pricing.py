@@ -2,87 +2,98 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from wagemill.functions.money import RATE_SUM
 from wagemill.functions.values import stored_as
 from wagemill.operators.gross_to_net import GROSS, with_figures, with_requested_items
 from wagemill.operators.pay_rules import with_statutory_rate, with_tax_slab
-from wagemill.operators.requests import BEFORE_FEED
+from wagemill.operators.requests import BEFORE_FEED, standing
 from wagemill.operators.salaries import CONTRACT_SALARY, CONTRACT_TERMS
-from wagemill.relational.keyed import among, summarize, union_all
+from wagemill.relational.keyed import summarize, union_all
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.relational.timeline import as_of
 from wagemill.schema import CONTRACTS, DEFINITIONS, FIGURES, PERIOD, RATES, SLABS, Tables
 from wagemill.sources.scratch import materialize
 
 
-def _with_salary(
-    runs: DataFrame,
-    known: Tables,
-    moves: DataFrame,
-    contracts: DataFrame,
-    raises: DataFrame,
-    busiest: int,
-) -> DataFrame:
-    # An employee's contracts all end together, so the latest end singles out the current ones.
-    terms = ", ".join(CONTRACT_TERMS)
-    contract = f"struct(until, ~contract_id AS seniority, contract_id, since, fk_company_id, {terms})"
-    active = contracts.filter("is_active = 1").withColumnRenamed("fk_employee_id", "employee_id")
-    active = among(active, runs, ["employee_id"])
-    begun = summarize(active, ["employee_id", "since AS request_seq"], f"max({contract}) AS contract")
-    moves = moves.selectExpr("employee_id", "request_seq", "struct(request_seq, job_title_id) AS move")
-    rounded = ", ".join(f"{stored_as(term, CONTRACTS.field(term))} AS {term}" for term in CONTRACT_TERMS)
-    raises = raises.selectExpr(
-        "employee_id", "company_id AS payer_id", "request_seq", f"struct(request_seq, {rounded}) AS raise"
-    )
+class Terms(NamedTuple):
+    """What sets salaries over time: the contracts' lives, and accepted job and salary changes."""
+
+    contracts: DataFrame
+    moves: DataFrame
+    raises: DataFrame
 
-    runs = as_of(as_of(runs, moves, largest_group=busiest), begun, largest_group=busiest)
+
+def _with_base_salary(runs: DataFrame, known: Tables, terms: Terms, busiest: int) -> DataFrame:
+    move = "struct(request_seq, job_title_id) AS move"
+    moves = terms.moves.selectExpr("employee_id", "request_seq", move)
     title = "if(move.request_seq > employer.since, move.job_title_id, employer.fk_job_title_id)"
-    runs = runs.selectExpr("*", "contract.fk_company_id AS payer_id", f"{title} AS title_id")
     titles = known[DEFINITIONS.name].filter("kind = 'job_title'")
+    titles = titles.selectExpr("definition_id AS title_id", "since", "min_base_salary")
     return (
-        as_of(runs, raises, largest_group=busiest)
-        .join(titles.selectExpr("definition_id AS title_id", "since", "min_base_salary"), "title_id", "left")
-        .selectExpr(
-            f"* EXCEPT (contract_id, {terms})",
-            "if(since < request_seq, min_base_salary, NULL) AS base_salary",
-            "if(contract.until > request_seq, contract.contract_id, NULL) AS contract_id",
-            *(
-                f"if(raise.request_seq > contract.since, raise.{term}, contract.{term}) AS {term}"
-                for term in CONTRACT_TERMS
-            ),
-        )
-        .selectExpr("*", CONTRACT_SALARY)
+        as_of(runs, moves, largest_group=busiest)
+        .selectExpr("*", f"{title} AS title_id")
+        .join(titles, "title_id", "left")
+        .selectExpr(*runs.columns, "if(since < request_seq, min_base_salary, NULL) AS base_salary")
     )
 
 
+def _with_contract(runs: DataFrame, terms: Terms, busiest: int) -> DataFrame:
+    # An employee's contracts all end together, so the latest end singles out the current ones.
+    precedence = "until, ~contract_id AS seniority"
+    details = f"contract_id, since, fk_company_id, {', '.join(CONTRACT_TERMS)}"
+    contracts = summarize(
+        terms.contracts.filter("is_active = 1"),
+        ["fk_employee_id AS employee_id", "since AS request_seq"],
+        f"max(struct({precedence}, {details})) AS contract",
+    )
+    rounded = [f"{stored_as(term, CONTRACTS.field(term))} AS {term}" for term in CONTRACT_TERMS]
+    new_terms = f"struct(request_seq, {', '.join(rounded)}) AS raise"
+    raises = terms.raises.selectExpr("employee_id", "company_id AS payer", "request_seq", new_terms)
+
+    signed = as_of(runs, contracts, largest_group=busiest)
+    signed = signed.selectExpr("*", "contract.fk_company_id AS payer")
+    was_raised = "raise.request_seq > contract.since"
+    return as_of(signed, raises, largest_group=busiest).selectExpr(
+        *runs.columns,
+        "if(contract.until > request_seq, contract.contract_id, NULL) AS contract_id",
+        *(f"if({was_raised}, raise.{term}, contract.{term}) AS {term}" for term in CONTRACT_TERMS),
+    )
+
+
+def _book(level: str, place: str) -> str:
+    return f"struct(fk_company_id AS company, {level} AS level, {place} AS place)"
+
+
 def _rule_books(runs: DataFrame, known: Tables) -> DataFrame:
     """File the rules in books, and send each run to the books that hold the rules before it.
 
-    Book 0 of a company, and of the global rules, has the stored ones. Added rules are numbered as
-    they arrive, and filed in every aligned stretch of 1, 2, 4, ... numbers that contains theirs. The
-    first n of them are then the stretches that match the binary digits of n, so a run reads only
-    a handful of books however many rules were added.
+    Each company has one book of stored rules, and so have the global rules. Added rules are
+    numbered as they arrive, and filed in every aligned stretch of 1, 2, 4, ... numbers that holds
+    theirs. The first n of them are then the stretches that match the binary digits of n, so a run
+    reads only a handful of books however many rules were added.
     """
-    probes = runs.selectExpr(
-        "request_seq AS since", "gross", *PERIOD, "explode(array(company_id, NULL)) AS fk_company_id"
-    )
-    everything = union_all([probes.selectExpr("*", "true AS is_run"), known[SLABS.name], known[RATES.name]])
-    is_added = f"is_run IS NULL AND since > {BEFORE_FEED}"
-    added_rules = everything.filter(is_added).count()
-    numbered = with_preceding(everything, ["fk_company_id"], ["since"], {"n": Running("sum", f"int({is_added})")})
-
-    def book(size: str, place: str) -> str:
-        return f"struct(fk_company_id AS company, {size} AS size, {place} AS place)"
-
-    sizes = f"sequence(0, {added_rules.bit_length()})"
-    stored = f"array({book('-1', '0L')})"
-    containing = f"transform({sizes}, s -> {book('s', 'shiftright(coalesce(n, 0), s)')})"
-    digits = f"filter({sizes}, s -> bit_get(n, s) = 1)"
-    preceding = f"transform({digits}, s -> {book('s', 'shiftright(n, s) - 1')})"
-    books = f"CASE WHEN is_run THEN {stored} || {preceding} WHEN {is_added} THEN {containing} ELSE {stored} END"
-    return materialize(numbered.selectExpr("* EXCEPT (fk_company_id)", f"explode({books}) AS book"))
+    rules = union_all([known[SLABS.name], known[RATES.name]])
+    stored, added = rules.filter(f"since = {BEFORE_FEED}"), rules.filter(f"since > {BEFORE_FEED}")
+    owners = "explode(array(company_id, NULL)) AS fk_company_id"
+    probes = runs.selectExpr("request_seq AS since", "true AS is_run", "gross", *PERIOD, owners)
+    earlier_rules = {"n": Running("sum", "int(is_run IS NULL)")}
+    numbered = with_preceding(union_all([probes, added]), ["fk_company_id"], ["since"], earlier_rules)
+
+    levels = f"sequence(0, {added.count().bit_length()})"
+    stored_book = _book("-1", "0L")
+    containing = f"transform({levels}, k -> {_book('k', 'shiftright(coalesce(n, 0), k)')})"
+    digits = f"filter({levels}, k -> bit_get(n, k) = 1)"
+    preceding = f"transform({digits}, k -> {_book('k', 'shiftright(n, k) - 1')})"
+    books = f"if(is_run, array_append({preceding}, {stored_book}), {containing})"
+    filed = [
+        numbered.selectExpr("*", f"explode({books}) AS book"),
+        stored.selectExpr("*", f"{stored_book} AS book"),
+    ]
+    return materialize(union_all(filed).drop("fk_company_id"))
 
 
 def _rates_at_their_turn(runs: DataFrame, known: Tables) -> DataFrame:
@@ -101,20 +112,13 @@ def _rates_at_their_turn(runs: DataFrame, known: Tables) -> DataFrame:
     )
 
 
-def price_at_their_turn(
-    runs: DataFrame,
-    known: Tables,
-    moves: DataFrame,
-    contracts: DataFrame,
-    raises: DataFrame,
-    busiest: int,
-) -> DataFrame:
-    """Fill in the figures of payroll requests that carry the life of their ``employer``.
+def price_at_their_turn(runs: DataFrame, known: Tables, terms: Terms, busiest: int) -> DataFrame:
+    """Add the figures to payroll requests that carry the life of their ``employer``.
 
-    ``known`` holds the histories of definitions and rules, ``contracts`` the contracts' lives, and
-    ``moves`` and ``raises`` the accepted job and salary changes.
+    ``known`` holds the histories of definitions and rules.
     """
-    rows = _with_salary(with_requested_items(runs.drop(*FIGURES)), known, moves, contracts, raises, busiest)
+    rows = _with_base_salary(with_requested_items(runs), known, terms, busiest)
+    rows = _with_contract(rows, terms, busiest).selectExpr("*", CONTRACT_SALARY)
     rows = materialize(rows.selectExpr("*", GROSS))
-    rates = _rates_at_their_turn(rows.filter("outcome IS NULL"), known)
-    return with_figures(rows.join(rates, "request_seq", "left")).selectExpr(*runs.columns)
+    rates = _rates_at_their_turn(standing(rows), known)
+    return with_figures(rows.join(rates, "request_seq", "left")).selectExpr(*runs.columns, *FIGURES)

@@ -16,7 +16,7 @@ from wagemill.operators.attendance import EMPLOYEE_MONTH, TIME_WORKED
 from wagemill.operators.ids import generated_rows
 from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, Ledger, postings
 from wagemill.operators.replay.lives import IS_ALIVE, added_lives, stored_lives
-from wagemill.operators.requests import is_type, matched_rows, reject, settle
+from wagemill.operators.requests import is_type, matched_rows, reject, settle, standing
 from wagemill.operators.updates import CORRECTION, overwritten
 from wagemill.relational.keyed import (
     among,
@@ -97,7 +97,7 @@ def replay_allowances(
     """An allowance ends with its employee, or with the first request that deletes it."""
     lives = _ledger_lives(tables, paid, erasures, ALLOWANCE_LEDGER)
     deletions = materialize(_reject_unless_alive(requests, "delete_allowance", lives))
-    firsts = summarize(deletions.filter("outcome IS NULL"), [ALLOWANCES.id], "min(request_seq) AS first_seq")
+    firsts = summarize(standing(deletions), [ALLOWANCES.id], "min(request_seq) AS first_seq")
     deletions = reject(lookup(deletions, firsts, [ALLOWANCES.id]), NOT_FOUND="first_seq < request_seq")
     remaining = not_among(lives.filter(IS_ALIVE), firsts, [ALLOWANCES.id])
     return Change(deletions, replaced={ALLOWANCES.name: remaining.selectExpr(*ALLOWANCES.columns)})

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.money import TOTAL, total
-from wagemill.functions.periods import PERIOD_LABEL, month_number_of
+from wagemill.functions.periods import PERIOD_LABEL
 from wagemill.functions.text import FULL_NAME
 from wagemill.operators.definitions import definitions_of
-from wagemill.operators.ledgers import LEDGERS, monthly_items
+from wagemill.operators.ledgers import LEDGERS, ledger_entries
 from wagemill.operators.months import counted_payrolls, for_each_month, stored_payrolls
 from wagemill.operators.requests import deliveries_of
 from wagemill.operators.salaries import staff
@@ -21,7 +21,7 @@ from wagemill.relational.keyed import (
     summarize,
     union_all,
 )
-from wagemill.relational.ordered import with_rank
+from wagemill.relational.ordered import largest_group_of, with_rank
 from wagemill.request_types import REQUEST_TYPES, RequestType
 from wagemill.schema import (
     ATTENDANCE,
@@ -61,11 +61,10 @@ def _once_per_filter(rows: DataFrame, requests: DataFrame, call: RequestType) ->
     A row is offered under its own value of an optional argument and under null, which stands for
     'any'. That turns optional filters into an equality join, and equal requests share the work.
     """
-    rows = among(rows, requests, call.match)
     for argument in call.optional:
         rows = rows.withColumn(argument, F.expr(f"explode(array({argument}, NULL))"))
     filters = requests.drop("request_seq").distinct()
-    return lookup_with_nulls(rows, filters, call.arguments, "left_semi")
+    return materialize(lookup_with_nulls(rows, filters, call.arguments, "left_semi"))
 
 
 def _roster_lines(tables: Tables) -> DataFrame:
@@ -99,9 +98,9 @@ def requested_rosters(tables: Tables, feed: DataFrame) -> DataFrame:
     """The answer to every staff report request, its lines numbered by name."""
     call = REQUEST_TYPES["get_employee_report"]
     requests = _report_requests(feed, call)
-    lines = materialize(_once_per_filter(_roster_lines(tables), requests, call))
+    lines = _once_per_filter(among(_roster_lines(tables), requests, call.match), requests, call)
     numbered = with_rank(lines, call.arguments, ROSTER_ORDER, "line_no")
-    answers = deliver(numbered, requests, call.arguments, "contract_id")
+    answers = deliver(numbered, requests, call.arguments)
     return answers.selectExpr("request_seq", "contract_id", "line_no", *ROSTER_COLUMNS)
 
 
@@ -124,8 +123,9 @@ def requested_payrolls(tables: Tables, feed: DataFrame) -> DataFrame:
     """The answer to every monthly payroll request."""
     call = REQUEST_TYPES["get_monthly_payroll"]
     requests = _report_requests(feed, call)
-    lines = _once_per_filter(with_full_name(tables, stored_payrolls(tables)), requests, call)
-    answers = deliver(lines, requests, call.arguments, "payroll_id")
+    asked = among(stored_payrolls(tables), requests, call.match)
+    lines = _once_per_filter(with_full_name(tables, asked), requests, call)
+    answers = deliver(lines, requests, call.arguments)
     return answers.selectExpr("request_seq", *PAYROLL_COLUMNS)
 
 
@@ -148,16 +148,17 @@ def audit_trail(tables: Tables, payroll_ids: DataFrame | None = None) -> DataFra
         "log_id", "fk_payroll_id AS payroll_id", "action_type", "action_timestamp"
     )
     in_time = "action_timestamp IS NULL", "action_timestamp", "log_id"
-    steps = with_rank(_of_payrolls(logs, payroll_ids).distinct(), ["payroll_id"], in_time, "step_no")
+    logs, key = _of_payrolls(logs, payroll_ids), ["payroll_id"]
+    steps = with_rank(logs.distinct(), key, in_time, "step_no", largest_group_of(logs, key))
     logged_at = "substring_index(string(action_timestamp), '.', 1) AS logged_at"
     trail = steps.selectExpr("log_id", "payroll_id", "action_type", logged_at, "step_no")
     return trail.orderBy("log_id")
 
 
-def pay_item_totals(tables: Tables, subjects: DataFrame) -> DataFrame:
-    """Meal, bonus, other allowance and deduction totals for distinct employee-months.
+def pay_item_totals(tables: Tables, months: DataFrame, types: DataFrame) -> DataFrame:
+    """Meal, bonus, other allowance and deduction totals for distinct employee-``months``.
 
-    Each of the ``subjects`` has a ``full_name``, a ``meal_type_id`` and a ``bonus_type_id``.
+    ``types`` gives ``meal_type_id`` and ``bonus_type_id``, per employee or per employee-month.
     """
     is_meal, is_bonus = "type_id <=> meal_type_id", "type_id <=> bonus_type_id"
     parts = {
@@ -166,11 +167,12 @@ def pay_item_totals(tables: Tables, subjects: DataFrame) -> DataFrame:
         "other_total": f"kind = 'allowance' AND NOT ({is_meal} OR {is_bonus})",
         "deduction_total": "kind = 'deduction'",
     }
-    return summarize(
-        subjects.join(monthly_items(tables), ["employee_id", *PERIOD], "left"),
-        ["employee_id", *PERIOD, "full_name"],
-        *(f"{total('amount', where)} AS {name}" for name, where in parts.items()),
-    )
+    key = ["employee_id", *PERIOD]
+    typed = lookup(ledger_entries(tables), types, [c for c in key if c in types.columns], "inner")
+    sums = [f"sum(if({where}, amount, NULL)) AS {name}" for name, where in parts.items()]
+    totals = [f"coalesce({name}, 0) AS {name}" for name in parts]
+    listed = months.join(summarize(typed, key, *sums), key, "left")
+    return listed.selectExpr(*key, "full_name", *totals)
 
 
 def pay_item_breakdown(tables: Tables) -> DataFrame:
@@ -184,12 +186,9 @@ def pay_item_breakdown(tables: Tables) -> DataFrame:
         "min(if(is_taxable = 0, type_id, NULL)) AS meal_type_id",
         "min(if(is_taxable = 1, type_id, NULL)) AS bonus_type_id",
     )
-    months = union_all(
-        tables[ledger.table.name].selectExpr(f"{month_number_of(ledger.date_column)} AS month")
-        for ledger in LEDGERS
-    )
-    employees = lookup(staff(tables, FULL_NAME), usual_types, ["company_id"])
-    return pay_item_totals(tables, for_each_month(employees, months))
+    types = lookup(staff(tables), usual_types, ["company_id"])
+    months = for_each_month(staff(tables, FULL_NAME), ledger_entries(tables))
+    return pay_item_totals(tables, months, types)
 
 
 def activity_counts(tables: Tables) -> DataFrame:
@@ -216,8 +215,10 @@ def payslips(tables: Tables) -> DataFrame:
         for ledger in LEDGERS
     )
     # Entries are summed per type before they are listed, so a list does not grow with the ledger.
+    item = "employee_id", *PERIOD, "kind", "type_id"
+    items = summarize(ledger_entries(tables), item, f"{total('amount')} AS amount")
     lines = summarize(
-        monthly_items(tables).join(type_names, ["kind", "type_id"], "left"),
+        items.join(type_names, ["kind", "type_id"], "left"),
         ["employee_id", *PERIOD],
         "sort_array(collect_list(struct(kind, type_id, type_name, amount))) AS pay_lines",
     )

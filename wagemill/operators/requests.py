@@ -28,7 +28,8 @@ from wagemill.sources.scratch import materialize
 HEADER = ("request_seq", "requested_at", "request_type")
 NOT_FOUND = "NOT_FOUND"
 
-# Where stored rows, and rows that are never removed, stand in the order of requests.
+# Where stored rows begin, and where rows that are never removed end, in the order of requests.
+# These two extremes cannot be used as a request_seq.
 BEFORE_FEED = f"{-(2**63)}L"
 AFTER_FEED = f"{2**63 - 1}L"
 
@@ -114,6 +115,11 @@ def reject(requests: DataFrame, **conditions: str) -> DataFrame:
     return requests.withColumn("outcome", F.expr(outcome))
 
 
+def standing(requests: DataFrame, *names: str) -> DataFrame:
+    """The requests that nothing has rejected, of the named types if there are any."""
+    return requests.filter(f"outcome IS NULL AND {is_type(*names) if names else 'true'}")
+
+
 def reject_unless_in(requests: DataFrame, keys: DataFrame, outcome: str) -> DataFrame:
     """Reject the requests whose arguments are not among the distinct ``keys``."""
     marked = with_marker(requests, keys, "_found")
@@ -128,12 +134,12 @@ def reject_taken(
     Each key maps columns of ``stored`` to the values a request would put there. A key with a
     null never clashes. Holders are found by aggregation, so any number may want the same key.
     """
-    standing = requests.filter("outcome IS NULL")
+    contenders = standing(requests)
     for key in keys:
         parts = [f"_key_{place}" for place in range(len(key))]
         wanted = [f"{value} AS {part}" for value, part in zip(key.values(), parts)]
         held = [f"{column} AS {part}" for column, part in zip(key, parts)]
-        claims = standing.selectExpr(*wanted, "request_seq")
+        claims = contenders.selectExpr(*wanted, "request_seq")
         claims = claims.union(among(stored.selectExpr(*held, BEFORE_FEED), claims, parts))
         holders = summarize(claims, parts, "if(count(*) > 1, min(request_seq), NULL) AS _holder")
         requests = lookup(requests.selectExpr("*", *wanted), holders.dropna(), parts)

@@ -20,7 +20,7 @@ from wagemill.operators.pay_rules import (
     with_tax_slab,
 )
 from wagemill.operators.requests import requests_of
-from wagemill.relational.keyed import among, lookup
+from wagemill.relational.keyed import among, lookup, union_all
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.relational.ranges import Ranges, flatten, with_range
 from wagemill.schema import PERIOD, RATES, SLABS, Tables
@@ -31,18 +31,18 @@ _REGIME = "struct(company_id, statutory_rate)"
 _ABOVE_ALL_AMOUNTS = 10**16
 
 
-def _applicable_slabs(slabs: DataFrame, regimes: DataFrame, counts: SlabCounts) -> DataFrame:
-    """For each ``company_id`` among the regimes, its own slabs and all the global ones."""
+def _with_global(own: DataFrame, shared: DataFrame, regimes: DataFrame, counts: SlabCounts) -> DataFrame:
+    """For each company among the regimes, its ``own`` rows and all the ``shared`` ones."""
     companies = regimes.select("company_id").distinct()
-    own = among(slabs.selectExpr("*", "fk_company_id AS company_id"), companies, ["company_id"])
-    shared = for_every_tenant(companies, slabs.filter("fk_company_id IS NULL"), counts.global_slabs)
-    return own.unionByName(shared)
+    own = among(own.selectExpr("*", "fk_company_id AS company_id"), companies, ["company_id"])
+    return union_all([own, for_every_tenant(companies, shared, counts.global_slabs)])
 
 
 def _best_lower_edges(slabs: DataFrame, regimes: DataFrame, counts: SlabCounts) -> Ranges:
     """Per regime and range of gross, the slab maximum below it that leaves the most."""
-    # The null maximum stands for the range above a company's last edge.
-    edges = _applicable_slabs(slabs, regimes, counts).selectExpr(
+    global_edges = slabs.filter("fk_company_id IS NULL").select("max_income").distinct()
+    # The null edge stands for the range above a company's last real one.
+    edges = _with_global(slabs, global_edges, regimes, counts).selectExpr(
         "company_id", "explode(array(max_income, NULL)) AS edge"
     )
     priced = with_tax_slab(edges.distinct(), slabs, "edge", counts)
@@ -90,7 +90,11 @@ def _first_sufficient_bands(slabs: DataFrame, regimes: DataFrame) -> Ranges:
     Ranges exclude their upper end, so these are ranges of the negated net.
     """
     counts = count_slabs(slabs)
-    intervals = slab_intervals(_applicable_slabs(slabs, regimes, counts), owner="company_id")
+    # Global slabs that others hide completely need not be repeated for every company.
+    shared = slabs.filter("fk_company_id IS NULL")
+    visible = flatten(slab_intervals(shared), counts.global_slabs).rows.select("claim.slab_id")
+    applicable = _with_global(slabs, among(shared, visible, ["slab_id"]), regimes, counts)
+    intervals = slab_intervals(applicable, owner="company_id")
     schedules = flatten(intervals, counts.of_largest_tenant + counts.global_slabs)
     bands = schedules.rows.selectExpr(
         "owner AS company_id",

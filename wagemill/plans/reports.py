@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemill.change import Change
 from wagemill.operators import reports, rollups
 from wagemill.sources.dataset import Dataset, publish
-from wagemill.sources.documents import write_documents
-from wagemill.sources.scratch import fresh_folder, materialize
+from wagemill.sources.documents import export_documents
+from wagemill.sources.scratch import fresh_folder
 
 
 def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +93,8 @@ def payroll_rollup_refresh(
 
 def payslip_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one JSON document per stored payroll, with its allowance and deduction lines."""
-    payslips = materialize(reports.payslips(Dataset(spark, data_dir)))
-    write_documents(payslips, out_dir or fresh_folder(spark, "payslips"))
-    return payslips
+    payslips = reports.payslips(Dataset(spark, data_dir))
+    return export_documents(payslips, out_dir or fresh_folder(spark, "payslips"))
 
 
 def year_to_date_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from wagemill.functions.logic import all_of, exprs
 # frames of a few fixed-width columns, so this is some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
-SALTS = 32
+# A many-to-many join pairs about this many rows of either side at a time.
+TILE_ROWS = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,15 +49,19 @@ def broadcast_if_small(rows: DataFrame, counted_rows: int) -> DataFrame:
     return rows.hint("broadcast") if counted_rows <= BROADCAST_ROWS else rows
 
 
-def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``facts`` that were computed per key.
+def splittable(facts: DataFrame, key: str) -> DataFrame:
+    """``facts`` unchanged, but such that a hot ``key`` on the other side of a join can be split.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. Facts that were just grouped by the key would skip theirs and leave the hot key to one
     task. Passing the key through ``greatest`` changes no value, but makes Spark shuffle them.
     """
-    facts = facts.withColumn(key[0], F.expr(f"greatest({key[0]}, {key[0]})"))
-    return rows.join(facts, list(key), how)
+    return facts.withColumn(key, F.expr(f"greatest({key}, {key})"))
+
+
+def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to ``facts`` that were computed per key."""
+    return rows.join(splittable(facts, key[0]), list(key), how)
 
 
 def lookup_with_nulls(
@@ -84,19 +89,23 @@ def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return left.selectExpr(*rows.columns)
 
 
-def deliver(rows: DataFrame, readers: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+def deliver(rows: DataFrame, readers: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give each of the ``readers`` every row with its key; nulls match nulls.
 
     The output of a hot key is far larger than its input, which adaptive execution cannot see. So
-    the rows are salted by id, and the narrow readers are repeated once per salt.
+    both sides of such a key are salted into parts, and each pair of parts is a tile of its own.
     """
+    sides = {"rows": rows, "readers": readers}
+    keys = union_all(side.selectExpr(*key, f"1 AS {name}") for name, side in sides.items())
+    parts = summarize(keys, key, *(f"ceil(count({name}) / {TILE_ROWS}) AS _{name}" for name in sides))
+    hot = parts.filter("_rows * _readers > 1")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = f"struct({', '.join(key)}, _salt) AS _share"
-    rows, readers = (
-        side.selectExpr("*", f"{salt} AS _salt").selectExpr("*", share).repartition(tasks, "_share")
-        for side, salt in (
-            (rows, f"pmod(xxhash64({row_id}), {SALTS})"),
-            (readers, f"explode(sequence(0L, {SALTS - 1}L))"),
-        )
-    )
-    return rows.join(readers.drop(*key, "_salt"), "_share").drop("_share", "_salt")
+
+    def tiled(own: str, other: str) -> DataFrame:
+        own_part = f"pmod(xxhash64(*), coalesce(_{own}, 1)) AS _part_of_{own}"
+        other_parts = f"explode(sequence(0, coalesce(_{other}, 1) - 1)) AS _part_of_{other}"
+        tile = f"struct({', '.join(key)}, _part_of_rows, _part_of_readers) AS _tile"
+        salted = lookup_with_nulls(sides[own], hot, key).selectExpr("*", own_part, other_parts)
+        return salted.selectExpr(*sides[own].columns, tile).repartition(tasks, "_tile")
+
+    return tiled("rows", "readers").join(tiled("readers", "rows").drop(*key), "_tile").drop("_tile")

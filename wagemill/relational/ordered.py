@@ -38,6 +38,11 @@ def _preceding(group: Sequence[str], order: Sequence[str]) -> str:
     return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} {frame})"
 
 
+def largest_group_of(rows: DataFrame, group: Sequence[str]) -> int:
+    """Count the rows of the largest group."""
+    return rows.groupBy(*group).count().selectExpr("max(count)").first()[0] or 0
+
+
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],
@@ -86,9 +91,15 @@ def _with_preceding_in_slices(
     )
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    largest_group: int | None = None,
+) -> DataFrame:
     """Number the rows of each group from 1. ``order`` must leave no ties within a group."""
-    counted = with_preceding(rows, group, order, {name: Running("sum", "1")})
+    counted = with_preceding(rows, group, order, {name: Running("sum", "1")}, largest_group)
     return counted.withColumn(name, F.expr(f"coalesce({name}, 0) + 1"))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.relational.keyed import broadcast_if_small, summarize
+from wagemill.relational.keyed import broadcast_if_small, splittable, summarize
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.sources.scratch import materialize
 
@@ -44,6 +44,7 @@ class Ranges:
         while FAN_OUT ** len(levels) < self.longest:
             key = "_owner", f"_block div {FAN_OUT} AS _block"
             levels.insert(0, summarize(levels[0], key, "min(_low) AS _low", "max(_high) AS _high"))
+        levels = [splittable(level, "_owner") for level in levels]
         if self.most_rows is None:
             return levels
         return [broadcast_if_small(level, self.most_rows) for level in levels]

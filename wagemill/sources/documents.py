@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_documents(rows: DataFrame, folder: str) -> None:
-    """Write one JSON document per row and line to a new folder.
+def export_documents(rows: DataFrame, folder: str) -> DataFrame:
+    """Write one JSON document per row and line to a new folder, and read them back.
 
     Amounts keep their exact digits, and a null is written out, so every document has every field.
     """
     rows.write.json(folder, ignoreNullFields=False)
+    return rows.sparkSession.read.json(folder, rows.schema, mode="FAILFAST")

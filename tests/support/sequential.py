@@ -62,7 +62,9 @@ class Service:
         self.tables = copy.deepcopy(tables)
         self.outcomes: dict[int, str] = {}
         self._ids = {
-            table: count(max((row[table.id] + 1 for row in tables[table.name]), default=table.first_id))
+            table: count(
+                max((row[table.id] + 1 for row in tables[table.name]), default=table.first_id)
+            )
             for table in (ATTENDANCE, ALLOWANCES, DEDUCTIONS, LOGS)
         }
         distinct = {request["request_seq"]: request for request in tables["tenant_requests"]}
@@ -81,8 +83,13 @@ class Service:
                 return "APPLIED"
             needed = call.optional if call.name == "update_employee_job" else call.required
             require(all(given[name] is not None for name in needed), "MISSING_VALUE")
-            require(all(fits(value, call.target(name)) for name, value in given.items()), "TOO_LARGE")
-            row = {call.target(name).name: stored(value, call.target(name)) for name, value in given.items()}
+            require(
+                all(fits(value, call.target(name)) for name, value in given.items()), "TOO_LARGE"
+            )
+            row = {
+                call.target(name).name: stored(value, call.target(name))
+                for name, value in given.items()
+            }
             if call.required and row.get("fk_company_id") is not None:
                 require(self.find(COMPANIES, company_id=row["fk_company_id"]), "UNKNOWN_PARENT")
             if hasattr(self, call.name):
@@ -104,7 +111,9 @@ class Service:
     def insert(self, table: Table, **values) -> None:
         if table in self._ids:
             values[table.id] = next(self._ids[table])
-        self.tables[table.name].append({f.name: stored(values.get(f.name), f) for f in table.fields})
+        self.tables[table.name].append(
+            {f.name: stored(values.get(f.name), f) for f in table.fields}
+        )
 
     def remove(self, table: Table, **values) -> None:
         rows = self.tables[table.name]
@@ -121,10 +130,15 @@ class Service:
 
     def require_post(self, row: dict) -> None:
         for kind in ("department", "job_title"):
-            require(self.find(DEFINITIONS, definition_id=row[f"fk_{kind}_id"], kind=kind), "UNKNOWN_PARENT")
+            require(
+                self.find(DEFINITIONS, definition_id=row[f"fk_{kind}_id"], kind=kind),
+                "UNKNOWN_PARENT",
+            )
 
     def attendance_of(self, owner: dict, year: int, month: int) -> list[dict]:
-        key = {"fk_employee_id": owner["fk_employee_id"], "record_year": year, "record_month": month}
+        key = {
+            "fk_employee_id": owner["fk_employee_id"], "record_year": year, "record_month": month
+        }
         if not self.find(ATTENDANCE, **key):
             self.insert(ATTENDANCE, **{**owner, **key}, worked_days=0, overtime_hours=0)
         return self.find(ATTENDANCE, **key)
@@ -149,7 +163,9 @@ class Service:
         require(self.find(EMPLOYEES, employee_id=row["fk_employee_id"]), "UNKNOWN_PARENT")
         require(not self.like(CONTRACTS, row, "contract_id"), "DUPLICATE_ID")
         start = self.now.replace(microsecond=0)
-        self.insert(CONTRACTS, **row, additional_fixed_salary=0, is_active=1, contract_start_date=start)
+        self.insert(
+            CONTRACTS, **row, additional_fixed_salary=0, is_active=1, contract_start_date=start
+        )
 
     def add_payroll(self, row: dict) -> None:
         require(self.find(EMPLOYEES, employee_id=row["fk_employee_id"]), "UNKNOWN_PARENT")
@@ -167,11 +183,15 @@ class Service:
         self.overwrite([contract for contract in contracts if contract["is_active"] == 1], row)
 
     def update_attendance(self, row: dict) -> None:
-        self.overwrite(self.like(ATTENDANCE, row, "attendance_id", "fk_employee_id", "fk_company_id"), row)
+        self.overwrite(
+            self.like(ATTENDANCE, row, "attendance_id", "fk_employee_id", "fk_company_id"), row
+        )
 
     def amend_payroll(self, row: dict) -> None:
         found = self.like(PAYROLLS, row, "payroll_id")
-        self.overwrite(found, {c: row[c] for c in (*FIGURES, "payment_status") if row[c] is not None})
+        self.overwrite(
+            found, {c: row[c] for c in (*FIGURES, "payment_status") if row[c] is not None}
+        )
         self.log(found[0], UPDATED)
 
     def purge_payroll(self, row: dict) -> None:
@@ -192,7 +212,9 @@ class Service:
     def delete_employee(self, row: dict) -> None:
         require(self.find(EMPLOYEES, **row), "NOT_FOUND")
         theirs = {"fk_employee_id": row["employee_id"]}
-        companies = {r["fk_company_id"] for table in EMPLOYEE_RECORDS for r in self.find(table, **theirs)}
+        companies = {
+            r["fk_company_id"] for table in EMPLOYEE_RECORDS for r in self.find(table, **theirs)
+        }
         require(companies <= {row["fk_company_id"]}, "BLOCKED")
         for payroll in sorted(self.find(PAYROLLS, **theirs), key=lambda found: found["payroll_id"]):
             self.remove(LOGS, fk_payroll_id=payroll["payroll_id"])
@@ -206,7 +228,9 @@ class Service:
         require(contracts, "NO_ACTIVE_CONTRACT")
         contract = min(contracts, key=lambda found: found["contract_id"])
         titles = self.find(DEFINITIONS, definition_id=employee["fk_job_title_id"], kind="job_title")
-        base, multiplier = titles[0]["min_base_salary"] if titles else None, contract["salary_multiplier"]
+        base, multiplier = (
+            titles[0]["min_base_salary"] if titles else None, contract["salary_multiplier"]
+        )
         require(None not in (base, multiplier), "NO_TAX_SLAB")
         return base * multiplier + (contract["additional_fixed_salary"] or 0) + bonus
 
@@ -225,29 +249,39 @@ class Service:
             if rate["fk_company_id"] in (company, None) and rate["effective_date"] <= cutoff
         )
 
-    def run_payroll(self, payroll_id, employee_id, company_id, period_year, period_month, **given) -> None:
+    def run_payroll(
+        self, payroll_id, employee_id, company_id, period_year, period_month, **given
+    ) -> None:
         items = {"meal": "allowance_type", "bonus": "allowance_type", "deduction": "deduction_type"}
         meal, bonus, deduction = (given[f"{item}_amount"] for item in items)
         require(None not in (payroll_id, meal, bonus, deduction), "INVALID")
         require(period_year in range(1, 10000) and period_month in range(1, 13), "INVALID")
         for item, kind in items.items():
-            require(self.find(DEFINITIONS, definition_id=given[f"{item}_type_id"], kind=kind), "INVALID")
+            require(
+                self.find(DEFINITIONS, definition_id=given[f"{item}_type_id"], kind=kind), "INVALID"
+            )
         employees = self.find(EMPLOYEES, employee_id=employee_id, fk_company_id=company_id)
         require(employees, "UNKNOWN_EMPLOYEE")
 
         gross = self._gross(employees[0], bonus)
         tax = gross * self._withheld_share(company_id, gross, period_year, period_month)
         figures = dict(zip(FIGURES, (gross, tax, gross - tax - deduction + meal)))
-        require(all(fits(value, PAYROLLS.field(name)) for name, value in figures.items()), "TOO_LARGE")
+        require(
+            all(fits(value, PAYROLLS.field(name)) for name, value in figures.items()), "TOO_LARGE"
+        )
 
         owner = {"fk_employee_id": employee_id, "fk_company_id": company_id}
         period = {"period_year": period_year, "period_month": period_month}
-        self.add_payroll({"payroll_id": payroll_id, **owner, **period, **figures, "payment_status": "PAID"})
+        self.add_payroll(
+            {"payroll_id": payroll_id, **owner, **period, **figures, "payment_status": "PAID"}
+        )
         for record in self.attendance_of(owner, period_year, period_month):
             record.update(worked_days=given["worked_days"], overtime_hours=given["overtime_hours"])
         day = datetime(period_year, period_month, 15)
         for item in ("meal", "bonus"):
-            posting = {"fk_allowance_type_id": given[f"{item}_type_id"], "amount": given[f"{item}_amount"]}
+            posting = {
+                "fk_allowance_type_id": given[f"{item}_type_id"], "amount": given[f"{item}_amount"]
+            }
             self.insert(ALLOWANCES, **owner, **posting, payment_date=day)
         if deduction > 0:
             posting = {"fk_deduction_type_id": given["deduction_type_id"], "amount": deduction}

@@ -14,7 +14,9 @@ from wagemill.request_types import REQUEST_TYPES
 from wagemill.schema import DEFINITION_KINDS
 
 LARGEST_AMOUNT = "9999999999999.99"
-NAMES = ["Ada", "ada ", "ADA", "İpek", "ipek", "ΟΔΟΣ", "οδος", 'O"Neil, \\', "a\r\nb", " ", "𝒜" * 50]
+NAMES = [
+    "Ada", "ada ", "ADA", "İpek", "ipek", "ΟΔΟΣ", "οδος", 'O"Neil, \\', "a\r\nb", " ", "𝒜" * 50
+]
 NATIONAL_IDS = [f"0000000000{digit}" for digit in range(10)] + ["00000000001\n", "123", "", None]
 EDGES = [-500, 0, 1000, "1000.01", 1001, 2000, 2001, 3500, 5000, 9000]
 TIMES = [
@@ -29,7 +31,9 @@ TIMES = [
 ]
 PERIODS = [(2023, 11), (2023, 12), *((2024, month) for month in range(1, 9))]
 ODD_PERIODS = [(2023, 13), (2024, 0), (0, 5), (9999, 12), (1, 1), (10000, 1), (2024, -100)]
-FREQUENT_TYPES = {"run_payroll": 12, "add_payroll": 5, "add_employee": 4, "add_contract": 3, "amend_payroll": 2}
+FREQUENT_TYPES = {
+    "run_payroll": 12, "add_payroll": 5, "add_employee": 4, "add_contract": 3, "amend_payroll": 2
+}
 
 COMPANIES, DEFINITIONS, EMPLOYEES, PAYROLLS = 4, 40, 40, 90
 
@@ -66,7 +70,9 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def company(self, number: int) -> dict:
-        tax_number, office = self.choice(["1", "1", "", None]), self.choice(["North", "South", None])
+        tax_number, office = (
+            self.choice(["1", "1", "", None]), self.choice(["North", "South", None])
+        )
         return {"company_id": number, "tax_number": tax_number, "tax_office": office}
 
     def entry(self, number: int) -> dict:
@@ -142,7 +148,13 @@ class _Maker(random.Random):
     def payroll(self, number: int) -> dict:
         figures = {name: self.amount() for name in ("gross_salary", "net_salary", "total_tax")}
         status = self.choice(["PAID", "paid ", None])
-        return {"payroll_id": number, **self.owner(number), **self.period(), **figures, "payment_status": status}
+        return {
+            "payroll_id": number,
+            **self.owner(number),
+            **self.period(),
+            **figures,
+            "payment_status": status,
+        }
 
     def log(self, number: int) -> dict:
         payroll = self.choice([1, 2, self.randrange(PAYROLLS + 20), self.randrange(PAYROLLS + 20)])
@@ -162,13 +174,17 @@ class _Maker(random.Random):
         row_id = self.randrange(2 * PAYROLLS)
         names_own_row = name in ("update_attendance", "delete_allowance") or self.random() < 0.3
         employee = row_id % (EMPLOYEES + (1 if names_own_row else 4) * COMPANIES)
-        wide = ("min_base_salary", "additional_fixed_salary", "gross_salary", "net_salary", "total_tax")
+        wide = (
+            "min_base_salary", "additional_fixed_salary", "gross_salary", "net_salary", "total_tax"
+        )
         arguments = {
             "company_id": self.company_of(employee, chance=0.8 if name == "add_company" else 0.08),
             "employee_id": employee,
             "department_id": self.definition("department"),
             "job_title_id": self.definition("job_title"),
-            "definition_id": self.definition(REQUEST_TYPES[name].kind or "user") + self.choice([0, 40, 40]),
+            "definition_id": self.definition(
+                REQUEST_TYPES[name].kind or "user"
+            ) + self.choice([0, 40, 40]),
             "contract_id": self.randrange(60, 130),
             "attendance_id": row_id,
             "emp_allowance_id": self.choice([row_id, row_id + 176]),
@@ -178,7 +194,9 @@ class _Maker(random.Random):
             "meal_type_id": self.definition("allowance_type"),
             "bonus_type_id": self.definition("allowance_type"),
             "deduction_type_id": self.definition("deduction_type"),
-            "entry_name": self.mostly(self.choice(NAMES), "", "n" * 51, "n" * 101, "n" * 151, chance=0.2),
+            "entry_name": self.mostly(
+                self.choice(NAMES), "", "n" * 51, "n" * 101, "n" * 151, chance=0.2
+            ),
             "email": self.mostly("someone@example.com", "", "e" * 101),
             "user_role": self.mostly("Admin", "r" * 31),
             "national_id": self.mostly(self.choice(NATIONAL_IDS), "1" * 12),
@@ -187,7 +205,9 @@ class _Maker(random.Random):
             "payment_status": self.mostly(self.choice(["PENDING", "", " ", None]), "s" * 31),
             "is_taxable": self.choice([0, 1, -9, 10, None]),
             "effective_date": self.choice(TIMES),
-            **{column: self.mostly(self.amount(), "10.005", "9999999999999.995") for column in wide},
+            **{
+                column: self.mostly(self.amount(), "10.005", "9999999999999.995") for column in wide
+            },
             "min_income": self.mostly(self.choice(EDGES), "999.995"),
             "max_income": self.choice([*EDGES[2:], None]),
             "salary_multiplier": self.choice([1, "1.23455", "1.5", "0.9", "9.99994", "9.99995"]),
@@ -197,18 +217,28 @@ class _Maker(random.Random):
             **self.period(),
             **self.time_worked(),
         }
-        given = {column: self.mostly(value, None, chance=0.02) for column, value in arguments.items()}
+        given = {
+            column: self.mostly(value, None, chance=0.02) for column, value in arguments.items()
+        }
         if name.startswith("get_"):
             filters = enumerate(REQUEST_TYPES[name].optional)
             given.update({column: None for place, column in filters if number >> place & 1})
-        header = {"request_seq": 3 * number - 50, "requested_at": self.choice(TIMES), "request_type": name}
+        header = {
+            "request_seq": 3 * number - 50, "requested_at": self.choice(TIMES), "request_type": name
+        }
         return {**header, **given}
 
     def rerun(self, number: int, payroll: dict) -> dict:
-        repeated = {column: payroll[column] for column in ("payroll_id", "period_year", "period_month")}
-        employee = {"employee_id": payroll["fk_employee_id"], "company_id": payroll["fk_company_id"]}
+        repeated = {
+            column: payroll[column] for column in ("payroll_id", "period_year", "period_month")
+        }
+        employee = {
+            "employee_id": payroll["fk_employee_id"], "company_id": payroll["fk_company_id"]
+        }
         types = {"meal_type_id": 3, "bonus_type_id": self.choice([3, 8]), "deduction_type_id": 4}
-        return {**self.request(number), "request_type": "run_payroll", **repeated, **employee, **types}
+        return {
+            **self.request(number), "request_type": "run_payroll", **repeated, **employee, **types
+        }
 
 
 def tangled_tables(seed: int, requests: int = 900) -> dict[str, list[dict]]:

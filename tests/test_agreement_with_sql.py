@@ -34,7 +34,9 @@ CASES = [
 
 @pytest.fixture(scope="module", autouse=True)
 def start_selected_jobs(request, runs):
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     runs.start((case["job"], case["data"]) for case in selected)
 
 

@@ -32,8 +32,12 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_a_job_publishes_writes_its_result_and_tidies_up(spark, tmp_path, capsys):
-    requests = [{"request_type": "delete_allowance", "emp_allowance_id": n, "company_id": 1} for n in (1, 9)]
-    data_dir = write_dataset(tmp_path / "data", employee_allowances=[{}, {}], tenant_requests=requests)
+    requests = [
+        {"request_type": "delete_allowance", "emp_allowance_id": n, "company_id": 1} for n in (1, 9)
+    ]
+    data_dir = write_dataset(
+        tmp_path / "data", employee_allowances=[{}, {}], tenant_requests=requests
+    )
     command = ["delete_allowances", data_dir, "--out-dir", str(tmp_path / "out")]
 
     assert cli.main([*command, "--strict"]) == 1
@@ -41,5 +45,11 @@ def test_a_job_publishes_writes_its_result_and_tidies_up(spark, tmp_path, capsys
 
     assert cli.main([*command, "--result-dir", str(tmp_path / "result")]) == 0
     assert not list(Path(fresh_folder(spark, "step").removeprefix("file:")).parent.glob("step-*"))
-    assert sorted(pq.read_table(tmp_path / "result")["outcome"].to_pylist()) == ["DELETED", "NOT_FOUND"]
-    assert database(tmp_path / "out").sql("SELECT emp_allowance_id FROM employee_allowances").fetchall() == [(2,)]
+    assert sorted(
+        pq.read_table(tmp_path / "result")["outcome"].to_pylist()
+    ) == ["DELETED", "NOT_FOUND"]
+    assert (
+        database(tmp_path / "out")
+        .sql("SELECT emp_allowance_id FROM employee_allowances")
+        .fetchall() == [(2,)]
+    )

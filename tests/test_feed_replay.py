@@ -28,7 +28,9 @@ def test_outcomes_and_all_tables_equal_those_of_calls_made_in_turn(runs, data):
 
 
 def call(request_type: str, employee: int = 7, company: int = 1, **arguments) -> dict:
-    return {"request_type": request_type, "employee_id": employee, "company_id": company, **arguments}
+    return {
+        "request_type": request_type, "employee_id": employee, "company_id": company, **arguments
+    }
 
 
 def pay(request_type: str, payroll_id: int, month: int, **who) -> dict:
@@ -39,7 +41,9 @@ def pay(request_type: str, payroll_id: int, month: int, **who) -> dict:
     return call(request_type, payroll_id=payroll_id, **items, **types, **figures, **period, **who)
 
 
-HIRE = {"department_id": 1, "job_title_id": 2, "first_name": "a", "last_name": "b", "national_id": "1"}
+HIRE = {
+    "department_id": 1, "job_title_id": 2, "first_name": "a", "last_name": "b", "national_id": "1"
+}
 
 # Each call depends on how earlier ones turned out.
 STORY = [

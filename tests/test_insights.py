@@ -39,7 +39,9 @@ def query(dataset: Dataset, sql: str) -> list[tuple]:
 
 def test_percentiles_are_stored_amounts_within_half_a_percent_of_their_rank(dataset):
     groups = defaultdict(list)
-    for company, year, gross in query(dataset, "SELECT fk_company_id, period_year, gross_salary FROM payroll_summary"):
+    for company, year, gross in query(
+        dataset, "SELECT fk_company_id, period_year, gross_salary FROM payroll_summary"
+    ):
         groups[company, year].append(gross)
         groups[None, year].append(gross)
     rows = rows_of(pay_percentiles(dataset))
@@ -60,7 +62,9 @@ def test_people_are_counted_within_five_percent(dataset):
         WHERE national_id IS NOT NULL AND {VALID_PERIOD}
         GROUP BY ROLLUP (period_year, period_month) ORDER BY ALL""",
     )
-    found = tuples_of(distinct_people_paid(dataset), "period_year", "period_month", "payrolls", "people", "grain")
+    found = tuples_of(
+        distinct_people_paid(dataset), "period_year", "period_month", "payrolls", "people", "grain"
+    )
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for (year, month, _, estimate, grain), (*_, people) in zip(found, exact):
         assert abs(estimate - people) <= max(2, 0.05 * people)
@@ -71,14 +75,17 @@ def test_repeating_and_reordering_payrolls_changes_no_count_of_people(large):
     payrolls = large["payroll_summary"]
     repeated = {**large, "payroll_summary": payrolls.union(payrolls).repartition(5)}
     shown = "period_year", "period_month", "people"
-    assert tuples_of(distinct_people_paid(repeated), *shown) == tuples_of(distinct_people_paid(large), *shown)
+    assert tuples_of(distinct_people_paid(repeated), *shown) == tuples_of(
+        distinct_people_paid(large), *shown
+    )
 
 
 def test_the_forecast_beats_last_months_cost_without_seeing_the_test_month(large):
     costs = f"""SELECT fk_company_id, count(DISTINCT {MONTH}) FILTER ({MONTH} < {LATEST_MONTH}),
             coalesce(sum(gross_salary) FILTER ({MONTH} = {LATEST_MONTH}), 0),
             sum(gross_salary) FILTER ({MONTH} = {LATEST_MONTH} - 1) AS previous
-        FROM payroll_summary WHERE {VALID_PERIOD} GROUP BY 1 HAVING previous IS NOT NULL ORDER BY 1"""
+        FROM payroll_summary WHERE {VALID_PERIOD}
+        GROUP BY 1 HAVING previous IS NOT NULL ORDER BY 1"""
     known, forecasts = query(large, costs), tuples_of(forecast_costs(large))
     assert [row[:3] for row in forecasts] == [row[:3] for row in known]
     error = sum(abs(float(actual) - forecast) for *_, actual, forecast in forecasts)
@@ -92,7 +99,12 @@ def test_the_forecast_beats_last_months_cost_without_seeing_the_test_month(large
 
 def test_with_one_month_of_history_the_forecast_repeats_it(make_dataset):
     payrolls = [
-        {"fk_company_id": company, "period_year": 2024, "period_month": month, "gross_salary": gross}
+        {
+            "fk_company_id": company,
+            "period_year": 2024,
+            "period_month": month,
+            "gross_salary": gross,
+        }
         for company, month, gross in [(1, 1, 100), (2, 1, 0), (3, 1, -5), (1, 2, 900), (1, 13, 7)]
     ]
     forecasts = tuples_of(forecast_costs(make_dataset(payroll_summary=payrolls)))
@@ -115,7 +127,9 @@ def test_amendment_risk_ranks_the_latest_month_without_its_logs(large):
     assert risk.between(0, 1).all() and area_under_curve > 0.7
 
     tested = result.selectExpr("payroll_id AS fk_payroll_id")
-    blind = {**large, "payroll_logs": large["payroll_logs"].join(tested, "fk_payroll_id", "left_anti")}
+    blind = {
+        **large, "payroll_logs": large["payroll_logs"].join(tested, "fk_payroll_id", "left_anti")
+    }
     assert [row[2] for row in tuples_of(amendment_risk(blind))] == list(risk)
 
 
@@ -135,7 +149,9 @@ def test_pay_equity_equals_least_squares_on_the_rows(dataset):
     matrix = np.array(query(dataset, observations), dtype=float)
     expected, *_ = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1])
     rows = rows_of(fit_multipliers(dataset))
-    assert [row["term"] for row in rows] == ["intercept", "tenure", "age_at_hire", "children", "married"]
+    assert [row["term"] for row in rows] == [
+        "intercept", "tenure", "age_at_hire", "children", "married"
+    ]
     assert [row["coefficient"] for row in rows] == pytest.approx(expected, rel=1e-8)
     assert {row["observations"] for row in rows} == {len(matrix)}
 
@@ -147,19 +163,29 @@ def test_equations_without_a_unique_solution_have_none():
 
 def test_planted_faults_stand_out_from_ordinary_variation(make_dataset):
     def month_of(employee: int, month: int) -> dict:
-        gross = 500_000 if (employee, month) == (1, 4) else 5000 + 100 * month + 600 * (month % 3 == 0)
+        gross = (
+            500_000 if (employee, month) == (1, 4) else 5000 + 100 * month + 600 * (month % 3 == 0)
+        )
         period = {"period_year": 2024, "period_month": month}
         return {"fk_employee_id": employee, **period, "gross_salary": gross, "net_salary": 3500}
 
     meals = [
-        {"fk_employee_id": 2, "amount": 30_000 if month == 7 else 300, "payment_date": datetime(2024, month, 9)}
+        {
+            "fk_employee_id": 2,
+            "amount": 30_000 if month == 7 else 300,
+            "payment_date": datetime(2024, month, 9),
+        }
         for month in range(1, 10)
     ]
     dataset = make_dataset(
         employees=[{"hire_date": datetime(2024, month, 20)} for month in (1, 1, 2)],
-        payroll_summary=[month_of(9, 1), *(month_of(e, month) for e in (1, 2, 3) for month in range(1, 10))],
+        payroll_summary=[
+            month_of(9, 1), *(month_of(e, month) for e in (1, 2, 3) for month in range(1, 10))
+        ],
         employee_allowances=meals,
-        attendance_records=[{"fk_employee_id": 3, "record_year": 2024, "record_month": 5, "overtime_hours": 400}],
+        attendance_records=[
+            {"fk_employee_id": 3, "record_year": 2024, "record_month": 5, "overtime_hours": 400}
+        ],
     )
     scores = anomaly_scores(dataset)
     assert scores.filter("score >= 0").count() == 28

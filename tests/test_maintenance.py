@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.data import SOME_TIME, tuples_of
-from wagemill.operators import definitions, deletes, duplicates, integrity
+from wagemill.operators import definitions, duplicates, integrity, purges
 from wagemill.operators.audit import DELETED
 from wagemill.operators.requests import as_feed
 from wagemill.sources.dataset import publish
@@ -12,7 +12,9 @@ from wagemill.sources.dataset import publish
 def test_a_clean_up_without_obstacles_removes_everything_at_once(make_dataset):
     source = make_dataset(
         companies=[{"tax_number": "1"}, {"tax_number": "1"}, {}, {}],
-        tenant_definitions=[{"kind": kind} for kind in ("department", "department", "badge", "badge")],
+        tenant_definitions=[
+            {"kind": kind} for kind in ("department", "department", "badge", "badge")
+        ],
         employees=[{}, {}],
         payroll_summary=[{}, {}],
         payroll_logs=[{"log_id": 5}, {"log_id": 5}, {"log_id": 6}],
@@ -29,7 +31,9 @@ def test_a_clean_up_without_obstacles_removes_everything_at_once(make_dataset):
     ]
     assert tuples_of(cleaned["companies"], "company_id") == [(1,), (3,), (4,)]
     assert tuples_of(cleaned["tenant_definitions"], "definition_id") == [(1,), (3,), (4,)]
-    assert tuples_of(cleaned["payroll_logs"]) == [(5, 1, 1, None, "x", None), (7, 2, 1, None, DELETED, SOME_TIME)]
+    assert tuples_of(cleaned["payroll_logs"]) == [
+        (5, 1, 1, None, "x", None), (7, 2, 1, None, DELETED, SOME_TIME)
+    ]
 
 
 def test_one_kind_of_definitions_can_be_cleaned_alone(make_dataset):
@@ -45,18 +49,20 @@ def test_a_purge_by_range_spares_rows_that_have_children(make_dataset):
         tenant_definitions=[{"kind": "department"}] * 5,
         employees=[{"fk_department_id": 3, "fk_job_title_id": 4}],
     )
-    change = deletes.purge_rows(source, "tenant_definitions", id_range=(2, 4))
+    change = purges.purge_rows(source, "tenant_definitions", id_range=(2, 4))
     assert tuples_of(change.result) == [(2, "PURGED"), (3, "HAS_CHILDREN"), (4, "PURGED")]
     assert tuples_of(change.replaced["tenant_definitions"], "definition_id") == [(1,), (3,), (5,)]
 
 
 def test_a_purge_by_list_takes_all_copies_and_ignores_misses(spark, make_dataset):
-    source = make_dataset(employee_deductions=[{"emp_deduction_id": number} for number in (1, 2, 2)])
-    change = deletes.purge_rows(source, "employee_deductions", ids=spark.range(2, 9))
+    source = make_dataset(
+        employee_deductions=[{"emp_deduction_id": number} for number in (1, 2, 2)]
+    )
+    change = purges.purge_rows(source, "employee_deductions", ids=spark.range(2, 9))
     assert tuples_of(change.result) == [(2, "PURGED")]
     assert change.replaced["employee_deductions"].count() == 1
     with pytest.raises(ValueError, match="either"):
-        deletes.purge_rows(source, "employee_deductions")
+        purges.purge_rows(source, "employee_deductions")
 
 
 def test_missing_national_ids_clash_only_on_request(make_dataset):

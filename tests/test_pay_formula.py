@@ -32,19 +32,27 @@ CASES = {
     "slab without a maximum": Case(500000, "250000"),
     "between two whole-number edges": Case("70000.50", "NO_TAX_SLAB"),
     "the unrounded gross decides the slab": Case(
-        "69993.01", "NO_TAX_SLAB", [{"salary_multiplier": "1.0001", "additional_fixed_salary": "0.99"}]
+        "69993.01",
+        "NO_TAX_SLAB",
+        [{"salary_multiplier": "1.0001", "additional_fixed_salary": "0.99"}],
     ),
     "negative gross": Case(-1, "NO_TAX_SLAB"),
     "no base salary": Case(None, "NO_TAX_SLAB"),
     "beyond the open slab": Case("99999999999.01", "NO_TAX_SLAB"),
     "figures are rounded separately, half away from zero": Case("50000.05", "35000.04"),
     "no contract": Case(1000, "NO_ACTIVE_CONTRACT", []),
-    "only the flag 1 is active": Case(1000, "NO_ACTIVE_CONTRACT", [{"is_active": 5}, {"is_active": None}]),
+    "only the flag 1 is active": Case(
+        1000, "NO_ACTIVE_CONTRACT", [{"is_active": 5}, {"is_active": None}]
+    ),
     "the lowest active contract pays": Case(1000, "700", [{}, {"salary_multiplier": 2}]),
     "an ended contract still pays": Case(1000, "700", [{"contract_end_date": JANUARY}]),
-    "the tenant's slab goes first, then the lowest id": Case(1000, "800", slabs=[(0, 5000, 5), (0, 2000, 1)]),
+    "the tenant's slab goes first, then the lowest id": Case(
+        1000, "800", slabs=[(0, 5000, 5), (0, 2000, 1)]
+    ),
     "the global slab fills the tenant's gap": Case(1000, "700", slabs=[(2000, 5000, 5)]),
-    "a new version of a rate adds to the old": Case(1000, "550", rates=[("0.15", datetime(2026, 3, 1))]),
+    "a new version of a rate adds to the old": Case(
+        1000, "550", rates=[("0.15", datetime(2026, 3, 1))]
+    ),
     "a rate counts from 00:00 on the last day, not later": Case(
         1000, "690", rates=[("0.01", LAST_DAY), ("0.5", LAST_DAY.replace(microsecond=1))]
     ),
@@ -61,40 +69,60 @@ CASES = {
         1000, "730", allowances=[(kind, 10, LAST_DAY) for kind in (MEAL, ODD_FLAG, UNKNOWN)]
     ),
     "net may be negative": Case(1000, "-300", deduction=1000),
-    "a net that cannot be stored": Case(1000, "TOO_LARGE", allowances=[(MEAL, "9999999999999.99", LAST_DAY)]),
+    "a net that cannot be stored": Case(
+        1000, "TOO_LARGE", allowances=[(MEAL, "9999999999999.99", LAST_DAY)]
+    ),
 }
 
 
 def rows_for(number: int, case: Case):
     tenant = {"fk_company_id": number}
     owner = {**tenant, "fk_employee_id": number}
-    yield "tenant_definitions", {"definition_id": number, "kind": "job_title", "min_base_salary": case.salary}
+    yield (
+        "tenant_definitions",
+        {"definition_id": number, "kind": "job_title", "min_base_salary": case.salary},
+    )
     yield "employees", {**tenant, "employee_id": number, "fk_job_title_id": number}
     yield "attendance_records", {**owner, "record_year": 2026, "record_month": 5, "worked_days": 0}
     yield "employee_deductions", {**owner, "amount": case.deduction}
     for contract in case.contracts:
         yield "employee_contracts", {**owner, "salary_multiplier": 1, "is_active": 1, **contract}
     for kind, amount, day in case.allowances:
-        yield "employee_allowances", {**owner, "fk_allowance_type_id": kind, "amount": amount, "payment_date": day}
+        yield (
+            "employee_allowances",
+            {**owner, "fk_allowance_type_id": kind, "amount": amount, "payment_date": day},
+        )
     yield from rules(number, case.slabs, case.rates)
 
 
 def rules(company: int | None, slabs: list, rates: list):
     for low, high, percent in slabs:
-        yield "tax_slabs", {"fk_company_id": company, "min_income": low, "max_income": high, "tax_rate": percent}
+        yield (
+            "tax_slabs",
+            {"fk_company_id": company, "min_income": low, "max_income": high, "tax_rate": percent},
+        )
     for rate, day in rates:
-        yield "statutory_parameters", {"fk_company_id": company, "rate": rate, "effective_date": day}
+        yield (
+            "statutory_parameters", {"fk_company_id": company, "rate": rate, "effective_date": day}
+        )
 
 
 @pytest.fixture(scope="module")
 def payslips(spark, tmp_path_factory) -> dict[str, dict]:
     flags = {MEAL: 0, BONUS: 1, ODD_FLAG: 5}
-    types = [{"definition_id": n, "kind": "allowance_type", "is_taxable": flag} for n, flag in flags.items()]
+    types = [
+        {"definition_id": n, "kind": "allowance_type", "is_taxable": flag}
+        for n, flag in flags.items()
+    ]
     tables = {"tenant_definitions": types}
     own_rows = [row for number, case in enumerate(CASES.values()) for row in rows_for(number, case)]
-    for table, row in [*rules(None, GLOBAL_SLABS, [("0.14", JANUARY), ("0.01", JANUARY)]), *own_rows]:
+    for table, row in [
+        *rules(None, GLOBAL_SLABS, [("0.14", JANUARY), ("0.01", JANUARY)]), *own_rows
+    ]:
         tables.setdefault(table, []).append(row)
-    priced = rows_of(payroll_backfill(spark, write_dataset(tmp_path_factory.mktemp("cases"), **tables)))
+    priced = rows_of(
+        payroll_backfill(spark, write_dataset(tmp_path_factory.mktemp("cases"), **tables))
+    )
     return {list(CASES)[row["employee_id"]]: row for row in priced}
 
 

@@ -24,9 +24,8 @@ def after(runs):
         connection.register("result", pa.Table.from_pylist(run.rows))
         connection.execute("CREATE VIEW requests AS SELECT DISTINCT * FROM old_tenant_requests")
         if {"request_seq", "outcome"} <= run.rows[0].keys():
-            connection.execute(
-                "CREATE VIEW decided AS SELECT r.*, outcome FROM requests r JOIN result USING (request_seq)"
-            )
+            decided = "SELECT r.*, outcome FROM requests r JOIN result USING (request_seq)"
+            connection.execute(f"CREATE VIEW decided AS {decided}")
         return connection
 
     return connect
@@ -45,16 +44,23 @@ def count(connection, rows: str) -> int:
 
 
 def changed_tables(connection) -> set[str]:
-    return {name for name in STORED_TABLES if count(connection, new(name)) + count(connection, gone(name))}
+    return {
+        name
+        for name in STORED_TABLES
+        if count(connection, new(name)) + count(connection, gone(name))
+    }
 
 
 def orphans(folder: str) -> set[tuple]:
     return set(database(folder).sql(checks_sql.CHECK_FOREIGN_KEYS).fetchall())
 
 
-PAY_TABLES = "attendance_records employee_allowances employee_deductions payroll_summary payroll_logs"
+STAFF_TABLES = "employees employee_contracts"
+PAY_TABLES = (
+    "attendance_records employee_allowances employee_deductions payroll_summary payroll_logs"
+)
 TOUCHED = {
-    "tenant_onboarding": "companies tenant_definitions employees employee_contracts attendance_records",
+    "tenant_onboarding": f"companies tenant_definitions {STAFF_TABLES} attendance_records",
     "pay_rules_load": "tenant_definitions tax_slabs statutory_parameters",
     "hire_employees": "employees attendance_records",
     "add_contracts": "employee_contracts",
@@ -70,14 +76,14 @@ TOUCHED = {
     "dataset_compaction": "",
     "update_employee_jobs": "employees",
     "update_contract_salaries": "employee_contracts",
-    "promotion_and_raise": "employees employee_contracts",
+    "promotion_and_raise": STAFF_TABLES,
     "correct_attendance": "attendance_records",
     "upsert_attendance": "attendance_records",
     "amend_payrolls": "payroll_summary payroll_logs",
     "delete_allowances": "employee_allowances",
     "delete_payrolls": "payroll_summary payroll_logs",
     "purge_payrolls": "payroll_summary payroll_logs",
-    "employee_erasure": f"employees employee_contracts {PAY_TABLES}",
+    "employee_erasure": f"{STAFF_TABLES} {PAY_TABLES}",
     "payroll_change_replay": "payroll_summary payroll_logs",
     "dedupe_payrolls": "payroll_summary payroll_logs",
 }
@@ -154,7 +160,9 @@ def test_the_result_shows_what_was_published(after, job, rows):
     assert_same_sql(db, f"SELECT {shared} FROM {rows}", f"SELECT {shared} FROM result")
 
 
-NEW_LOGS = f"SELECT fk_payroll_id, fk_company_id, action_type, action_timestamp FROM {new('payroll_logs')}"
+NEW_LOGS = (
+    f"SELECT fk_payroll_id, fk_company_id, action_type, action_timestamp FROM {new('payroll_logs')}"
+)
 
 
 def logs_of(requests: str, action: str) -> str:
@@ -172,7 +180,8 @@ def assert_pay_is_recorded(db, paid: str) -> None:
     assert_same_sql(
         db,
         f"SELECT * EXCLUDE (emp_deduction_id) FROM {new('employee_deductions')}",
-        f"SELECT {owner}, deduction_type_id, deduction_amount, {day} FROM {paid} WHERE deduction_amount > 0",
+        f"""SELECT {owner}, deduction_type_id, deduction_amount, {day}
+        FROM {paid} WHERE deduction_amount > 0""",
     )
     assert_same_sql(
         db,
@@ -183,10 +192,12 @@ def assert_pay_is_recorded(db, paid: str) -> None:
     )
     submitted = f"""SELECT employee_id, period_year, period_month, worked_days, overtime_hours
         FROM {paid}
-        QUALIFY request_seq = max(request_seq) OVER (PARTITION BY employee_id, period_year, period_month)"""
-    recorded = f"""SELECT DISTINCT fk_employee_id, record_year, record_month, worked_days, overtime_hours
-        FROM attendance_records SEMI JOIN {paid}
-            ON fk_employee_id = employee_id AND record_year = period_year AND record_month = period_month"""
+        QUALIFY request_seq
+            = max(request_seq) OVER (PARTITION BY employee_id, period_year, period_month)"""
+    recorded = f"""
+        SELECT DISTINCT fk_employee_id, record_year, record_month, worked_days, overtime_hours
+        FROM attendance_records SEMI JOIN {paid} ON fk_employee_id = employee_id
+            AND record_year = period_year AND record_month = period_month"""
     assert_same_sql(db, recorded, submitted)
 
 
@@ -223,7 +234,8 @@ def test_onboarding_fills_in_what_requests_do_not_give(after):
     assert_same_sql(
         db,
         f"FROM {new('companies')}",
-        f"SELECT company_id, entry_name, NULL, NULL, NULL, NULL, nullif(email, ''), NULL {added} 'add_company'",
+        f"""SELECT company_id, entry_name, NULL, NULL, NULL, NULL, nullif(email, ''), NULL
+        {added} 'add_company'""",
     )
     assert_same_sql(
         db,
@@ -236,7 +248,8 @@ def test_onboarding_fills_in_what_requests_do_not_give(after):
         f"SELECT * EXCLUDE (attendance_id) FROM {new('attendance_records')}",
         f"""SELECT employee_id, company_id, month(requested_at), year(requested_at), 0, 0
         {added} 'add_employee' AND (employee_id, year(requested_at), month(requested_at))
-            NOT IN (SELECT (fk_employee_id, record_year, record_month) FROM old_attendance_records)""",
+            NOT IN (SELECT (fk_employee_id, record_year, record_month)
+                FROM old_attendance_records)""",
     )
 
 
@@ -272,7 +285,11 @@ def test_amendments_are_logged_under_the_payrolls_own_company(after):
 def test_reported_log_counts_are_those_published(after, job, column):
     counted = "(SELECT count(*) FROM payroll_logs WHERE fk_payroll_id = payroll_id)"
     reported = f"FROM result WHERE {column} IS NOT NULL"
-    assert_same_sql(after(job), f"SELECT payroll_id, {counted} {reported}", f"SELECT payroll_id, {column} {reported}")
+    assert_same_sql(
+        after(job),
+        f"SELECT payroll_id, {counted} {reported}",
+        f"SELECT payroll_id, {column} {reported}",
+    )
 
 
 def test_deleting_allowances_removes_exactly_those_rows(after):
@@ -345,7 +362,8 @@ def test_a_loaded_snapshot_has_no_orphans_and_loads_whole_again(spark, runs, aft
     assert_same_sql(
         after("dataset_load"),
         """FROM employee_allowances UNION ALL
-        SELECT * EXCLUDE (broken_links) FROM quarantined_employee_allowances WHERE len(broken_links) > 0""",
+        SELECT * EXCLUDE (broken_links) FROM quarantined_employee_allowances
+        WHERE len(broken_links) > 0""",
         "SELECT DISTINCT * FROM old_employee_allowances",
     )
     again = rows_of(JOBS["dataset_load"](spark, run.out_dir))
@@ -369,11 +387,15 @@ def test_refreshed_totals_equal_totals_built_afresh(spark, runs, after, tmp_path
 
 def test_payslip_documents_keep_amounts_and_names_intact(runs):
     run = runs("payslip_documents")
-    lines = [line for path in Path(run.out_dir).glob("*.json") for line in path.read_bytes().splitlines()]
+    lines = [
+        line for path in Path(run.out_dir).glob("*.json") for line in path.read_bytes().splitlines()
+    ]
     assert_same_rows([json.loads(line, parse_float=Decimal) for line in lines], run.rows)
 
 
-@pytest.mark.parametrize(("job", "column"), [("payroll_register", "payroll_id"), ("audit_trail", "log_id")])
+@pytest.mark.parametrize(
+    ("job", "column"), [("payroll_register", "payroll_id"), ("audit_trail", "log_id")]
+)
 def test_listings_come_sorted(runs, job, column):
     ids = [row[column] for row in runs(job, "sample").rows]
     assert ids == sorted(ids)

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.support.data import tuples_of
-from wagemill.relational import ordered, ranges
+from wagemill.relational import admission, ordered, ranges
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import deliver, lookup, lookup_with_nulls, summarize
 from wagemill.relational.ordered import Running, with_position, with_preceding
-from wagemill.relational.timeline import as_of, refusals
+from wagemill.relational.timeline import as_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 EVERYTHING_IS_LARGE = {
@@ -38,21 +38,31 @@ def frame(spark, rows: list[tuple], names: str):
 
 
 @pytest.mark.parametrize("window_rows", [1000, 30])
-def test_running_aggregates_are_the_same_when_hot_groups_are_sliced(spark, monkeypatch, window_rows):
+def test_running_aggregates_are_the_same_when_hot_groups_are_sliced(
+    spark, monkeypatch, window_rows
+):
     monkeypatch.setattr(ordered, "WINDOW_ROWS", window_rows)
     draw = random.Random(1)
     rows = [
-        (place, draw.choice([0, 0, 0, None, None, place]), draw.choice([None, draw.randrange(-50, 50)]))
+        (
+            place,
+            draw.choice([0, 0, 0, None, None, place]),
+            draw.choice([None, draw.randrange(-50, 50)]),
+        )
         for place in range(400)
     ]
     expected = []
     for place, group, value in rows:
         before = [v for p, g, v in rows if g == group and p < place and v is not None]
-        expected.append((place, group, value, *(f(before) if before else None for f in (sum, max, min))))
+        expected.append(
+            (place, group, value, *(f(before) if before else None for f in (sum, max, min)))
+        )
 
     measures = {function: Running(function, "value") for function in ("sum", "max", "min")}
     with settings(spark, NO_COALESCING):
-        found = with_preceding(frame(spark, rows, "place team value"), ["team"], ["place"], measures)
+        found = with_preceding(
+            frame(spark, rows, "place team value"), ["team"], ["place"], measures
+        )
         assert tuples_of(found) == expected
 
 
@@ -60,7 +70,9 @@ def test_positions_run_without_gaps_across_partitions(spark):
     keys = [-(2**63), *range(0, 900, 3), 2**40, 2**63 - 1]
     shuffled = random.Random(2).sample(keys, len(keys))
     with settings(spark, NO_COALESCING):
-        numbered = with_position(frame(spark, [(key,) for key in shuffled], "key"), ["key"], "place")
+        numbered = with_position(
+            frame(spark, [(key,) for key in shuffled], "key"), ["key"], "place"
+        )
         assert len(numbered.inputFiles()) > 1
         assert tuples_of(numbered, "place", "key") == list(enumerate(keys))
 
@@ -70,23 +82,41 @@ def test_the_lowest_covering_claim_is_found_at_any_depth(spark, monkeypatch, fan
     monkeypatch.setattr(ranges, "FAN_OUT", fan_out)
     draw = random.Random(3)
     intervals = [
-        (draw.choice([1, 1, 1, 2]), low := draw.randrange(400), low + draw.choice([-3, 0, 1, 5, 20, 90]), claim)
+        (
+            draw.choice([1, 1, 1, 2]),
+            low := draw.randrange(400),
+            low + draw.choice([-3, 0, 1, 5, 20, 90]),
+            claim,
+        )
         for claim in range(80)
     ]
     points = [(owner, value) for owner in (1, 2, 3) for value in range(-2, 500)]
     expected = [
-        (owner, value, min((c for o, low, high, c in intervals if o == owner and low <= value < high), default=None))
+        (
+            owner,
+            value,
+            min(
+                (c for o, low, high, c in intervals if o == owner and low <= value < high),
+                default=None,
+            ),
+        )
         for owner, value in points
     ]
     flat = ranges.flatten(frame(spark, intervals, "owner low high claim"), len(intervals))
-    assert tuples_of(ranges.with_range(frame(spark, points, "who value"), flat, "who", "value")) == expected
+    assert tuples_of(
+        ranges.with_range(frame(spark, points, "who value"), flat, "who", "value")
+    ) == expected
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = random.Random(4).sample(range(1000), 300)
     chain, star, pair = nodes[:120], nodes[120:298], nodes[298:]
-    pairs = [*zip(chain, chain[1:]), *((max(star), node) for node in star), tuple(pair), (1001, None)]
-    expected = [(node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)]
+    pairs = [
+        *zip(chain, chain[1:]), *((max(star), node) for node in star), tuple(pair), (1001, None)
+    ]
+    expected = [
+        (node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)
+    ]
     assert tuples_of(component_roots(frame(spark, pairs, "a b"))) == sorted(expected)
 
 
@@ -94,10 +124,17 @@ def test_as_of_looks_back_or_ahead_and_includes_the_same_time(spark):
     rows = frame(spark, [(1, 5), (1, 10), (1, 15), (2, 10), (None, 10)], "key time")
     events = frame(spark, [(1, 10, 100), (1, 12, 7), (None, 10, 1)], "key time value")
     assert [row[2] for row in tuples_of(as_of(rows, events, "sum"))] == [None, 100, 107, None, None]
-    assert [row[2] for row in tuples_of(as_of(rows, events, "min", later=True))] == [7, 7, None, None, None]
+    assert [
+        row[2] for row in tuples_of(as_of(rows, events, "min", later=True))
+    ] == [7, 7, None, None, None]
 
 
-def test_keys_are_handed_out_as_if_one_candidate_at_a_time(spark):
+@pytest.mark.parametrize(("parallel_passes", "stretch"), [(100, 1), (1, 7), (2, 1000)])
+def test_keys_are_handed_out_as_if_one_candidate_at_a_time(
+    spark, monkeypatch, parallel_passes, stretch
+):
+    monkeypatch.setattr(admission, "PARALLEL_PASSES", parallel_passes)
+    monkeypatch.setattr(admission, "STRETCH_CLAIMS", stretch)
     draw = random.Random(5)
     holders = [(0, None, 12), (0, 1, 30)]
     candidates = [
@@ -115,7 +152,11 @@ def test_keys_are_handed_out_as_if_one_candidate_at_a_time(spark):
             expected.append((since, taken[0]))
         else:
             held.append((*keys, until))
-    found = refusals(frame(spark, candidates, "a b until since"), frame(spark, holders, "a b until"), [["a"], ["b"]])
+    found = admission.refusals(
+        frame(spark, candidates, "a b until since"),
+        frame(spark, holders, "a b until"),
+        [["a"], ["b"]],
+    )
     assert tuples_of(found) == expected
 
 
@@ -124,14 +165,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, join):
     rows = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id) AS key", "id")
     with settings(spark, EVERYTHING_IS_LARGE):
         joined = join(rows, summarize(rows, ["key"], "count(*) AS size"), ["key"])
-        shares = summarize(joined.selectExpr("*", "spark_partition_id() AS task"), ["task"], "count(size)", "sum(id)")
+        shares = summarize(
+            joined.selectExpr("*", "spark_partition_id() AS task"),
+            ["task"],
+            "count(size)",
+            "sum(id)",
+        )
         assert max(rows for _, rows, _ in tuples_of(shares)) < 10_000
 
 
 @pytest.mark.parametrize(("lines", "requests"), [(20_000, 10), (10, 20_000), (1500, 1500)])
 def test_one_large_answer_is_spread_over_all_tasks(spark, lines, requests):
     rows = spark.range(lines, numPartitions=1).selectExpr("id", "bigint(NULL) AS key")
-    readers = spark.range(requests, numPartitions=1).selectExpr("id AS reader", "bigint(NULL) AS key")
+    readers = spark.range(requests, numPartitions=1).selectExpr(
+        "id AS reader", "bigint(NULL) AS key"
+    )
     delivered = deliver(rows, readers, ["key"]).selectExpr("spark_partition_id() AS task")
     shares = [rows for _, rows in tuples_of(delivered.groupBy("task").count())]
     assert sum(shares) == lines * requests and max(shares) < 0.3 * sum(shares)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support.data import SOME_TIME, rows_of, tuples_of, write_dataset
 from wagemill.change import RequestsRejected
-from wagemill.operators import deletes, duplicates, entry, links, pay_run, reports, updates
+from wagemill.operators import duplicates, entry, erasure, links, pay_run, purges, reports, updates
 from wagemill.operators.audit import DELETED, INSERTED, UPDATED
 from wagemill.operators.definitions import STANDARD_DEPARTMENTS, STANDARD_JOB_TITLES
 from wagemill.operators.gross_to_net import payslip_steps
@@ -26,9 +26,17 @@ def tenant_requests(company: int):
         return {"request_type": f"add_{what}", "company_id": company, **arguments}
 
     def hire(employee: int, department: int, title: int, name: str, contract: int, multiplier):
-        person = {"first_name": name, "last_name": f"Surname{employee}", "national_id": f"1{employee:010d}"}
-        yield add("employee", employee_id=employee, department_id=department, job_title_id=title, **person)
-        yield add("contract", contract_id=contract, employee_id=employee, salary_multiplier=multiplier)
+        person = {
+            "first_name": name,
+            "last_name": f"Surname{employee}",
+            "national_id": f"1{employee:010d}",
+        }
+        yield add(
+            "employee", employee_id=employee, department_id=department, job_title_id=title, **person
+        )
+        yield add(
+            "contract", contract_id=contract, employee_id=employee, salary_multiplier=multiplier
+        )
 
     board, chief, user = company, 10 + company, 20 + company
     departments, titles = 90 + 10 * company, 190 + 10 * company
@@ -52,7 +60,9 @@ def rule_requests():
 
     for number, (low, high, percent) in enumerate(SLABS, 6001):
         yield add("tax_slab", slab_id=number, min_income=low, max_income=high, tax_rate=percent)
-    for number, (name, rate) in enumerate({"social security": "0.14", "unemployment": "0.01"}.items(), 5001):
+    for number, (name, rate) in enumerate(
+        {"social security": "0.14", "unemployment": "0.01"}.items(), 5001
+    ):
         dated = {"entry_name": name, "rate": rate, "effective_date": datetime(2026, 1, 1)}
         yield add("statutory_parameter", param_id=number, **dated)
     yield add("allowance_type", definition_id=1001, entry_name="meal", is_taxable=0)
@@ -64,7 +74,12 @@ def run_request(employee, payroll, days, overtime, meal, bonus, deduction, month
     return {
         "request_type": "run_payroll",
         **{"company_id": 1, "employee_id": employee, "payroll_id": payroll},
-        **{"period_year": 2026, "period_month": month, "worked_days": days, "overtime_hours": overtime},
+        **{
+            "period_year": 2026,
+            "period_month": month,
+            "worked_days": days,
+            "overtime_hours": overtime,
+        },
         **{"meal_amount": meal, "bonus_amount": bonus, "deduction_amount": deduction},
         **{"meal_type_id": 1001, "bonus_type_id": 1002, "deduction_type_id": 2001},
     }
@@ -80,7 +95,10 @@ MAY = [
 @pytest.fixture(scope="module")
 def seed(spark, tmp_path_factory) -> Dataset:
     folder = tmp_path_factory.mktemp("seed")
-    feed = [*(request for company in range(1, 5) for request in tenant_requests(company)), *rule_requests()]
+    feed = [
+        *(request for company in range(1, 5) for request in tenant_requests(company)),
+        *rule_requests(),
+    ]
     data_dir = write_dataset(folder / "empty", tenant_requests=feed)
     types = *entry.ONBOARDING_TYPES, *entry.PAY_RULE_TYPES
     entry_load(spark, data_dir, types, str(folder / "seeded"), strict=True)
@@ -99,7 +117,9 @@ def test_every_hire_has_an_empty_attendance_record(seed):
 
 
 def test_the_steps_of_three_payslips(seed, feed_of):
-    shown = "employee_id", "contract_salary", "gross_salary", "income_tax", "contribution", "net_salary"
+    shown = (
+        "employee_id", "contract_salary", "gross_salary", "income_tax", "contribution", "net_salary"
+    )
     assert tuples_of(payslip_steps(seed, feed_of(*MAY)), *shown) == [
         (301, 102000, 110000, 22000, 16500, 72500),
         (305, 120000, 130000, 26000, 19500, 87500),
@@ -108,7 +128,9 @@ def test_the_steps_of_three_payslips(seed, feed_of):
 
 
 def test_closing_commits_the_sound_month_and_leaves_no_trace_of_the_other(seed, feed_of):
-    june = [run_request(employee, 7004 + employee, 20, 0, 1, 1, 1, month=6) for employee in (301, 999)]
+    june = [
+        run_request(employee, 7004 + employee, 20, 0, 1, 1, 1, month=6) for employee in (301, 999)
+    ]
     change = pay_run.close_months(seed, feed_of(*MAY, *june))
     closed = publish(change, seed, None, "close")
 
@@ -116,7 +138,9 @@ def test_closing_commits_the_sound_month_and_leaves_no_trace_of_the_other(seed,
         (5, "COMMITTED", None, 197000),
         (6, "ROLLED_BACK", "UNKNOWN_EMPLOYEE", 0),
     ]
-    assert tuples_of(closed.report("rejects"), "outcome") == [("ROLLED_BACK",), ("UNKNOWN_EMPLOYEE",)]
+    assert tuples_of(closed.report("rejects"), "outcome") == [
+        ("ROLLED_BACK",), ("UNKNOWN_EMPLOYEE",)
+    ]
     assert tuples_of(closed.report("register")) == [
         (7001, 301, "Person301 Surname301", "5/2026", 110000, 38500, 72500, "PAID"),
         (7002, 305, "Person305 Surname305", "5/2026", 130000, 45500, 87500, "PAID"),
@@ -124,14 +148,18 @@ def test_closing_commits_the_sound_month_and_leaves_no_trace_of_the_other(seed,
     ]
     trail = [(1000 + place, 7001 + place, INSERTED, "2026-05-01 09:00:00", 1) for place in range(3)]
     assert tuples_of(closed.report("audit_trail")) == trail
-    items = tuples_of(closed.report("pay_items"), "employee_id", "meal_total", "bonus_total", "deduction_total")
+    items = tuples_of(
+        closed.report("pay_items"), "employee_id", "meal_total", "bonus_total", "deduction_total"
+    )
     assert items == [(301, 3000, 8000, 2000), (305, 3000, 10000, 0), (310, 2500, 2000, 500)]
 
     allowances = tuples_of(closed["employee_allowances"], "emp_allowance_id", "amount")
     assert allowances == list(enumerate([3000, 8000, 3000, 10000, 2500, 2000], 8001))
     deductions = tuples_of(closed["employee_deductions"], "emp_deduction_id", "fk_employee_id")
     assert deductions == [(9001, 301), (9002, 310)]
-    assert [closed[name].count() for name in ("attendance_records", "payroll_summary", "payroll_logs")] == [124, 3, 3]
+    assert [
+        closed[name].count() for name in ("attendance_records", "payroll_summary", "payroll_logs")
+    ] == [124, 3, 3]
 
     assert reports.company_payrolls(closed, 1, 2026, 5).count() == 3
     assert tuples_of(reports.company_payrolls(closed, 1, 2026, 5, 305), "payroll_id") == [(7002,)]
@@ -143,16 +171,20 @@ def test_closing_commits_the_sound_month_and_leaves_no_trace_of_the_other(seed,
 
 def test_a_payroll_is_logged_when_added_amended_and_purged(spark, seed):
     def one_call(request_type: str, arguments: str):
-        return as_feed(spark.sql(f"SELECT 9999 AS payroll_id, {arguments}"), request_type, SOME_TIME)
+        return as_feed(
+            spark.sql(f"SELECT 9999 AS payroll_id, {arguments}"), request_type, SOME_TIME
+        )
 
     figures = "120000 AS gross_salary, 95000 AS net_salary, 25000 AS total_tax"
     month = "300 AS employee_id, 1 AS company_id, 2026 AS period_year, 5 AS period_month"
-    tables = entry.add_payrolls(seed, one_call("add_payroll", f"{month}, {figures}")).applied_to(seed)
+    tables = entry.add_payrolls(
+        seed, one_call("add_payroll", f"{month}, {figures}")
+    ).applied_to(seed)
     amendment = one_call("amend_payroll", "100000 AS net_salary")
     tables = updates.amend_payrolls(tables, amendment).applied_to(tables)
     assert tuples_of(tables["payroll_summary"], "gross_salary", "net_salary") == [(120000, 100000)]
 
-    tables = deletes.purge_rows(tables, "payroll_summary", ids=[9999]).applied_to(tables)
+    tables = purges.purge_rows(tables, "payroll_summary", ids=[9999]).applied_to(tables)
     assert tables["payroll_summary"].isEmpty()
     logs = tuples_of(tables["payroll_logs"], "log_id", "action_type")
     assert logs == [(1000, INSERTED), (1001, UPDATED), (1002, DELETED)]
@@ -173,8 +205,10 @@ def test_an_employee_may_move_to_another_tenants_department(seed, feed_of):
 
 
 def test_only_an_employees_own_tenant_can_erase_them(seed, feed_of):
-    asks = [{"request_type": "delete_employee", "employee_id": 300, "company_id": c} for c in (2, 1)]
-    change = deletes.erase_employees(seed, feed_of(*asks))
+    asks = [
+        {"request_type": "delete_employee", "employee_id": 300, "company_id": c} for c in (2, 1)
+    ]
+    change = erasure.erase_employees(seed, feed_of(*asks))
     for name in ("employees", "employee_contracts", "attendance_records"):
         assert change.replaced[name].count() == 123
     with pytest.raises(RequestsRejected) as refusal:
@@ -184,7 +218,9 @@ def test_only_an_employees_own_tenant_can_erase_them(seed, feed_of):
 
 def test_the_roster_is_sorted_by_name_and_can_be_filtered(seed):
     lines = rows_of(reports.company_roster(seed, 1))
-    assert [line["first_name"] for line in lines] == ["Chief1", *(f"Person{n}" for n in range(300, 330))]
+    assert [line["first_name"] for line in lines] == [
+        "Chief1", *(f"Person{n}" for n in range(300, 330))
+    ]
     assert lines[1]["salary_multiplier"] == Decimal("1.1")
     filtered = tuples_of(reports.company_roster(seed, 1, 100, 200), "employee_code")
     assert filtered == [(f"EMP{number}",) for number in (305, 311, 317, 323, 329)]
@@ -194,4 +230,6 @@ def test_the_roster_is_sorted_by_name_and_can_be_filtered(seed):
 def test_a_clean_data_set_has_nothing_to_remove(seed):
     counts = rows_of(duplicates.remove_all_duplicates(seed).result)
     assert len(counts) == 15
-    assert all(row["rows_after"] == row["rows_before"] and row["error_code"] is None for row in counts)
+    assert all(
+        row["rows_after"] == row["rows_before"] and row["error_code"] is None for row in counts
+    )

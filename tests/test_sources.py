@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.data import SOME_TIME, assert_same_rows, complete, rows_of, tuples_of, write_dataset
+from tests.support.data import (
+    SOME_TIME,
+    assert_same_rows,
+    complete,
+    rows_of,
+    tuples_of,
+    write_dataset,
+)
 from wagemill.change import Change, RequestsRejected
 from wagemill.plans.loading import dataset_load, entry_load, text_import
 from wagemill.schema import CONTRACTS, DEFINITIONS, EMPLOYEES, LOGS, STORED_TABLES
@@ -48,7 +55,9 @@ def test_a_folder_that_holds_other_data_is_never_written_to(make_dataset, tmp_pa
 
 
 def test_a_strict_load_with_one_reject_writes_nothing(spark, tmp_path):
-    requests = [{"request_type": "add_company", "company_id": 1, "entry_name": name} for name in "ab"]
+    requests = [
+        {"request_type": "add_company", "company_id": 1, "entry_name": name} for name in "ab"
+    ]
     data_dir = write_dataset(tmp_path / "data", tenant_requests=requests)
     with pytest.raises(RequestsRejected, match="request 2: DUPLICATE_ID"):
         entry_load(spark, data_dir, ["add_company"], str(tmp_path / "out"), strict=True)
@@ -57,7 +66,11 @@ def test_a_strict_load_with_one_reject_writes_nothing(spark, tmp_path):
 
 def test_a_compacted_version_depends_on_no_other(spark, runs):
     compacted = Dataset(spark, runs("dataset_compaction").out_dir)
-    assert all(path.startswith(compacted.folder) for name in STORED_TABLES for path in compacted.paths(name))
+    assert all(
+        path.startswith(compacted.folder)
+        for name in STORED_TABLES
+        for path in compacted.paths(name)
+    )
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -73,18 +86,26 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def altered(folder: Path, table, rows: list[dict], alter) -> list[str]:
-    path = Path(write_dataset(folder, **{table.name: rows}), f"{table.name}.parquet", "part-0.parquet")
+    path = Path(
+        write_dataset(folder, **{table.name: rows}), f"{table.name}.parquet", "part-0.parquet"
+    )
     pq.write_table(alter(pq.read_table(path)), path)
     return [str(path)]
 
 
 def test_absent_columns_take_their_default_and_nulls_stay_null(spark, tmp_path):
-    paths = altered(tmp_path / "a", CONTRACTS, [{}], lambda rows: rows.drop(["is_active", "contract_end_date"]))
+    paths = altered(
+        tmp_path / "a", CONTRACTS, [{}], lambda rows: rows.drop(["is_active", "contract_end_date"])
+    )
     contracts = read_checked(spark, CONTRACTS, paths)
-    assert tuples_of(contracts, "is_active", "contract_end_date", "salary_multiplier") == [(1, None, None)]
+    assert tuples_of(
+        contracts, "is_active", "contract_end_date", "salary_multiplier"
+    ) == [(1, None, None)]
 
     paths = altered(tmp_path / "b", LOGS, [{}], lambda rows: rows.drop(["action_timestamp"]))
-    assert tuples_of(read_checked(spark, LOGS, paths, SOME_TIME), "action_timestamp") == [(SOME_TIME,)]
+    assert tuples_of(
+        read_checked(spark, LOGS, paths, SOME_TIME), "action_timestamp"
+    ) == [(SOME_TIME,)]
 
     kinds = [{"kind": "allowance_type"}, {"kind": "user"}]
     paths = altered(tmp_path / "c", DEFINITIONS, kinds, lambda rows: rows.drop(["is_taxable"]))
@@ -95,7 +116,11 @@ def test_absent_columns_take_their_default_and_nulls_stay_null(spark, tmp_path):
     ("alter", "complaint"),
     [
         (lambda rows: rows.drop(["hire_date"]), "lacks the required column hire_date"),
-        (lambda rows: rows.set_column(5, "national_id", pa.array([1])), "national_id is bigint, not string"),
+        (
+            lambda rows: rows.set_column(
+                5, "national_id", pa.array([1])
+            ), "national_id is bigint, not string"
+        ),
     ],
 )
 def test_a_load_fails_on_a_schema_that_differs(spark, tmp_path, alter, complaint):
@@ -114,7 +139,13 @@ AWKWARD_TEXTS = [
 
 
 def test_a_text_dump_brings_every_value_back(spark, make_dataset, tmp_path):
-    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2024, 3, 31, 2, 30, 0, 1), datetime.max, None]
+    times = [
+        datetime(1, 1, 1),
+        datetime(1582, 10, 10),
+        datetime(2024, 3, 31, 2, 30, 0, 1),
+        datetime.max,
+        None,
+    ]
     people = [
         {"first_name": text, "marital_status": text, "birth_date": times[place % len(times)]}
         for place, text in enumerate(AWKWARD_TEXTS)
@@ -138,10 +169,15 @@ def test_an_import_quarantines_what_cannot_be_stored(spark, make_dataset, tmp_pa
     ]
     (tmp_path / "staff.csv").write_text("\n".join(lines), encoding="utf-8")
     out_dir = str(tmp_path / "out")
-    imported = text_import(spark, make_dataset().folder, str(tmp_path / "staff.csv"), out_dir=out_dir)
-
-    assert tuples_of(imported, "employee_id", "children_count", "national_id") == [(1, 0, None), (2, 0, None)]
-    assert tuples_of(Dataset(spark, out_dir).report("quarantined_employees"), "employee_id", "reason") == [
+    imported = text_import(
+        spark, make_dataset().folder, str(tmp_path / "staff.csv"), out_dir=out_dir
+    )
+
+    assert tuples_of(
+        imported, "employee_id", "children_count", "national_id"
+    ) == [(1, 0, None), (2, 0, None)]
+    quarantined = Dataset(spark, out_dir).report("quarantined_employees")
+    assert tuples_of(quarantined, "employee_id", "reason") == [
         (3, "MISSING_VALUE first_name"),
         (4, "DOES_NOT_FIT first_name"),
         (5, "UNREADABLE"),
@@ -149,7 +185,9 @@ def test_an_import_quarantines_what_cannot_be_stored(spark, make_dataset, tmp_pa
     ]
 
 
-@pytest.mark.parametrize("header", ["employee_id,first_name", ",".join([*EMPLOYEES.columns, "shoe_size"])])
+@pytest.mark.parametrize(
+    "header", ["employee_id,first_name", ",".join([*EMPLOYEES.columns, "shoe_size"])]
+)
 def test_a_dump_with_other_columns_is_refused(spark, tmp_path, header):
     (tmp_path / "staff.csv").write_text(header)
     with pytest.raises(SchemaMismatch):

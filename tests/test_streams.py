@@ -5,7 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.data import assert_same_rows, assert_same_sql, database, rows_of, write_dataset, write_table
+from tests.support.data import (
+    assert_same_rows,
+    assert_same_sql,
+    database,
+    rows_of,
+    write_dataset,
+    write_table,
+)
 from wagemill.cli import JOBS
 from wagemill.plans.changes_sql import CORRECT_ATTENDANCE, UNMATCHED_REQUESTS
 from wagemill.sources.dataset import DECLARED_TABLES
@@ -20,13 +27,19 @@ SOURCES = {
     "stream_allowance_totals": "employee_allowances",
     "stream_edit_bursts": "payroll_logs",
 }
-GENERATED_IDS = {"stream_open_attendance": "attendance_records", "stream_payroll_audit": "payroll_logs"}
+GENERATED_IDS = {
+    "stream_open_attendance": "attendance_records", "stream_payroll_audit": "payroll_logs"
+}
 
 
 def contested_requests(attendance: dict) -> list[dict]:
     """Two hires for one month and two corrections of one record. The earlier of each comes late."""
-    record = {"employee_id": attendance["fk_employee_id"], "company_id": attendance["fk_company_id"]}
-    correction = {"request_type": "update_attendance", "attendance_id": attendance["attendance_id"], **record}
+    record = {
+        "employee_id": attendance["fk_employee_id"], "company_id": attendance["fk_company_id"]
+    }
+    correction = {
+        "request_type": "update_attendance", "attendance_id": attendance["attendance_id"], **record
+    }
     hire = {"request_type": "add_employee", "employee_id": 777}
     return [
         {**hire, "request_seq": 90001, "company_id": 1},
@@ -39,7 +52,9 @@ def contested_requests(attendance: dict) -> list[dict]:
 @pytest.fixture(scope="module")
 def interrupted(spark, tangled_rows, tmp_path_factory):
     """Each stream's data folder, output folder and result after two runs with a crash between."""
-    feed = [*tangled_rows["tenant_requests"], *contested_requests(tangled_rows["attendance_records"][0])]
+    feed = [
+        *tangled_rows["tenant_requests"], *contested_requests(tangled_rows["attendance_records"][0])
+    ]
     tables = {**tangled_rows, "tenant_requests": feed}
 
     def run(job: str, folder: Path):
@@ -73,7 +88,9 @@ def test_the_final_result_equals_that_of_one_batch(interrupted, job):
 def test_new_rows_reach_their_table_once_and_with_fresh_ids(interrupted, job, name):
     data_dir, version, rows = interrupted[job].result()
     table, db = DECLARED_TABLES[name], database(version, before=data_dir)
-    stored, added = rows_of(db.sql(f"FROM old_{name}")), [{c: row[c] for c in table.columns} for row in rows]
+    stored, added = (
+        rows_of(db.sql(f"FROM old_{name}")), [{c: row[c] for c in table.columns} for row in rows]
+    )
     ids = {row[table.id] for row in added}
     assert len(ids) == len(added) and min(ids) > max(row[table.id] for row in stored)
     assert_same_rows(rows_of(db.sql(f"FROM {name}")), stored + added)
@@ -85,7 +102,9 @@ def test_corrections_are_merged_and_unmatched_ones_written_once(interrupted):
     values = "SELECT attendance_id, worked_days, overtime_hours FROM"
     expected = rows_of(before.sql(f"{values} ({CORRECT_ATTENDANCE})"))
     assert_same_rows(rows_of(after.sql(f"{values} attendance_records")), expected)
-    unmatched = f"SELECT request_seq, error_code FROM ({UNMATCHED_REQUESTS}) WHERE error_code = -20003"
+    unmatched = (
+        f"SELECT request_seq, error_code FROM ({UNMATCHED_REQUESTS}) WHERE error_code = -20003"
+    )
     assert_same_sql(after, "SELECT request_seq, error_code FROM unmatched_corrections", unmatched)
 
 

@@ -51,7 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         command.add_argument("data_dir", help="folder of the data set to read")
         command.add_argument("--result-dir", help="write the result here instead of showing it")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")

@@ -12,12 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.functions.periods import month_number_of
+from wagemill.models.facts import payroll_facts
 from wagemill.operators.audit import IS_UPDATE
-from wagemill.operators.ledgers import ledger_month_totals
-from wagemill.operators.months import counted_attendance, paid_months
-from wagemill.relational.keyed import lookup, summarize, with_marker
-from wagemill.schema import EMPLOYEES, LOGS, PERIOD, Tables
+from wagemill.relational.keyed import summarize, with_marker
+from wagemill.schema import LOGS, Tables
 from wagemill.sources.scratch import materialize
 
 REGULARIZATION = 1e-3
@@ -40,12 +38,8 @@ FEATURES = {
 
 
 def _labelled_payrolls(tables: Tables) -> DataFrame:
-    key = "employee_id", *PERIOD
-    hired = f"{month_number_of('hire_date')} AS hire_month"
-    amended = tables[LOGS.name].filter(IS_UPDATE).selectExpr("fk_payroll_id AS payroll_id").distinct()
-    rows = lookup(lookup(paid_months(tables), counted_attendance(tables), key), ledger_month_totals(tables), key)
-    rows = rows.join(tables[EMPLOYEES.name].selectExpr("employee_id", hired), "employee_id", "left")
-    return with_marker(rows, amended, "amended").selectExpr(
+    updates = tables[LOGS.name].filter(IS_UPDATE).selectExpr("fk_payroll_id AS payroll_id")
+    return with_marker(payroll_facts(tables), updates.distinct(), "amended").selectExpr(
         "payroll_id",
         "month",
         "amended IS NOT NULL AS was_amended",
@@ -67,11 +61,17 @@ def amendment_risk(tables: Tables) -> DataFrame:
     cell = *FEATURES, "int(was_amended) AS label"
     cells = summarize(payrolls.filter(f"month < {latest}"), cell, "count(*) AS weight")
     cells = materialize(cells.repartition(1).sortWithinPartitions(cells.columns))
-    amended, seen = (count or 0 for count in cells.selectExpr("sum(label * weight)", "sum(weight)").first())
+    amended, seen = (
+        count or 0 for count in cells.selectExpr("sum(label * weight)", "sum(weight)").first()
+    )
     if amended in (0, seen):
-        return current.select("payroll_id", "was_amended", F.lit((amended + 1) / (seen + 2)).alias("risk"))
+        return current.select(
+            "payroll_id", "was_amended", F.lit((amended + 1) / (seen + 2)).alias("risk")
+        )
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=ITERATIONS)
     scored = regression.fit(assembler.transform(cells)).transform(assembler.transform(current))
-    return scored.select("payroll_id", "was_amended", vector_to_array("probability")[1].alias("risk"))
+    return scored.select(
+        "payroll_id", "was_amended", vector_to_array("probability")[1].alias("risk")
+    )

@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wagemill.functions.logic import first_that_applies
-from wagemill.functions.periods import month_number_of
-from wagemill.operators.ledgers import ledger_month_totals
-from wagemill.operators.months import counted_attendance, paid_months
+from wagemill.models.facts import payroll_facts
 from wagemill.relational.keyed import first_per_key, lookup, summarize
-from wagemill.schema import EMPLOYEES, PERIOD, Tables
+from wagemill.schema import PERIOD, Tables
 from wagemill.sources.scratch import materialize
 
 # The score from which a payslip is held back.
 SUSPECT_SCORE = 10
 
+_ABOUT = ("payroll_id", "employee_id", *PERIOD)
+
 # Turns a median deviation into the standard deviation of normally distributed values.
 _NORMAL_SPREAD = 1.4826
 _PAY_SPREAD = "greatest(0.05 * abs(usual_gross), 1)"
@@ -34,10 +34,8 @@ MEASURES = {
 
 
 def _measured_payslips(tables: Tables) -> DataFrame:
-    key = "employee_id", *PERIOD
-    rows = lookup(lookup(paid_months(tables), counted_attendance(tables), key), ledger_month_totals(tables), key)
     measures = [f"double(coalesce({value}, 0)) AS {name}" for name, (value, _) in MEASURES.items()]
-    return rows.selectExpr("payroll_id", *key, "month", *measures)
+    return payroll_facts(tables).selectExpr(*_ABOUT, "month", "hire_month", *measures)
 
 
 def _habits(payslips: DataFrame) -> DataFrame:
@@ -54,29 +52,28 @@ def _habits(payslips: DataFrame) -> DataFrame:
     )
 
 
+def _departure(name: str) -> str:
+    spread = f"greatest({_NORMAL_SPREAD} * deviation_{name}, {MEASURES[name][1]})"
+    score = f"abs({name} - usual_{name}) / {spread} AS score"
+    return f"struct({score}, '{name}' AS measure, {name} AS observed, usual_{name} AS usual)"
+
+
 def anomaly_scores(tables: Tables) -> DataFrame:
     """For each payroll with a valid period, the measure that is furthest from usual, in spreads.
 
     ``alert`` says why a payslip should be held back, and is null if it need not be.
     """
     payslips = materialize(_measured_payslips(tables))
-    departures = ", ".join(
-        f"""struct(
-            abs({name} - usual_{name}) / greatest({_NORMAL_SPREAD} * deviation_{name}, {floor}) AS score,
-            '{name}' AS measure, {name} AS observed, usual_{name} AS usual)"""
-        for name, (_, floor) in MEASURES.items()
-    )
+    departures = ", ".join(map(_departure, MEASURES))
     alerts = {
-        "UNKNOWN_EMPLOYEE": "hire_date IS NULL",
-        "PAID_BEFORE_HIRE": f"month < {month_number_of('hire_date')}",
+        "UNKNOWN_EMPLOYEE": "hire_month IS NULL",
+        "PAID_BEFORE_HIRE": "month < hire_month",
         "UNUSUAL_AMOUNT": f"furthest.score >= {SUSPECT_SCORE}",
     }
     return (
         lookup(payslips, _habits(payslips), ["employee_id"])
-        .join(tables[EMPLOYEES.name].select("employee_id", "hire_date"), "employee_id", "left")
         .selectExpr("*", f"greatest({departures}) AS furthest")
         .selectExpr(
-            *("payroll_id", "employee_id", *PERIOD, "history_months", "furthest.*"),
-            f"{first_that_applies(alerts)} AS alert",
+            *_ABOUT, "history_months", "furthest.*", f"{first_that_applies(alerts)} AS alert"
         )
     )

@@ -65,7 +65,9 @@ def fit_multipliers(tables: Tables) -> DataFrame:
     rows = [
         F.struct(
             F.lit(term).alias("term"),
-            F.lit(None if value is None else float(value * unit / MULTIPLIER_STEPS)).cast("double").alias("coefficient"),
+            F.lit(None if value is None else float(value * unit / MULTIPLIER_STEPS))
+            .cast("double")
+            .alias("coefficient"),
             F.lit(int(equations[0][0])).cast("bigint").alias("observations"),
         )
         for (term, (_, unit)), value in zip(TERMS.items(), solution)

@@ -22,7 +22,9 @@ TIME_WORKED = ("worked_days", "overtime_hours")
 def reported_hires(feed: DataFrame) -> DataFrame:
     """The feed's hires, taken as having happened. Redeliveries are still included."""
     is_hire = f"{is_type('add_employee')} AND employee_id IS NOT NULL AND company_id IS NOT NULL"
-    return feed.filter(is_hire).selectExpr("request_seq", "requested_at", "employee_id", "company_id")
+    return feed.filter(is_hire).selectExpr(
+        "request_seq", "requested_at", "employee_id", "company_id"
+    )
 
 
 def hire_months(hires: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def hire_months(hires: DataFrame) -> DataFrame:
     return first_per_key(months, EMPLOYEE_MONTH, "request_seq", "fk_company_id")
 
 
-def records_for_new_months(tables: Tables, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def records_for_new_months(
+    tables: Tables, months: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """New records, numbered by ``request_seq``, for those ``months`` that have none yet."""
     recorded = among(tables[ATTENDANCE.name], months, EMPLOYEE_MONTH)
     unrecorded = not_among(months, recorded, EMPLOYEE_MONTH)
@@ -58,7 +62,11 @@ def merged_attendance(tables: Tables, submissions: DataFrame) -> DataFrame:
     """
     latest = summarize(
         submissions,
-        ["employee_id AS fk_employee_id", "period_year AS record_year", "period_month AS record_month"],
+        [
+            "employee_id AS fk_employee_id",
+            "period_year AS record_year",
+            "period_month AS record_month",
+        ],
         "min(request_seq) AS request_seq",
         "min_by(company_id, request_seq) AS fk_company_id",
         *(f"max_by({column}, request_seq) AS {column}" for column in TIME_WORKED),

@@ -33,6 +33,12 @@ IS_UPDATE = "startswith(action_type, 'UPDATE')"
 IS_DELETE = "startswith(action_type, 'DELETE')"
 
 
+def logs_by_payroll(tables: Tables) -> DataFrame:
+    """The stored logs, with ``payroll_id`` and ``company_id`` added for joining to requests."""
+    keys = "fk_payroll_id AS payroll_id", "fk_company_id AS company_id"
+    return tables[LOGS.name].selectExpr("*", *keys)
+
+
 def logs_for(
     tables: Tables,
     requests: DataFrame,

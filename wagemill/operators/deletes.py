@@ -1,19 +1,12 @@
-"""Deleting rows on a tenant's request, erasing employees, and purging by id."""
+"""Deleting allowances and payrolls on a tenant's request. The first delete of a row counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wagemill.change import Change
 from wagemill.functions.money import total
-from wagemill.operators import audit
-from wagemill.operators.links import children_of
-from wagemill.operators.months import stored_payrolls
+from wagemill.operators.audit import logs_by_payroll, logs_for
 from wagemill.operators.requests import (
     ERROR_CODE,
     Verdicts,
@@ -23,34 +16,12 @@ from wagemill.operators.requests import (
     requests_of,
     settle,
 )
-from wagemill.relational.keyed import among, first_per_key, lookup, not_among, summarize, union_all
+from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.request_types import REQUEST_TYPES, SCOPED_TYPES
-from wagemill.schema import (
-    ALLOWANCES,
-    ATTENDANCE,
-    CONTRACTS,
-    DEDUCTIONS,
-    EMPLOYEE_RECORDS,
-    EMPLOYEES,
-    LOGS,
-    PARENT_TABLES,
-    PAYROLLS,
-    STORED_TABLES,
-    Tables,
-)
-from wagemill.sources.scratch import materialize
+from wagemill.schema import ALLOWANCES, LOGS, PAYROLLS, Tables
 
-# What an erasure reports for each table it removes rows from.
-ERASED_COUNTS = {
-    CONTRACTS.name: "contracts",
-    ATTENDANCE.name: "attendance_rows",
-    ALLOWANCES.name: "allowances",
-    DEDUCTIONS.name: "deductions",
-    PAYROLLS.name: "payrolls",
-    LOGS.name: "logs",
-}
-
-_IS_NOT_FIRST = "NOT request_seq <=> first_seq"
+# True for a request from ``with_targets`` that has no target, or is not the first to name it.
+FINDS_NOTHING = "NOT request_seq <=> first_seq"
 
 
 def unmatched_requests(tables: Tables, feed: DataFrame) -> DataFrame:
@@ -62,19 +33,17 @@ def unmatched_requests(tables: Tables, feed: DataFrame) -> DataFrame:
     return unmatched.selectExpr("request_seq", "request_type", "company_id", ERROR_CODE)
 
 
-def _with_targets(requests: DataFrame, name: str, targets: DataFrame) -> DataFrame:
+def with_targets(requests: DataFrame, name: str, targets: DataFrame) -> DataFrame:
     """Add the facts about each request's target, and the ``first_seq`` that names that target."""
     key = list(REQUEST_TYPES[name].match)
     firsts = summarize(requests, key, "min(request_seq) AS first_seq")
     return lookup(requests, firsts.join(targets, key), key)
 
 
-def _outcomes(verdicts: Verdicts, row_id: str, *effects: str) -> DataFrame:
-    return verdicts.rows.selectExpr("request_seq", row_id, "outcome", ERROR_CODE, *effects)
-
-
-def _zero_if_rejected(verdicts: Verdicts, *counts: str) -> list[str]:
-    return [f"coalesce({verdicts.if_accepted(count)}, 0) AS {count}" for count in counts]
+def receipts(verdicts: Verdicts, row_id: str, **effects: str) -> DataFrame:
+    """Each delete's outcome and ``effects``. A keyword gives what a rejected one shows instead."""
+    shown = [f"{verdicts.if_accepted(name, none)} AS {name}" for name, none in effects.items()]
+    return verdicts.rows.selectExpr("request_seq", row_id, "outcome", ERROR_CODE, *shown)
 
 
 def delete_allowances(tables: Tables, feed: DataFrame) -> Change:
@@ -87,152 +56,39 @@ def delete_allowances(tables: Tables, feed: DataFrame) -> Change:
         "count(*) AS rows_removed",
         f"{total('amount')} AS amount_removed",
     )
-    requests = reject(_with_targets(requests, name, targets), NOT_FOUND=_IS_NOT_FIRST)
+    requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
     verdicts = settle(requests, "DELETED")
-    effects = _zero_if_rejected(verdicts, "rows_removed", "amount_removed")
     ledger = not_among(tables[ALLOWANCES.name], verdicts.accepted, [ALLOWANCES.id])
     return Change(
-        result=_outcomes(verdicts, ALLOWANCES.id, *effects),
+        result=receipts(verdicts, ALLOWANCES.id, rows_removed="0", amount_removed="0"),
         replaced={ALLOWANCES.name: ledger},
         rejects=verdicts.rejects,
     )
 
 
-def _logs_by_payroll(tables: Tables) -> DataFrame:
-    return tables[LOGS.name].selectExpr("*", "fk_payroll_id AS payroll_id", "fk_company_id AS company_id")
-
-
 def delete_payrolls(tables: Tables, feed: DataFrame) -> Change:
     """Cancel payrolls together with the tenant's earlier logs of them. One DELETE log remains."""
     name = "delete_payroll"
     key = REQUEST_TYPES[name].match
     requests = requests_of(feed, name)
-    logs = _logs_by_payroll(tables)
-    log_counts = summarize(
-        among(logs, requests, ["payroll_id"]), ["payroll_id", "fk_company_id"], "count(*) AS logs"
-    )
+    logs = logs_by_payroll(tables)
+    named_logs = among(logs, requests, ["payroll_id"])
+    log_counts = summarize(named_logs, ["payroll_id", "fk_company_id"], "count(*) AS logs")
     targets = summarize(
         matched_rows(tables, requests, name).join(log_counts, "payroll_id", "left"),
         key,
         "sum(if(fk_company_id = company_id, logs, 0)) AS logs_removed",
         "sum(if(fk_company_id <> company_id, logs, 0)) + 1 AS logs_left",
     )
-    requests = reject(_with_targets(requests, name, targets), NOT_FOUND=_IS_NOT_FIRST)
+    requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
     verdicts = settle(requests, "DELETED")
     deleted = verdicts.accepted
-    logs_left = f"{verdicts.if_accepted('logs_left')} AS logs_left"
     return Change(
-        result=_outcomes(verdicts, "payroll_id", *_zero_if_rejected(verdicts, "logs_removed"), logs_left),
+        result=receipts(verdicts, "payroll_id", logs_removed="0", logs_left="NULL"),
         replaced={
             PAYROLLS.name: not_among(tables[PAYROLLS.name], deleted, ["payroll_id"]),
             LOGS.name: not_among(logs, deleted, key).drop(*key),
         },
-        appended={LOGS.name: audit.logs_for(tables, deleted)},
-        rejects=verdicts.rejects,
-    )
-
-
-def purge_payrolls(tables: Tables, feed: DataFrame) -> Change:
-    """Remove payrolls by id alone. Misses are ignored; a payroll keeps its logs and gains one."""
-    requests = requests_of(feed, "purge_payroll")
-    firsts = first_per_key(requests, ["payroll_id"], "request_seq", "requested_at")
-    stored = stored_payrolls(tables).selectExpr("payroll_id", "company_id", "net_salary")
-    purged = materialize(stored.join(firsts, "payroll_id"))
-    logs = among(_logs_by_payroll(tables), purged, ["payroll_id"])
-    result = purged.join(summarize(logs, ["payroll_id"], "count(*) AS logs"), "payroll_id", "left")
-    return Change(
-        result=result.selectExpr(
-            *stored.columns, "requested_at AS purged_at", "coalesce(logs, 0) + 1 AS logs_after"
-        ),
-        replaced={PAYROLLS.name: not_among(tables[PAYROLLS.name], purged, ["payroll_id"])},
-        appended={LOGS.name: audit.logs_for(tables, purged, repr(audit.DELETED))},
-    )
-
-
-def purge_rows(
-    tables: Tables,
-    table_name: str,
-    ids: DataFrame | Sequence[int] | None = None,
-    id_range: Sequence[int] | None = None,
-    as_of: datetime | None = None,
-) -> Change:
-    """Remove rows of any table: those whose id is in ``ids``, or within the inclusive ``id_range``.
-
-    Nothing cascades. A row that others link to stays, with the outcome HAS_CHILDREN. A purged
-    payroll keeps its logs and gains a DELETE log timed ``as_of``.
-    """
-    if (ids is None) == (id_range is None):
-        raise ValueError("give either ids or id_range")
-    table = STORED_TABLES[table_name]
-    rows = tables[table_name]
-    if ids is None:
-        named = rows.filter(F.col(table.id).between(*id_range))
-    elif isinstance(ids, DataFrame):
-        named = among(rows, ids.toDF(table.id), [table.id])
-    else:
-        named = rows.filter(F.col(table.id).isin(list(ids)))
-
-    targets = named.select(table.id).distinct().selectExpr("*", "string(NULL) AS outcome")
-    if table in PARENT_TABLES:
-        parents = children_of(tables, table, named).selectExpr(f"parent_id AS {table.id}").distinct()
-        blocked = parents.selectExpr("*", "'HAS_CHILDREN' AS outcome")
-        targets = targets.drop("outcome").join(blocked, table.id, "left")
-    verdicts = settle(targets, "PURGED")
-
-    change = Change(
-        result=verdicts.rows.withColumnRenamed(table.id, "row_id"),
-        replaced={table_name: not_among(rows, verdicts.accepted, [table.id])},
-    )
-    if table is not PAYROLLS:
-        return change
-    return replace(change, appended={LOGS.name: audit.removal_logs(tables, named, as_of)})
-
-
-def _erasure_targets(tables: Tables, employees: DataFrame) -> DataFrame:
-    """Per employee, their number of rows in each table, and whether any is another company's."""
-    named = employees.withColumnRenamed("employee_id", "fk_employee_id")
-    records = {
-        table.name: tables[table.name].join(named, "fk_employee_id") for table in EMPLOYEE_RECORDS
-    }
-    # A log is erased with its payroll whatever its own company, so it takes the payroll's here.
-    logs = tables[LOGS.name].selectExpr("fk_payroll_id AS payroll_id")
-    records[LOGS.name] = lookup(logs, records[PAYROLLS.name], ["payroll_id"], "inner")
-    owned = [
-        rows.selectExpr("fk_employee_id", "company_id", "fk_company_id", f"'{name}' AS table_name")
-        for name, rows in records.items()
-    ]
-    return summarize(
-        union_all([named, *owned]),
-        ["fk_employee_id AS employee_id", "company_id"],
-        "any(fk_company_id <> company_id) AS has_foreign_rows",
-        *(f"count_if(table_name = '{name}') AS {count}" for name, count in ERASED_COUNTS.items()),
-    )
-
-
-def erase_employees(tables: Tables, feed: DataFrame) -> Change:
-    """Erase employees with all their records, and leave one DELETE log per erased payroll.
-
-    A tenant may only erase its own rows. An employee with a record under another company is
-    therefore BLOCKED, as erasing them would orphan that record.
-    """
-    name = "delete_employee"
-    requests = requests_of(feed, name)
-    targets = _erasure_targets(tables, materialize(matched_rows(tables, requests, name)))
-    requests = _with_targets(requests, name, targets)
-    verdicts = settle(reject(requests, BLOCKED="has_foreign_rows", NOT_FOUND=_IS_NOT_FIRST), "ERASED")
-
-    erased = verdicts.accepted.selectExpr("*", "employee_id AS fk_employee_id")
-    payrolls = materialize(tables[PAYROLLS.name].join(erased, "fk_employee_id"))
-    remaining = {
-        EMPLOYEES.name: not_among(tables[EMPLOYEES.name], erased, ["employee_id"]),
-        LOGS.name: not_among(_logs_by_payroll(tables), payrolls, ["payroll_id"]).select(LOGS.columns),
-    }
-    for table in EMPLOYEE_RECORDS:
-        remaining[table.name] = not_among(tables[table.name], erased, ["fk_employee_id"])
-    logs = audit.logs_for(tables, payrolls, repr(audit.DELETED), ["request_seq", "payroll_id"])
-    return Change(
-        result=_outcomes(verdicts, "employee_id", *_zero_if_rejected(verdicts, *ERASED_COUNTS.values())),
-        replaced=remaining,
-        appended={LOGS.name: logs},
+        appended={LOGS.name: logs_for(tables, deleted)},
         rejects=verdicts.rejects,
     )

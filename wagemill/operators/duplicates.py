@@ -46,7 +46,7 @@ def _has_key(table: Table) -> str:
 
 
 def _duplicate_groups(table: Table, rows: DataFrame, scope: str = "true") -> DataFrame:
-    """Each business key that several rows have, its ``kept_id`` and the number to be ``removed``."""
+    """Each business key that several rows have, its ``kept_id`` and the number ``removed``."""
     compared = rows.filter(f"{_has_key(table)} AND {scope}")
     measures = f"min({table.id}) AS kept_id", "count(*) - 1 AS removed"
     return summarize(compared, table.business_key, *measures).filter("removed > 0")
@@ -90,7 +90,9 @@ class Cleaning:
 def _clean(tables: Tables, chosen: Iterable[Table], **scopes: str) -> dict[str, Cleaning]:
     rows = {table: tables[table.name] for table in chosen}
     spark = next(iter(rows.values())).sparkSession
-    steps = [partial(Cleaning, table, rows[table], scopes.get(table.name, "true")) for table in rows]
+    steps = [
+        partial(Cleaning, table, rows[table], scopes.get(table.name, "true")) for table in rows
+    ]
     return {cleaning.table.name: cleaning for cleaning in in_parallel(spark, steps)}
 
 
@@ -172,11 +174,13 @@ def dedupe_payrolls(tables: Tables, as_of: datetime | None = None) -> Change:
 
 
 def duplicates_with_children(tables: Tables) -> DataFrame:
-    """The duplicate companies, definitions and employees that rows still link to, by child table."""
+    """The duplicate companies, definitions and employees that still have children, by table."""
     restrictions = []
     for table in PARENT_TABLES:
         rows = tables[table.name]
-        grouped = lookup_with_nulls(rows, _duplicate_groups(table, rows), table.business_key, "inner")
+        grouped = lookup_with_nulls(
+            rows, _duplicate_groups(table, rows), table.business_key, "inner"
+        )
         restrictions.append(children_of(tables, table, grouped.filter(f"kept_id <> {table.id}")))
     return union_all(restrictions)
 
@@ -193,9 +197,13 @@ def _duplicate_counts(tables: Tables, blocking: DataFrame) -> DataFrame:
         surplus = f"if({_has_key(table)}, rows_before - 1, 0) AS duplicates"
         parts.append(groups.selectExpr(entity, "rows_before", surplus))
         if table in PARENT_TABLES:
-            ids = blocking.filter(f"parent_table = '{table.name}'").selectExpr(f"parent_id AS {table.id}")
+            ids = blocking.filter(f"parent_table = '{table.name}'").selectExpr(
+                f"parent_id AS {table.id}"
+            )
             parts.append(rows.join(ids, table.id, "left_semi").selectExpr(entity, "1L AS blocked"))
-    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_before", "duplicates", "blocked")]
+    sums = [
+        f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_before", "duplicates", "blocked")
+    ]
     return summarize(union_all(parts).filter(one_of("entity", entities)), ["entity"], *sums)
 
 
@@ -204,7 +212,9 @@ def remove_all_duplicates(tables: Tables, as_of: datetime | None = None) -> Chan
     blocking = materialize(duplicates_with_children(tables))
     counts = _duplicate_counts(tables, blocking)
     if not blocking.isEmpty():
-        failed = counts.selectExpr("*", "rows_before AS rows_after", f"{CLEANUP_FAILED} AS error_code")
+        failed = counts.selectExpr(
+            "*", "rows_before AS rows_after", f"{CLEANUP_FAILED} AS error_code"
+        )
         return Change(result=failed, reports={"blocking_rows": blocking})
 
     cleanings = _clean(tables, STORED_TABLES.values(), **{DEFINITIONS.name: _KNOWN_KIND})

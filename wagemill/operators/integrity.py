@@ -70,8 +70,12 @@ def primary_key_violations(tables: Tables, feed: DataFrame) -> DataFrame:
         ids = tables[table.name].selectExpr(f"{table.id} AS row_id", "bigint(NULL) AS request_seq")
         adds = [call.name for call in ADD_TYPES if call.table is table]
         if adds:
-            ids = ids.union(feed.filter(is_type(*adds)).selectExpr(table.id, "request_seq").distinct())
-        counts = summarize(ids, ["row_id"], "count(*) AS found", "count(request_seq) AS requested_rows")
+            ids = ids.union(
+                feed.filter(is_type(*adds)).selectExpr(table.id, "request_seq").distinct()
+            )
+        counts = summarize(
+            ids, ["row_id"], "count(*) AS found", "count(request_seq) AS requested_rows"
+        )
         faulty = counts.filter("row_id IS NULL OR found > 1")
         findings.append(faulty.selectExpr(f"'{table.name}' AS table_name", "*"))
     return union_all(findings).selectExpr(
@@ -94,7 +98,9 @@ def unique_key_violations(tables: Tables, nulls_distinct: bool = True) -> DataFr
         rows = rows.dropna() if nulls_distinct else rows
         groups = summarize(rows, key, "min(row_id) AS first_id", "count(*) AS group_size")
         members = lookup_with_nulls(rows, groups.filter("group_size > 1"), key, "inner")
-        findings.append(members.selectExpr(f"'{name}' AS rule_name", "row_id", "first_id", "group_size"))
+        findings.append(
+            members.selectExpr(f"'{name}' AS rule_name", "row_id", "first_id", "group_size")
+        )
     return union_all(findings)
 
 
@@ -112,7 +118,9 @@ def missing_values(feed: DataFrame) -> DataFrame:
 def oversized_values(feed: DataFrame) -> DataFrame:
     """The arguments of adds, raises and amendments that do not fit their column."""
     names = *ADD_NAMES, "update_contract_salary", "amend_payroll"
-    is_text = one_of("argument_name", [field.name for field in REQUESTS.fields if field.type == TEXT])
+    is_text = one_of(
+        "argument_name", [field.name for field in REQUESTS.fields if field.type == TEXT]
+    )
     found = _faulty_arguments(feed, names, oversized_arguments(*names))
     return found.selectExpr("*", f"if({is_text}, 'TOO_LONG', 'TOO_LARGE') AS violation")
 
@@ -124,7 +132,9 @@ def domain_violations(tables: Tables) -> DataFrame:
         faults = {column: f"NOT ({rule})" for column, rule in rules.items()}
         column = f"explode({all_that_apply(faults)}) AS column_name"
         faulty = tables[table.name].filter(any_of(faults.values()))
-        findings.append(faulty.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", column))
+        findings.append(
+            faulty.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", column)
+        )
     return union_all(findings)
 
 

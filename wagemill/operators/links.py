@@ -32,7 +32,7 @@ def with_parents(tables: Tables, rows: DataFrame, links: Sequence[Link]) -> Data
         parents = eligible_parents(tables[link.parent], link)
         owner = COMPANIES.id if link.parent == COMPANIES.name else "fk_company_id"
         known = f"{link.parent_id} AS {link.column}", f"{owner} AS {parent_company(link)}"
-        rows = rows.join(parents.selectExpr(*known), link.column, "left")
+        rows = lookup(rows, parents.selectExpr(*known), [link.column])
     return rows
 
 
@@ -69,11 +69,15 @@ def orphans(tables: Tables) -> DataFrame:
 def cross_tenant_links(tables: Tables) -> DataFrame:
     """Every link to a stored parent that belongs to another company than the row itself."""
     found = union_all(
-        _faulty_links(tables, table, {link: f"{parent_company(link)} <> fk_company_id" for link in own})
+        _faulty_links(
+            tables, table, {link: f"{parent_company(link)} <> fk_company_id" for link in own}
+        )
         for table in STORED_TABLES.values()
         if (own := [link for link in table.links if link.parent != COMPANIES.name])
     )
-    return found.selectExpr("table_name", "row_id", "column_name", "company_id", "parent_company_id")
+    return found.selectExpr(
+        "table_name", "row_id", "column_name", "company_id", "parent_company_id"
+    )
 
 
 def children_of(tables: Tables, parent: Table, marked: DataFrame) -> DataFrame:
@@ -81,7 +85,9 @@ def children_of(tables: Tables, parent: Table, marked: DataFrame) -> DataFrame:
     key = ["parent_id", "kind"] if parent is DEFINITIONS else ["parent_id"]
     linking = union_all(
         tables[child.name].selectExpr(
-            f"{link.column} AS parent_id", f"'{link.kind}' AS kind", f"'{child.name}' AS child_table"
+            f"{link.column} AS parent_id",
+            f"'{link.kind}' AS kind",
+            f"'{child.name}' AS child_table",
         )
         for child in STORED_TABLES.values()
         for link in child.links

@@ -40,7 +40,9 @@ def conform_rows(rows: DataFrame, table: Table, as_of: datetime | None = None) -
     require_columns(table, rows.columns)
     present = [field for field in table.fields if field.name in rows.columns]
     values = {f.name: empty_as_null(f.name) if f.type == TEXT else f.name for f in present}
-    faults = {"UNREADABLE": f"{UNREADABLE_LINE} IS NOT NULL"} if UNREADABLE_LINE in rows.columns else {}
+    faults = (
+        {"UNREADABLE": f"{UNREADABLE_LINE} IS NOT NULL"} if UNREADABLE_LINE in rows.columns else {}
+    )
     for field in present:
         if field.required:
             faults[f"MISSING_VALUE {field.name}"] = f"{values[field.name]} IS NULL"
@@ -89,7 +91,9 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
 def compact(tables: Tables) -> Change:
     """Rewrite every table, the stored ones ``clustered``. Counts the stored tables' rows."""
     rewritten = {name: tables[name] for name in tables if name != REQUESTS.name}
-    rewritten.update({name: clustered(table, tables[name]) for name, table in STORED_TABLES.items()})
+    rewritten.update(
+        {name: clustered(table, tables[name]) for name, table in STORED_TABLES.items()}
+    )
     counts = union_all(
         tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in STORED_TABLES

@@ -38,7 +38,11 @@ def counted_payrolls(tables: Tables, *columns: str) -> DataFrame:
 
 def attendance_months(tables: Tables, *columns: str) -> DataFrame:
     """The attendance records with a valid period, keyed like payrolls."""
-    key = "fk_employee_id AS employee_id", "record_year AS period_year", "record_month AS period_month"
+    key = (
+        "fk_employee_id AS employee_id",
+        "record_year AS period_year",
+        "record_month AS period_month",
+    )
     return tables[ATTENDANCE.name].selectExpr(*key, *columns).filter(VALID_PERIOD)
 
 

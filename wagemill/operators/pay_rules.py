@@ -111,7 +111,9 @@ def with_statutory_rate(rows: DataFrame, rates: DataFrame, month: str = MONTH_NU
     )
     lists = summarize(steps, ["company_id"], "collect_list(struct(month, rates, points)) AS _own")
     shared = lists.filter("company_id IS NULL").select("_own").scalar()
-    rows = lookup(rows, lists, ["company_id"]).withColumns({"_global": shared, "_month": F.expr(month)})
+    rows = lookup(rows, lists, ["company_id"]).withColumns(
+        {"_global": shared, "_month": F.expr(month)}
+    )
 
     def in_force(measure: str) -> str:
         add = f"(so_far, step) -> if(step.month <= _month, so_far + step.{measure}, so_far)"

@@ -149,7 +149,10 @@ def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[Tables, DataFra
         key = "fk_employee_id", *PERIOD, ledger.type_column
         types = f"explode(array_distinct(array({', '.join(ledger.type_arguments)})))"
         items = reruns.selectExpr(
-            "payroll_id", "employee_id AS fk_employee_id", *PERIOD, f"{types} AS {ledger.type_column}"
+            "payroll_id",
+            "employee_id AS fk_employee_id",
+            *PERIOD,
+            f"{types} AS {ledger.type_column}",
         )
         entries = tables[ledger.table.name].selectExpr("*", *period_of(ledger.date_column))
         kept[ledger.table.name] = not_among(entries, items, key).drop(*PERIOD)

@@ -44,7 +44,9 @@ def person_clusters(tables: Tables) -> DataFrame:
         )
     )
     roots = component_roots(linked.select("node", "first_by_name"))
-    members = linked.join(roots, "node", "left").selectExpr("*", "coalesce(root, node) AS person_id")
+    members = linked.join(roots, "node", "left").selectExpr(
+        "*", "coalesce(root, node) AS person_id"
+    )
     sizes = "count(*) AS records", "count(DISTINCT company_id) AS tenants"
     sized = lookup(members, summarize(members, ["person_id"], *sizes), ["person_id"])
     return sized.selectExpr("employee_id", "person_id", "records", "tenants")

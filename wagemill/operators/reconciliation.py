@@ -65,7 +65,9 @@ def audit_gaps(tables: Tables) -> DataFrame:
         "DELETED_BUT_STORED": "is_stored AND was_deleted",
         "GONE_WITHOUT_DELETE": "NOT is_stored AND NOT was_deleted",
     }
-    return histories.selectExpr("payroll_id", f"explode({all_that_apply(findings)}) AS finding", "logs")
+    return histories.selectExpr(
+        "payroll_id", f"explode({all_that_apply(findings)}) AS finding", "logs"
+    )
 
 
 def unpaired_months(tables: Tables) -> DataFrame:
@@ -77,7 +79,9 @@ def unpaired_months(tables: Tables) -> DataFrame:
         .toDF(*key, "row_id", "is_payroll")
         for table in (ATTENDANCE, PAYROLLS)
     )
-    measures = "count_if(is_payroll) AS payrolls", "min(row_id) AS first_id", "count(*) AS row_count"
+    measures = (
+        "count_if(is_payroll) AS payrolls", "min(row_id) AS first_id", "count(*) AS row_count"
+    )
     finding = "if(payrolls = 0, 'NOT_PAID', 'NO_ATTENDANCE') AS finding"
     one_sided = summarize(records, key, *measures).filter("payrolls IN (0, row_count)")
     return one_sided.selectExpr(*key, finding, "first_id", "row_count")
@@ -107,7 +111,9 @@ def pay_swings(tables: Tables) -> DataFrame:
     in_time = "OVER (PARTITION BY employee_id ORDER BY month)"
     previous = f"if(lag(month) {in_time} = month - 1, lag(net_salary) {in_time}, NULL)"
     return (
-        months.selectExpr("payroll_id", "employee_id", *PERIOD, f"{previous} AS previous_net", "net_salary")
+        months.selectExpr(
+            "payroll_id", "employee_id", *PERIOD, f"{previous} AS previous_net", "net_salary"
+        )
         .selectExpr("*", "net_salary - previous_net AS net_change")
         .filter(f"abs(net_change) > {TOLERATED_VARIANCE} * abs(previous_net)")
     )

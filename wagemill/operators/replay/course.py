@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wagemill.operators.entry import stored_values, unique_keys
+from wagemill.operators.erasure import ERASURE
 from wagemill.operators.pay_run import PAID
 from wagemill.operators.replay.lives import History, stored_lives, trace
 from wagemill.operators.replay.payrolls import trace_payrolls
@@ -33,7 +34,6 @@ from wagemill.schema import (
 from wagemill.sources.scratch import materialize
 
 RUN = "run_payroll"
-ERASURE = "delete_employee"
 
 _OWNER = ("fk_employee_id", "fk_company_id")
 _AS_OWNER = ("employee_id AS fk_employee_id", "company_id AS fk_company_id")
@@ -147,7 +147,8 @@ def _meeting_foreign_records(asked: DataFrame, lives: list[DataFrame]) -> DataFr
     """The erasures at whose turn the employee has more records than those of their company."""
     records = union_all(rows.selectExpr(*_OWNER, "since", "until") for rows in lives)
     # A record still counts for the very request that ends it.
-    ups_and_downs = "stack(2, since, 1, try_add(until, 1), -1) AS (request_seq, step)"
+    gone = f"nullif(until, {AFTER_FEED}) + 1"
+    ups_and_downs = f"stack(2, since, 1, {gone}, -1) AS (request_seq, step)"
     steps = among(records, asked, _OWNER[:1]).selectExpr(*_OWNER, ups_and_downs).dropna()
     steps = materialize(summarize(steps, [*_OWNER, "request_seq"], "sum(step) AS own"))
     counted = as_of(asked, steps.selectExpr(_OWNER[0], "request_seq", "own AS records"), "sum")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from wagemill.change import Change, combined
 from wagemill.functions.logic import any_null
 from wagemill.operators.entry import history_of, judge_entries, reject_unknown_parent
+from wagemill.operators.erasure import ERASURE
 from wagemill.operators.gross_to_net import INCOMPLETE_RUN
 from wagemill.operators.ledgers import LEDGERS
 from wagemill.operators.replay import records
-from wagemill.operators.replay.course import ERASURE, RUN, Course, erasures_in, settled_course
+from wagemill.operators.replay.course import RUN, Course, erasures_in, settled_course
 from wagemill.operators.replay.lives import IS_ALIVE, busiest_key
 from wagemill.operators.replay.payrolls import EDIT_TYPES, judge_payroll_requests, payroll_changes
 from wagemill.operators.requests import (

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from wagemill.functions.logic import translated
 from wagemill.functions.values import table_row
 from wagemill.operators.requests import AFTER_FEED, BEFORE_FEED, standing
+from wagemill.relational.admission import refusals
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.relational.ordered import largest_group_of
-from wagemill.relational.timeline import as_of, refusals
+from wagemill.relational.timeline import as_of
 from wagemill.schema import Table
 from wagemill.sources.scratch import materialize
 
@@ -80,6 +81,8 @@ def trace(
     reason = translated("rule", dict(enumerate(outcomes)))
     judged = adds.join(refused.withColumnRenamed("since", "request_seq"), "request_seq", "left")
     return History(
-        adds=judged.selectExpr("* EXCEPT (outcome, rule)", f"coalesce(outcome, {reason}) AS outcome"),
+        adds=judged.selectExpr(
+            "* EXCEPT (outcome, rule)", f"coalesce(outcome, {reason}) AS outcome"
+        ),
         lives=holders.unionByName(candidates.join(refused, "since", "left_anti")),
     )

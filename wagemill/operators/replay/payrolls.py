@@ -39,7 +39,9 @@ def trace_payrolls(
     return trace(PAYROLLS, tables[PAYROLLS.name], adds, values, unique, removals, busiest)
 
 
-def judge_payroll_requests(history: History, edits: DataFrame, busiest: int | None = None) -> Verdicts:
+def judge_payroll_requests(
+    history: History, edits: DataFrame, busiest: int | None = None
+) -> Verdicts:
     """The adds, and the edits with the ``life`` that each meets. A removal must be its end."""
     lives = among(history.lives, edits, ["payroll_id"]).selectExpr(
         "payroll_id", "since AS request_seq", "struct(since, until, fk_company_id) AS life"
@@ -58,30 +60,42 @@ def _not_wiped(logs: DataFrame, wipes: Sequence[DataFrame]) -> DataFrame:
     return logs.selectExpr(*LOGS.columns)
 
 
-def payroll_changes(
-    tables: Tables, history: History, verdicts: Verdicts, erasures: DataFrame | None = None
-) -> Change:
-    """The payrolls and logs at the end. ``erasures`` are the requests that erased an employee."""
-    applied = verdicts.accepted
-    amendments = applied.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
-    payrolls = amended(history.lives.filter(IS_ALIVE), amendments).drop("amendments")
+def _logs_at_the_end(
+    tables: Tables, lives: DataFrame, applied: DataFrame, erasures: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored logs that remain, and the new ones that do.
 
+    Every applied request writes a log. A delete first wipes its company's logs of the payroll. An
+    erasure wipes all logs of the employee's payrolls, and writes one for each of them.
+    """
     event = "request_seq", "requested_at", "payroll_id"
     owner = "coalesce(life.fk_company_id, company_id) AS company_id"
     events = applied.selectExpr(*event, owner, f"{audit.REQUESTED_ACTION} AS action")
     deletes = applied.filter(is_type("delete_payroll"))
-    wipes = [deletes.selectExpr("payroll_id AS fk_payroll_id", "company_id AS fk_company_id", "request_seq")]
+    of_payroll = "payroll_id AS fk_payroll_id"
+    wipes = [deletes.selectExpr(of_payroll, "company_id AS fk_company_id", "request_seq")]
     if erasures is not None:
         ends = erasures.selectExpr("request_seq", "requested_at", "request_seq AS until")
-        erased = history.lives.filter(f"NOT {IS_ALIVE}").join(ends, "until")
+        erased = lives.filter(f"NOT {IS_ALIVE}").join(ends, "until")
         events = events.union(erased.selectExpr(*event, "fk_company_id", repr(audit.DELETED)))
-        wipes.append(erased.selectExpr("payroll_id AS fk_payroll_id", "request_seq"))
+        wipes.append(erased.selectExpr(of_payroll, "request_seq"))
+
+    stored = tables[LOGS.name].selectExpr("*", f"{BEFORE_FEED} AS request_seq")
+    in_turn = "request_seq", "payroll_id"
+    written = audit.logs_for(tables, events, "action", order=in_turn, keep=["request_seq"])
+    return _not_wiped(stored, wipes), _not_wiped(written, wipes)
 
-    stored_logs = tables[LOGS.name].selectExpr("*", f"{BEFORE_FEED} AS request_seq")
-    new_logs = audit.logs_for(tables, events, "action", ["request_seq", "payroll_id"], ["request_seq"])
+
+def payroll_changes(
+    tables: Tables, history: History, verdicts: Verdicts, erasures: DataFrame | None = None
+) -> Change:
+    """The payrolls and logs at the end. ``erasures`` are the requests that erased an employee."""
+    amendments = verdicts.accepted.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
+    payrolls = amended(history.lives.filter(IS_ALIVE), amendments).drop("amendments")
+    kept_logs, new_logs = _logs_at_the_end(tables, history.lives, verdicts.accepted, erasures)
     return Change(
-        replaced={PAYROLLS.name: payrolls, LOGS.name: _not_wiped(stored_logs, wipes)},
-        appended={LOGS.name: _not_wiped(new_logs, wipes)},
+        replaced={PAYROLLS.name: payrolls, LOGS.name: kept_logs},
+        appended={LOGS.name: new_logs},
         rejects=verdicts.rejects.drop("life"),
     )
 
@@ -95,7 +109,8 @@ def replay_payroll_changes(tables: Tables, feed: DataFrame) -> Change:
     requests = materialize(well_formed(feed, "add_payroll", *EDIT_TYPES))
     busiest = busiest_key(requests, "payroll_id")
     adds, edits = requests.filter(is_type("add_payroll")), requests.filter(is_type(*EDIT_TYPES))
-    history = trace_payrolls(tables, adds, edits, {"DUPLICATE_ID": [["payroll_id"]]}, busiest=busiest)
+    only_by_id = {"DUPLICATE_ID": [["payroll_id"]]}
+    history = trace_payrolls(tables, adds, edits, only_by_id, busiest=busiest)
     verdicts = judge_payroll_requests(history, edits, busiest)
     change = payroll_changes(tables, history, verdicts)
 
@@ -106,7 +121,7 @@ def replay_payroll_changes(tables: Tables, feed: DataFrame) -> Change:
         f"count_if({verdicts.is_accepted}) AS applied",
         f"count_if(NOT {verdicts.is_accepted}) AS refused",
     )
-    logs = among(after[LOGS.name].selectExpr("fk_payroll_id AS payroll_id"), requests, ["payroll_id"])
+    logs = among(audit.logs_by_payroll(after), requests, ["payroll_id"])
     result = (
         named.join(among(after[PAYROLLS.name], requests, ["payroll_id"]), "payroll_id", "left")
         .join(summarize(logs, ["payroll_id"], "count(*) AS logs"), "payroll_id", "left")

@@ -81,7 +81,9 @@ def _rule_books(runs: DataFrame, known: Tables) -> DataFrame:
     owners = "explode(array(company_id, NULL)) AS fk_company_id"
     probes = runs.selectExpr("request_seq AS since", "true AS is_run", "gross", *PERIOD, owners)
     earlier_rules = {"n": Running("sum", "int(is_run IS NULL)")}
-    numbered = with_preceding(union_all([probes, added]), ["fk_company_id"], ["since"], earlier_rules)
+    numbered = with_preceding(
+        union_all([probes, added]), ["fk_company_id"], ["since"], earlier_rules
+    )
 
     levels = f"sequence(0, {added.count().bit_length()})"
     stored_book = _book("-1", "0L")

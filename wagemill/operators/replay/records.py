@@ -52,15 +52,16 @@ def _attendance_lives(
 ) -> DataFrame:
     """The stored records, and one for each hire or run that finds its month without any."""
     call = "employee_id", "company_id", "request_seq AS since"
-    calls = hires.selectExpr(*call, *period_of("requested_at")).union(paid.selectExpr(*call, *PERIOD))
-    calls = added_lives(calls.withColumnsRenamed(_AS_ATTENDANCE), erasures, busiest=busiest)
+    hire_months = hires.selectExpr(*call, *period_of("requested_at"))
+    calls = hire_months.union(paid.selectExpr(*call, *PERIOD)).withColumnsRenamed(_AS_ATTENDANCE)
+    calls = added_lives(calls, erasures, busiest=busiest)
+    # Records end only by erasure, so a call meets exactly those that share its next erasure.
     key = *EMPLOYEE_MONTH, "until"
     firsts = materialize(first_per_key(calls, key, "since", "fk_company_id"))
     stored = stored_lives(tables[ATTENDANCE.name], erasures)
     opening = not_among(firsts, among(stored, firsts, key), key)
-    life = "since", "until"
-    opened = generated_rows(opening, tables, ATTENDANCE, same_names(*firsts.columns), life, keep=life)
-    return stored.unionByName(opened)
+    values, life = same_names(*opening.columns), ("since", "until")
+    return stored.unionByName(generated_rows(opening, tables, ATTENDANCE, values, life, keep=life))
 
 
 def replay_attendance(
@@ -77,14 +78,19 @@ def replay_attendance(
 
     runs = paid.filter(f"employer.{IS_ALIVE}").withColumnsRenamed(_AS_ATTENDANCE)
     last_runs = last_per_key(runs, EMPLOYEE_MONTH, "request_seq", *TIME_WORKED)
-    last_runs = last_runs.selectExpr(*EMPLOYEE_MONTH, "struct(request_seq, worked_days, overtime_hours) AS run")
+    last_runs = last_runs.selectExpr(
+        *EMPLOYEE_MONTH, "struct(request_seq, worked_days, overtime_hours) AS run"
+    )
     submitted = {name: F.expr(f"if(run IS NULL, {name}, run.{name})") for name in TIME_WORKED}
     records = lookup(lives.filter(IS_ALIVE), last_runs, EMPLOYEE_MONTH).withColumns(submitted)
-    records = overwritten(records, corrections.accepted, CORRECTION, "coalesce(run.request_seq, since)")
+    last_written = "coalesce(run.request_seq, since)"
+    records = overwritten(records, corrections.accepted, CORRECTION, after=last_written)
     return Change(corrections.rows, replaced={ATTENDANCE.name: records.drop("applied_seq")})
 
 
-def _ledger_lives(tables: Tables, paid: DataFrame, erasures: DataFrame, ledger: Ledger) -> DataFrame:
+def _ledger_lives(
+    tables: Tables, paid: DataFrame, erasures: DataFrame, ledger: Ledger
+) -> DataFrame:
     posted = postings(tables, paid, ledger, keep=["request_seq"])
     posted = posted.join(paid.selectExpr("request_seq", "employer.until"), "request_seq")
     stored = stored_lives(tables[ledger.table.name], erasures)
@@ -98,7 +104,8 @@ def replay_allowances(
     lives = _ledger_lives(tables, paid, erasures, ALLOWANCE_LEDGER)
     deletions = materialize(_reject_unless_alive(requests, "delete_allowance", lives))
     firsts = summarize(standing(deletions), [ALLOWANCES.id], "min(request_seq) AS first_seq")
-    deletions = reject(lookup(deletions, firsts, [ALLOWANCES.id]), NOT_FOUND="first_seq < request_seq")
+    deletions = lookup(deletions, firsts, [ALLOWANCES.id])
+    deletions = reject(deletions, NOT_FOUND="first_seq < request_seq")
     remaining = not_among(lives.filter(IS_ALIVE), firsts, [ALLOWANCES.id])
     return Change(deletions, replaced={ALLOWANCES.name: remaining.selectExpr(*ALLOWANCES.columns)})
 

@@ -48,7 +48,9 @@ def _where_equal(rows: DataFrame, **wanted: int | None) -> DataFrame:
 
 
 def _where_given(rows: DataFrame, **wanted: int | None) -> DataFrame:
-    return _where_equal(rows, **{name: value for name, value in wanted.items() if value is not None})
+    return _where_equal(
+        rows, **{name: value for name, value in wanted.items() if value is not None}
+    )
 
 
 def _report_requests(feed: DataFrame, call: RequestType) -> DataFrame:
@@ -71,8 +73,12 @@ def _roster_lines(tables: Tables) -> DataFrame:
     """One line per active contract of an employee whose department and title are stored."""
     posts = "fk_department_id AS department_id", "fk_job_title_id AS job_title_id"
     active = tables[CONTRACTS.name].filter("is_active = 1")
-    contracts = active.selectExpr("fk_employee_id AS employee_id", "contract_id", "salary_multiplier")
-    departments = definitions_of(tables, "department", "department_id", "entry_name AS department_name")
+    contracts = active.selectExpr(
+        "fk_employee_id AS employee_id", "contract_id", "salary_multiplier"
+    )
+    departments = definitions_of(
+        tables, "department", "department_id", "entry_name AS department_name"
+    )
     titles = definitions_of(tables, "job_title", "job_title_id", "entry_name AS title_name")
     return (
         staff(tables, *posts, *PERSON_COLUMNS)
@@ -210,7 +216,11 @@ def payslips(tables: Tables) -> DataFrame:
     """One payslip per payroll of a stored employee, with a line per pay item type of its month."""
     type_names = union_all(
         definitions_of(
-            tables, ledger.type_kind, "type_id", f"'{ledger.name}' AS kind", "entry_name AS type_name"
+            tables,
+            ledger.type_kind,
+            "type_id",
+            f"'{ledger.name}' AS kind",
+            "entry_name AS type_name",
         )
         for ledger in LEDGERS
     )
@@ -224,7 +234,11 @@ def payslips(tables: Tables) -> DataFrame:
     )
     payrolls = with_full_name(tables, stored_payrolls(tables))
     return lookup(payrolls, lines, ["employee_id", *PERIOD]).selectExpr(
-        "payroll_id", "company_id", "full_name", *FIGURES, "coalesce(pay_lines, array()) AS pay_lines"
+        "payroll_id",
+        "company_id",
+        "full_name",
+        *FIGURES,
+        "coalesce(pay_lines, array()) AS pay_lines",
     )
 
 

@@ -42,13 +42,17 @@ def payroll_rollup(tables: Tables) -> DataFrame:
     grains = [TENANT_MONTH, TENANT_MONTH[:-1]]
     measures = "count(*) AS payrolls", "count(DISTINCT employee_id) AS employees", *_figure_totals()
     grain = "if(grouping(period_month) = 1, 'year', 'month') AS grain"
-    totals = stored_payrolls(tables).groupingSets(grains, *TENANT_MONTH).agg(*exprs(grain, *measures))
+    totals = (
+        stored_payrolls(tables).groupingSets(grains, *TENANT_MONTH).agg(*exprs(grain, *measures))
+    )
     return totals.selectExpr("company_id", "grain", *PERIOD, "payrolls", "employees", *TOTALS)
 
 
 def monthly_totals(tables: Tables) -> DataFrame:
     """The number of payrolls and their summed figures per company and month."""
-    return summarize(stored_payrolls(tables), TENANT_MONTH, "count(*) AS payrolls", *_figure_totals())
+    return summarize(
+        stored_payrolls(tables), TENANT_MONTH, "count(*) AS payrolls", *_figure_totals()
+    )
 
 
 def refresh_monthly_totals(tables: Tables, feed: DataFrame) -> Change:
@@ -72,7 +76,9 @@ def refresh_monthly_totals(tables: Tables, feed: DataFrame) -> Change:
     merged = not_among(stored, touched, TENANT_MONTH).unionByName(touched.filter("payrolls > 0"))
     before = stored.selectExpr(*TENANT_MONTH, "net_total AS net_before")
     net_change = "CAST(net_total - coalesce(net_before, 0) AS decimal(25,2)) AS net_change"
-    result = touched.join(before, list(TENANT_MONTH), "left").selectExpr(*touched.columns, net_change)
+    result = touched.join(before, list(TENANT_MONTH), "left").selectExpr(
+        *touched.columns, net_change
+    )
     return Change(result=result, replaced={MONTHLY_TOTALS_TABLE: merged})
 
 
@@ -103,7 +109,11 @@ def deduction_remittance(tables: Tables) -> DataFrame:
     )
     withheld = summarize(
         kept,
-        ["fk_company_id AS company_id", "fk_deduction_type_id AS type_id", *period_of("deduction_date")],
+        [
+            "fk_company_id AS company_id",
+            "fk_deduction_type_id AS type_id",
+            *period_of("deduction_date"),
+        ],
         "count(*) AS entries",
         "count(DISTINCT fk_employee_id) AS employees",
         f"{total('amount')} AS amount_total",
@@ -145,7 +155,9 @@ def pay_percentiles(tables: Tables) -> DataFrame:
     """Approximate gross pay percentiles per company and year, and per year over all companies."""
     # The sketch works in doubles, which hold whole cents of any stored amount exactly.
     fractions = ", ".join(map(str, PERCENTILES.values()))
-    sketch = f"approx_percentile(bigint(gross_salary * 100), array({fractions}), {PERCENTILE_ACCURACY})"
+    sketch = (
+        f"approx_percentile(bigint(gross_salary * 100), array({fractions}), {PERCENTILE_ACCURACY})"
+    )
     key = "company_id", "period_year"
     grouped = stored_payrolls(tables).groupingSets([key, key[1:]], *key)
     amounts = [

@@ -31,7 +31,9 @@ def reject_unknown_employees(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def with_base_salary(tables: Tables, employees: DataFrame) -> DataFrame:
     """Add the ``base_salary`` of each row's ``fk_job_title_id``; null if the title is missing."""
-    titles = definitions_of(tables, "job_title", "fk_job_title_id", "min_base_salary AS base_salary")
+    titles = definitions_of(
+        tables, "job_title", "fk_job_title_id", "min_base_salary AS base_salary"
+    )
     return employees.join(titles, "fk_job_title_id", "left")
 
 

@@ -31,7 +31,9 @@ _REGIME = "struct(company_id, statutory_rate)"
 _ABOVE_ALL_AMOUNTS = 10**16
 
 
-def _with_global(own: DataFrame, shared: DataFrame, regimes: DataFrame, counts: SlabCounts) -> DataFrame:
+def _with_global(
+    own: DataFrame, shared: DataFrame, regimes: DataFrame, counts: SlabCounts
+) -> DataFrame:
     """For each company among the regimes, its ``own`` rows and all the ``shared`` ones."""
     companies = regimes.select("company_id").distinct()
     own = among(own.selectExpr("*", "fk_company_id AS company_id"), companies, ["company_id"])
@@ -78,7 +80,10 @@ def tax_cliff_losses(tables: Tables) -> DataFrame:
         with_range(payrolls, edges, _REGIME, "level")
         .filter(f"{loss} > 0")
         .selectExpr(
-            "payroll_id", "gross_salary", "best.edge AS better_gross", f"CAST({loss} AS {TOTAL}) AS loss"
+            "payroll_id",
+            "gross_salary",
+            "best.edge AS better_gross",
+            f"CAST({loss} AS {TOTAL}) AS loss",
         )
     )
 
@@ -96,6 +101,7 @@ def _first_sufficient_bands(slabs: DataFrame, regimes: DataFrame) -> Ranges:
     applicable = _with_global(slabs, among(shared, visible, ["slab_id"]), regimes, counts)
     intervals = slab_intervals(applicable, owner="company_id")
     schedules = flatten(intervals, counts.of_largest_tenant + counts.global_slabs)
+    # Back from half cents to the whole-cent amounts, zero or more, that each range holds.
     bands = schedules.rows.selectExpr(
         "owner AS company_id",
         "position",
@@ -114,7 +120,8 @@ def _first_sufficient_bands(slabs: DataFrame, regimes: DataFrame) -> Ranges:
     )
     lower_bands = {"reached": Running("min", "low")}
     ranges = with_preceding(reaches, ["owner"], ["position"], lower_bands, schedules.longest)
-    ranges = ranges.selectExpr("* EXCEPT (reached)", f"coalesce(reached, {_ABOVE_ALL_AMOUNTS}) AS high")
+    high = f"coalesce(reached, {_ABOVE_ALL_AMOUNTS}) AS high"
+    ranges = ranges.selectExpr("* EXCEPT (reached)", high)
     return Ranges(ranges.filter("low < high"), schedules.longest)
 
 

@@ -54,7 +54,9 @@ def rates_in_force(tables: Tables) -> DataFrame:
         "sum(rate) AS charged",
     )
     own = among(versions, months, ["company_id", "month"])
-    shared = lookup(months, versions.filter("company_id IS NULL").drop("company_id"), ["month"], "inner")
+    shared = lookup(
+        months, versions.filter("company_id IS NULL").drop("company_id"), ["month"], "inner"
+    )
     return summarize(
         own.unionByName(shared),
         ["company_id", *PERIOD, "param_name"],

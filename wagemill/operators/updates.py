@@ -52,7 +52,9 @@ def judge_updates(tables: Tables, feed: DataFrame, name: str) -> Verdicts:
     return settle(reject(requests, TOO_LARGE=is_oversized(name)), "APPLIED")
 
 
-def overwritten(rows: DataFrame, accepted: DataFrame, name: str, after: str = BEFORE_FEED) -> DataFrame:
+def overwritten(
+    rows: DataFrame, accepted: DataFrame, name: str, after: str = BEFORE_FEED
+) -> DataFrame:
     """A table's ``rows`` once updates have overwritten all their values, nulls too.
 
     Only requests later than a row's ``after`` reach it. ``applied_seq`` names the request that

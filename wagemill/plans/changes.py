@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.operators import attendance, deletes, updates
+from wagemill.operators import attendance, deletes, erasure, purges, updates
 from wagemill.operators.replay.feed import replay_feed
 from wagemill.operators.replay.payrolls import replay_payroll_changes
 from wagemill.plans.runner import apply_requests, apply_to_tables
@@ -72,7 +72,7 @@ def delete_payrolls(
 
 def purge_payrolls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purge the payrolls that the feed names, without cascade and without errors for misses."""
-    return apply_requests(deletes.purge_payrolls, spark, data_dir, out_dir)
+    return apply_requests(purges.purge_payrolls, spark, data_dir, out_dir)
 
 
 def purge_rows(
@@ -86,14 +86,14 @@ def purge_rows(
 ) -> DataFrame:
     """Purge rows of any table by id list or inclusive id range, except those with children."""
     options = {"table_name": table, "ids": ids, "id_range": id_range, "as_of": as_of}
-    return apply_to_tables(deletes.purge_rows, spark, data_dir, out_dir, **options)
+    return apply_to_tables(purges.purge_rows, spark, data_dir, out_dir, **options)
 
 
 def employee_erasure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Erase employees with their contracts, attendance, pay items, payrolls and logs."""
-    return apply_requests(deletes.erase_employees, spark, data_dir, out_dir, strict)
+    return apply_requests(erasure.erase_employees, spark, data_dir, out_dir, strict)
 
 
 def unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:

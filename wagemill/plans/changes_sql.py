@@ -181,7 +181,9 @@ FROM judged j
 
 _MATCHES = {
     "update_employee_job": (-20001, IS_OWN_EMPLOYEE),
-    "update_contract_salary": (-20002, f"EXISTS (FROM employee_contracts c WHERE {_NAMES_CONTRACT})"),
+    "update_contract_salary": (
+        -20002, f"EXISTS (FROM employee_contracts c WHERE {_NAMES_CONTRACT})"
+    ),
     "update_attendance": (-20003, f"EXISTS (FROM attendance_records a WHERE {_NAMES_ATTENDANCE})"),
     "delete_employee": (-20004, IS_OWN_EMPLOYEE),
     "delete_allowance": (-20005, f"EXISTS (FROM {_ALLOWANCE_ROWS})"),
@@ -230,7 +232,8 @@ walk AS (
 ),
 logs AS (
     SELECT * FROM (
-        SELECT fk_payroll_id AS payroll_id, fk_company_id AS log_company, 0 AS turn FROM payroll_logs
+        SELECT fk_payroll_id AS payroll_id, fk_company_id AS log_company, 0 AS turn
+        FROM payroll_logs
         UNION ALL SELECT payroll_id, log_company, turn FROM walk WHERE applied
     ) l
     WHERE NOT EXISTS (FROM walk w WHERE w.wipes AND w.payroll_id = l.payroll_id

@@ -106,12 +106,17 @@ CHECK_REQUIRED_COLUMNS = union(
     for argument in required.split()
 )
 
+
+def _exceeds(argument: str, limit: int | tuple[int, int]) -> str:
+    return too_long(argument, limit) if isinstance(limit, int) else too_large(argument, *limit)
+
+
 CHECK_VALUE_LIMITS = union(
     f"""SELECT DISTINCT request_seq, request_type, '{argument}' AS argument_name,
         '{"TOO_LONG" if isinstance(limit, int) else "TOO_LARGE"}' AS violation
     FROM tenant_requests
     WHERE request_type = '{name}'
-        AND {too_long(argument, limit) if isinstance(limit, int) else too_large(argument, *limit)}"""
+        AND {_exceeds(argument, limit)}"""
     for name, limits in _LIMITS.items()
     for argument, limit in limits.items()
 )
@@ -268,7 +273,8 @@ LEFT JOIN (
     SELECT payroll_id, c.* FROM payroll_summary JOIN employee_contracts c USING (fk_employee_id)
     WHERE {covers("try(make_date(period_year, period_month, 1))")}
 ) USING (payroll_id)
-QUALIFY row_number() OVER (PARTITION BY payroll_id ORDER BY contract_start_date DESC, contract_id) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY payroll_id ORDER BY contract_start_date DESC, contract_id) = 1
 """
 
 PAY_VARIANCE_REVIEW = f"""

@@ -9,7 +9,8 @@ def _folded(name: str) -> str:
 
 PERSON_CLUSTERS = f"""
 WITH RECURSIVE records AS (
-    SELECT employee_id, birth_date, {_folded("first_name")} AS given, {_folded("last_name")} AS surname,
+    SELECT employee_id, birth_date, {_folded("first_name")} AS given,
+        {_folded("last_name")} AS surname,
         CASE WHEN national_id SIMILAR TO '[0-9]{{11}}' THEN nullif(national_id, '00000000000') END
             AS usable_id
     FROM employees

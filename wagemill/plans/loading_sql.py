@@ -26,7 +26,8 @@ def _published(table: str) -> str:
         for child, column, parent, is_eligible in LINKS
         if child == table
     ]
-    return f"published_{table} AS (SELECT DISTINCT * FROM {table} c WHERE {' AND '.join(['true', *sound])})"
+    where = " AND ".join(["true", *sound])
+    return f"published_{table} AS (SELECT DISTINCT * FROM {table} c WHERE {where})"
 
 
 def _load_counts(table: str) -> str:
@@ -87,7 +88,9 @@ def _judged_hires(has_parents: str) -> str:
 
 def _judged_contracts(has_parents: str) -> str:
     missing = "r.contract_id IS NULL OR r.employee_id IS NULL OR r.company_id IS NULL"
-    screened = _screened(("add_contract",), missing, too_large("r.salary_multiplier", 5, 4), has_parents)
+    screened = _screened(
+        ("add_contract",), missing, too_large("r.salary_multiplier", 5, 4), has_parents
+    )
     return _with_free_id(screened, "employee_contracts")
 
 
@@ -107,8 +110,12 @@ def _judged_definitions(types: tuple[str, ...], has_company: str) -> str:
 
 _COMPANY_IS_STORED = is_stored("r.company_id", "companies")
 _EMPLOYEE_IS_STORED = is_stored("r.employee_id", "employees")
-_COMPANY_EXISTS = f"({_COMPANY_IS_STORED} OR {_was_added('new_companies', 'a.company_id = r.company_id')})"
-_EMPLOYEE_EXISTS = f"({_EMPLOYEE_IS_STORED} OR {_was_added('new_employees', 'a.employee_id = r.employee_id')})"
+_COMPANY_EXISTS = (
+    f"({_COMPANY_IS_STORED} OR {_was_added('new_companies', 'a.company_id = r.company_id')})"
+)
+_EMPLOYEE_EXISTS = (
+    f"({_EMPLOYEE_IS_STORED} OR {_was_added('new_employees', 'a.employee_id = r.employee_id')})"
+)
 
 
 def _definition_exists(kind: str) -> str:

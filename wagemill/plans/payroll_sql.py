@@ -31,7 +31,8 @@ def _priced(rows: str) -> str:
         FROM grossed g
     ),
     exact AS (
-        SELECT *, gross * {_WITHHELD} AS tax, gross - gross * {_WITHHELD} - withheld + untaxed AS net
+        SELECT *, gross * {_WITHHELD} AS tax,
+            gross - gross * {_WITHHELD} - withheld + untaxed AS net
         FROM rated
     )
     SELECT *, coalesce(fault, CASE
@@ -194,7 +195,8 @@ SELECT company_id, period_year, period_month, param_name, param_id, rate,
     (sum(rate) OVER versions - rate)::DECIMAL(15,4) AS excess_rate
 FROM {_TENANT_MONTHS} m JOIN statutory_parameters s ON {is_in_force("m")}
 WINDOW versions AS (PARTITION BY company_id, period_year, period_month, param_name)
-QUALIFY row_number() OVER (versions ORDER BY fk_company_id IS NULL, effective_date DESC, param_id) = 1
+QUALIFY row_number()
+    OVER (versions ORDER BY fk_company_id IS NULL, effective_date DESC, param_id) = 1
 """
 
 

@@ -157,7 +157,8 @@ LEFT JOIN (
     SELECT * FROM attendance_records
     QUALIFY attendance_id
         = min(attendance_id) OVER (PARTITION BY fk_employee_id, record_year, record_month)
-) a ON a.fk_employee_id = p.employee_id AND record_year = period_year AND record_month = period_month
+) a ON a.fk_employee_id = p.employee_id
+    AND record_year = period_year AND record_month = period_month
 GROUP BY ALL
 """
 

@@ -142,7 +142,8 @@ PAYROLLS = """(SELECT *, fk_employee_id AS employee_id, fk_company_id AS company
     FROM payroll_summary)"""
 
 COUNTED_PAYROLLS = f"""(SELECT * FROM {PAYROLLS} WHERE {VALID_PERIOD}
-    QUALIFY payroll_id = min(payroll_id) OVER (PARTITION BY employee_id, period_year, period_month))"""
+    QUALIFY payroll_id
+        = min(payroll_id) OVER (PARTITION BY employee_id, period_year, period_month))"""
 
 
 def salaries(employees: str = "employees", contracts: str = "employee_contracts") -> str:

@@ -20,7 +20,9 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     ``pairs`` has two id columns. Nodes that are their own root are left out.
     """
     linked = pairs.toDF("a", "b").filter("a <> b")
-    edges = materialize(linked.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    edges = materialize(
+        linked.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    )
     while not _are_stars(edges):
         edges = materialize(_move_lower_neighbours(_move_higher_neighbours(edges)))
     return edges
@@ -28,7 +30,9 @@ def component_roots(pairs: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node either is a root, or has its root as its only neighbour."""
-    nodes = summarize(edges.selectExpr(_BOTH_WAYS), ["node"], "min(neighbour) AS low", "count(*) AS degree")
+    nodes = summarize(
+        edges.selectExpr(_BOTH_WAYS), ["node"], "min(neighbour) AS low", "count(*) AS degree"
+    )
     return nodes.filter("low < node AND degree > 1").isEmpty()
 
 

@@ -97,7 +97,9 @@ def deliver(rows: DataFrame, readers: DataFrame, key: Sequence[str]) -> DataFram
     """
     sides = {"rows": rows, "readers": readers}
     keys = union_all(side.selectExpr(*key, f"1 AS {name}") for name, side in sides.items())
-    parts = summarize(keys, key, *(f"ceil(count({name}) / {TILE_ROWS}) AS _{name}" for name in sides))
+    parts = summarize(
+        keys, key, *(f"ceil(count({name}) / {TILE_ROWS}) AS _{name}" for name in sides)
+    )
     hot = parts.filter("_rows * _readers > 1")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -87,7 +87,11 @@ def _flatten_as_lists(intervals: DataFrame) -> DataFrame:
     pieces = lists.selectExpr("*", "posexplode(slice(edges, 2, size(edges))) AS (position, high)")
     covering = "filter(intervals, it -> it.low < high AND it.high >= high)"
     return pieces.selectExpr(
-        "owner", "position", "edges[position] AS low", "high", f"array_min({covering}).claim AS claim"
+        "owner",
+        "position",
+        "edges[position] AS low",
+        "high",
+        f"array_min({covering}).claim AS claim",
     ).filter("claim IS NOT NULL")
 
 

@@ -1,14 +1,11 @@
-"""Questions about what came before what, answered for all rows at once."""
+"""The as-of join: what had happened to a row's key by its time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from wagemill.relational.keyed import among, summarize, union_all
+from wagemill.relational.keyed import union_all
 from wagemill.relational.ordered import Running, with_preceding
-from wagemill.sources.scratch import materialize
 
 
 def as_of(
@@ -29,48 +26,3 @@ def as_of(
     order = f"~{time}" if later else time, "_asks"
     seen = with_preceding(both, key, order, {"_found": Running(function, value)}, largest_group)
     return seen.filter("_asks").selectExpr(*rows.columns, f"_found AS {value}")
-
-
-def refusals(
-    candidates: DataFrame,
-    holders: DataFrame,
-    keys: Sequence[Sequence[str]],
-    largest_group: int | None = None,
-) -> DataFrame:
-    """Hand out unique keys first come, first served, where keys can be given up again.
-
-    Each candidate arrives at a time of its own, ``since``, and if admitted holds all its ``keys``
-    ``until`` some later time. ``holders`` have theirs from the start, also ``until`` some time. A
-    key with a null is not held. Gives ``since`` of the refused candidates, and as ``rule`` the
-    index of the first key that was taken.
-
-    A pass admits the candidates that no earlier one can stand in the way of, and refuses those
-    that an admitted one does. Only the others, and the holders of their keys, enter the next pass.
-    """
-    claims = []
-    for rule, key in enumerate(keys):
-        claim = f"{rule} AS rule", f"to_json(struct({', '.join(key)})) AS key", "until"
-        wanted = candidates.dropna(subset=list(key))
-        held = summarize(among(holders, wanted, key), key, "max(until) AS until")
-        claims.append(wanted.selectExpr(*claim, "since", "false AS admitted"))
-        claims.append(held.selectExpr(*claim, "true AS admitted"))
-    claims = union_all(claims)
-
-    refused = []
-    while True:
-        judged = materialize(_with_first_obstacle(claims, largest_group))
-        refused.append(judged.filter("obstacle.certain AND obstacle.rule = rule").select("since", "rule"))
-        undecided = judged.filter("NOT obstacle.certain")
-        if undecided.isEmpty():
-            return union_all(refused)
-        admitted = among(judged.filter("obstacle IS NULL"), undecided, ["rule", "key"])
-        claims = undecided.unionByName(admitted).selectExpr("*", "obstacle IS NULL AS admitted")
-
-
-def _with_first_obstacle(claims: DataFrame, largest_group: int | None) -> DataFrame:
-    earlier = {"held": Running("max", "if(admitted, until, NULL)"), "wanted": Running("max", "until")}
-    seen = with_preceding(claims, ["rule", "key"], ["since"], earlier, largest_group)
-    obstacle = "if(NOT admitted AND wanted > since, struct(rule, (held > since) IS TRUE AS certain), NULL)"
-    # A candidate has one claim per key. Holders share no arrival time, so each stands alone.
-    same_candidate = "OVER (PARTITION BY since, if(since IS NULL, key, NULL))"
-    return seen.selectExpr("rule", "key", "since", "until", f"min({obstacle}) {same_candidate} AS obstacle")

@@ -21,7 +21,7 @@ _DIALECT = {
 
 
 def write_text_dump(rows: DataFrame, folder: str, **dialect: str) -> None:
-    """Write ``rows`` to a new folder. ``dialect`` overrides Spark's CSV options, such as ``sep``."""
+    """Write ``rows`` to a new folder. ``dialect`` overrides CSV options, such as ``sep``."""
     options = {**_DIALECT, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     rows.write.options(**{**options, **dialect}).csv(folder)
 
@@ -41,4 +41,6 @@ def read_text_dump(spark: SparkSession, folder: str, table: Table, **dialect: st
         raise SchemaMismatch(f"{table.name} has no column {', '.join(map(repr, unknown))}")
     require_columns(table, header)
     schema = StructType([table.struct[column] for column in header]).add(UNREADABLE_LINE, TEXT)
-    return reader().csv(folder, schema, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE_LINE)
+    return reader().csv(
+        folder, schema, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE_LINE
+    )

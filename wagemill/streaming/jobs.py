@@ -39,7 +39,10 @@ EDIT_BURSTS = StreamJob("edit_bursts", LOGS, steps.timed_edits, steps.track_edit
 
 
 def stream_open_attendance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Open an empty attendance record for each arriving hire. Gives all records opened so far."""
     tables = run_stream(OPEN_ATTENDANCE, spark, data_dir, out_dir, files_per_batch)
@@ -47,14 +50,22 @@ def stream_open_attendance(
 
 
 def stream_payroll_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Log each arriving payroll change once. Gives all these logs with their request."""
-    return run_stream(PAYROLL_AUDIT, spark, data_dir, out_dir, files_per_batch)[steps.LOGGED_CHANGES]
+    return run_stream(
+        PAYROLL_AUDIT, spark, data_dir, out_dir, files_per_batch
+    )[steps.LOGGED_CHANGES]
 
 
 def stream_attendance_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep attendance current from corrections in any order. Gives the corrected records."""
     tables = run_stream(ATTENDANCE_CORRECTIONS, spark, data_dir, out_dir, files_per_batch)
@@ -63,7 +74,10 @@ def stream_attendance_corrections(
 
 
 def stream_payslip_preview(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Price payroll requests on arrival, so that tenants see pay and errors before the close."""
     tables = run_stream(PAYSLIP_PREVIEW, spark, data_dir, out_dir, files_per_batch)
@@ -71,7 +85,10 @@ def stream_payslip_preview(
 
 
 def stream_allowance_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each tenant's monthly allowance totals current as ledger rows arrive."""
     tables = run_stream(ALLOWANCE_TOTALS, spark, data_dir, out_dir, files_per_batch)
@@ -79,7 +96,10 @@ def stream_allowance_totals(
 
 
 def stream_edit_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Find payrolls edited three times or more, each within half an hour of the last."""
     return run_stream(EDIT_BURSTS, spark, data_dir, out_dir, files_per_batch)[steps.EDIT_BURSTS]

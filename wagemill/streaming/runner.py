@@ -64,7 +64,9 @@ def unseen(tables: Tables, batch: DataFrame, seen_table: str, row_id: str) -> Da
 def current_version(spark: SparkSession, out_dir: str) -> Dataset | None:
     """The latest version that a stream has published in ``out_dir``, if there is one."""
     versions = Location(spark, out_dir) / "versions"
-    candidates = (Dataset(spark, f"{versions.uri}/{name}") for name in reversed(versions.children()))
+    candidates = (
+        Dataset(spark, f"{versions.uri}/{name}") for name in reversed(versions.children())
+    )
     return next((dataset for dataset in candidates if dataset.is_published), None)
 
 

@@ -52,16 +52,26 @@ def open_attendance(tables: Tables, hires: DataFrame) -> Change:
     """Open the months that have no record. An earlier hire that comes late takes its month over."""
     months = hire_months(hires)
     opened = records_for_new_months(tables, months, keep=["request_seq"])
-    change = Change(appended={OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")})
+    change = Change(
+        appended={OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")}
+    )
     if OPENED_ATTENDANCE not in tables:
         return change
 
-    earlier = tables[OPENED_ATTENDANCE].drop("fk_company_id").withColumnRenamed("request_seq", "opened_by")
-    taken_over = materialize(earlier.join(months, list(EMPLOYEE_MONTH)).filter("request_seq < opened_by"))
+    earlier = (
+        tables[OPENED_ATTENDANCE]
+        .drop("fk_company_id")
+        .withColumnRenamed("request_seq", "opened_by")
+    )
+    taken_over = materialize(
+        earlier.join(months, list(EMPLOYEE_MONTH)).filter("request_seq < opened_by")
+    )
     if taken_over.isEmpty():
         return change
     corrected = {
-        name: not_among(tables[name], taken_over, [ATTENDANCE.id]).union(taken_over.select(tables[name].columns))
+        name: not_among(tables[name], taken_over, [ATTENDANCE.id]).union(
+            taken_over.select(tables[name].columns)
+        )
         for name in change.appended
     }
     return replace(change, replaced=corrected)
@@ -113,7 +123,8 @@ def total_allowances(tables: Tables, allowances: DataFrame) -> Change:
         *(f"{total(name)} AS {name}" for name in ("taxable_total", "untaxed_total")),
     )
     return Change(
-        replaced={ALLOWANCE_TOTALS: totals}, appended={COUNTED_ALLOWANCES: fresh.select(ALLOWANCES.id)}
+        replaced={ALLOWANCE_TOTALS: totals},
+        appended={COUNTED_ALLOWANCES: fresh.select(ALLOWANCES.id)},
     )
 
 
@@ -148,7 +159,10 @@ def track_edit_bursts(tables: Tables, edits: DataFrame) -> Change:
     # Edits within one slot of the clock always belong together, so they are summed up first.
     pieces = summarize(
         fresh,
-        ["payroll_id", f"struct(date(time), (hour(time) * 60 + minute(time)) div {BURST_GAP_MINUTES}) AS slot"],
+        [
+            "payroll_id",
+            f"struct(date(time), (hour(time) * 60 + minute(time)) div {BURST_GAP_MINUTES}) AS slot",
+        ],
         "min(time) AS first_edit",
         "max(time) AS last_edit",
         "count(*) AS edits",

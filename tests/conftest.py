@@ -16,9 +16,12 @@ from wagemill.sources.dataset import Dataset
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Any join that would pair every row with every other fails the test that runs it.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

@@ -165,7 +165,7 @@ def test_closing_commits_the_sound_month_and_leaves_no_trace_of_the_other(seed,
     assert tuples_of(reports.company_payrolls(closed, 1, 2026, 5, 305), "payroll_id") == [(7002,)]
     assert reports.company_payrolls(closed, 2, 2026, 5).count() == 0
 
-    again = pay_run.judge_runs(closed, feed_of(*MAY))
+    again = pay_run.vet_runs(closed, feed_of(*MAY))
     assert tuples_of(again.rows, "outcome") == [("DUPLICATE_PERIOD",)] * 3
 
 

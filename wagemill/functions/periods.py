@@ -35,6 +35,12 @@ def period_of_number(month: str) -> tuple[str, str]:
     return f"int(floor({month} / 12)) AS period_year", f"pmod({month}, 12) + 1 AS period_month"
 
 
+def is_in_month(time: str, year: int, month: int) -> str:
+    """Whether ``time`` lies in a month, as a range that Parquet scans can use."""
+    start = clock(datetime(year, month, 1))
+    return f"{time} >= {start} AND {time} < {start} + INTERVAL 1 MONTH"
+
+
 def first_month_in_force(effective_date: str) -> str:
     """The first month that a rate applies to: it must be effective by 00:00 on the last day."""
     too_late = f"{effective_date} > CAST(last_day({effective_date}) AS timestamp_ntz)"

@@ -84,10 +84,10 @@ def merged_attendance(tables: Tables, submissions: DataFrame) -> DataFrame:
 def upsert_attendance(tables: Tables, feed: DataFrame) -> Change:
     """Record the days and overtime of payroll requests, whether or not they can be paid."""
     requests = reject(requests_of(feed, "run_payroll"), INVALID_PERIOD=f"NOT {VALID_PERIOD}")
-    verdicts = settle(reject_unknown_employees(tables, requests), "MERGED")
-    merged = merged_attendance(tables, verdicts.accepted)
+    decisions = settle(reject_unknown_employees(tables, requests), "MERGED")
+    merged = merged_attendance(tables, decisions.accepted)
     return Change(
         result=merged,
         replaced={ATTENDANCE.name: merged.drop("merge_action")},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )

@@ -9,7 +9,7 @@ from wagemill.functions.money import total
 from wagemill.operators.audit import logs_by_payroll, logs_for
 from wagemill.operators.requests import (
     ERROR_CODE,
-    Verdicts,
+    Decisions,
     matched_rows,
     reject,
     reject_unmatched,
@@ -26,10 +26,10 @@ FINDS_NOTHING = "NOT request_seq <=> first_seq"
 
 def unmatched_requests(tables: Tables, feed: DataFrame) -> DataFrame:
     """The updates and deletes that, each taken alone, hit no row of their tenant."""
-    judged = union_all(
+    vetted = union_all(
         reject_unmatched(tables, requests_of(feed, call.name), call.name) for call in SCOPED_TYPES
     )
-    unmatched = judged.filter("outcome IS NOT NULL")
+    unmatched = vetted.filter("outcome IS NOT NULL")
     return unmatched.selectExpr("request_seq", "request_type", "company_id", ERROR_CODE)
 
 
@@ -40,10 +40,10 @@ def with_targets(requests: DataFrame, name: str, targets: DataFrame) -> DataFram
     return lookup(requests, firsts.join(targets, key), key)
 
 
-def receipts(verdicts: Verdicts, row_id: str, **effects: str) -> DataFrame:
+def receipts(decisions: Decisions, row_id: str, **effects: str) -> DataFrame:
     """Each delete's outcome and ``effects``. A keyword gives what a rejected one shows instead."""
-    shown = [f"{verdicts.if_accepted(name, none)} AS {name}" for name, none in effects.items()]
-    return verdicts.rows.selectExpr("request_seq", row_id, "outcome", ERROR_CODE, *shown)
+    shown = [f"{decisions.if_accepted(name, none)} AS {name}" for name, none in effects.items()]
+    return decisions.rows.selectExpr("request_seq", row_id, "outcome", ERROR_CODE, *shown)
 
 
 def delete_allowances(tables: Tables, feed: DataFrame) -> Change:
@@ -57,12 +57,12 @@ def delete_allowances(tables: Tables, feed: DataFrame) -> Change:
         f"{total('amount')} AS amount_removed",
     )
     requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
-    verdicts = settle(requests, "DELETED")
-    ledger = not_among(tables[ALLOWANCES.name], verdicts.accepted, [ALLOWANCES.id])
+    decisions = settle(requests, "DELETED")
+    ledger = not_among(tables[ALLOWANCES.name], decisions.accepted, [ALLOWANCES.id])
     return Change(
-        result=receipts(verdicts, ALLOWANCES.id, rows_removed="0", amount_removed="0"),
+        result=receipts(decisions, ALLOWANCES.id, rows_removed="0", amount_removed="0"),
         replaced={ALLOWANCES.name: ledger},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )
 
 
@@ -81,14 +81,14 @@ def delete_payrolls(tables: Tables, feed: DataFrame) -> Change:
         "sum(if(fk_company_id <> company_id, logs, 0)) + 1 AS logs_left",
     )
     requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
-    verdicts = settle(requests, "DELETED")
-    deleted = verdicts.accepted
+    decisions = settle(requests, "DELETED")
+    deleted = decisions.accepted
     return Change(
-        result=receipts(verdicts, "payroll_id", logs_removed="0", logs_left="NULL"),
+        result=receipts(decisions, "payroll_id", logs_removed="0", logs_left="NULL"),
         replaced={
             PAYROLLS.name: not_among(tables[PAYROLLS.name], deleted, ["payroll_id"]),
             LOGS.name: not_among(logs, deleted, key).drop(*key),
         },
         appended={LOGS.name: logs_for(tables, deleted)},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )

@@ -17,7 +17,7 @@ from wagemill.operators.audit import logs_for
 from wagemill.operators.links import eligible_parents
 from wagemill.operators.requests import (
     BEFORE_FEED,
-    Verdicts,
+    Decisions,
     is_incomplete,
     is_oversized,
     is_type,
@@ -69,23 +69,23 @@ PAY_RULE_TYPES = (
 
 @dataclass(frozen=True)
 class Entries:
-    """The verdicts on the add requests for one table, and the ``values`` that they store."""
+    """The decisions on the add requests for one table, and the ``values`` that they store."""
 
     table: Table
     values: Mapping[str, str]
-    verdicts: Verdicts
+    decisions: Decisions
 
     def rows(self, *further: str) -> DataFrame:
         """The new rows, with any ``further`` expressions over their requests."""
-        return self.verdicts.accepted.selectExpr(*table_row(self.table, self.values), *further)
+        return self.decisions.accepted.selectExpr(*table_row(self.table, self.values), *further)
 
     def stored(self, column: str) -> str:
         """What a request stores in ``column``; null if it is rejected."""
-        return stored_as(self.verdicts.if_accepted(self.values[column]), self.table.field(column))
+        return stored_as(self.decisions.if_accepted(self.values[column]), self.table.field(column))
 
     def outcomes(self, *further: str) -> DataFrame:
         """One row per request, with the id it asked for and its outcome."""
-        return self.verdicts.rows.selectExpr(
+        return self.decisions.rows.selectExpr(
             "request_seq", "request_type", f"{self.table.id} AS row_id", "outcome", *further
         )
 
@@ -146,7 +146,7 @@ def unique_keys(table: Table) -> dict[str, list[Sequence[str]]]:
     return {**by_id, "DUPLICATE_KEY": rules} if rules else by_id
 
 
-def _judge_table(
+def _vet_table(
     tables: Tables, feed: DataFrame, added: Mapping[str, Entries], names: Sequence[str]
 ) -> Entries:
     table = REQUEST_TYPES[names[0]].table
@@ -163,8 +163,8 @@ def _judge_table(
     return Entries(table, values, settle(requests, "ADDED"))
 
 
-def judge_entries(tables: Tables, feed: DataFrame, *names: str) -> dict[str, Entries]:
-    """Judge the add requests of the named types, by table and parents first.
+def vet_entries(tables: Tables, feed: DataFrame, *names: str) -> dict[str, Entries]:
+    """Vet the add requests of the named types, by table and parents first.
 
     A request may link to a parent that is stored, or that an earlier request among these adds.
     """
@@ -173,12 +173,12 @@ def judge_entries(tables: Tables, feed: DataFrame, *names: str) -> dict[str, Ent
         raise ValueError(f"not add requests: {', '.join(sorted(unknown))}")
     added: dict[str, Entries] = {}
     for generation in GENERATIONS:
-        judgements = [
-            partial(_judge_table, tables, feed, dict(added), own)
+        steps = [
+            partial(_vet_table, tables, feed, dict(added), own)
             for table in generation
             if (own := [name for name in names if REQUEST_TYPES[name].table is table])
         ]
-        for entries in in_parallel(feed.sparkSession, judgements):
+        for entries in in_parallel(feed.sparkSession, steps):
             added[entries.table.name] = entries
     return added
 
@@ -187,17 +187,17 @@ def _store(tables: Tables, added: Mapping[str, Entries], result: DataFrame | Non
     """Append the accepted rows. A hire also opens attendance, and a payroll is also logged."""
     appended = {name: entries.rows() for name, entries in added.items()}
     if EMPLOYEES.name in added:
-        hires = added[EMPLOYEES.name].verdicts.accepted
+        hires = added[EMPLOYEES.name].decisions.accepted
         appended[ATTENDANCE.name] = records_for_new_months(tables, hire_months(hires))
     if PAYROLLS.name in added:
-        appended[LOGS.name] = logs_for(tables, added[PAYROLLS.name].verdicts.accepted)
-    rejects = union_all(entries.verdicts.rejects for entries in added.values())
+        appended[LOGS.name] = logs_for(tables, added[PAYROLLS.name].decisions.accepted)
+    rejects = union_all(entries.decisions.rejects for entries in added.values())
     return Change(result=result, appended=appended, rejects=rejects)
 
 
 def enter(tables: Tables, feed: DataFrame, names: Sequence[str]) -> Change:
     """Apply the add requests of any set of types as one load. Gives each request's outcome."""
-    added = judge_entries(tables, feed, *names)
+    added = vet_entries(tables, feed, *names)
     return _store(tables, added, union_all(entries.outcomes() for entries in added.values()))
 
 
@@ -208,7 +208,7 @@ def onboard_tenants(tables: Tables, feed: DataFrame) -> Change:
 
 def load_pay_rules(tables: Tables, feed: DataFrame) -> Change:
     """Enter tax slabs, statutory rates and pay item types. Shows the rate or flag as stored."""
-    added = judge_entries(tables, feed, *PAY_RULE_TYPES)
+    added = vet_entries(tables, feed, *PAY_RULE_TYPES)
     shown = {SLABS.name: "tax_rate", RATES.name: "rate", DEFINITIONS.name: "is_taxable"}
     result = union_all(
         entries.outcomes(f"CAST({entries.stored(shown[name])} AS decimal(7,4)) AS stored_value")
@@ -232,9 +232,9 @@ def add_contracts(tables: Tables, feed: DataFrame) -> Change:
 
 def add_payrolls(tables: Tables, feed: DataFrame) -> Change:
     """Store figures that were worked out elsewhere, without checking their arithmetic."""
-    added = judge_entries(tables, feed, "add_payroll")
+    added = vet_entries(tables, feed, "add_payroll")
     entries = added[PAYROLLS.name]
     shown = *FIGURES, "payment_status", "payment_date"
     stored = [f"{entries.stored(column)} AS {column}" for column in shown]
-    result = entries.verdicts.rows.selectExpr("request_seq", "payroll_id", "outcome", *stored)
+    result = entries.decisions.rows.selectExpr("request_seq", "payroll_id", "outcome", *stored)
     return _store(tables, added, result)

@@ -66,9 +66,9 @@ def erase_employees(tables: Tables, feed: DataFrame) -> Change:
     named = materialize(matched_rows(tables, requests, ERASURE))
     requests = with_targets(requests, ERASURE, _record_counts(tables, named))
     requests = reject(requests, BLOCKED="has_foreign_rows", NOT_FOUND=FINDS_NOTHING)
-    verdicts = settle(requests, "ERASED")
+    decisions = settle(requests, "ERASED")
 
-    erased = verdicts.accepted.selectExpr(
+    erased = decisions.accepted.selectExpr(
         "request_seq", "requested_at", "company_id", "employee_id", "employee_id AS fk_employee_id"
     )
     payrolls = tables[PAYROLLS.name].selectExpr(
@@ -83,8 +83,8 @@ def erase_employees(tables: Tables, feed: DataFrame) -> Change:
         remaining[table.name] = not_among(tables[table.name], erased, ["fk_employee_id"])
     logs = logs_for(tables, payrolls, repr(DELETED), order=["request_seq", "payroll_id"])
     return Change(
-        result=receipts(verdicts, "employee_id", **dict.fromkeys(ERASED_COUNTS.values(), "0")),
+        result=receipts(decisions, "employee_id", **dict.fromkeys(ERASED_COUNTS.values(), "0")),
         replaced=remaining,
         appended={LOGS.name: logs},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )

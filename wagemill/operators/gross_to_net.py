@@ -44,14 +44,14 @@ def with_figures(rows: DataFrame) -> DataFrame:
     """
     rounded = {f"_{name}": exact for name, exact in zip(FIGURES, ("gross", _TAX, _NET))}
     casts = [f"try_cast({exact} AS {STORED_AMOUNT}) AS {name}" for name, exact in rounded.items()]
-    judged = reject(
+    vetted = reject(
         rows.selectExpr("*", *casts),
         NO_ACTIVE_CONTRACT="contract_id IS NULL",
         NO_TAX_SLAB="tax_rate IS NULL",
         TOO_LARGE=any_null(*rounded),
     )
     figures = [f"if(outcome IS NULL, _{name}, NULL) AS {name}" for name in FIGURES]
-    return judged.selectExpr(f"* EXCEPT ({', '.join(rounded)})", *figures)
+    return vetted.selectExpr(f"* EXCEPT ({', '.join(rounded)})", *figures)
 
 
 def _priced(tables: Tables, rows: DataFrame) -> DataFrame:

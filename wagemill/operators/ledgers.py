@@ -85,9 +85,9 @@ def _post(tables: Tables, feed: DataFrame, ledger: Ledger) -> Change:
         INVALID_PERIOD=f"NOT {VALID_PERIOD}",
     )
     requests = reject_unknown_employees(tables, requests)
-    verdicts = settle(reject_unknown_types(tables, requests, ledger, "UNKNOWN_TYPE"), "POSTED")
-    rows = postings(tables, verdicts.accepted, ledger)
-    return Change(result=rows, appended={ledger.table.name: rows}, rejects=verdicts.rejects)
+    decisions = settle(reject_unknown_types(tables, requests, ledger, "UNKNOWN_TYPE"), "POSTED")
+    rows = postings(tables, decisions.accepted, ledger)
+    return Change(result=rows, appended={ledger.table.name: rows}, rejects=decisions.rejects)
 
 
 def post_allowances(tables: Tables, feed: DataFrame) -> Change:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagemill.functions.logic import any_of
 from wagemill.relational.keyed import lookup, summarize, union_all
@@ -68,34 +69,29 @@ def orphans(tables: Tables) -> DataFrame:
 
 def cross_tenant_links(tables: Tables) -> DataFrame:
     """Every link to a stored parent that belongs to another company than the row itself."""
-    found = union_all(
-        _faulty_links(
-            tables, table, {link: f"{parent_company(link)} <> fk_company_id" for link in own}
-        )
-        for table in STORED_TABLES.values()
-        if (own := [link for link in table.links if link.parent != COMPANIES.name])
-    )
-    return found.selectExpr(
-        "table_name", "row_id", "column_name", "company_id", "parent_company_id"
-    )
+    findings = []
+    for table in STORED_TABLES.values():
+        owned = [link for link in table.links if link.parent != COMPANIES.name]
+        if owned:
+            faults = {link: f"{parent_company(link)} <> fk_company_id" for link in owned}
+            findings.append(_faulty_links(tables, table, faults))
+    shown = "table_name", "row_id", "column_name", "company_id", "parent_company_id"
+    return union_all(findings).selectExpr(*shown)
 
 
 def children_of(tables: Tables, parent: Table, marked: DataFrame) -> DataFrame:
     """How many rows of each stored table link to each of the ``marked`` rows of ``parent``."""
-    key = ["parent_id", "kind"] if parent is DEFINITIONS else ["parent_id"]
     linking = union_all(
-        tables[child.name].selectExpr(
-            f"{link.column} AS parent_id",
-            f"'{link.kind}' AS kind",
-            f"'{child.name}' AS child_table",
-        )
+        tables[child.name]
+        .selectExpr(f"{link.column} AS parent_id", f"'{child.name}' AS child_table")
+        .withColumn("kind", F.lit(link.kind))
         for child in STORED_TABLES.values()
         for link in child.links
         if link.parent == parent.name
     )
+    key = ["parent_id", "kind"] if parent is DEFINITIONS else ["parent_id"]
+    wanted = marked.withColumnRenamed(parent.id, "parent_id").selectExpr(*key)
     # Counting first leaves one row per parent and table, however many children a parent has.
     counts = summarize(linking, [*key, "child_table"], "count(*) AS child_rows")
-    wanted = marked.withColumnRenamed(parent.id, "parent_id").selectExpr(*key)
-    return lookup(counts, wanted, key, "inner").selectExpr(
-        f"'{parent.name}' AS parent_table", "parent_id", "child_table", "child_rows"
-    )
+    restricting = counts.join(wanted, key).drop("kind")
+    return restricting.selectExpr(f"'{parent.name}' AS parent_table", "*")

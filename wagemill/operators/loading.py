@@ -40,19 +40,19 @@ def conform_rows(rows: DataFrame, table: Table, as_of: datetime | None = None) -
     require_columns(table, rows.columns)
     present = [field for field in table.fields if field.name in rows.columns]
     values = {f.name: empty_as_null(f.name) if f.type == TEXT else f.name for f in present}
-    faults = (
-        {"UNREADABLE": f"{UNREADABLE_LINE} IS NOT NULL"} if UNREADABLE_LINE in rows.columns else {}
-    )
+    faults = {}
+    if UNREADABLE_LINE in rows.columns:
+        faults["UNREADABLE"] = f"{UNREADABLE_LINE} IS NOT NULL"
     for field in present:
         if field.required:
             faults[f"MISSING_VALUE {field.name}"] = f"{values[field.name]} IS NULL"
         faults[f"DOES_NOT_FIT {field.name}"] = exceeds(values[field.name], field)
-    judged = materialize(rows.selectExpr("*", f"{first_that_applies(faults)} AS reason"))
-    typed = judged.filter("reason IS NULL").selectExpr(*table_row(table, values, as_of))
+    vetted = materialize(rows.selectExpr("*", f"{first_that_applies(faults)} AS reason"))
+    typed = vetted.filter("reason IS NULL").selectExpr(*table_row(table, values, as_of))
     return Change(
         result=typed,
         replaced={table.name: typed},
-        reports={quarantine_name(table.name): judged.filter("reason IS NOT NULL")},
+        reports={quarantine_name(table.name): vetted.filter("reason IS NOT NULL")},
     )
 
 
@@ -91,9 +91,8 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
 def compact(tables: Tables) -> Change:
     """Rewrite every table, the stored ones ``clustered``. Counts the stored tables' rows."""
     rewritten = {name: tables[name] for name in tables if name != REQUESTS.name}
-    rewritten.update(
-        {name: clustered(table, tables[name]) for name, table in STORED_TABLES.items()}
-    )
+    for name, table in STORED_TABLES.items():
+        rewritten[name] = clustered(table, tables[name])
     counts = union_all(
         tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in STORED_TABLES

@@ -18,7 +18,7 @@ from wagemill.operators.entry import stored_values, unique_keys
 from wagemill.operators.gross_to_net import price_months, price_requests
 from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, LEDGERS, postings
 from wagemill.operators.months import attendance_months, counted_payrolls, stored_payrolls
-from wagemill.operators.requests import Verdicts, reject_taken, requests_of, settle
+from wagemill.operators.requests import Decisions, reject_taken, requests_of, settle
 from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.schema import (
     ALLOWANCES,
@@ -45,7 +45,7 @@ def _priced(tables: Tables, requests: DataFrame) -> DataFrame:
     return price_requests(tables, requests).selectExpr(*requests.columns, *FIGURES)
 
 
-def judge_runs(tables: Tables, feed: DataFrame) -> Verdicts:
+def vet_runs(tables: Tables, feed: DataFrame) -> Decisions:
     """Price every payroll request. An employee-month and a payroll id can each be paid once."""
     requests = _priced(tables, requests_of(feed, "run_payroll"))
     for outcome, (key,) in unique_keys(PAYROLLS).items():
@@ -80,17 +80,17 @@ def _store(tables: Tables, paid: DataFrame, actions: Sequence[str] = (audit.INSE
 
 def run_payroll(tables: Tables, feed: DataFrame) -> Change:
     """Pay every payroll request that can be paid. The others change nothing."""
-    verdicts = judge_runs(tables, feed)
-    figures = [f"{verdicts.if_accepted(figure)} AS {figure}" for figure in FIGURES]
-    result = verdicts.rows.selectExpr(
+    decisions = vet_runs(tables, feed)
+    figures = [f"{decisions.if_accepted(figure)} AS {figure}" for figure in FIGURES]
+    result = decisions.rows.selectExpr(
         "request_seq", "payroll_id", "employee_id", "company_id", "outcome", *figures
     )
-    return replace(_store(tables, verdicts.accepted), result=result, rejects=verdicts.rejects)
+    return replace(_store(tables, decisions.accepted), result=result, rejects=decisions.rejects)
 
 
 def close_months(tables: Tables, feed: DataFrame) -> Change:
     """Pay a tenant's month only if all its requests can be paid, and report on what was paid."""
-    requests = judge_runs(tables, feed).rows
+    requests = vet_runs(tables, feed).rows
     key = "company_id", *PERIOD
     rejected = f"count_if(outcome <> '{PAID}')"
     effects = {
@@ -107,22 +107,22 @@ def close_months(tables: Tables, feed: DataFrame) -> Change:
         f"min_by(outcome, if(outcome <> '{PAID}', request_seq, NULL)) AS first_error",
         *(f"if({rejected} = 0, {effect}, 0) AS {name}" for name, effect in effects.items()),
     )
-    # A request with a null in the key cannot be paid, so it needs no verdict on its month.
+    # A request with a null in the key cannot be paid, so it needs no decision on its month.
     closed = lookup(requests, months.selectExpr(*key, "outcome AS of_month"), key).selectExpr(
         "* EXCEPT (outcome, of_month)", f"if(outcome = '{PAID}', of_month, outcome) AS outcome"
     )
-    verdicts = settle(closed, "COMMITTED")
+    decisions = settle(closed, "COMMITTED")
 
-    change = _store(tables, verdicts.accepted)
-    closing_reports = _closing_reports(change.applied_to(tables), verdicts.accepted)
-    return replace(change, result=months, rejects=verdicts.rejects, reports=closing_reports)
+    change = _store(tables, decisions.accepted)
+    closing_reports = _closing_reports(change.applied_to(tables), decisions.accepted)
+    return replace(change, result=months, rejects=decisions.rejects, reports=closing_reports)
 
 
 def _closing_reports(tables: Tables, paid: DataFrame) -> Tables:
     types = paid.selectExpr("employee_id", *PERIOD, *ALLOWANCE_LEDGER.type_arguments)
     return {
-        "register": reports.payroll_register(tables, paid),
-        "audit_trail": reports.audit_trail(tables, paid),
+        "register": reports.payroll_register(tables, paid.select("payroll_id")),
+        "audit_trail": reports.audit_trail(tables, paid.select("payroll_id")),
         "pay_items": reports.pay_item_totals(tables, reports.with_full_name(tables, paid), types),
     }
 
@@ -164,26 +164,26 @@ def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[Tables, DataFra
 
 def rerun_payrolls(tables: Tables, feed: DataFrame) -> Change:
     """Pay stored payrolls again: purge each with its logs and pay items, then store the new one."""
-    verdicts = settle(_priced(tables, _latest_reruns(tables, feed)), "REPLACED")
-    kept, purged = _purge_for_rerun(tables, verdicts.accepted)
-    result = verdicts.rows.join(purged, "payroll_id", "left").selectExpr(
+    decisions = settle(_priced(tables, _latest_reruns(tables, feed)), "REPLACED")
+    kept, purged = _purge_for_rerun(tables, decisions.accepted)
+    result = decisions.rows.join(purged, "payroll_id", "left").selectExpr(
         *("payroll_id", "request_seq", "outcome", "old_net_salary", *FIGURES),
         "coalesce(logs, 0) AS logs_purged",
         "coalesce(items, 0) AS items_purged",
     )
-    change = _store(tables, verdicts.accepted, actions=(audit.DELETED, audit.INSERTED))
+    change = _store(tables, decisions.accepted, actions=(audit.DELETED, audit.INSERTED))
     replaced = {**change.replaced, **kept}
-    return replace(change, result=result, replaced=replaced, rejects=verdicts.rejects)
+    return replace(change, result=result, replaced=replaced, rejects=decisions.rejects)
 
 
 def backfill(tables: Tables) -> Change:
     """Compute pay for every month with attendance, into a table apart from the stored payrolls."""
     priced = price_months(tables, attendance_months(tables).distinct())
-    verdicts = settle(priced.selectExpr("employee_id", *PERIOD, "outcome", *FIGURES), "COMPUTED")
+    decisions = settle(priced.selectExpr("employee_id", *PERIOD, "outcome", *FIGURES), "COMPUTED")
     return Change(
-        result=verdicts.rows,
-        replaced={BACKFILL_TABLE: verdicts.accepted.drop("outcome")},
-        reports={"rejects": verdicts.rows.filter(f"NOT {verdicts.is_accepted}").drop(*FIGURES)},
+        result=decisions.rows,
+        replaced={BACKFILL_TABLE: decisions.accepted.drop("outcome")},
+        reports={"rejects": decisions.rows.filter(f"NOT {decisions.is_accepted}").drop(*FIGURES)},
     )
 
 

@@ -13,7 +13,15 @@ from wagemill.operators.audit import DELETED, logs_by_payroll, logs_for, removal
 from wagemill.operators.links import children_of
 from wagemill.operators.months import stored_payrolls
 from wagemill.operators.requests import deliveries_of
-from wagemill.relational.keyed import among, first_per_key, not_among, summarize, with_marker
+from wagemill.relational.keyed import (
+    Ids,
+    among,
+    first_per_key,
+    not_among,
+    summarize,
+    with_ids,
+    with_marker,
+)
 from wagemill.schema import LOGS, PARENT_TABLES, PAYROLLS, STORED_TABLES, Table, Tables
 from wagemill.sources.scratch import materialize
 
@@ -47,7 +55,7 @@ def _purge_outcomes(tables: Tables, table: Table, named: DataFrame) -> DataFrame
 def purge_rows(
     tables: Tables,
     table_name: str,
-    ids: DataFrame | Sequence[int] | None = None,
+    ids: Ids | None = None,
     id_range: Sequence[int] | None = None,
     as_of: datetime | None = None,
 ) -> Change:
@@ -60,12 +68,9 @@ def purge_rows(
         raise ValueError("give either ids or id_range")
     table = STORED_TABLES[table_name]
     rows = tables[table_name]
-    if ids is None:
-        named = rows.filter(F.col(table.id).between(*id_range))
-    elif isinstance(ids, DataFrame):
-        named = among(rows, ids.toDF(table.id), [table.id])
-    else:
-        named = rows.filter(F.col(table.id).isin(list(ids)))
+    named = with_ids(rows, table.id, ids)
+    if id_range is not None:
+        named = named.filter(F.col(table.id).between(*id_range))
 
     outcomes = materialize(_purge_outcomes(tables, table, named))
     return Change(

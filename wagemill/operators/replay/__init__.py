@@ -1,7 +1,7 @@
 """Applying mixed requests as if one after another, without working through them one by one.
 
 Every row gets a life: the request ``since`` which it exists, and the one ``until`` which it does.
-With those known, any request can be judged against the tables as they were at its turn.
+With those known, any request can be vetted against the tables as they were at its turn.
 
 ``busiest``, wherever it is passed, is a measured bound on the rows that share one key. ``known``
 maps the tables whose rows are never removed to all their rows, each with its ``since``.

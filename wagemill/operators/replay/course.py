@@ -41,7 +41,7 @@ _AS_OWNER = ("employee_id AS fk_employee_id", "company_id AS fk_company_id")
 
 @dataclass(frozen=True)
 class Course:
-    """The three histories, and the judged requests. Those still standing are applied.
+    """The three histories, and the vetted requests. Those still standing are applied.
 
     ``about_staff`` are the requests that need their employee to exist.
     """
@@ -59,24 +59,24 @@ def erasures_in(requests: DataFrame) -> DataFrame:
 
 
 def _with_employer(requests: DataFrame, employees: History, busiest: int) -> DataFrame:
-    """Judge the requests that need their employee by the life they meet, their ``employer``."""
+    """Vet the requests that need their employee by the life they meet, their ``employer``."""
     only_links = is_type("add_contract", "add_payroll")
     requests = requests.filter(f"{only_links} OR {is_type(RUN, JOB_CHANGE, ERASURE)}")
     life = "struct(since, until, fk_company_id, fk_job_title_id) AS employer"
     lives = employees.lives.selectExpr("employee_id", "since AS request_seq", life)
     is_absent = "(employer.until >= request_seq) IS NOT TRUE"
     is_not_own = f"({is_absent} OR NOT employer.fk_company_id <=> company_id)"
-    judged = reject(
+    vetted = reject(
         as_of(requests, lives, largest_group=busiest),
         UNKNOWN_PARENT=f"{only_links} AND {is_absent}",
         UNKNOWN_EMPLOYEE=f"{is_type(RUN)} AND {is_not_own}",
         NOT_FOUND=f"NOT {only_links} AND {is_not_own}",
         BLOCKED=f"{is_type(ERASURE)} AND employer.until > request_seq",
     )
-    return materialize(judged)
+    return materialize(vetted)
 
 
-def _judge_raises(requests: DataFrame, contracts: History, busiest: int) -> DataFrame:
+def _vet_raises(requests: DataFrame, contracts: History, busiest: int) -> DataFrame:
     begun = summarize(
         contracts.lives.filter("is_active = 1"),
         ["fk_employee_id AS employee_id", "fk_company_id AS company_id", "since AS request_seq"],
@@ -103,7 +103,7 @@ def _course_if(
     about_staff = _with_employer(requests, employees, busiest)
     erasures = erasures_in(about_staff)
     contracts = _trace_adds(tables, about_staff, "add_contract", erasures, busiest)
-    raises = _judge_raises(requests, contracts, busiest)
+    raises = _vet_raises(requests, contracts, busiest)
 
     terms = Terms(contracts.lives, standing(about_staff, JOB_CHANGE), standing(raises))
     runs = about_staff.filter(is_type(RUN)).selectExpr(

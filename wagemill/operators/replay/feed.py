@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from wagemill.change import Change, combined
 from wagemill.functions.logic import any_null
-from wagemill.operators.entry import history_of, judge_entries, reject_unknown_parent
+from wagemill.operators.entry import history_of, vet_entries, reject_unknown_parent
 from wagemill.operators.erasure import ERASURE
 from wagemill.operators.gross_to_net import INCOMPLETE_RUN
 from wagemill.operators.ledgers import LEDGERS
 from wagemill.operators.replay import records
 from wagemill.operators.replay.course import RUN, Course, erasures_in, settled_course
 from wagemill.operators.replay.lives import IS_ALIVE, busiest_key
-from wagemill.operators.replay.payrolls import EDIT_TYPES, judge_payroll_requests, payroll_changes
+from wagemill.operators.replay.payrolls import EDIT_TYPES, vet_payroll_requests, payroll_changes
 from wagemill.operators.requests import (
     ERROR_CODE,
     is_incomplete,
@@ -84,10 +84,10 @@ def _staff_changes(course: Course) -> Change:
 
 def _pay_changes(tables: Tables, course: Course, requests: DataFrame, busiest: int) -> Change:
     edits = requests.filter(is_type(*EDIT_TYPES))
-    verdicts = judge_payroll_requests(course.payrolls, edits, busiest)
+    decisions = vet_payroll_requests(course.payrolls, edits, busiest)
     erasures = standing(course.about_staff, ERASURE)
-    change = payroll_changes(tables, course.payrolls, verdicts, erasures)
-    return replace(change, result=verdicts.rows)
+    change = payroll_changes(tables, course.payrolls, decisions, erasures)
+    return replace(change, result=decisions.rows)
 
 
 def _journal(changes: list[Change]) -> Change:
@@ -113,7 +113,7 @@ def replay_feed(tables: Tables, feed: DataFrame, until_seq: int | None = None) -
     if JOURNAL_TABLE in tables:
         feed = materialize(not_among(feed, tables[JOURNAL_TABLE], ["request_seq"]))
 
-    added = judge_entries(tables, feed, *_LASTING_ADDS)
+    added = vet_entries(tables, feed, *_LASTING_ADDS)
     known = {name: history_of(tables, added, name) for name in added}
     requests = _screened(feed, known)
     busiest = busiest_key(requests, "employee_id", "national_id", "contract_id", "payroll_id")
@@ -133,5 +133,5 @@ def replay_feed(tables: Tables, feed: DataFrame, until_seq: int | None = None) -
         ],
     )
     for name, entries in added.items():
-        changes.append(Change(result=entries.verdicts.rows, appended={name: entries.rows()}))
+        changes.append(Change(result=entries.decisions.rows, appended={name: entries.rows()}))
     return combined(_journal(changes), *changes)

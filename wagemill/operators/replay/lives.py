@@ -79,9 +79,9 @@ def trace(
     outcomes, keys = zip(*((outcome, key) for outcome, keys in unique.items() for key in keys))
     refused = refusals(candidates, holders, keys, busiest)
     reason = translated("rule", dict(enumerate(outcomes)))
-    judged = adds.join(refused.withColumnRenamed("since", "request_seq"), "request_seq", "left")
+    vetted = adds.join(refused.withColumnRenamed("since", "request_seq"), "request_seq", "left")
     return History(
-        adds=judged.selectExpr(
+        adds=vetted.selectExpr(
             "* EXCEPT (outcome, rule)", f"coalesce(outcome, {reason}) AS outcome"
         ),
         lives=holders.unionByName(candidates.join(refused, "since", "left_anti")),

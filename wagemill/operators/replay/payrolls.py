@@ -11,7 +11,7 @@ from wagemill.change import Change
 from wagemill.operators import audit
 from wagemill.operators.entry import stored_values, well_formed
 from wagemill.operators.replay.lives import IS_ALIVE, History, busiest_key, trace
-from wagemill.operators.requests import BEFORE_FEED, Verdicts, is_type, reject, settle
+from wagemill.operators.requests import BEFORE_FEED, Decisions, is_type, reject, settle
 from wagemill.operators.updates import AMENDABLE, AMENDMENT, amended
 from wagemill.relational.keyed import among, lookup, summarize, union_all
 from wagemill.relational.timeline import as_of
@@ -39,9 +39,9 @@ def trace_payrolls(
     return trace(PAYROLLS, tables[PAYROLLS.name], adds, values, unique, removals, busiest)
 
 
-def judge_payroll_requests(
+def vet_payroll_requests(
     history: History, edits: DataFrame, busiest: int | None = None
-) -> Verdicts:
+) -> Decisions:
     """The adds, and the edits with the ``life`` that each meets. A removal must be its end."""
     lives = among(history.lives, edits, ["payroll_id"]).selectExpr(
         "payroll_id", "since AS request_seq", "struct(since, until, fk_company_id) AS life"
@@ -87,16 +87,16 @@ def _logs_at_the_end(
 
 
 def payroll_changes(
-    tables: Tables, history: History, verdicts: Verdicts, erasures: DataFrame | None = None
+    tables: Tables, history: History, decisions: Decisions, erasures: DataFrame | None = None
 ) -> Change:
     """The payrolls and logs at the end. ``erasures`` are the requests that erased an employee."""
-    amendments = verdicts.accepted.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
+    amendments = decisions.accepted.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
     payrolls = amended(history.lives.filter(IS_ALIVE), amendments).drop("amendments")
-    kept_logs, new_logs = _logs_at_the_end(tables, history.lives, verdicts.accepted, erasures)
+    kept_logs, new_logs = _logs_at_the_end(tables, history.lives, decisions.accepted, erasures)
     return Change(
         replaced={PAYROLLS.name: payrolls, LOGS.name: kept_logs},
         appended={LOGS.name: new_logs},
-        rejects=verdicts.rejects.drop("life"),
+        rejects=decisions.rejects.drop("life"),
     )
 
 
@@ -111,15 +111,15 @@ def replay_payroll_changes(tables: Tables, feed: DataFrame) -> Change:
     adds, edits = requests.filter(is_type("add_payroll")), requests.filter(is_type(*EDIT_TYPES))
     only_by_id = {"DUPLICATE_ID": [["payroll_id"]]}
     history = trace_payrolls(tables, adds, edits, only_by_id, busiest=busiest)
-    verdicts = judge_payroll_requests(history, edits, busiest)
-    change = payroll_changes(tables, history, verdicts)
+    decisions = vet_payroll_requests(history, edits, busiest)
+    change = payroll_changes(tables, history, decisions)
 
     after = change.applied_to(tables)
     named = summarize(
-        verdicts.rows.filter("payroll_id IS NOT NULL"),
+        decisions.rows.filter("payroll_id IS NOT NULL"),
         ["payroll_id"],
-        f"count_if({verdicts.is_accepted}) AS applied",
-        f"count_if(NOT {verdicts.is_accepted}) AS refused",
+        f"count_if({decisions.is_accepted}) AS applied",
+        f"count_if(NOT {decisions.is_accepted}) AS refused",
     )
     logs = among(audit.logs_by_payroll(after), requests, ["payroll_id"])
     result = (

@@ -1,6 +1,6 @@
 """Attendance and ledger rows in a replay. Their ids are generated, so none is ever reused.
 
-Each function returns the table's change, with the judged requests against it as the result.
+Each function returns the table's change, with the vetted requests against it as the result.
 ``paid`` are the applied payroll requests, which carry the life of their ``employer``.
 """
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.functions.logic import exprs
 from wagemill.functions.money import TOTAL, total
-from wagemill.functions.periods import PERIOD_LABEL
+from wagemill.functions.periods import PERIOD_LABEL, is_in_month
 from wagemill.functions.text import FULL_NAME
 from wagemill.operators.definitions import definitions_of
 from wagemill.operators.ledgers import LEDGERS, ledger_entries
@@ -14,12 +15,14 @@ from wagemill.operators.months import counted_payrolls, for_each_month, stored_p
 from wagemill.operators.requests import deliveries_of
 from wagemill.operators.salaries import staff
 from wagemill.relational.keyed import (
+    Ids,
     among,
     deliver,
     lookup,
     lookup_with_nulls,
     summarize,
     union_all,
+    with_ids,
 )
 from wagemill.relational.ordered import largest_group_of, with_rank
 from wagemill.request_types import REQUEST_TYPES, RequestType
@@ -47,10 +50,9 @@ def _where_equal(rows: DataFrame, **wanted: int | None) -> DataFrame:
     return rows
 
 
-def _where_given(rows: DataFrame, **wanted: int | None) -> DataFrame:
-    return _where_equal(
-        rows, **{name: value for name, value in wanted.items() if value is not None}
-    )
+def _where_given(rows: DataFrame, **filters: int | None) -> DataFrame:
+    given = {column: value for column, value in filters.items() if value is not None}
+    return _where_equal(rows, **given)
 
 
 def _report_requests(feed: DataFrame, call: RequestType) -> DataFrame:
@@ -135,30 +137,30 @@ def requested_payrolls(tables: Tables, feed: DataFrame) -> DataFrame:
     return answers.selectExpr("request_seq", *PAYROLL_COLUMNS)
 
 
-def _of_payrolls(rows: DataFrame, payroll_ids: DataFrame | None) -> DataFrame:
-    return rows if payroll_ids is None else among(rows, payroll_ids, ["payroll_id"])
-
-
-def payroll_register(tables: Tables, payroll_ids: DataFrame | None = None) -> DataFrame:
+def payroll_register(tables: Tables, payroll_ids: Ids | None = None) -> DataFrame:
     """All payrolls, or the listed ones, with employee name and period label, sorted by id."""
-    payrolls = with_full_name(tables, _of_payrolls(stored_payrolls(tables), payroll_ids))
+    payrolls = with_full_name(tables, with_ids(stored_payrolls(tables), "payroll_id", payroll_ids))
     period = f"{PERIOD_LABEL} AS period_label"
     return payrolls.selectExpr(
         "payroll_id", "employee_id", "full_name", period, *FIGURES, "payment_status"
     ).orderBy("payroll_id")
 
 
-def audit_trail(tables: Tables, payroll_ids: DataFrame | None = None) -> DataFrame:
-    """The logs of all payrolls, or of the listed ones, sorted by id and numbered by time."""
+def audit_trail(tables: Tables, payroll_ids: Ids | None = None, by_time: bool = False) -> DataFrame:
+    """The logs of all payrolls, or of the listed ones, sorted by id or ``by_time``.
+
+    ``step_no`` numbers each payroll's logs by time in either case.
+    """
     logs = tables[LOGS.name].selectExpr(
         "log_id", "fk_payroll_id AS payroll_id", "action_type", "action_timestamp"
     )
     in_time = "action_timestamp IS NULL", "action_timestamp", "log_id"
-    logs, key = _of_payrolls(logs, payroll_ids), ["payroll_id"]
-    steps = with_rank(logs.distinct(), key, in_time, "step_no", largest_group_of(logs, key))
+    logs = with_ids(logs, "payroll_id", payroll_ids)
+    most_logs = largest_group_of(logs, ["payroll_id"])
+    steps = with_rank(logs.distinct(), ["payroll_id"], in_time, "step_no", most_logs)
     logged_at = "substring_index(string(action_timestamp), '.', 1) AS logged_at"
-    trail = steps.selectExpr("log_id", "payroll_id", "action_type", logged_at, "step_no")
-    return trail.orderBy("log_id")
+    trail = steps.orderBy(exprs(*in_time) if by_time else "log_id")
+    return trail.selectExpr("log_id", "payroll_id", "action_type", logged_at, "step_no")
 
 
 def pay_item_totals(tables: Tables, months: DataFrame, types: DataFrame) -> DataFrame:
@@ -181,6 +183,22 @@ def pay_item_totals(tables: Tables, months: DataFrame, types: DataFrame) -> Data
     return listed.selectExpr(*key, "full_name", *totals)
 
 
+def employee_pay_items(
+    tables: Tables, employee_ids: Ids, year: int, month: int, meal_type_id: int, bonus_type_id: int
+) -> DataFrame:
+    """``pay_item_totals`` of the listed employees for one month, sorted by employee."""
+    of_month = {
+        ledger.table.name: tables[ledger.table.name].filter(
+            is_in_month(ledger.date_column, year, month)
+        )
+        for ledger in LEDGERS
+    }
+    employees = with_ids(staff(tables, FULL_NAME), "employee_id", employee_ids)
+    months = employees.withColumns({"period_year": F.lit(year), "period_month": F.lit(month)})
+    types = {"meal_type_id": F.lit(meal_type_id), "bonus_type_id": F.lit(bonus_type_id)}
+    return pay_item_totals(of_month, months, employees.withColumns(types)).orderBy("employee_id")
+
+
 def pay_item_breakdown(tables: Tables) -> DataFrame:
     """``pay_item_totals`` for every employee and every month that the ledgers know.
 

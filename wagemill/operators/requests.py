@@ -1,6 +1,6 @@
 """Taking requests from the feed and deciding, for all of them at once, which can be applied.
 
-While requests are being judged they carry an ``outcome`` that is null as long as they stand.
+While requests are being vetted they carry an ``outcome`` that is null as long as they stand.
 Each check fills it for the requests it rejects, and leaves earlier rejections as they are.
 """
 
@@ -168,7 +168,7 @@ def reject_unmatched(tables: Tables, requests: DataFrame, name: str) -> DataFram
 
 
 @dataclass
-class Verdicts:
+class Decisions:
     """Requests with their final outcome, which is ``success`` for those to be applied."""
 
     rows: DataFrame
@@ -190,7 +190,7 @@ class Verdicts:
         return f"if({self.is_accepted}, {value}, {otherwise})"
 
 
-def settle(requests: DataFrame, success: str) -> Verdicts:
-    """Accept the requests still standing, and write the verdicts down for every later step."""
+def settle(requests: DataFrame, success: str) -> Decisions:
+    """Accept the requests still standing, and write the decisions down for every later step."""
     outcome = F.expr(f"coalesce(outcome, '{success}')")
-    return Verdicts(materialize(requests.withColumn("outcome", outcome)), success)
+    return Decisions(materialize(requests.withColumn("outcome", outcome)), success)

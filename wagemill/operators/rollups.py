@@ -19,7 +19,7 @@ from wagemill.operators.months import (
 )
 from wagemill.operators.requests import deliveries_of
 from wagemill.operators.salaries import staff
-from wagemill.operators.updates import AMENDMENT, amended, judge_updates
+from wagemill.operators.updates import AMENDMENT, amended, vet_updates
 from wagemill.relational.keyed import first_per_key, not_among, summarize, with_marker
 from wagemill.schema import DEDUCTIONS, FIGURES, PAYROLLS, PERIOD, TOTALS, Tables
 from wagemill.sources.scratch import materialize
@@ -61,7 +61,7 @@ def refresh_monthly_totals(tables: Tables, feed: DataFrame) -> Change:
     A touched month is summed afresh and not adjusted by differences, so repeating a refresh
     changes nothing more. Gives the touched months; those left empty are dropped from the table.
     """
-    payrolls = amended(tables[PAYROLLS.name], judge_updates(tables, feed, AMENDMENT).accepted)
+    payrolls = amended(tables[PAYROLLS.name], vet_updates(tables, feed, AMENDMENT).accepted)
     deletions = deliveries_of(feed, "delete_payroll").select("payroll_id", "company_id").distinct()
     months = summarize(
         with_marker(stored_payrolls({PAYROLLS.name: payrolls}), deletions, "deleted"),

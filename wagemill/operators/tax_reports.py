@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wagemill.functions.money import EXACT_AMOUNT, TOTAL, WITHHELD_SHARE, total
 from wagemill.functions.periods import END_OF_TIME, first_month_in_force
-from wagemill.operators.entry import history_of, judge_entries
+from wagemill.operators.entry import history_of, vet_entries
 from wagemill.operators.months import for_each_month, paid_months, stored_payrolls, valid_payrolls
 from wagemill.operators.pay_rules import with_statutory_rate, with_tax_slab
 from wagemill.operators.salaries import salaries
@@ -76,7 +76,7 @@ def _with_monthly_tax(rows: DataFrame, slabs: DataFrame, rates: DataFrame, name:
 
 def rule_change_impact(tables: Tables, feed: DataFrame) -> DataFrame:
     """Per company, the tax on its contract salaries now, and once the pending rules are loaded."""
-    pending = judge_entries(tables, feed, "add_tax_slab", "add_statutory_parameter")
+    pending = vet_entries(tables, feed, "add_tax_slab", "add_statutory_parameter")
     rules = SLABS.name, RATES.name
     rows = salaries(tables).filter("contract_salary IS NOT NULL")
     rows = _with_monthly_tax(rows, *(tables[name] for name in rules), "old")

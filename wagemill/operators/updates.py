@@ -14,7 +14,7 @@ from wagemill.operators.audit import logs_for
 from wagemill.operators.definitions import definitions_of
 from wagemill.operators.requests import (
     BEFORE_FEED,
-    Verdicts,
+    Decisions,
     is_oversized,
     is_type,
     reject,
@@ -37,7 +37,7 @@ AMENDMENT = "amend_payroll"
 AMENDABLE = (*FIGURES, "payment_status")
 
 
-def judge_job_changes(tables: Tables, feed: DataFrame) -> Verdicts:
+def vet_job_changes(tables: Tables, feed: DataFrame) -> Decisions:
     """A move needs an employee of the asking tenant. Department and title may be any tenant's."""
     requests = reject_unmatched(tables, requests_of(feed, JOB_CHANGE), JOB_CHANGE)
     for kind in ("department", "job_title"):
@@ -46,7 +46,7 @@ def judge_job_changes(tables: Tables, feed: DataFrame) -> Verdicts:
     return settle(requests, "APPLIED")
 
 
-def judge_updates(tables: Tables, feed: DataFrame, name: str) -> Verdicts:
+def vet_updates(tables: Tables, feed: DataFrame, name: str) -> Decisions:
     """An update of plain values needs a row to match, and values that fit their columns."""
     requests = reject_unmatched(tables, requests_of(feed, name), name)
     return settle(reject(requests, TOO_LARGE=is_oversized(name)), "APPLIED")
@@ -78,32 +78,32 @@ def overwritten(
     )
 
 
-def _apply(tables: Tables, verdicts: Verdicts, name: str, *shown: str) -> Change:
+def _apply(tables: Tables, decisions: Decisions, name: str, *shown: str) -> Change:
     table = REQUEST_TYPES[name].table
-    rows = overwritten(tables[table.name], verdicts.accepted, name)
+    rows = overwritten(tables[table.name], decisions.accepted, name)
     return Change(
         result=rows.selectExpr(table.id, *shown, "applied_seq"),
         replaced={table.name: rows.drop("applied_seq")},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )
 
 
 def update_employee_jobs(tables: Tables, feed: DataFrame) -> Change:
     """Move employees to other departments and job titles."""
     shown = "fk_company_id", "fk_department_id", "fk_job_title_id"
-    return _apply(tables, judge_job_changes(tables, feed), JOB_CHANGE, *shown)
+    return _apply(tables, vet_job_changes(tables, feed), JOB_CHANGE, *shown)
 
 
 def update_contract_salaries(tables: Tables, feed: DataFrame) -> Change:
     """Overwrite multiplier and fixed salary of every active contract named. No history is kept."""
     shown = "fk_employee_id", *CONTRACT_TERMS, "is_active"
-    return _apply(tables, judge_updates(tables, feed, SALARY_CHANGE), SALARY_CHANGE, *shown)
+    return _apply(tables, vet_updates(tables, feed, SALARY_CHANGE), SALARY_CHANGE, *shown)
 
 
 def correct_attendance(tables: Tables, feed: DataFrame) -> Change:
     """Overwrite days and overtime of existing attendance records. Stored pay stays as it is."""
     shown = "fk_employee_id", *TIME_WORKED
-    return _apply(tables, judge_updates(tables, feed, CORRECTION), CORRECTION, *shown)
+    return _apply(tables, vet_updates(tables, feed, CORRECTION), CORRECTION, *shown)
 
 
 def promote_and_raise(tables: Tables, feed: DataFrame) -> Change:
@@ -111,8 +111,8 @@ def promote_and_raise(tables: Tables, feed: DataFrame) -> Change:
     moves, raises = in_parallel(
         feed.sparkSession,
         [
-            partial(judge_job_changes, tables, feed),
-            partial(judge_updates, tables, feed, SALARY_CHANGE),
+            partial(vet_job_changes, tables, feed),
+            partial(vet_updates, tables, feed, SALARY_CHANGE),
         ],
     )
     change = Change(
@@ -156,14 +156,14 @@ def amended(payrolls: DataFrame, amendments: DataFrame) -> DataFrame:
 
 def amend_payrolls(tables: Tables, feed: DataFrame) -> Change:
     """Overwrite figures or status of stored payrolls, and log every amendment."""
-    verdicts = judge_updates(tables, feed, AMENDMENT)
-    payrolls = amended(tables[PAYROLLS.name], verdicts.accepted)
+    decisions = vet_updates(tables, feed, AMENDMENT)
+    payrolls = amended(tables[PAYROLLS.name], decisions.accepted)
     # Any tenant's request is accepted, but the log belongs to the payroll's own company.
     owners = tables[PAYROLLS.name].selectExpr("payroll_id", "fk_company_id AS company_id")
-    logged = verdicts.accepted.drop("company_id").join(owners, "payroll_id")
+    logged = decisions.accepted.drop("company_id").join(owners, "payroll_id")
     return Change(
         result=payrolls.selectExpr("payroll_id", *AMENDABLE, "amendments"),
         replaced={PAYROLLS.name: payrolls.drop("amendments")},
         appended={LOGS.name: logs_for(tables, logged)},
-        rejects=verdicts.rejects,
+        rejects=decisions.rejects,
     )

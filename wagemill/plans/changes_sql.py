@@ -159,7 +159,7 @@ WITH records AS (
     SELECT 'payroll_logs', fk_employee_id, NULL
     FROM payroll_logs JOIN payroll_summary ON fk_payroll_id = payroll_id
 ),
-judged AS (
+vetted AS (
     SELECT request_seq, employee_id, CASE
         WHEN NOT {IS_OWN_EMPLOYEE} THEN 'NOT_FOUND'
         WHEN EXISTS (FROM records
@@ -176,7 +176,7 @@ SELECT j.*, CASE WHEN outcome = 'NOT_FOUND' THEN -20004 END AS error_code,
     {_erased("employee_deductions")} AS deductions,
     {_erased("payroll_summary")} AS payrolls,
     {_erased("payroll_logs")} AS logs
-FROM judged j
+FROM vetted j
 """
 
 _MATCHES = {

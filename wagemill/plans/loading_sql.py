@@ -62,12 +62,12 @@ def _with_free_id(screened: str, table: str) -> str:
     return f"({next_check(screened, 'DUPLICATE_ID', is_taken)})"
 
 
-def _was_added(judged: str, condition: str) -> str:
-    return f"""EXISTS (FROM {judged} a
+def _was_added(vetted: str, condition: str) -> str:
+    return f"""EXISTS (FROM {vetted} a
         WHERE a.outcome IS NULL AND a.request_seq < r.request_seq AND {condition})"""
 
 
-def _judged_hires(has_parents: str) -> str:
+def _vetted_hires(has_parents: str) -> str:
     screened = _screened(
         ("add_employee",),
         """r.employee_id IS NULL OR r.company_id IS NULL OR r.department_id IS NULL
@@ -86,7 +86,7 @@ def _judged_hires(has_parents: str) -> str:
     return f"({next_check(_with_free_id(screened, 'employees'), 'DUPLICATE_KEY', key_is_taken)})"
 
 
-def _judged_contracts(has_parents: str) -> str:
+def _vetted_contracts(has_parents: str) -> str:
     missing = "r.contract_id IS NULL OR r.employee_id IS NULL OR r.company_id IS NULL"
     screened = _screened(
         ("add_contract",), missing, too_large("r.salary_multiplier", 5, 4), has_parents
@@ -94,7 +94,7 @@ def _judged_contracts(has_parents: str) -> str:
     return _with_free_id(screened, "employee_contracts")
 
 
-def _judged_definitions(types: tuple[str, ...], has_company: str) -> str:
+def _vetted_definitions(types: tuple[str, ...], has_company: str) -> str:
     screened = _screened(
         types,
         "r.definition_id IS NULL OR r.company_id IS NULL OR nullif(r.entry_name, '') IS NULL",
@@ -135,16 +135,16 @@ _POST_EXISTS = f"{_definition_exists('department')} AND {_definition_exists('job
 TENANT_ONBOARDING = f"""
 WITH new_companies AS {_with_free_id(_SCREENED_COMPANIES, "companies")},
 new_definitions AS
-    {_judged_definitions(("add_department", "add_job_title", "add_user"), _COMPANY_EXISTS)},
-new_employees AS {_judged_hires(f"{_COMPANY_EXISTS} AND {_POST_EXISTS}")},
-new_contracts AS {_judged_contracts(f"{_COMPANY_EXISTS} AND {_EMPLOYEE_EXISTS}")}
+    {_vetted_definitions(("add_department", "add_job_title", "add_user"), _COMPANY_EXISTS)},
+new_employees AS {_vetted_hires(f"{_COMPANY_EXISTS} AND {_POST_EXISTS}")},
+new_contracts AS {_vetted_contracts(f"{_COMPANY_EXISTS} AND {_EMPLOYEE_EXISTS}")}
 SELECT request_seq, request_type, company_id AS row_id, {_OUTCOME} FROM new_companies
 UNION ALL SELECT request_seq, request_type, definition_id, {_OUTCOME} FROM new_definitions
 UNION ALL SELECT request_seq, request_type, employee_id, {_OUTCOME} FROM new_employees
 UNION ALL SELECT request_seq, request_type, contract_id, {_OUTCOME} FROM new_contracts
 """
 
-JUDGED_SLABS = _with_free_id(
+VETTED_SLABS = _with_free_id(
     _screened(
         ("add_tax_slab",),
         "r.slab_id IS NULL OR r.min_income IS NULL OR r.tax_rate IS NULL",
@@ -154,7 +154,7 @@ JUDGED_SLABS = _with_free_id(
     ),
     "tax_slabs",
 )
-JUDGED_RATES = _with_free_id(
+VETTED_RATES = _with_free_id(
     _screened(
         ("add_statutory_parameter",),
         """r.param_id IS NULL OR nullif(r.entry_name, '') IS NULL OR r.rate IS NULL
@@ -171,13 +171,13 @@ SELECT request_seq, request_type, row_id, {_OUTCOME},
 FROM (
     SELECT request_seq, request_type, slab_id AS row_id, outcome,
         round(tax_rate, 2)::DECIMAL(20,4) AS given
-    FROM {JUDGED_SLABS}
+    FROM {VETTED_SLABS}
     UNION ALL
-    SELECT request_seq, request_type, param_id, outcome, round(rate, 4) FROM {JUDGED_RATES}
+    SELECT request_seq, request_type, param_id, outcome, round(rate, 4) FROM {VETTED_RATES}
     UNION ALL
     SELECT request_seq, request_type, definition_id, outcome,
         CASE WHEN request_type = 'add_allowance_type' THEN coalesce(is_taxable, 1) END
-    FROM {_judged_definitions(("add_allowance_type", "add_deduction_type"), _COMPANY_IS_STORED)}
+    FROM {_vetted_definitions(("add_allowance_type", "add_deduction_type"), _COMPANY_IS_STORED)}
 ) j
 """
 
@@ -190,7 +190,7 @@ SELECT employee_id, company_id AS fk_company_id, department_id AS fk_department_
     job_title_id AS fk_job_title_id, 'EMP' || employee_id AS employee_code,
     nullif(national_id, '') AS national_id, first_name, last_name, 0 AS children_count,
     date_trunc('second', requested_at) AS hire_date
-FROM {_judged_hires(_HIRE_PARENTS_ARE_STORED)} WHERE outcome IS NULL
+FROM {_vetted_hires(_HIRE_PARENTS_ARE_STORED)} WHERE outcome IS NULL
 """
 
 ADD_CONTRACTS = f"""
@@ -199,7 +199,7 @@ SELECT contract_id, employee_id AS fk_employee_id, company_id AS fk_company_id,
     0::DECIMAL(15,2) AS additional_fixed_salary,
     date_trunc('second', requested_at) AS contract_start_date,
     NULL::TIMESTAMP AS contract_end_date, 1 AS is_active
-FROM {_judged_contracts(f"{_COMPANY_IS_STORED} AND {_EMPLOYEE_IS_STORED}")} WHERE outcome IS NULL
+FROM {_vetted_contracts(f"{_COMPANY_IS_STORED} AND {_EMPLOYEE_IS_STORED}")} WHERE outcome IS NULL
 """
 
 
@@ -220,12 +220,12 @@ _SCREENED_PAYROLLS = _screened(
 )
 
 ADD_PAYROLLS = f"""
-WITH judged AS {with_free_period_and_id(_SCREENED_PAYROLLS)}
+WITH vetted AS {with_free_period_and_id(_SCREENED_PAYROLLS)}
 SELECT j.request_seq, j.payroll_id, coalesce(j.outcome, 'ADDED') AS outcome,
     a.gross_salary::DECIMAL(15,2) AS gross_salary, a.total_tax::DECIMAL(15,2) AS total_tax,
     a.net_salary::DECIMAL(15,2) AS net_salary, nullif(a.payment_status, '') AS payment_status,
     date_trunc('second', a.requested_at) AS payment_date
-FROM judged j LEFT JOIN judged a ON a.request_seq = j.request_seq AND a.outcome IS NULL
+FROM vetted j LEFT JOIN vetted a ON a.request_seq = j.request_seq AND a.outcome IS NULL
 """
 
 PROVISION_TENANTS = """

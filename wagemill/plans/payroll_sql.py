@@ -1,6 +1,6 @@
 """The results of the pay jobs in DuckDB SQL."""
 
-from wagemill.plans.loading_sql import JUDGED_RATES, JUDGED_SLABS, with_free_period_and_id
+from wagemill.plans.loading_sql import VETTED_RATES, VETTED_SLABS, with_free_period_and_id
 from wagemill.plans.shared_sql import (
     COUNTED_PAYROLLS,
     IS_OWN_EMPLOYEE,
@@ -73,12 +73,12 @@ def _priced_months(months: str) -> str:
     LEFT JOIN {salaries()} s ON s.employee_id = m.employee_id""")
 
 
-_JUDGED_RUNS = f"""(
+_VETTED_RUNS = f"""(
     SELECT request_seq, payroll_id, employee_id, company_id, {figures("PAID")},
         period_year, period_month, deduction_amount
     FROM {with_free_period_and_id(PRICED_REQUESTS)} j)"""
 
-PAYROLL_RUN = f"SELECT * EXCLUDE (period_year, period_month, deduction_amount) FROM {_JUDGED_RUNS}"
+PAYROLL_RUN = f"SELECT * EXCLUDE (period_year, period_month, deduction_amount) FROM {_VETTED_RUNS}"
 
 PAYROLL_MONTH_CLOSE = f"""
 SELECT company_id, period_year, period_month, count(*) AS requests,
@@ -93,7 +93,7 @@ SELECT company_id, period_year, period_month, count(*) AS requests,
 FROM (
     SELECT *, bool_and(outcome = 'PAID') OVER (PARTITION BY company_id, period_year, period_month)
         AS all_paid
-    FROM {_JUDGED_RUNS}
+    FROM {_VETTED_RUNS}
 ) j
 GROUP BY company_id, period_year, period_month
 """
@@ -213,11 +213,11 @@ WITH all_slabs AS (
     UNION ALL
     SELECT slab_id, company_id, min_income::DECIMAL(15,2), max_income::DECIMAL(15,2),
         tax_rate::DECIMAL(5,2)
-    FROM {JUDGED_SLABS} WHERE outcome IS NULL
+    FROM {VETTED_SLABS} WHERE outcome IS NULL
 ),
 all_rates AS (
     SELECT fk_company_id, rate FROM statutory_parameters
-    UNION ALL SELECT company_id, rate::DECIMAL(5,4) FROM {JUDGED_RATES} WHERE outcome IS NULL
+    UNION ALL SELECT company_id, rate::DECIMAL(5,4) FROM {VETTED_RATES} WHERE outcome IS NULL
 ),
 taxed AS (
     SELECT company_id, {_monthly_tax("tax_slabs", "statutory_parameters")} AS tax_before,

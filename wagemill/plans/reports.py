@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.change import Change
@@ -46,14 +48,37 @@ def company_payrolls(
     return reports.company_payrolls(Dataset(spark, data_dir), company_id, year, month, employee_id)
 
 
-def payroll_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored payrolls with employee name, period label, figures and status, sorted by id."""
-    return reports.payroll_register(Dataset(spark, data_dir))
+def payroll_register(
+    spark: SparkSession, data_dir: str, payroll_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Stored payrolls with employee name, period label, figures and status, sorted by id."""
+    return reports.payroll_register(Dataset(spark, data_dir), payroll_ids)
+
+
+def audit_trail(
+    spark: SparkSession,
+    data_dir: str,
+    payroll_ids: Sequence[int] | None = None,
+    by_time: bool = False,
+) -> DataFrame:
+    """The change history of all payrolls or of the listed ones, sorted by log id or by time."""
+    return reports.audit_trail(Dataset(spark, data_dir), payroll_ids, by_time)
 
 
-def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payroll's change history, sorted by log id and numbered by time."""
-    return reports.audit_trail(Dataset(spark, data_dir))
+def employee_pay_items(
+    spark: SparkSession,
+    data_dir: str,
+    employee_ids: Sequence[int],
+    year: int,
+    month: int,
+    meal_type_id: int,
+    bonus_type_id: int,
+) -> DataFrame:
+    """The listed employees' meal, bonus, other allowance and deduction totals for one month."""
+    tables = Dataset(spark, data_dir)
+    return reports.employee_pay_items(
+        tables, employee_ids, year, month, meal_type_id, bonus_type_id
+    )
 
 
 def pay_item_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,15 +42,15 @@ def refusals(
     claims = union_all(_claims(candidates, holders, rule, key) for rule, key in enumerate(keys))
     passes = []
     while True:
-        judged = materialize(_with_obstacles(claims, largest_group))
+        vetted = materialize(_with_obstacles(claims, largest_group))
         if len(passes) >= PARALLEL_PASSES:
-            judged = materialize(_with_earliest_decided(judged))
-        passes.append(judged)
-        undecided = judged.filter(_UNDECIDED)
+            vetted = materialize(_with_earliest_decided(vetted))
+        passes.append(vetted)
+        undecided = vetted.filter(_UNDECIDED)
         if undecided.isEmpty():
             refused = union_all(passes).filter("obstacle.certain AND obstacle.rule = rule")
             return refused.select("since", "rule")
-        admitted = among(judged.filter("obstacle IS NULL"), undecided, ["rule", "key"])
+        admitted = among(vetted.filter("obstacle IS NULL"), undecided, ["rule", "key"])
         claims = undecided.unionByName(admitted).selectExpr(
             "rule", "key", "since", "until", "obstacle IS NULL AS admitted"
         )
@@ -74,7 +74,7 @@ def _with_obstacles(claims: DataFrame, largest_group: int | None) -> DataFrame:
     return seen.selectExpr(*claims.columns, f"{is_taken} AS is_taken", first)
 
 
-def _with_earliest_decided(judged: DataFrame) -> DataFrame:
+def _with_earliest_decided(vetted: DataFrame) -> DataFrame:
     """Decide in turn the earliest of the candidates that were open when this pass began."""
 
     def walk(batches):
@@ -91,12 +91,12 @@ def _with_earliest_decided(judged: DataFrame) -> DataFrame:
             rules = list(map(first_taken, batch["since"], batch["until"], batch["claims"]))
             yield batch[["since"]].assign(taken=rules)
 
-    waiting = judged.filter("NOT admitted")
+    waiting = vetted.filter("NOT admitted")
     horizon = waiting.orderBy("since").limit(STRETCH_CLAIMS).selectExpr("max(since)").first()[0]
     listed = "sort_array(collect_list(struct(rule, key, is_taken))) AS claims"
     stretch = summarize(waiting.filter(f"since <= {horizon}"), ["since", "until"], listed)
     in_turn = stretch.repartition(1).sortWithinPartitions("since")
-    verdicts = in_turn.mapInPandas(walk, "since bigint, taken int")
+    decisions = in_turn.mapInPandas(walk, "since bigint, taken int")
     obstacle = """CASE WHEN taken IS NULL THEN obstacle
         WHEN taken >= 0 THEN struct(taken AS rule, true AS certain) END"""
-    return judged.join(verdicts, "since", "left").withColumn("obstacle", F.expr(obstacle))
+    return vetted.join(decisions, "since", "left").withColumn("obstacle", F.expr(obstacle))

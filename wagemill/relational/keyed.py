@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.logic import all_of, exprs
 
+# A short list of ids, or any number of them as a DataFrame of one column.
+Ids = Sequence[int] | DataFrame
+
 # The most rows that are ever broadcast on the strength of a row count. Callers pass only
 # frames of a few fixed-width columns, so this is some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -83,6 +86,13 @@ def among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, others.selectExpr(*key).distinct(), key, "left_semi")
 
 
+def with_ids(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
+    """The ``rows`` whose ``column`` is one of the ``ids``; all of them if none are given."""
+    if isinstance(ids, DataFrame):
+        return among(rows, ids.toDF(column), [column])
+    return rows if ids is None else rows.filter(F.col(column).isin(list(ids)))
+
+
 def not_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key does not occur in ``others``, with their columns in order."""
     left = lookup(rows, others.selectExpr(*key).distinct(), key, "left_anti")
@@ -97,10 +107,8 @@ def deliver(rows: DataFrame, readers: DataFrame, key: Sequence[str]) -> DataFram
     """
     sides = {"rows": rows, "readers": readers}
     keys = union_all(side.selectExpr(*key, f"1 AS {name}") for name, side in sides.items())
-    parts = summarize(
-        keys, key, *(f"ceil(count({name}) / {TILE_ROWS}) AS _{name}" for name in sides)
-    )
-    hot = parts.filter("_rows * _readers > 1")
+    parts = [f"ceil(count({name}) / {TILE_ROWS}) AS _{name}" for name in sides]
+    hot = summarize(keys, key, *parts).filter("_rows * _readers > 1")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(own: str, other: str) -> DataFrame:

@@ -56,9 +56,8 @@ def stream_payroll_audit(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Log each arriving payroll change once. Gives all these logs with their request."""
-    return run_stream(
-        PAYROLL_AUDIT, spark, data_dir, out_dir, files_per_batch
-    )[steps.LOGGED_CHANGES]
+    tables = run_stream(PAYROLL_AUDIT, spark, data_dir, out_dir, files_per_batch)
+    return tables[steps.LOGGED_CHANGES]
 
 
 def stream_attendance_corrections(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from wagemill.change import Change
@@ -19,7 +17,7 @@ from wagemill.operators.attendance import (
 from wagemill.operators.gross_to_net import price_requests
 from wagemill.operators.ledgers import with_taxability
 from wagemill.operators.requests import requests_of
-from wagemill.operators.updates import CORRECTION, judge_updates, overwritten
+from wagemill.operators.updates import CORRECTION, vet_updates, overwritten
 from wagemill.relational.keyed import among, last_per_key, not_among, summarize, union_all
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.request_types import REQUEST_TYPES
@@ -52,29 +50,23 @@ def open_attendance(tables: Tables, hires: DataFrame) -> Change:
     """Open the months that have no record. An earlier hire that comes late takes its month over."""
     months = hire_months(hires)
     opened = records_for_new_months(tables, months, keep=["request_seq"])
-    change = Change(
-        appended={OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")}
-    )
-    if OPENED_ATTENDANCE not in tables:
-        return change
+    appended = {OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")}
+    corrected = _after_late_hires(tables, months) if OPENED_ATTENDANCE in tables else {}
+    return Change(replaced=corrected, appended=appended)
 
-    earlier = (
-        tables[OPENED_ATTENDANCE]
-        .drop("fk_company_id")
-        .withColumnRenamed("request_seq", "opened_by")
-    )
-    taken_over = materialize(
-        earlier.join(months, list(EMPLOYEE_MONTH)).filter("request_seq < opened_by")
-    )
+
+def _after_late_hires(tables: Tables, months: DataFrame) -> Tables:
+    """The tables that change because a month was opened by a later hire than one of these."""
+    opened = tables[OPENED_ATTENDANCE].withColumnRenamed("request_seq", "opened_by")
+    contested = opened.drop("fk_company_id").join(months, list(EMPLOYEE_MONTH))
+    taken_over = materialize(contested.filter("request_seq < opened_by"))
     if taken_over.isEmpty():
-        return change
-    corrected = {
-        name: not_among(tables[name], taken_over, [ATTENDANCE.id]).union(
-            taken_over.select(tables[name].columns)
-        )
-        for name in change.appended
-    }
-    return replace(change, replaced=corrected)
+        return {}
+    corrected = {}
+    for name in (OPENED_ATTENDANCE, ATTENDANCE.name):
+        others = not_among(tables[name], taken_over, [ATTENDANCE.id])
+        corrected[name] = others.union(taken_over.select(others.columns))
+    return corrected
 
 
 def log_changes(tables: Tables, changes: DataFrame) -> Change:
@@ -87,13 +79,13 @@ def log_changes(tables: Tables, changes: DataFrame) -> Change:
 def correct_attendance(tables: Tables, requests: DataFrame) -> Change:
     """Merge corrections into attendance, unless a later one has already been applied."""
     fresh = unseen(tables, requests, UNMATCHED_CORRECTIONS, "request_seq")
-    verdicts = judge_updates(tables, fresh, CORRECTION)
-    contenders = _with_earlier(tables, APPLIED_CORRECTIONS, verdicts.accepted)
+    decisions = vet_updates(tables, fresh, CORRECTION)
+    contenders = _with_earlier(tables, APPLIED_CORRECTIONS, decisions.accepted)
     winners = last_per_key(contenders, REQUEST_TYPES[CORRECTION].match, "request_seq", *TIME_WORKED)
     records = overwritten(tables[ATTENDANCE.name], winners, CORRECTION).drop("applied_seq")
     return Change(
         replaced={APPLIED_CORRECTIONS: winners, ATTENDANCE.name: records},
-        appended={UNMATCHED_CORRECTIONS: verdicts.rejects},
+        appended={UNMATCHED_CORRECTIONS: decisions.rejects},
     )
 
 
@@ -157,12 +149,10 @@ def track_edit_bursts(tables: Tables, edits: DataFrame) -> Change:
     """Work new edits into their payroll's series, which a late edit can join to each other."""
     fresh = unseen(tables, edits, COUNTED_EDITS, "log_id")
     # Edits within one slot of the clock always belong together, so they are summed up first.
+    slot = f"struct(date(time), (hour(time) * 60 + minute(time)) div {BURST_GAP_MINUTES}) AS slot"
     pieces = summarize(
         fresh,
-        [
-            "payroll_id",
-            f"struct(date(time), (hour(time) * 60 + minute(time)) div {BURST_GAP_MINUTES}) AS slot",
-        ],
+        ["payroll_id", slot],
         "min(time) AS first_edit",
         "max(time) AS last_edit",
         "count(*) AS edits",

@@ -15,7 +15,13 @@ from wagemill.functions.values import same_names, table_row
 from wagemill.operators.audit import removal_logs
 from wagemill.operators.ledgers import LEDGERS
 from wagemill.operators.links import children_of, eligible_parents
-from wagemill.relational.keyed import BROADCAST_ROWS, lookup_with_nulls, summarize, union_all
+from wagemill.relational.keyed import (
+    BROADCAST_ROWS,
+    label_rows,
+    lookup_with_nulls,
+    summarize,
+    union_all,
+)
 from wagemill.schema import (
     COMPANIES,
     DEFINITION_KINDS,
@@ -188,8 +194,7 @@ def duplicates_with_children(tables: Tables) -> DataFrame:
 def _duplicate_counts(tables: Tables, blocking: DataFrame) -> DataFrame:
     """Rows, duplicates and blocked duplicates per table, and per kind for the definitions."""
     entities = [*DEFINITION_KINDS, *(name for name in STORED_TABLES if name != DEFINITIONS.name)]
-    listed = f"explode(array({', '.join(map(repr, entities))})) AS entity"
-    parts = [blocking.sparkSession.range(1, numPartitions=1).selectExpr(listed)]
+    parts = [label_rows(blocking.sparkSession, "entity", entities)]
     for table in STORED_TABLES.values():
         rows = tables[table.name]
         entity = "kind AS entity" if table is DEFINITIONS else f"'{table.name}' AS entity"

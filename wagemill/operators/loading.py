@@ -14,7 +14,7 @@ from wagemill.functions.text import empty_as_null
 from wagemill.functions.values import exceeds, table_row
 from wagemill.operators.ledgers import LEDGERS
 from wagemill.operators.links import is_broken, with_parents
-from wagemill.relational.keyed import not_among, summarize, union_all
+from wagemill.relational.keyed import label_rows, not_among, summarize, union_all
 from wagemill.request_types import REQUESTS
 from wagemill.schema import COMPANIES, GENERATIONS, PERIOD, STORED_TABLES, TEXT, Table, Tables
 from wagemill.session import in_parallel
@@ -102,19 +102,18 @@ def compact(tables: Tables) -> Change:
 
 def load_summary(read: Tables, quarantined: Tables, published: Tables) -> DataFrame:
     """Account for every row that was read, by counting what a load has actually written."""
-    counts = []
+    marks = [label_rows(read[COMPANIES.name].sparkSession, "table_name", STORED_TABLES)]
     for name in STORED_TABLES:
         fates = {"read": read[name], "published": published[name]}
         if quarantine_name(name) in quarantined:
             fates["quarantined"] = quarantined[quarantine_name(name)]
         for fate, rows in fates.items():
-            counts.append(rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {fate}"))
-    set_aside = "coalesce(sum(quarantined), 0)"
+            marks.append(rows.selectExpr(f"'{name}' AS table_name", f"true AS {fate}"))
     return summarize(
-        union_all(counts),
+        union_all(marks),
         ["table_name"],
-        "sum(read) AS rows_read",
-        f"sum(read) - {set_aside} - sum(published) AS rows_repeated",
-        f"{set_aside} AS rows_quarantined",
-        "sum(published) AS rows_published",
+        "count(read) AS rows_read",
+        "count(read) - count(quarantined) - count(published) AS rows_repeated",
+        "count(quarantined) AS rows_quarantined",
+        "count(published) AS rows_published",
     )

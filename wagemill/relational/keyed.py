@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.logic import all_of, exprs
@@ -26,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def label_rows(spark: SparkSession, column: str, labels: Iterable[str]) -> DataFrame:
+    """One row per label. Added to the input of an aggregate, they keep its empty groups."""
+    return spark.sql(f"SELECT explode(array({', '.join(map(repr, labels))})) AS {column}")
+
+
 def summarize(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by the ``key`` expressions and compute the ``aggregates``."""
     return rows.groupBy(*exprs(*key)).agg(*exprs(*aggregates))

@@ -18,6 +18,8 @@ RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, UI or not.
+    "spark.sql.ui.explainMode": "simple",
     # A job generates a few hundred classes, which would overrun the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time to build wide plans.

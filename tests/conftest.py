@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,14 @@ from pyspark.sql import SparkSession
 
 from tests.support.data import write_dataset
 from tests.support.runs import JobRuns
-from tests.support.tangled import tangled_tables
+from tests.support.tangled import crowded_slabs, tangled_tables
 from wagemill.session import build_session
 from wagemill.sources.dataset import Dataset
+from wagemill.sources.scratch import remove_intermediates
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
@@ -27,7 +29,8 @@ def spark() -> SparkSession:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    remove_intermediates(session)
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +45,13 @@ def tangled_rows() -> dict[str, list[dict]]:
 
 
 @pytest.fixture(scope="session")
-def runs(spark, sample_dir, tangled_rows, tmp_path_factory) -> JobRuns:
+def runs(spark, sample_dir, tangled_rows, tmp_path_factory) -> Iterator[JobRuns]:
     folder = tmp_path_factory.mktemp("runs")
+    crowded_rows = {**tangled_rows, "tax_slabs": crowded_slabs(seed=1)}
     data_dirs = {
         "sample": str(sample_dir / "sf0.001"),
         "tangled": write_dataset(folder / "tangled", **tangled_rows),
+        "crowded": write_dataset(folder / "crowded", **crowded_rows),
         "empty": write_dataset(folder / "empty"),
     }
     with JobRuns(spark, data_dirs, folder) as shared:

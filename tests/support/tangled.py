@@ -265,3 +265,17 @@ def tangled_tables(seed: int, requests: int = 900) -> dict[str, list[dict]]:
         "tenant_requests": make.with_copies(feed),
     }
     return {name: complete(name, rows) for name, rows in tables.items()}
+
+
+def crowded_slabs(seed: int) -> list[dict]:
+    """More overlapping slabs for one tenant, and for all, than a single join would compare."""
+    draw = random.Random(seed)
+    return [
+        {
+            "fk_company_id": draw.choice([0, 0, None]),
+            "min_income": (low := draw.randrange(-100, 9000)),
+            "max_income": low + draw.choice([-1, 0, 40, 300, 2000]),
+            "tax_rate": draw.randrange(60),
+        }
+        for _ in range(150)
+    ]

@@ -26,7 +26,10 @@ ALSO_ON_EMPTY_TABLES = (
     "stream_edit_bursts",
 )
 
+ALSO_WITH_MANY_SLABS = ("income_tax_lookup", "net_to_gross", "tax_cliff_losses")
+
 CASES = [
+    *((job, "crowded") for job in ALSO_WITH_MANY_SLABS),
     *((job, data) for data in ("tangled", "sample") for job in STATEMENTS),
     *((job, "empty") for job in ALSO_ON_EMPTY_TABLES),
 ]

@@ -8,6 +8,13 @@ from wagemill.plans.changes import request_feed_replay
 from wagemill.schema import STORED_TABLES
 from wagemill.sources.dataset import DECLARED_TABLES
 
+FEEDS = ("tangled", "sample")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_long_replays(runs):
+    runs.start(("request_feed_replay", data) for data in FEEDS)
+
 
 def assert_replayed(data_dir: str, out_dir: str) -> Service:
     before, after = database(data_dir), database(out_dir)
@@ -19,14 +26,6 @@ def assert_replayed(data_dir: str, out_dir: str) -> Service:
     return service
 
 
-@pytest.mark.parametrize("data", ["tangled", "sample"])
-def test_outcomes_and_all_tables_equal_those_of_calls_made_in_turn(runs, data):
-    runs.start(("request_feed_replay", other) for other in ("tangled", "sample"))
-    run = runs("request_feed_replay", data)
-    service = assert_replayed(run.data_dir, run.out_dir)
-    assert {row["request_seq"]: row["outcome"] for row in run.rows} == service.outcomes
-
-
 def call(request_type: str, employee: int = 7, company: int = 1, **arguments) -> dict:
     return {
         "request_type": request_type, "employee_id": employee, "company_id": company, **arguments
@@ -95,3 +94,10 @@ def test_a_feed_taken_in_instalments_applies_each_call_once_at_its_turn(spark, t
     assert list(service.outcomes.values()) == [outcome for _, outcome in STORY]
     taxes = [(row["gross_salary"], row["total_tax"]) for row in service.tables["payroll_summary"]]
     assert taxes == [(1000, 100), (2000, 200), (6000, 3000), (3000, 1500)]
+
+
+@pytest.mark.parametrize("data", FEEDS)
+def test_outcomes_and_all_tables_equal_those_of_calls_made_in_turn(runs, data):
+    run = runs("request_feed_replay", data)
+    service = assert_replayed(run.data_dir, run.out_dir)
+    assert {row["request_seq"]: row["outcome"] for row in run.rows} == service.outcomes

@@ -176,10 +176,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, join):
 
 @pytest.mark.parametrize(("lines", "requests"), [(20_000, 10), (10, 20_000), (1500, 1500)])
 def test_one_large_answer_is_spread_over_all_tasks(spark, lines, requests):
-    rows = spark.range(lines, numPartitions=1).selectExpr("id", "bigint(NULL) AS key")
-    readers = spark.range(requests, numPartitions=1).selectExpr(
-        "id AS reader", "bigint(NULL) AS key"
-    )
+    # Always null, in a way that the optimizer cannot fold into a constant.
+    key = "if(id < 0, id, NULL) AS key"
+    rows = spark.range(lines, numPartitions=1).selectExpr("id", key)
+    readers = spark.range(requests, numPartitions=1).selectExpr("id AS reader", key)
     delivered = deliver(rows, readers, ["key"]).selectExpr("spark_partition_id() AS task")
     shares = [rows for _, rows in tuples_of(delivered.groupBy("task").count())]
     assert sum(shares) == lines * requests and max(shares) < 0.3 * sum(shares)

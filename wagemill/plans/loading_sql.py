@@ -228,6 +228,7 @@ SELECT j.request_seq, j.payroll_id, coalesce(j.outcome, 'ADDED') AS outcome,
 FROM vetted j LEFT JOIN vetted a ON a.request_seq = j.request_seq AND a.outcome IS NULL
 """
 
+# The listed values are the standard departments, and the standard titles with their base salary.
 PROVISION_TENANTS = """
 SELECT (SELECT coalesce(max(definition_id) + 1, 100) FROM tenant_definitions)
         + 10 * (dense_rank() OVER (ORDER BY company_id) - 1) + place AS definition_id,
@@ -292,6 +293,7 @@ SELECT {new_id("attendance_records", 10000, "first_seq")}, fk_employee_id, fk_co
 FROM hires ANTI JOIN attendance_records USING (fk_employee_id, record_year, record_month)
 """
 
+# The three texts are the action labels of the stored log.
 LOGGED_CHANGES = f"""
 SELECT request_seq, {new_id("payroll_logs", 1000, "request_seq")}, payroll_id AS fk_payroll_id,
     company_id AS fk_company_id, NULL::BIGINT AS fk_user_id,

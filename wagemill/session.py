@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,6 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     """Submit independent actions at once, so that the tail of one overlaps with the others."""
     with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
         # Wrapped one by one, so that each thread gets its own copy of the job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in running]

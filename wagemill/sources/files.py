@@ -43,11 +43,14 @@ class Location:
             stream.close()
 
     def create_with_text(self, text: str) -> None:
-        """Create this file in one step: readers find all of the text or no file."""
+        self.create_with_bytes(text.encode())
+
+    def create_with_bytes(self, content: bytes) -> None:
+        """Create this file in one step: readers find all of the content or no file."""
         draft = self._path.suffix(f".{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

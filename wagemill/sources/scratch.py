@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +15,9 @@ from wagemill.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_intermediates: list[str] = []
+# The folders written in the innermost block of temporary intermediates, or else in the process.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_lasting: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +49,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The written table cuts the lineage and survives the loss of any executor. Unlike an RDD
     checkpoint it can be read by column, and it tells the optimizer its true size.
     """
-    spark = spark or rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    write_unmarked(rows, folder)
-    _intermediates.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_down(_intermediates.get(_lasting), rows, spark)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` writes inside this block as soon as the block ends.
+
+    Yields a variant of ``materialize`` for the results that have to outlive the block.
+    """
+    keep = partial(_write_down, _intermediates.get(_lasting))
+    folders: list[str] = []
+    outer = _intermediates.set(folders)
+    try:
+        yield keep
+    finally:
+        _intermediates.reset(outer)
+        _remove(spark, folders)
 
 
 def remove_intermediates(spark: SparkSession) -> None:
@@ -56,5 +74,19 @@ def remove_intermediates(spark: SparkSession) -> None:
     Results that jobs have returned may read from them, so call this once those are consumed.
     Published data sets never depend on them.
     """
-    while _intermediates:
-        Location(spark, _intermediates.pop()).remove()
+    _remove(spark, _lasting)
+
+
+def _write_down(
+    folders: list[str], rows: DataFrame, spark: SparkSession | None = None
+) -> DataFrame:
+    spark = spark or rows.sparkSession
+    folder = fresh_folder(spark, "step")
+    write_unmarked(rows, folder)
+    folders.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, folders: list[str]) -> None:
+    while folders:
+        Location(spark, folders.pop()).remove()

@@ -1,43 +1,23 @@
-"""The exact token count of every prefix of a text, by dynamic programming.
+"""The exact token count of every prefix of a text.
 
-A sequence of tokens is the byte-pair encoding of its text exactly if every two neighbours are the
-encoding of their own text. So of the tokens that end at a given character, just one fits after the
-last token of the prefix before it, and the count there is one more than that prefix's.
-
-``prefix_token_counts`` stores those counts. Questions of length, truncation and budget are then
-plain Spark expressions over them, and nothing is encoded again.
+``prefix_token_counts`` stores those counts in one pass without a shuffle. Questions of length,
+truncation and budget are then plain Spark expressions over them, and nothing is encoded again.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import pairwise
-from math import inf
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from wagemill.llm.arrays import as_lists, bounds_of
+from wagemill.llm.prefix_counter import PrefixCounter
 from wagemill.llm.tasks import map_texts
 
 # The largest tokenizer file that is sent to the executors.
 MODEL_BYTES = 32 << 20
 
-# Each Python worker remembers words, and pairs of tokens, up to these total lengths.
-REMEMBERED_CHARACTERS = 3_000_000
-REMEMBERED_TOKENS = 500_000
-
-# A word with the spaces before it. No token reaches from one such word into the next.
-_WORD = re.compile(r" +[^ ]*")
-_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-
 
 def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Return ``doc_id``, ``text`` and ``prefix_tokens`` for every row.
@@ -56,10 +36,8 @@ def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     _counter_for(model)
 
     def count_prefixes(rows: pa.RecordBatch) -> list:
-        counter = _counter_for(model)
-        counts = [counter.prefix_counts(text) for text in rows["text"].to_pylist()]
-        lists = as_lists(np.concatenate(counts), bounds_of([len(each) for each in counts]))
-        return [rows["doc_id"], rows["text"], lists]
+        counts = _counter_for(model).prefix_counts(rows["text"].to_pylist())
+        return [rows["doc_id"], rows["text"], counts]
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return map_texts(texts, count_prefixes, "doc_id long, text string, prefix_tokens array<int>")
@@ -90,80 +68,6 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left("text", characters_within(budget))
 
 
-class _Memo(dict):
-    """Computes values on demand, and starts afresh when its keys exceed a total length."""
-
-    def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity, self._held = compute, capacity, 0
-
-    def __missing__(self, key):
-        if self._held > self._capacity:
-            self.clear()
-            self._held = 0
-        self._held += len(key)
-        value = self[key] = self._compute(key)
-        return value
-
-
-class PrefixCounter:
-    """Counts the tokens of all prefixes of a text, under one SentencePiece model."""
-
-    def __init__(self, model: bytes):
-        library = SentencePieceProcessor(model_proto=model)
-        special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        self._scores = {
-            library.id_to_piece(number).replace(_SPACE_MARK, " "): library.get_score(number)
-            for number in range(len(library))
-            if not any(is_special(number) for is_special in special)
-        }
-        self._tokens = ahocorasick.Automaton()
-        for token in self._scores:
-            self._tokens.add_word(token, (token, len(token) - 1))
-        self._tokens.make_automaton()
-        self._fits = _Memo(self._stays_apart, REMEMBERED_TOKENS)
-        self._steps = _Memo(self._steps_of, REMEMBERED_CHARACTERS)
-
-        probe = "  Unbelievably  \N{LATIN SMALL LIGATURE FI}ne,\t\U00013000 internationalisation\n "
-        expected = [len(library.encode(probe[:end])) for end in range(len(probe) + 1)]
-        spans_words = any(" " in token.lstrip(" ") for token in self._scores)
-        if spans_words or self.prefix_counts(probe).tolist() != expected:
-            raise ValueError("the model is not plain byte-pair encoding within words")
-
-    def prefix_counts(self, text: str) -> np.ndarray:
-        # The model puts a space before every text but the empty one.
-        words = _WORD.findall(" " + text.replace(_SPACE_MARK, " "))
-        steps = np.frombuffer(b"".join(map(self._steps.__getitem__, words)), np.int16)
-        counts = np.cumsum(steps, dtype=np.int32)
-        counts[0] = 0
-        return counts
-
-    def _steps_of(self, word: str) -> bytes:
-        """By how much each character of the word changes the count."""
-        fits = self._fits
-        last_tokens = [""] * (len(word) + 1)
-        for end, (token, reach) in self._tokens.iter(word):
-            if not last_tokens[end + 1] and fits[last_tokens[end - reach], token]:
-                last_tokens[end + 1] = token
-        counts = [0]
-        for character, token in zip(word, last_tokens[1:]):
-            # A character outside the vocabulary takes one token for each of its bytes.
-            counts.append(
-                counts[-len(token)] + 1 if token else counts[-1] + len(character.encode())
-            )
-        return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
-
-    def _stays_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of two tokens, best pair first, ends in those tokens."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            best = scores.index(max(scores))
-            if scores[best] == -inf:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts == [token for token in pair if token]
-
-
 @lru_cache(maxsize=1)
 def _counter_for(model: bytes) -> PrefixCounter:
     return PrefixCounter(model)

@@ -33,7 +33,7 @@ TRIALS = 1000
 MOST_WALKS = 128
 
 _WINDOWS_AT_ONCE = 512
-_FILTER_BITS = 23
+_FILTER_BITS = 20
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -124,10 +124,10 @@ class _SizeClass:
     """The hash table of the pieces that are looked for with windows of one size."""
 
     def __init__(self, size: int, pieces: list[tuple], hashes: np.ndarray, target_recall: float):
-        self.items, self.offsets, starts, edits = np.array(pieces).T
+        self.items, self.offsets, self.starts, edits = np.array(pieces).T
         self.size, self.edits = size, int(edits.max())
         self._hashing = WalkHashes(size, self.edits, target_recall)
-        keys = np.concatenate([keys for _, keys in self._hashed(hashes, starts)])
+        keys = np.concatenate([keys for _, keys in self._hashed(hashes, self.starts)])
         order = np.argsort(keys, axis=None)
         self._keys, self._pieces = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 
@@ -166,9 +166,11 @@ class ItemIndex:
             _SizeClass(size, members, self._hashes, target_recall)
             for size, members in pieces.items()
         ]
-        known = np.zeros(1 << _FILTER_BITS, bool)
-        known[_pair_slots(self._hashes)] = True
-        self._known_pairs = np.packbits(known, bitorder="little")
+        # For each hash of two neighbouring words, a bit for each class that has them.
+        self._known_pairs = np.zeros(1 << _FILTER_BITS, np.int32)
+        slots = _pair_slots(self._hashes)
+        for bit, sized in enumerate(self._classes):
+            self._known_pairs[slots[sized.starts[:, None] + np.arange(sized.size - 1)]] |= 1 << bit
 
     def quotations(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Per text and item that it quotes: both numbers, the edits, and the word it ends at."""
@@ -190,13 +192,13 @@ class ItemIndex:
 
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple, list[int]]:
         """For a text and an item, the words at which collisions say that the item would start."""
-        slots = _pair_slots(hashes)
-        known = bounds_of(self._known_pairs[slots >> 3] >> (slots & 7) & 1).astype(np.int32)
+        classes_with_pair = self._known_pairs.take(_pair_slots(hashes))
         texts, _ = enumerate_lists(np.diff(bounds))
         candidates = defaultdict(list)
-        for sized in self._classes:
+        for bit, sized in enumerate(self._classes):
             # An edit spoils at most two pairs of neighbouring words. A window with too few pairs
-            # that occur in any item at all cannot match, and need not be embedded.
+            # that occur in any item of its size cannot match, and need not be embedded.
+            known = bounds_of(classes_with_pair >> bit & 1)
             pairs = known[sized.size - 1 :][: len(texts)] - known[: len(texts)]
             starts = np.flatnonzero(pairs >= sized.size - 1 - 2 * sized.edits)
             for start, piece in sized.collisions(hashes, starts):

@@ -5,10 +5,9 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from wagemill.llm.tasks import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -43,9 +42,7 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENTS) -> DataFrame:
     """A table of ``rows`` in a few partitions. Values that a row lacks at its end are null."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return spark.createDataFrame(table).repartition(3)
+    return small_table(spark, rows, schema).repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from wagemill.llm.jaccard_join import similarity_classes
 from wagemill.llm.language_id import LanguageModel, identify_languages, train_language_model
 from wagemill.llm.quality import score_quality, train_quality_model
 from wagemill.llm.substring_dedup import remove_repeated_passages
+from wagemill.llm.tasks import small_table
 from wagemill.llm.text import WORDS
 from wagemill.relational.keyed import summarize
 
@@ -71,7 +72,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(taken) AS taken",
         "array_join(sort_array(collect_list(shard)), ',') AS shards",
     )
-    sources = spark.createDataFrame(
+    sources = small_table(
+        spark,
         [(source, words, targets[source]) for source, words in inventory.words.items()],
         "name string, source_size long, target double",
     )

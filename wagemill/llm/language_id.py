@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_matrix, as_rows
 from wagemill.llm.selection import VERSION, Selection
-from wagemill.llm.tasks import map_each_group, map_texts, session_of
+from wagemill.llm.tasks import map_each_group, map_texts, session_of, small_table
 from wagemill.llm.text import category_table, code_points
 from wagemill.sources.scratch import materialize, temporary_intermediates
 
@@ -123,7 +123,7 @@ def train_language_model(
             for sign, langs in zip((1.0, -1.0), pair)
             for lang in langs
         ]
-        cast = spark.createDataFrame(roles, "group long, lang string, sign float, wanted int")
+        cast = small_table(spark, roles, "group long, lang string, sign float, wanted int")
         inputs = sample.join(cast, "lang").filter("place <= wanted")
         fitted = map_each_group(inputs, "lot", _fit_machine, "machine long, weights array<float>")
         table = fitted.toArrow().sort_by("machine")

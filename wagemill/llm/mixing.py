@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wagemill.llm.arrays import GOLDEN, enumerate_lists, scramble
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_each_group, session_of
+from wagemill.llm.tasks import map_each_group, session_of, small_table
 from wagemill.llm.text import WORDS
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize, temporary_intermediates
@@ -123,8 +123,8 @@ def draw_mix(
         (source, number, inventory.words[source], quota, _slices(inventory.counts[source]))
         for number, (source, quota) in enumerate(quotas.items())
     ]
-    sources = spark.createDataFrame(
-        settings, "name string, number long, words long, quota long, slices long"
+    sources = small_table(
+        spark, settings, "name string, number long, words long, quota long, slices long"
     )
     documents = inventory.documents.join(sources.hint("broadcast"), F.expr("source <=> name"))
     with temporary_intermediates(spark) as keep:
@@ -196,14 +196,14 @@ def _place_blocks(
 ) -> DataFrame:
     """The ``shard`` of each ``block`` of each source ``number``."""
     shards = max(1, ceil(blocks.sum() / shard_blocks))
-    nodes = spark.createDataFrame([(0, shards, blocks.tolist(), [0] * len(blocks))], _NODE)
+    nodes = small_table(spark, [(0, shards, blocks.tolist(), [0] * len(blocks))], _NODE)
     for _ in range(ceil((shards - 1).bit_length() / LEVELS_PER_TASK) - 1):
         nodes = map_each_group(nodes, "shards", partial(_unfold, seed), _NODE)
     schema = "number long, block long, shard long"
     return map_each_group(nodes, "shards", partial(_draw_blocks, blocks, seed), schema)
 
 
-def _descendants(node: tuple, levels: int, seed: int) -> Iterator[tuple]:
+def descendants(node: tuple, levels: int, seed: int) -> Iterator[tuple]:
     """The nodes some ``levels`` below one. A node is its first shard, its number of shards, its
     quota of each source, and the first place of that quota in the source's permutation."""
     first, shards, quotas, firsts = node
@@ -213,15 +213,15 @@ def _descendants(node: tuple, levels: int, seed: int) -> Iterator[tuple]:
     half = shards // 2
     random = np.random.default_rng([seed, first, shards])
     left = random.multivariate_hypergeometric(quotas, int(quotas.sum()) * half // shards)
-    yield from _descendants((first, half, left, firsts), levels - 1, seed)
+    yield from descendants((first, half, left, firsts), levels - 1, seed)
     right = (first + half, shards - half, quotas - left, firsts + left)
-    yield from _descendants(right, levels - 1, seed)
+    yield from descendants(right, levels - 1, seed)
 
 
 def _unfold(seed: int, rows: pa.RecordBatch) -> list:
     first, shards, quotas, firsts = rows.to_pylist()[0].values()
     node = (first, shards, np.array(quotas, np.int64), np.array(firsts, np.int64))
-    return [list(column) for column in zip(*_descendants(node, LEVELS_PER_TASK, seed))]
+    return [list(column) for column in zip(*descendants(node, LEVELS_PER_TASK, seed))]
 
 
 def _draw_blocks(blocks: np.ndarray, seed: int, rows: pa.RecordBatch) -> list:
@@ -229,10 +229,10 @@ def _draw_blocks(blocks: np.ndarray, seed: int, rows: pa.RecordBatch) -> list:
     cells, offsets = enumerate_lists(quotas.ravel())
     leaves, numbers = np.unravel_index(cells, quotas.shape)
     places = firsts.ravel()[cells] + offsets
-    return [numbers, _permuted(places, blocks[numbers], numbers + (seed << 32)), shards[leaves]]
+    return [numbers, permuted(places, blocks[numbers], numbers + (seed << 32)), shards[leaves]]
 
 
-def _permuted(places: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def permuted(places: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each place goes in the permutation of ``range(count)`` that its key selects.
 
     A Feistel network permutes a range up to four times as long, until the value is back in range.

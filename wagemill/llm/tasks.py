@@ -45,6 +45,13 @@ def session_of(rows: DataFrame) -> SparkSession:
     return spark
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings. Passed through Arrow, they need no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def map_batches(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to the batches of ``rows`` as Spark delivers them."""
     return _map_pieces(rows, iter, step, schema)

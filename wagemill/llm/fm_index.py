@@ -30,12 +30,12 @@ class _BitVector:
 
 
 class WaveletTree:
-    """A sequence of small numbers. A ``ranges`` argument is a row of starts and a row of ends."""
+    """Numbers from 0 to ``highest``. A ``ranges`` argument is a row of starts and one of ends."""
 
-    def __init__(self, values: np.ndarray):
-        alphabet = np.arange(int(values.max()) + 1)
+    def __init__(self, values: np.ndarray, highest: int):
+        alphabet = np.arange(highest + 1)
         self._levels = []
-        for shift in reversed(range(int(alphabet[-1]).bit_length())):
+        for shift in reversed(range(highest.bit_length())):
             bits = values & (1 << shift) != 0
             self._levels.append((1 << shift, _BitVector(bits)))
             values = np.concatenate([values.compress(~bits), values.compress(bits)])
@@ -65,16 +65,16 @@ class WaveletTree:
 
 
 class FMIndex:
-    """Indexes passages of positive ``symbols``. Each has an owner, numbered from 0."""
+    """Indexes passages of ``symbols`` from 1 to ``highest``. Each has an owner, counted from 0."""
 
-    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray):
+    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, owners: np.ndarray, highest: int):
         text = np.insert(symbols.astype(np.int32), bounds[1:], 0)
         suffixes, common = _sort_suffixes(text)
         passages, _ = enumerate_lists(np.diff(bounds) + 1)
         self._size = len(text)
-        self._transform = WaveletTree(text[suffixes - 1])
-        self._owners = WaveletTree(owners.astype(np.int32)[passages[suffixes]])
-        self._first_rows = bounds_of(np.bincount(text))
+        self._transform = WaveletTree(text[suffixes - 1], highest)
+        self._owners = WaveletTree(owners.astype(np.int32)[passages[suffixes]], int(owners.max()))
+        self._first_rows = bounds_of(np.bincount(text, minlength=highest + 1))
         self._common = np.pad(common, 1, constant_values=-1)
         next_smaller = self._size - _previous_smaller(self._common[::-1])[::-1]
         self._enclosing = np.stack([_previous_smaller(self._common), next_smaller])
@@ -86,7 +86,7 @@ class FMIndex:
 
         Only matches in passages whose owner is below the passage's reader count. Passages are
         read backwards. A match is extended by one symbol where possible, and else shortened to
-        its longest prefix that occurs in more places. All symbols must occur in the index.
+        its longest prefix that occurs in more places.
         """
         statistics = np.zeros(len(symbols), np.int32)
         places, starts = bounds[1:] - 1, bounds[:-1]

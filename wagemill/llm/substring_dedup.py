@@ -9,8 +9,8 @@ whose anchors no other document holds does not travel at all.
 An anchor with many holders would flood its shard. Its windows are routed again, each as its own
 anchor, and their holders are spread over as many shards as needed, each with a copy of the first.
 
-Hashes only route. What is removed is decided on the words themselves: each shard indexes its
-passages, streams them through the index, and reports the matches of at least a window.
+Hashes only route. What is removed is decided on the words themselves: each shard indexes the
+earlier passages, streams the later ones through it, and reports matches of at least a window.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wagemill.llm.arrays import enumerate_lists, gram_hashes, sliding
+from wagemill.llm.arrays import as_lists, enumerate_lists, gram_hashes, sliding
 from wagemill.llm.fm_index import FMIndex
 from wagemill.llm.selection import Selection
 from wagemill.llm.tasks import map_each_group, map_texts, session_of
@@ -40,6 +40,11 @@ ANCHOR_SHARE = 0.4
 # Tells the texts apart that share an id.
 _VERSION = "hash(text)"
 _TEXT_KEY = ["doc_id", "version"]
+
+# The runs of windows in one block of a text are covered by one passage.
+_BLOCK_KEY = [*_TEXT_KEY, f"int(start DIV {BLOCK_WINDOWS}) AS block"]
+_COVER = ("min(start) AS start", "max(end) AS end")
+
 _WORD_WITH_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -101,22 +106,29 @@ def _route(texts: DataFrame, window: int, anchor_holders: int) -> DataFrame:
         anchor_words = max(1, int(window * ANCHOR_SHARE))
         shared = materialize(_shared(texts.selectExpr("*", "0 AS start"), window, anchor_words))
         routed = shared.filter(f"holders <= {anchor_holders}").selectExpr(
-            *_TEXT_KEY, "start", "end", f"xxhash64({home}, 0L) AS place"
+            *_TEXT_KEY,
+            "start",
+            "end",
+            "doc_id < last_id AS is_indexed",
+            "doc_id > home.doc_id AS is_streamed",
+            f"xxhash64({home}, 0L) AS place",
         )
         crowded = shared.filter(f"holders > {anchor_holders}")
         if not crowded.isEmpty():
-            again = _with_words(materialize(_as_passages(crowded)), texts, window)
+            again = _with_words(materialize(summarize(crowded, _BLOCK_KEY, *_COVER)), texts, window)
             # A power of two, so that neighbouring windows mostly agree on the number of salts.
             salts = f"shiftleft(1L, int(greatest(ceil(log2(holders / {anchor_holders})), 0)))"
             place = f"xxhash64({home}, pmod(xxhash64(doc_id), {salts})) AS place"
             with_first_holder = """stack(2,
-                doc_id, version, start, end, home.doc_id, home.version, home.start, home.start + 1
-            ) AS (doc_id, version, start, end)"""
+                doc_id, version, start, end, false, true,
+                home.doc_id, home.version, home.start, home.start + 1, true, false
+            ) AS (doc_id, version, start, end, is_indexed, is_streamed)"""
             later = _shared(again, window, window).filter("doc_id > home.doc_id")
             routed = routed.unionByName(
                 later.selectExpr("*", place).selectExpr(with_first_holder, "place")
             )
-        return keep(_as_passages(routed, "place"))
+        roles = [f"any({role}) AS {role}" for role in ("is_indexed", "is_streamed")]
+        return keep(summarize(routed, [*_BLOCK_KEY, "place"], *_COVER, *roles))
 
 
 def _shared(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -137,18 +149,12 @@ def _shared(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         # One number for both, since a struct would rule out hash aggregation.
         "min_by(shiftleft(bigint(version), 32) + start, doc_id) AS spot",
     )
-    home = """named_struct(
-        'doc_id', first_id, 'version', int(shiftright(spot, 32)), 'start', int(spot & 2147483647))"""
-    homes = anchors.filter("first_id < last_id").selectExpr("anchor", "holders", f"{home} AS home")
+    home = """named_struct('doc_id', first_id,
+        'version', int(shiftright(spot, 32)), 'start', int(spot & 2147483647)) AS home"""
+    homes = anchors.filter("first_id < last_id").selectExpr("anchor", "holders", "last_id", home)
     return lookup(runs, homes, ["anchor"], "inner").drop("anchor")
 
 
-def _as_passages(runs: DataFrame, *apart: str) -> DataFrame:
-    """Cover the runs of windows in each block of a text with one passage."""
-    key = [*_TEXT_KEY, f"int(start DIV {BLOCK_WINDOWS}) AS block", *apart]
-    return summarize(runs, key, "min(start) AS start", "max(end) AS end")
-
-
 def _with_words(passages: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Add the ``text`` of each passage: its words, joined by single spaces."""
     wanted = Selection(materialize(passages.select("doc_id").distinct()), "doc_id")
@@ -184,17 +190,39 @@ def _anchored_runs(window: int, anchor_words: int, rows: pa.RecordBatch) -> list
 
 
 def _match_in_shard(window: int, rows: pa.RecordBatch) -> list:
-    """The maximal matches of at least ``window`` words with passages of lower ids."""
-    passages = pc.split_pattern(rows["text"], " ")
-    bounds = passages.offsets.to_numpy().astype(np.int64)
-    symbols = passages.flatten().dictionary_encode().indices.to_numpy() + 1
+    """The maximal matches of at least ``window`` words with passages of lower ids, which ascend.
+
+    Equal passages are indexed once, under their lowest id. All with a higher id than that have the
+    same matches, and are streamed once too.
+    """
+    passages = rows["text"].dictionary_encode()
+    words = pc.split_pattern(passages.dictionary, " ")
+    symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
+    sequences, contents = as_lists(symbols, words.offsets), passages.indices.to_numpy()
     _, owners = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-    lengths = FMIndex(symbols, bounds, owners).matching_statistics(symbols, bounds, owners)
 
+    def laid_out(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        taken = sequences.take(contents[chosen])
+        return taken.flatten().to_numpy(), taken.offsets.to_numpy().astype(np.int64), owners[chosen]
+
+    indexed, streamed = (np.flatnonzero(rows[role]) for role in ("is_indexed", "is_streamed"))
+    indexed = indexed[np.unique(contents[indexed], return_index=True)[1]]
+    first_owners = np.full(len(sequences), len(owners))
+    first_owners[contents[indexed]] = owners[indexed]
+    cases = np.where(owners > first_owners[contents], contents, ~np.arange(len(owners)))[streamed]
+    _, examples, case_of = np.unique(cases, return_index=True, return_inverse=True)
+
+    index = FMIndex(*laid_out(indexed), highest=int(symbols.max()))
+    stream, bounds, readers = laid_out(streamed[examples])
+    lengths = index.matching_statistics(stream, bounds, readers)
     heads = np.flatnonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
-    holders = np.searchsorted(bounds, heads, side="right") - 1
-    starts = rows["start"].to_numpy()[holders] + heads - bounds[holders]
-    return [*(rows[name].take(holders) for name in _TEXT_KEY), starts, starts + lengths[heads]]
+
+    first_heads = np.searchsorted(heads, bounds)
+    holders, numbers = enumerate_lists(np.diff(first_heads)[case_of])
+    heads = heads[first_heads[case_of[holders]] + numbers]
+    found = rows.select([*_TEXT_KEY, "start"]).take(streamed[holders])
+    starts = found["start"].to_numpy() + heads - bounds[case_of[holders]]
+    return [found["doc_id"], found["version"], starts, starts + lengths[heads]]
 
 
 def _cut_spans(rows: pa.RecordBatch) -> list:

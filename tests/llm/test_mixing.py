@@ -72,10 +72,11 @@ def test_the_standard_mix_reports_on_every_row(spark, tmp_path):
     rows = [(1, "a b c d", None, "b"), (1, "a b c d", None, "b"), (2, None, None, "b")]
     rows += [(3, "x " * 100_000, None, "B"), (4, "y\n" * 100_000), (None, "", None, "é")]
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    # "B" and the null source both weigh 5, and share what "b" leaves of 300,012 words.
     shown = "doc_id", "size", "source_size", "target", "taken"
     assert tuples_of(jobs.source_mix(spark, str(tmp_path)), *shown) == [
         *((1, 4, 8, 16, 8), (1, 4, 8, 16, 8), (2, 0, 8, 16, 0)),
-        *((3, 100_000, 100_000, 200_000, 200_000), (4, 100_000, 100_000, 99_996, 99_996)),
+        *((3, 100_000, 100_000, 149_998, 149_998), (4, 100_000, 100_000, 149_998, 149_998)),
         (None, 0, 0, 0, 0),
     ]
 

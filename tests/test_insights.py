@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -97,6 +98,26 @@ def test_the_forecast_beats_last_months_cost_without_seeing_the_test_month(large
     assert [row[3] for row in tuples_of(forecast_costs(other))] == [row[3] for row in forecasts]
 
 
+@pytest.fixture(scope="module")
+def backtests(large):
+    """For each month of 2024, the forecasts that are made if the data end with it."""
+
+    def cut_after(month: int) -> list[tuple]:
+        payrolls = large["payroll_summary"].filter(f"(period_year, period_month) <= (2024, {month})")
+        return tuples_of(forecast_costs({"payroll_summary": payrolls}))
+
+    with ThreadPoolExecutor(3) as pool:
+        return dict(zip(range(2, 10), pool.map(cut_after, range(2, 10))))
+
+
+@pytest.mark.parametrize("month", range(2, 10))
+def test_the_forecast_beats_last_months_cost_whichever_month_is_tested(large, backtests, month):
+    costs = "SELECT fk_company_id, sum(gross_salary) FROM payroll_summary WHERE period_year = 2024"
+    previous = dict(query(large, f"{costs} AND period_month = {month - 1} GROUP BY 1"))
+    error = sum(abs(float(actual) - forecast) for *_, actual, forecast in backtests[month])
+    assert error < sum(abs(actual - previous[company]) for company, _, actual, _ in backtests[month])
+
+
 def test_with_one_month_of_history_the_forecast_repeats_it(make_dataset):
     payrolls = [
         {
@@ -200,6 +221,24 @@ def test_planted_faults_stand_out_from_ordinary_variation(make_dataset):
     assert reasons == [("allowances", 30_000), ("gross", 500_000), ("overtime", 400)]
 
 
+def test_faults_in_the_first_months_are_seen_and_later_months_change_no_score(make_dataset):
+    def payslip(employee: int, month: int, gross: int = 5000) -> dict:
+        period = {"period_year": 2024, "period_month": month}
+        return {"fk_employee_id": employee, **period, "gross_salary": gross, "net_salary": 3500}
+
+    early = [payslip(1, 1), payslip(2, 1, 500_000), payslip(3, 1, 6000), payslip(4, 1, 4000)]
+    early += [payslip(1, 2, 500_000), payslip(2, 2), payslip(3, 2, 6000), payslip(3, 2, 6000)]
+    later = [payslip(employee, month, 900_000) for employee in (1, 2, 4) for month in (3, 4, 5)]
+    staff = [{"hire_date": datetime(2024, 1, 1)}] * 4
+    first, second = (
+        tuples_of(anomaly_scores(make_dataset(employees=staff, payroll_summary=payslips)))
+        for payslips in (early, early + later)
+    )
+    alerts = {row[0]: row[-1] for row in first if row[-1]}
+    assert alerts == {2: "UNUSUAL_AMOUNT", 5: "UNUSUAL_AMOUNT", 8: "PAID_TWICE"}
+    assert second[: len(first)] == first
+
+
 def test_empty_tables_give_no_estimates_but_no_failure(runs):
     silent = "pay_percentiles", "payroll_cost_forecast", "amendment_risk", "payslip_anomaly_scores"
     runs.start((job, "empty") for job in (*silent, "distinct_people_paid", "pay_equity_regression"))

@@ -1,7 +1,8 @@
-"""Scoring payslips by how far they lie from what is usual for the employee.
+"""Scoring payslips by how far they lie from what was usual until then.
 
-The usual value of a measure is its median over the employee's months, and its spread comes from
-the median deviation. A mistyped amount moves neither, so it cannot hide itself.
+The usual value of a measure is its median over the employee's earlier months, and its spread comes
+from the median deviation. A first payslip is held against those of colleagues instead. No payslip
+is part of its own baseline, and no later month is, so a score stands before the money leaves.
 """
 
 from __future__ import annotations
@@ -10,70 +11,125 @@ from pyspark.sql import DataFrame
 
 from wagemill.functions.logic import first_that_applies
 from wagemill.models.facts import payroll_facts
-from wagemill.relational.keyed import first_per_key, lookup, summarize
+from wagemill.relational.keyed import first_per_key, lookup, lookup_with_nulls, summarize
 from wagemill.schema import PERIOD, Tables
 from wagemill.sources.scratch import materialize
 
 # The score from which a payslip is held back.
 SUSPECT_SCORE = 10
 
+# Habits are learned from at most this many months. With fewer than the second number, one of them
+# may itself be mistyped: their lowest value is taken as usual, and only an excess counts.
+HISTORY_MONTHS = 12
+STEADY_MONTHS = 3
+
+# The least spread of an amount, as a share of the usual gross: steady pay has none, yet a bonus is
+# normal, and colleagues differ more than one person's months do.
+OWN_SPREAD = 0.05
+PEER_SPREAD = 1.0
+OVERTIME_SPREAD = 10
+
+# Whom a first payslip is compared with: the first of these groups that has another payslip.
+PEERS = {"title": ("company_id", "fk_job_title_id"), "tenant": ("company_id",), "all": ()}
+
+MEASURES = {
+    "gross": "gross_salary",
+    "net": "net_salary",
+    "allowances": "taxable_allowances + untaxed_allowances",
+    "deductions": "deductions",
+    "overtime": "overtime_hours",
+}
+
 _ABOUT = ("payroll_id", "employee_id", *PERIOD)
 
 # Turns a median deviation into the standard deviation of normally distributed values.
 _NORMAL_SPREAD = 1.4826
-_PAY_SPREAD = "greatest(0.05 * abs(usual_gross), 1)"
 
-# Each measure, and the least spread assumed for it: steady pay has none, yet a bonus is normal.
-MEASURES = {
-    "gross": ("gross_salary", _PAY_SPREAD),
-    "net": ("net_salary", _PAY_SPREAD),
-    "allowances": ("taxable_allowances + untaxed_allowances", _PAY_SPREAD),
-    "deductions": ("deductions", _PAY_SPREAD),
-    "overtime": ("overtime_hours", "10"),
-}
+# Colleagues' gross is averaged by its logarithm, in whole millionths so that sums are exact.
+_LOG_GROSS = "bigint(1e6 * ln(greatest(gross, 1)))"
 
 
 def _measured_payslips(tables: Tables) -> DataFrame:
-    measures = [f"double(coalesce({value}, 0)) AS {name}" for name, (value, _) in MEASURES.items()]
-    return payroll_facts(tables).selectExpr(*_ABOUT, "month", "hire_month", *measures)
+    measures = [f"double(coalesce({value}, 0)) AS {name}" for name, value in MEASURES.items()]
+    known = "month", "hire_month", "company_id", "fk_job_title_id"
+    return payroll_facts(tables).selectExpr(*_ABOUT, *known, *measures)
+
+
+def _low_median(values: str) -> str:
+    return f"get(sort_array({values}), int((size({values}) - 1) DIV 2))"
 
 
 def _habits(payslips: DataFrame) -> DataFrame:
-    """Per employee, the median of each measure and the median deviation from it."""
-    # One payslip counts per month, so the calendar bounds each employee's group.
-    months = first_per_key(payslips, ["employee_id", "month"], "payroll_id", *MEASURES)
-    usual = [f"median({name}) OVER (PARTITION BY employee_id) AS usual_{name}" for name in MEASURES]
-    return summarize(
-        months.selectExpr("*", *usual),
-        ["employee_id"],
-        "count(*) AS history_months",
-        *(f"max(usual_{name}) AS usual_{name}" for name in MEASURES),
-        *(f"median(abs({name} - usual_{name})) AS deviation_{name}" for name in MEASURES),
+    """Per employee-month: its first payroll, and the medians and deviations of earlier months."""
+    # One payslip counts per month, so the calendar bounds each employee's window.
+    key = ["employee_id", "month"]
+    frame = f"ROWS BETWEEN {HISTORY_MONTHS} PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY employee_id ORDER BY month {frame})"
+    deviations = {name: f"transform({name}, it -> abs(it - usual_{name}))" for name in MEASURES}
+    return (
+        first_per_key(payslips, key, "payroll_id", *MEASURES)
+        .selectExpr(
+            *key,
+            "payroll_id AS first_id",
+            *(f"collect_list({name}) {earlier} AS {name}" for name in MEASURES),
+        )
+        .selectExpr("*", *(f"{_low_median(name)} AS usual_{name}" for name in MEASURES))
+        .selectExpr(
+            f"* EXCEPT ({', '.join(MEASURES)})",
+            "bigint(size(gross)) AS history_months",
+            *(f"{_low_median(values)} AS deviation_{name}" for name, values in deviations.items()),
+        )
+    )
+
+
+def _with_peers(firsts: DataFrame, payslips: DataFrame) -> DataFrame:
+    """Add the ``baseline`` group, and the typical gross of its other payslips up to that month."""
+    logged = "count(*) AS payslips", f"sum({_LOG_GROSS}) AS logs"
+    finest = materialize(summarize(payslips, [*PEERS["title"], "month"], *logged))
+    for name, key in PEERS.items():
+        so_far = f"OVER (PARTITION BY {', '.join(key) or 'month IS NULL'} ORDER BY month)"
+        sums = [f"sum(sum({column})) {so_far} AS {column}" for column in ("payslips", "logs")]
+        groups = summarize(finest, [*key, "month"], *sums)
+        others = f"exp(try_divide(logs - {_LOG_GROSS}, payslips - 1) / 1e6) AS of_{name}"
+        firsts = lookup_with_nulls(firsts, groups, [*key, "month"])
+        firsts = firsts.selectExpr("* EXCEPT (payslips, logs)", others)
+    typical = f"round(coalesce({', '.join(f'of_{name}' for name in PEERS)}, gross), 2)"
+    chosen = first_that_applies({name: f"of_{name} IS NOT NULL" for name in PEERS}, "none")
+    usual = {name: typical if name in ("gross", "net") else "0D" for name in MEASURES}
+    return firsts.drop(*(f"usual_{name}" for name in MEASURES)).selectExpr(
+        f"* EXCEPT ({', '.join(f'of_{name}' for name in PEERS)})",
+        f"{chosen} AS baseline",
+        *(f"{value} AS usual_{name}" for name, value in usual.items()),
     )
 
 
 def _departure(name: str) -> str:
-    spread = f"greatest({_NORMAL_SPREAD} * deviation_{name}, {MEASURES[name][1]})"
-    score = f"abs({name} - usual_{name}) / {spread} AS score"
+    share = f"if(history_months > 0, {OWN_SPREAD}, {PEER_SPREAD})"
+    least = OVERTIME_SPREAD if name == "overtime" else f"{share} * abs(usual_gross)"
+    spread = f"greatest({_NORMAL_SPREAD} * deviation_{name}, {least}, 1)"
+    shortfall = f"if(history_months >= {STEADY_MONTHS}, usual_{name} - {name}, 0)"
+    score = f"greatest({name} - usual_{name}, {shortfall}) / {spread} AS score"
     return f"struct({score}, '{name}' AS measure, {name} AS observed, usual_{name} AS usual)"
 
 
 def anomaly_scores(tables: Tables) -> DataFrame:
     """For each payroll with a valid period, the measure that is furthest from usual, in spreads.
 
-    ``alert`` says why a payslip should be held back, and is null if it need not be.
+    ``baseline`` says whose pay it was compared with. ``alert`` says why a payslip should be held
+    back, and is null if it need not be.
     """
     payslips = materialize(_measured_payslips(tables))
-    departures = ", ".join(map(_departure, MEASURES))
+    compared = materialize(lookup(payslips, _habits(payslips), ["employee_id", "month"]))
+    later = compared.filter("history_months > 0").selectExpr("*", "'own' AS baseline")
     alerts = {
         "UNKNOWN_EMPLOYEE": "hire_month IS NULL",
         "PAID_BEFORE_HIRE": "month < hire_month",
+        "PAID_TWICE": "payroll_id > first_id",
         "UNUSUAL_AMOUNT": f"furthest.score >= {SUSPECT_SCORE}",
     }
+    shown = "history_months", "baseline", "furthest.*", f"{first_that_applies(alerts)} AS alert"
     return (
-        lookup(payslips, _habits(payslips), ["employee_id"])
-        .selectExpr("*", f"greatest({departures}) AS furthest")
-        .selectExpr(
-            *_ABOUT, "history_months", "furthest.*", f"{first_that_applies(alerts)} AS alert"
-        )
+        later.unionByName(_with_peers(compared.filter("history_months = 0"), payslips))
+        .selectExpr("*", f"greatest({', '.join(map(_departure, MEASURES))}) AS furthest")
+        .selectExpr(*_ABOUT, *shown)
     )

@@ -1,82 +1,127 @@
 """Forecasting each tenant's gross payroll one month ahead.
 
-Some tenants pay a bonus at the end of each quarter and others do not, so each gets its own
-quarter-end uplift. Most are too small for more than that, so one regression across all tenants
-does the rest. It predicts growth over the previous month from the uplift, from the half-yearly
-raises, and from how unusual that month was against the two before it.
+The forecast is the last month's cost, corrected for what was peculiar to that month: staff paid
+twice or not at all, single amounts out of line, and a season. One regression across all tenants
+learns how much of each correction comes true. It minimises the absolute error, and gives every
+month an intercept of its own, so that a general raise is not mistaken for one of the corrections.
+The fewer months it has learned from, the closer the forecast stays to the last month.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from itertools import product
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from wagemill.functions.money import total
 from wagemill.operators.months import paid_months
-from wagemill.relational.keyed import summarize
+from wagemill.relational.keyed import lookup, summarize
 from wagemill.schema import Tables
 from wagemill.sources.scratch import materialize
 
-# Relative changes are clipped to this, so that one mistyped payroll cannot steer the fit.
-LARGEST_CHANGE = 0.5
-# A tenant's uplift is shrunk as if this many further payrolls had shown none.
-DOUBTING_PAYROLLS = 20
-REGULARIZATION = 1e-4
-
-# A tenant has one row per month, so the calendar bounds its windows.
-_IN_TIME = "PARTITION BY company_id ORDER BY month"
+# An employee's pay that moves by more than this share in a month is out of line.
+USUAL_CHANGE = 0.3
 
+# A rise counts as staff-wide only as far as it would if this many further employees had none.
+DOUBTING_EMPLOYEES = 20
 
-def _change(value: str, base: str) -> str:
-    """How far ``value`` lies from ``base``, as a clipped share of it; 0 if that is unknown."""
-    share = f"coalesce(try_divide(double({value}), double({base})) - 1, 0)"
-    return f"greatest(-{LARGEST_CHANGE}, least({LARGEST_CHANGE}, {share}))"
+# What has been learned weighs as much as this many months of the assumptions below.
+DOUBTING_MONTHS = 3
+LEARNING_MONTHS = 36
+FITTING_PASSES = 5
 
+SEASON_LENGTHS = (3, 6, 12)
 
-def _months_away(measure: str, distance: int) -> str:
-    frame = f"RANGE BETWEEN {distance} FOLLOWING AND {distance} FOLLOWING"
-    return f"max({measure}) OVER ({_IN_TIME} {frame})"
 
+def _months_ago(measure: str, distance: int, key: str = "company_id") -> str:
+    """There is one row per key and month, so the calendar bounds this window."""
+    frame = f"RANGE BETWEEN {distance} PRECEDING AND {distance} PRECEDING"
+    return f"max({measure}) OVER (PARTITION BY {key} ORDER BY month {frame})"
 
-def _season(distance: int) -> str:
-    return f"if(pmod(month + {distance}, 3) = 2, 1 + uplift, 1)"
 
+def _season(length: int) -> str:
+    """The staff-wide rise into the next month, as far as the last two cycles agree on it."""
+    last, before = (f"coalesce({_months_ago('wide_rise', n * length - 1)}, 0)" for n in (1, 2))
+    return f"single * (greatest(least({last}, {before}), 0) + least(greatest({last}, {before}), 0))"
 
-def _plain_cost(distance: int) -> str:
-    return f"{_months_away('cost', distance)} / {_season(distance)}"
 
-
-FEATURES = {
-    "seasonal_step": _change(_season(1), _season(0)),
-    "next_starts_half_year": "int(pmod(month + 1, 6) = 0)",
-    "cost_month_before": _change(_plain_cost(-1), _plain_cost(0)),
-    "cost_two_months_before": _change(_plain_cost(-2), _plain_cost(0)),
-    "staff_month_before": _change(_months_away("payrolls", -1), "payrolls"),
-    "staff_two_months_before": _change(_months_away("payrolls", -2), "payrolls"),
+# Each correction, and the share of it that is assumed to come true before anything is learned.
+CORRECTIONS = {
+    "paid_twice": ("single - cost", 0.5),
+    "not_paid": (f"coalesce({_months_ago('single', 1)}, 0) - earlier_pay", 0),
+    "out_of_line": ("-excess", 0),
+    "by_chance": ("(common_rise * earlier_pay - usual_change) * (1 - evidence)", 0),
+    **{f"season_{length}": (_season(length), 0) for length in SEASON_LENGTHS},
 }
 
 
 def _tenant_months(tables: Tables) -> DataFrame:
-    """Each tenant-month with what is known at its end, and with the ``next_cost`` to predict."""
-    measures = f"{total('gross_salary')} AS cost", "count(*) AS payrolls"
-    earlier_pay = _months_away("cost / payrolls", -1)
-    evidence = f"if(pmod(month, 3) = 2 AND {earlier_pay} IS NOT NULL, payrolls, 0)"
-    weight = f"sum(evidence) OVER ({_IN_TIME}) + {DOUBTING_PAYROLLS}"
+    """Each tenant-month with its corrections, known at its end, and the ``next_cost`` to predict."""
+    employees = summarize(
+        paid_months(tables),
+        ["company_id", "employee_id", "month"],
+        "sum(gross_salary) AS cost",
+        "double(avg(gross_salary)) AS pay",
+    ).selectExpr("*", f"{_months_ago('pay', 1, 'company_id, employee_id')} AS before")
+    rise = f"if(before > 0, greatest(-{USUAL_CHANGE}, least({USUAL_CHANGE}, pay / before - 1)), 0)"
+    excess = f"greatest(pay - before - {USUAL_CHANGE} * abs(before), 0)"
+    months = materialize(
+        summarize(
+            employees,
+            ["company_id", "month"],
+            f"{total('cost')} AS cost",
+            "sum(pay) AS single",
+            "count(before) AS stayed",
+            "coalesce(sum(before), 0) AS earlier_pay",
+            f"sum({rise}) AS rises",
+            f"sum({excess}) AS excess",
+            f"coalesce(sum(pay - before - {excess}), 0) AS usual_change",
+        )
+    )
+    common = summarize(months, ["month"], "sum(rises) / greatest(sum(stayed), 1) AS common_rise")
     return (
-        summarize(paid_months(tables), ["company_id", "month"], *measures)
-        .selectExpr("*", f"{_change('cost / payrolls', earlier_pay)} AS rise")
-        .selectExpr("*", f"{evidence} AS evidence")
-        .selectExpr("*", f"sum(evidence * rise) OVER ({_IN_TIME}) / ({weight}) AS uplift")
+        lookup(months, common, ["month"])
         .selectExpr(
             "*",
-            f"count(*) OVER ({_IN_TIME}) AS history_months",
-            f"{_months_away('cost', 1)} AS next_cost",
-            *(f"{feature} AS {name}" for name, feature in FEATURES.items()),
+            f"stayed / (stayed + {DOUBTING_EMPLOYEES}) AS evidence",
+            f"rises / (stayed + {DOUBTING_EMPLOYEES}) AS wide_rise",
+        )
+        .selectExpr(
+            *("company_id", "month", "cost"),
+            "count(*) OVER (PARTITION BY company_id ORDER BY month) AS history_months",
+            f"coalesce({_months_ago('cost', -1)}, 0) AS next_cost",
+            *(f"{amount} AS {name}" for name, (amount, _) in CORRECTIONS.items()),
         )
     )
 
 
+def _correction(shares: np.ndarray) -> str:
+    return " + ".join(f"{share:.6f}D * {name}" for name, share in zip(CORRECTIONS, shares))
+
+
+def _learned_shares(examples: DataFrame) -> np.ndarray:
+    """Least absolute deviations by reweighted least squares. Each pass collects a row per month."""
+    terms = [*CORRECTIONS, "double(cost)", "double(next_cost - cost)"]
+    products = [f"sum({a} * {b} / miss)" for a, b in product(terms[:-1], terms)]
+    count = len(CORRECTIONS)
+    solution = np.zeros(count + LEARNING_MONTHS)
+    for _ in range(FITTING_PASSES):
+        intercept = f"array({', '.join(f'{value:.6f}D' for value in solution[count:])})[age]"
+        error = f"next_cost - cost * (1 + {intercept}) - ({_correction(solution)})"
+        weighted = examples.selectExpr("*", f"greatest(abs({error}), 0.005 * abs(cost), 1) AS miss")
+        months = sorted(summarize(weighted, ["age"], *products).collect())
+        equations = np.zeros((len(solution), len(solution) + 1))
+        for age, *sums in months:
+            own = [*range(count), count + age]
+            equations[np.ix_(own, [*own, -1])] += np.reshape(sums, (len(own), -1))
+        solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0]
+
+    assumed = np.array([share for _, share in CORRECTIONS.values()])
+    trust = (np.diag(equations)[:count] > 0) * len(months) / (len(months) + DOUBTING_MONTHS)
+    return (assumed + trust * (solution[:count].clip(0, 1) - assumed)).round(3)
+
+
 def forecast_costs(tables: Tables, held_out: bool = True) -> DataFrame:
     """Forecast the latest month from earlier ones, for tenants that paid in the month before it.
 
@@ -86,21 +131,11 @@ def forecast_costs(tables: Tables, held_out: bool = True) -> DataFrame:
     months = materialize(_tenant_months(tables))
     latest = months.selectExpr("max(month)").first()[0] or 0
     origin = latest - 1 if held_out else latest
-    months = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(months)
-
-    # The cost of a larger staff is steadier, so it says more about the common pattern.
-    examples = months.filter(f"month < {origin} AND next_cost IS NOT NULL").selectExpr(
-        "features", f"{_change('next_cost', 'cost')} AS label", "sqrt(payrolls) AS weight"
-    )
-    current = months.filter(f"month = {origin}")
-    if examples.selectExpr("min(label) < max(label)").first()[0]:
-        regression = LinearRegression(weightCol="weight", regParam=REGULARIZATION, solver="normal")
-        predicted = regression.fit(examples).transform(current)
-    else:
-        predicted = current.selectExpr("*", "0D AS prediction")
-    return predicted.selectExpr(
+    aged = months.selectExpr("*", f"{origin - 1} - month AS age")
+    shares = _learned_shares(aged.filter(f"age >= 0 AND age < {LEARNING_MONTHS}"))
+    return months.filter(f"month = {origin}").selectExpr(
         "company_id",
         "history_months",
-        "coalesce(next_cost, 0) AS actual_gross",
-        "round(cost * (1 + prediction), 2) AS forecast_gross",
+        "next_cost AS actual_gross",
+        f"round(cost + {_correction(shares)}, 2) AS forecast_gross",
     )

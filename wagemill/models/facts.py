@@ -14,10 +14,11 @@ from wagemill.schema import EMPLOYEES, PERIOD, Tables
 def payroll_facts(tables: Tables) -> DataFrame:
     """Each payroll with a valid period, with its month's attendance and ledger totals.
 
-    ``hire_month`` is the employee's. Whatever is not stored is null.
+    ``hire_month`` and ``fk_job_title_id`` are the employee's. Whatever is not stored is null.
     """
     key = "employee_id", *PERIOD
     hired = f"{month_number_of('hire_date')} AS hire_month"
     rows = lookup(paid_months(tables), counted_attendance(tables), key)
     rows = lookup(rows, ledger_month_totals(tables), key)
-    return rows.join(tables[EMPLOYEES.name].selectExpr("employee_id", hired), "employee_id", "left")
+    staff = tables[EMPLOYEES.name].selectExpr("employee_id", hired, "fk_job_title_id")
+    return rows.join(staff, "employee_id", "left")

@@ -1,7 +1,8 @@
 """Questions about take-home pay, which can fall when gross crosses into a higher slab.
 
-Take-home depends only on the company and its statutory rate, together called a regime here. Each
-regime's answers are tabulated once as ranges, and every row then looks up a single range.
+Take-home depends only on the slabs and the statutory rate, together called a regime here. All
+tenants without slabs of their own share the regimes of the null company. Each regime's answers
+are tabulated once as ranges, and every row then looks up a single range.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from wagemill.operators.months import valid_payrolls
 from wagemill.operators.pay_rules import (
     SlabCounts,
     count_slabs,
-    for_every_tenant,
     slab_intervals,
     with_statutory_rate,
     with_tax_slab,
 )
 from wagemill.operators.requests import requests_of
-from wagemill.relational.keyed import among, lookup, union_all
+from wagemill.relational.keyed import among, lookup, lookup_with_nulls, union_all, with_each
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.relational.ranges import Ranges, flatten, with_range
 from wagemill.schema import PERIOD, RATES, SLABS, Tables
@@ -28,16 +28,27 @@ from wagemill.sources.scratch import materialize
 
 _KEPT_SHARE = f"(1 - {WITHHELD_SHARE})"
 _REGIME = "struct(company_id, statutory_rate)"
+_OWN_REGIME = "struct(schedule AS company_id, statutory_rate)"
 _ABOVE_ALL_AMOUNTS = 10**16
 
 
+def _by_schedule(rows: DataFrame, slabs: DataFrame) -> DataFrame:
+    """``rows`` with a ``schedule``: their company if it has slabs of its own, or else null."""
+    owners = slabs.selectExpr("fk_company_id AS company_id", "fk_company_id AS schedule")
+    return lookup(rows, owners.distinct(), ["company_id"])
+
+
+def _regimes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("schedule AS company_id", "statutory_rate").distinct()
+
+
 def _with_global(
     own: DataFrame, shared: DataFrame, regimes: DataFrame, counts: SlabCounts
 ) -> DataFrame:
-    """For each company among the regimes, its ``own`` rows and all the ``shared`` ones."""
+    """For each schedule among the regimes, its ``own`` rows and all the ``shared`` ones."""
     companies = regimes.select("company_id").distinct()
     own = among(own.selectExpr("*", "fk_company_id AS company_id"), companies, ["company_id"])
-    return union_all([own, for_every_tenant(companies, shared, counts.global_slabs)])
+    return union_all([own, with_each(companies, shared, counts.global_slabs)])
 
 
 def _best_lower_edges(slabs: DataFrame, regimes: DataFrame, counts: SlabCounts) -> Ranges:
@@ -48,7 +59,7 @@ def _best_lower_edges(slabs: DataFrame, regimes: DataFrame, counts: SlabCounts)
         "company_id", "explode(array(max_income, NULL)) AS edge"
     )
     priced = with_tax_slab(edges.distinct(), slabs, "edge", counts)
-    options = lookup(priced, regimes, ["company_id"], "inner").selectExpr(
+    options = lookup_with_nulls(priced, regimes, ["company_id"], "inner").selectExpr(
         f"{_REGIME} AS owner",
         f"coalesce({half_cents('edge')} + 1, {_ABOVE_ALL_AMOUNTS}) AS high",
         f"struct(edge * {_KEPT_SHARE} AS take_home, -edge AS lowness, edge) AS option",
@@ -69,15 +80,15 @@ def tax_cliff_losses(tables: Tables) -> DataFrame:
     counts = count_slabs(slabs)
     payrolls = valid_payrolls(tables)
     key = ["company_id", *PERIOD]
-    months = materialize(with_statutory_rate(payrolls.select(key).distinct(), tables[RATES.name]))
-    regimes = months.select("company_id", "statutory_rate").distinct()
+    months = with_statutory_rate(payrolls.select(key).distinct(), tables[RATES.name])
+    months = materialize(_by_schedule(months, slabs))
 
     payrolls = with_tax_slab(payrolls.join(months, key), slabs, "gross_salary", counts)
-    edges = _best_lower_edges(slabs, regimes, counts)
+    edges = _best_lower_edges(slabs, _regimes(months), counts)
     loss = f"best.take_home - gross_salary * {_KEPT_SHARE}"
     payrolls = payrolls.selectExpr("*", f"{half_cents('gross_salary')} AS level")
     return (
-        with_range(payrolls, edges, _REGIME, "level")
+        with_range(payrolls, edges, _OWN_REGIME, "level")
         .filter(f"{loss} > 0")
         .selectExpr(
             "payroll_id",
@@ -110,7 +121,7 @@ def _first_sufficient_bands(slabs: DataFrame, regimes: DataFrame) -> Ranges:
         f"try_cast(shiftright(greatest(low, 0) + 1, 1) * 0.01 AS {STORED_AMOUNT}) AS least_gross",
         f"try_cast(shiftright(high - 1, 1) * 0.01 AS {STORED_AMOUNT}) AS most_gross",
     ).filter("least_gross <= most_gross")
-    reaches = lookup(bands, regimes, ["company_id"], "inner").selectExpr(
+    reaches = lookup_with_nulls(bands, regimes, ["company_id"], "inner").selectExpr(
         f"{_REGIME} AS owner",
         "position",
         "slab_id",
@@ -128,18 +139,17 @@ def _first_sufficient_bands(slabs: DataFrame, regimes: DataFrame) -> Ranges:
 def net_to_gross(tables: Tables, feed: DataFrame) -> DataFrame:
     """For the net of each add_payroll request, the smallest whole-cent gross that leaves it."""
     is_complete = f"company_id IS NOT NULL AND net_salary IS NOT NULL AND {VALID_PERIOD}"
-    requests = requests_of(feed, "add_payroll").filter(is_complete)
+    requests, slabs = requests_of(feed, "add_payroll").filter(is_complete), tables[SLABS.name]
     targets = materialize(
-        with_statutory_rate(requests, tables[RATES.name]).selectExpr(
-            "request_seq", "company_id", "statutory_rate", "net_salary AS target_net"
+        with_statutory_rate(_by_schedule(requests, slabs), tables[RATES.name]).selectExpr(
+            "request_seq", "schedule", "statutory_rate", "net_salary AS target_net"
         )
     )
-    regimes = targets.select("company_id", "statutory_rate").distinct()
-    bands = _first_sufficient_bands(tables[SLABS.name], regimes)
+    bands = _first_sufficient_bands(slabs, _regimes(targets))
 
     # Both numbers have four decimals, so this whole-number division rounds up exactly.
     cents = "(target_net * 100 + kept - 0.0001) div kept"
     needed = f"if(least_gross * kept >= target_net, least_gross, ({cents}) * 0.01)"
-    return with_range(targets, bands, _REGIME, "-target_net").selectExpr(
+    return with_range(targets, bands, _OWN_REGIME, "-target_net").selectExpr(
         "request_seq", "target_net", f"CAST({needed} AS {STORED_AMOUNT}) AS needed_gross", "slab_id"
     )

@@ -57,6 +57,17 @@ def broadcast_if_small(rows: DataFrame, counted_rows: int) -> DataFrame:
     return rows.hint("broadcast") if counted_rows <= BROADCAST_ROWS else rows
 
 
+def with_each(rows: DataFrame, shared: DataFrame, counted_rows: int) -> DataFrame:
+    """Repeat ``rows`` for each of the ``shared`` ones, of which at most so many have been counted.
+
+    They travel to every task as one list, or as several if they are too many for one.
+    """
+    lists = counted_rows // BROADCAST_ROWS + 1
+    parts = (shared.filter(f"pmod(hash(*), {lists}) = {number}") for number in range(lists))
+    listed = (part.selectExpr("collect_list(struct(*))").scalar() for part in parts)
+    return union_all(rows.select("*", F.inline(values)) for values in listed)
+
+
 def splittable(facts: DataFrame, key: str) -> DataFrame:
     """``facts`` unchanged, but such that a hot ``key`` on the other side of a join can be split.
 

@@ -68,7 +68,8 @@ def database(folder: str | Path, before: str | None = None) -> duckdb.DuckDBPyCo
     for prefix, source in (("", folder), ("old_", before)):
         for name, paths in _paths(source).items():
             files = [path if Path(path).is_file() else f"{path}/*.parquet" for path in paths]
-            connection.execute(f"CREATE VIEW {prefix}{name} AS FROM read_parquet({files})")
+            scan = f"read_parquet({files}, hive_partitioning = false)"
+            connection.execute(f"CREATE VIEW {prefix}{name} AS FROM {scan}")
     return connection
 
 

@@ -157,7 +157,8 @@ class Service:
             require(not self.like(EMPLOYEES, row, "fk_company_id", column), "DUPLICATE_KEY")
         self.insert(EMPLOYEES, **row, children_count=0, hire_date=self.now.replace(microsecond=0))
         owner = {"fk_employee_id": row["employee_id"], "fk_company_id": row["fk_company_id"]}
-        self.attendance_of(owner, self.now.year, self.now.month)
+        month = {"record_year": self.now.year, "record_month": self.now.month}
+        self.insert(ATTENDANCE, **owner, **month, worked_days=0, overtime_hours=0)
 
     def add_contract(self, row: dict) -> None:
         require(self.find(EMPLOYEES, employee_id=row["fk_employee_id"]), "UNKNOWN_PARENT")

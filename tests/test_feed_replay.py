@@ -101,3 +101,20 @@ def test_outcomes_and_all_tables_equal_those_of_calls_made_in_turn(runs, data):
     run = runs("request_feed_replay", data)
     service = assert_replayed(run.data_dir, run.out_dir)
     assert {row["request_seq"]: row["outcome"] for row in run.rows} == service.outcomes
+
+
+def test_an_id_that_was_deleted_is_not_issued_again_by_the_next_instalment(spark, tmp_path):
+    kinds = "department", "job_title", "job_title", "allowance_type", "deduction_type"
+    deletion = call("delete_allowance", emp_allowance_id=8002)
+    data_dir = write_dataset(
+        tmp_path / "data",
+        tenant_definitions=[{"kind": kind, "min_base_salary": 1000} for kind in kinds],
+        employees=[{"employee_id": 7, "fk_job_title_id": 2}],
+        employee_contracts=[{"fk_employee_id": 7, "salary_multiplier": 1, "is_active": 1}],
+        tax_slabs=[{"min_income": 0}],
+        tenant_requests=[pay("run_payroll", 1, 1), deletion, pay("run_payroll", 2, 2), deletion],
+    )
+    request_feed_replay(spark, data_dir, str(tmp_path / "first"), until_seq=2)
+    request_feed_replay(spark, str(tmp_path / "first"), str(tmp_path / "rest"))
+    ledger = assert_replayed(data_dir, str(tmp_path / "rest")).tables["employee_allowances"]
+    assert [row["emp_allowance_id"] for row in ledger] == [8001, 8003, 8004]

@@ -51,7 +51,8 @@ def test_a_purge_by_range_spares_rows_that_have_children(make_dataset):
     )
     change = purges.purge_rows(source, "tenant_definitions", id_range=(2, 4))
     assert tuples_of(change.result) == [(2, "PURGED"), (3, "HAS_CHILDREN"), (4, "PURGED")]
-    assert tuples_of(change.replaced["tenant_definitions"], "definition_id") == [(1,), (3,), (5,)]
+    remaining = change.applied_to(source)["tenant_definitions"]
+    assert tuples_of(remaining, "definition_id") == [(1,), (3,), (5,)]
 
 
 def test_a_purge_by_list_takes_all_copies_and_ignores_misses(spark, make_dataset):
@@ -60,7 +61,7 @@ def test_a_purge_by_list_takes_all_copies_and_ignores_misses(spark, make_dataset
     )
     change = purges.purge_rows(source, "employee_deductions", ids=spark.range(2, 9))
     assert tuples_of(change.result) == [(2, "PURGED")]
-    assert change.replaced["employee_deductions"].count() == 1
+    assert change.applied_to(source)["employee_deductions"].count() == 1
     with pytest.raises(ValueError, match="either"):
         purges.purge_rows(source, "employee_deductions")
 

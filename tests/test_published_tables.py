@@ -247,9 +247,7 @@ def test_onboarding_fills_in_what_requests_do_not_give(after):
         db,
         f"SELECT * EXCLUDE (attendance_id) FROM {new('attendance_records')}",
         f"""SELECT employee_id, company_id, month(requested_at), year(requested_at), 0, 0
-        {added} 'add_employee' AND (employee_id, year(requested_at), month(requested_at))
-            NOT IN (SELECT (fk_employee_id, record_year, record_month)
-                FROM old_attendance_records)""",
+        {added} 'add_employee'""",
     )
 
 

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pytest
 
-from tests.support.data import tuples_of
-from wagemill.relational import admission, ordered, ranges
+from tests.support.data import assert_same_rows, rows_of, tuples_of
+from wagemill.cli import JOBS
+from wagemill.operators import duplicates
+from wagemill.relational import admission, keyed, ordered, ranges
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import deliver, lookup, lookup_with_nulls, summarize
 from wagemill.relational.ordered import Running, with_position, with_preceding
@@ -129,18 +131,33 @@ def test_as_of_looks_back_or_ahead_and_includes_the_same_time(spark):
     ] == [7, 7, None, None, None]
 
 
-@pytest.mark.parametrize(("parallel_passes", "stretch"), [(100, 1), (1, 7), (2, 1000)])
+def tangled_candidates(draw: random.Random) -> list[tuple]:
+    """Eight rivalries, each tangled over two keys."""
+    return [
+        (
+            since % 8 * 10 + draw.randrange(3),
+            draw.choice([None, *range(since % 8 * 10, since % 8 * 10 + 3)]),
+            since + draw.randrange(1, 80),
+            since,
+        )
+        for since in range(300)
+    ]
+
+
+def chained_candidates(draw: random.Random) -> list[tuple]:
+    """One hot key, for which each candidate overlaps with the next few."""
+    return [(0, since, since + draw.randrange(2, 5), since) for since in range(300)]
+
+
+@pytest.mark.parametrize(
+    ("make_candidates", "passes"),
+    [(tangled_candidates, 1), (tangled_candidates, 3), (chained_candidates, 1)],
+)
 def test_keys_are_handed_out_as_if_one_candidate_at_a_time(
-    spark, monkeypatch, parallel_passes, stretch
+    spark, monkeypatch, make_candidates, passes
 ):
-    monkeypatch.setattr(admission, "PARALLEL_PASSES", parallel_passes)
-    monkeypatch.setattr(admission, "STRETCH_CLAIMS", stretch)
-    draw = random.Random(5)
-    holders = [(0, None, 12), (0, 1, 30)]
-    candidates = [
-        (draw.randrange(5), draw.choice([None, *range(5)]), since + draw.randrange(1, 14), since)
-        for since in range(60)
-    ]
+    monkeypatch.setattr(admission, "PLAIN_PASSES", passes)
+    holders, candidates = [(0, None, 12), (0, 1, 30)], make_candidates(random.Random(5))
     held, expected = list(holders), []
     for *keys, until, since in candidates:
         taken = [
@@ -183,3 +200,21 @@ def test_one_large_answer_is_spread_over_all_tasks(spark, lines, requests):
     delivered = deliver(rows, readers, ["key"]).selectExpr("spark_partition_id() AS task")
     shares = [rows for _, rows in tuples_of(delivered.groupBy("task").count())]
     assert sum(shares) == lines * requests and max(shares) < 0.3 * sum(shares)
+
+
+def test_rows_without_a_key_do_not_meet_in_one_window(spark):
+    rows = spark.range(4000).selectExpr("if(id < 0, id, NULL) AS key", "id AS time")
+    with settings(spark, NO_COALESCING):
+        joined = as_of(rows, frame(spark, [(1, 1, 1)], "key time value"), largest_group=3)
+        tasks = summarize(joined, ["spark_partition_id()"], "count_if(value IS NULL)")
+        assert max(size for _, size in tuples_of(tasks)) < 1000
+
+
+@pytest.mark.parametrize("job", ["income_tax_lookup", "tax_cliff_losses", "dedupe_attendance"])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, runs, monkeypatch, job
+):
+    expected = runs(job)
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(duplicates, "BROADCAST_ROWS", 0)
+    assert_same_rows(rows_of(JOBS[job](spark, expected.data_dir)), expected.rows)

@@ -210,7 +210,7 @@ def test_only_an_employees_own_tenant_can_erase_them(seed, feed_of):
     ]
     change = erasure.erase_employees(seed, feed_of(*asks))
     for name in ("employees", "employee_contracts", "attendance_records"):
-        assert change.replaced[name].count() == 123
+        assert change.applied_to(seed)[name].count() == 123
     with pytest.raises(RequestsRejected) as refusal:
         change.raise_on_rejects()
     assert (refusal.value.request_seq, refusal.value.error_code) == (1, -20004)

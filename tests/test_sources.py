@@ -19,10 +19,10 @@ from tests.support.data import (
 )
 from wagemill.change import Change, RequestsRejected
 from wagemill.plans.loading import dataset_load, entry_load, text_import
-from wagemill.schema import CONTRACTS, DEFINITIONS, EMPLOYEES, LOGS, STORED_TABLES
-from wagemill.sources.dataset import Dataset, FolderInUse, publish
+from wagemill.schema import CONTRACTS, DEFINITIONS, EMPLOYEES, LOGS
+from wagemill.sources.dataset import DECLARED_TABLES, Dataset, FolderInUse, publish
 from wagemill.sources.declared import SchemaMismatch, read_checked
-from wagemill.sources.scratch import materialize, shared_folder
+from wagemill.sources.scratch import materialize, shared_folder, temporary_intermediates
 from wagemill.sources.text_dump import read_text_dump, write_text_dump
 
 
@@ -66,11 +66,9 @@ def test_a_strict_load_with_one_reject_writes_nothing(spark, tmp_path):
 
 def test_a_compacted_version_depends_on_no_other(spark, runs):
     compacted = Dataset(spark, runs("dataset_compaction").out_dir)
-    assert all(
-        path.startswith(compacted.folder)
-        for name in STORED_TABLES
-        for path in compacted.paths(name)
-    )
+    assert set(compacted) == set(DECLARED_TABLES)
+    paths = [path for name in compacted for path in compacted.paths(name)]
+    assert all(path.startswith(compacted.folder) for path in paths)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -78,6 +76,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_block_frees_its_intermediate_results_but_for_those_it_keeps(spark):
+    with temporary_intermediates(spark) as keep:
+        passing = materialize(spark.range(1, numPartitions=1))
+        kept, (file,) = keep(passing), passing.inputFiles()
+    assert kept.count() == 1 and not Path(file.removeprefix("file://")).exists()
+
+
+def test_a_dump_with_carriage_returns_is_imported(spark, tmp_path):
+    lines = ["company_id;company_name", "1;Plain", '2;"Two\nlines"', ""]
+    (tmp_path / "dump.csv").write_bytes("\r\n".join(lines).encode())
+    data_dir, dump = write_dataset(tmp_path / "data"), str(tmp_path / "dump.csv")
+    imported = text_import(spark, data_dir, dump, "companies", delimiter=";")
+    assert tuples_of(imported, "company_id", "company_name") == [(1, "Plain"), (2, "Two\nlines")]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

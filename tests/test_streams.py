@@ -64,7 +64,7 @@ def interrupted(spark, tangled_rows, tmp_path_factory):
         JOBS[job](spark, data_dir, str(out_dir))
 
         # As if the job had died after publishing its batch, before Spark noted that.
-        for commit in (out_dir / "checkpoint" / "commits").iterdir():
+        for commit in list(out_dir.glob("checkpoints/*/commits/*")):
             commit.unlink()
         for name, rows in {"everything": tables[source], "again": early}.items():
             write_table(Path(data_dir, f"{source}.parquet", f"{name}.parquet"), source, rows)
@@ -78,7 +78,7 @@ def interrupted(spark, tangled_rows, tmp_path_factory):
 @pytest.mark.parametrize("job", SOURCES)
 def test_the_final_result_equals_that_of_one_batch(interrupted, job):
     data_dir, version, rows = interrupted[job].result()
-    assert version.endswith("2")
+    assert version.endswith("3"), "the repeated batch and the two later files are a version each"
     expected = rows_of(database(data_dir).sql(getattr(jobs_sql, job.upper())))
     blank = {DECLARED_TABLES[GENERATED_IDS[job]].id: None} if job in GENERATED_IDS else {}
     assert_same_rows([row | blank for row in rows], [row | blank for row in expected])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.relational.keyed import not_among, union_all
 from wagemill.schema import Tables
 
 
@@ -23,25 +25,48 @@ class RequestsRejected(Exception):
         self.error_code = error_code
 
 
+@dataclass(frozen=True)
+class Edit:
+    """An update or removal of some rows of a table, for which only their files are written again.
+
+    ``apply`` turns any part of the table into its next version. Every row that it changes meets
+    the condition ``where``, and agrees with a row of one of the ``keys``, if any are given.
+    """
+
+    apply: Callable[[DataFrame], DataFrame]
+    keys: Sequence[DataFrame] = ()
+    where: str = "true"
+
+
+def removal(keys: DataFrame) -> Edit:
+    """Remove the rows that agree with one of the ``keys`` in all its columns."""
+    return Edit(lambda rows: not_among(rows, keys, keys.columns), [keys])
+
+
 @dataclass(frozen=True)
 class Change:
     """The effect of an operator on a data set. Its input is left untouched.
 
-    ``replaced`` holds the next versions of whole tables and ``appended`` only new rows, which go
-    on top of the replaced version where a table has both. ``rejects`` are the requests that
-    changed nothing, with their ``outcome`` and ``error_code``. ``reports`` are further outputs to
-    be published beside the tables, and ``result`` is what the caller gets back.
+    ``replaced`` holds the next versions of whole tables, ``edited`` changes to some of their rows,
+    and ``appended`` new rows, which come last. ``rejects`` are the requests that changed nothing,
+    with their ``outcome`` and ``error_code``. ``reports`` are further outputs to be published
+    beside the tables. ``result`` is what the caller gets back; if it ``shows_whole_table``, it is
+    too large to be stored with a small change.
     """
 
     result: DataFrame | None = None
     replaced: Tables = field(default_factory=dict)
+    edited: Mapping[str, Edit] = field(default_factory=dict)
     appended: Tables = field(default_factory=dict)
     rejects: DataFrame | None = None
     reports: Tables = field(default_factory=dict)
+    shows_whole_table: bool = False
 
     def applied_to(self, tables: Tables) -> Tables:
         """The tables as they are after this change, without writing anything."""
         after = ChainMap(dict(self.replaced), tables)
+        for name, edit in self.edited.items():
+            after[name] = edit.apply(after[name])
         for name, rows in self.appended.items():
             after[name] = after[name].unionByName(rows) if name in after else rows
         return after
@@ -57,10 +82,15 @@ class Change:
 
 
 def combined(main: Change, *others: Change) -> Change:
-    """``main`` together with the table changes of ``others``, which must be of other tables."""
+    """``main`` together with the table changes of ``others``. Only appends may share a table."""
     changes = main, *others
+    appended = defaultdict(list)
+    for change in changes:
+        for name, rows in change.appended.items():
+            appended[name].append(rows)
     return replace(
         main,
         replaced={name: rows for change in changes for name, rows in change.replaced.items()},
-        appended={name: rows for change in changes for name, rows in change.appended.items()},
+        edited={name: edit for change in changes for name, edit in change.edited.items()},
+        appended={name: union_all(parts) for name, parts in appended.items()},
     )

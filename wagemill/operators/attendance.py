@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit
 from wagemill.functions.periods import VALID_PERIOD
 from wagemill.functions.values import same_names
 from wagemill.operators.ids import generated_rows
+from wagemill.operators.months import in_months_of
 from wagemill.operators.requests import is_type, reject, requests_of, settle
 from wagemill.operators.salaries import reject_unknown_employees
 from wagemill.relational.keyed import among, first_per_key, lookup, not_among, summarize
@@ -17,6 +19,15 @@ from wagemill.schema import ATTENDANCE, Tables
 
 EMPLOYEE_MONTH = ATTENDANCE.business_key
 TIME_WORKED = ("worked_days", "overtime_hours")
+RECORD_PERIOD = ("record_year", "record_month")
+
+# What the arguments of a request are called in an attendance record.
+AS_ATTENDANCE = {
+    "employee_id": "fk_employee_id",
+    "company_id": "fk_company_id",
+    "period_year": "record_year",
+    "period_month": "record_month",
+}
 
 
 def reported_hires(feed: DataFrame) -> DataFrame:
@@ -39,55 +50,59 @@ def hire_months(hires: DataFrame) -> DataFrame:
     return first_per_key(months, EMPLOYEE_MONTH, "request_seq", "fk_company_id")
 
 
-def records_for_new_months(
-    tables: Tables, months: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """New records, numbered by ``request_seq``, for those ``months`` that have none yet."""
-    recorded = among(tables[ATTENDANCE.name], months, EMPLOYEE_MONTH)
-    unrecorded = not_among(months, recorded, EMPLOYEE_MONTH)
-    return generated_rows(unrecorded, tables, ATTENDANCE, same_names(*months.columns), keep=keep)
+def records_for(tables: Tables, months: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A new record for each of the ``months``, numbered by ``request_seq``."""
+    return generated_rows(months, tables, ATTENDANCE, same_names(*months.columns), keep=keep)
+
+
+def unrecorded(tables: Tables, months: DataFrame, where: str | None = None) -> DataFrame:
+    """Those ``months`` that have no record yet. Only records in their periods are read."""
+    records = tables[ATTENDANCE.name].filter(where or in_months_of(months, RECORD_PERIOD))
+    return not_among(months, among(records, months, EMPLOYEE_MONTH), EMPLOYEE_MONTH)
 
 
 def open_attendance(tables: Tables, feed: DataFrame) -> Change:
     """Open a record of zero days for each hire, for the month in which it was entered."""
-    opened = records_for_new_months(tables, hire_months(reported_hires(feed)))
+    opened = records_for(tables, unrecorded(tables, hire_months(reported_hires(feed))))
     return Change(result=opened, appended={ATTENDANCE.name: opened})
 
 
-def merged_attendance(tables: Tables, submissions: DataFrame) -> DataFrame:
-    """All attendance after the submitted days and overtime, with each row's ``merge_action``.
+def merge_attendance(tables: Tables, submissions: DataFrame) -> Change:
+    """Store submitted days and overtime. Shows all attendance, with each row's ``merge_action``.
 
     The last submission of an employee-month wins. It updates every record of that month, in any
     company, or else inserts one.
     """
+    submissions = submissions.withColumnsRenamed(AS_ATTENDANCE)
+    where = in_months_of(submissions, RECORD_PERIOD)
     latest = summarize(
         submissions,
-        [
-            "employee_id AS fk_employee_id",
-            "period_year AS record_year",
-            "period_month AS record_month",
-        ],
+        EMPLOYEE_MONTH,
         "min(request_seq) AS request_seq",
-        "min_by(company_id, request_seq) AS fk_company_id",
+        "min_by(fk_company_id, request_seq) AS fk_company_id",
         *(f"max_by({column}, request_seq) AS {column}" for column in TIME_WORKED),
     )
     submitted = latest.selectExpr(*EMPLOYEE_MONTH, "struct(worked_days, overtime_hours) AS new")
-    stored = lookup(tables[ATTENDANCE.name], submitted, EMPLOYEE_MONTH).selectExpr(
-        *(column for column in ATTENDANCE.columns if column not in TIME_WORKED),
-        *(f"if(new IS NULL, {column}, new.{column}) AS {column}" for column in TIME_WORKED),
-        "if(new IS NULL, 'KEPT', 'UPDATED') AS merge_action",
+
+    def updated(records: DataFrame, *further: str) -> DataFrame:
+        values = [
+            f"if(new IS NULL, {name}, new.{name}) AS {name}" if name in TIME_WORKED else name
+            for name in ATTENDANCE.columns
+        ]
+        return lookup(records, submitted, EMPLOYEE_MONTH).selectExpr(*values, *further)
+
+    stored = updated(tables[ATTENDANCE.name], "if(new IS NULL, 'KEPT', 'UPDATED') AS merge_action")
+    inserted = records_for(tables, unrecorded(tables, latest, where))
+    return Change(
+        result=stored.unionByName(inserted.selectExpr("*", "'INSERTED' AS merge_action")),
+        shows_whole_table=True,
+        edited={ATTENDANCE.name: Edit(updated, [submissions.select(*EMPLOYEE_MONTH)], where)},
+        appended={ATTENDANCE.name: inserted},
     )
-    inserted = records_for_new_months(tables, latest)
-    return stored.unionByName(inserted.selectExpr("*", "'INSERTED' AS merge_action"))
 
 
 def upsert_attendance(tables: Tables, feed: DataFrame) -> Change:
     """Record the days and overtime of payroll requests, whether or not they can be paid."""
     requests = reject(requests_of(feed, "run_payroll"), INVALID_PERIOD=f"NOT {VALID_PERIOD}")
     decisions = settle(reject_unknown_employees(tables, requests), "MERGED")
-    merged = merged_attendance(tables, decisions.accepted)
-    return Change(
-        result=merged,
-        replaced={ATTENDANCE.name: merged.drop("merge_action")},
-        rejects=decisions.rejects,
-    )
+    return replace(merge_attendance(tables, decisions.accepted), rejects=decisions.rejects)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, removal
 from wagemill.functions.money import total
 from wagemill.operators.audit import logs_by_payroll, logs_for
 from wagemill.operators.requests import (
@@ -16,7 +16,7 @@ from wagemill.operators.requests import (
     requests_of,
     settle,
 )
-from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
+from wagemill.relational.keyed import among, lookup, summarize, union_all
 from wagemill.request_types import REQUEST_TYPES, SCOPED_TYPES
 from wagemill.schema import ALLOWANCES, LOGS, PAYROLLS, Tables
 
@@ -58,10 +58,9 @@ def delete_allowances(tables: Tables, feed: DataFrame) -> Change:
     )
     requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
     decisions = settle(requests, "DELETED")
-    ledger = not_among(tables[ALLOWANCES.name], decisions.accepted, [ALLOWANCES.id])
     return Change(
         result=receipts(decisions, ALLOWANCES.id, rows_removed="0", amount_removed="0"),
-        replaced={ALLOWANCES.name: ledger},
+        edited={ALLOWANCES.name: removal(decisions.accepted.select(ALLOWANCES.id))},
         rejects=decisions.rejects,
     )
 
@@ -83,12 +82,10 @@ def delete_payrolls(tables: Tables, feed: DataFrame) -> Change:
     requests = reject(with_targets(requests, name, targets), NOT_FOUND=FINDS_NOTHING)
     decisions = settle(requests, "DELETED")
     deleted = decisions.accepted
+    own_logs = deleted.selectExpr("payroll_id AS fk_payroll_id", "company_id AS fk_company_id")
     return Change(
         result=receipts(decisions, "payroll_id", logs_removed="0", logs_left="NULL"),
-        replaced={
-            PAYROLLS.name: not_among(tables[PAYROLLS.name], deleted, ["payroll_id"]),
-            LOGS.name: not_among(logs, deleted, key).drop(*key),
-        },
+        edited={PAYROLLS.name: removal(deleted.select("payroll_id")), LOGS.name: removal(own_logs)},
         appended={LOGS.name: logs_for(tables, deleted)},
         rejects=decisions.rejects,
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit, combined
 from wagemill.functions.logic import one_of
 from wagemill.functions.money import total
 from wagemill.functions.values import same_names, table_row
@@ -62,11 +63,15 @@ class Cleaning:
     """The survivors and the removed rows of one table. Rows outside ``scope`` all survive.
 
     Only keys and ids are shuffled to find the groups, and each task reduces a hot group first.
+    A caller that has written the ``groups`` down already can pass them.
     """
 
-    def __init__(self, table: Table, rows: DataFrame, scope: str = "true"):
-        self.table = table
-        groups = materialize(_duplicate_groups(table, rows, scope))
+    def __init__(
+        self, table: Table, rows: DataFrame, scope: str = "true", groups: DataFrame | None = None
+    ):
+        if groups is None:
+            groups = materialize(_duplicate_groups(table, rows, scope))
+        self.table, self.groups = table, groups
         marked = lookup_with_nulls(rows, groups, table.business_key)
         if groups.count() > BROADCAST_ROWS:
             # This join shuffles the table, so it is done once and not for every output.
@@ -81,6 +86,15 @@ class Cleaning:
         kept = union_all([self._alone, self._grouped.filter(f"kept_id = {self.table.id}")])
         return kept.selectExpr(*self.table.columns, "coalesce(removed, 0) AS removed")
 
+    @cached_property
+    def change(self) -> Change:
+        """Take all rows of the groups out of their files, and add each group's survivor again."""
+        key = self.table.business_key
+        without_groups = partial(lookup_with_nulls, facts=self.groups, key=key, how="left_anti")
+        kept = self._grouped.filter(f"kept_id = {self.table.id}").select(*self.table.columns)
+        edit = Edit(without_groups, [self._grouped.select(self.table.id)])
+        return Change(edited={self.table.name: edit}, appended={self.table.name: kept})
+
     @cached_property
     def removed(self) -> DataFrame:
         """Each distinct removed row, its group's ``kept_id`` and how many ``copies`` of it go."""
@@ -93,33 +107,35 @@ class Cleaning:
         return self._grouped.selectExpr("*", *named).filter("removed_id <> kept_id")
 
 
-def _clean(tables: Tables, chosen: Iterable[Table], **scopes: str) -> dict[str, Cleaning]:
-    rows = {table: tables[table.name] for table in chosen}
+def _clean(
+    tables: Tables, chosen: Iterable[Table], groups: Tables | None = None, **scopes: str
+) -> dict[str, Cleaning]:
+    rows, groups = {table: tables[table.name] for table in chosen}, groups or {}
     spark = next(iter(rows.values())).sparkSession
     steps = [
-        partial(Cleaning, table, rows[table], scopes.get(table.name, "true")) for table in rows
+        partial(Cleaning, t, rows[t], scopes.get(t.name, "true"), groups.get(t.name)) for t in rows
     ]
     return {cleaning.table.name: cleaning for cleaning in in_parallel(spark, steps)}
 
 
+def _records(tables: Tables, cleanings: Mapping[str, Cleaning], as_of: datetime | None) -> Change:
+    """Set the removed rows apart, and log each removed payroll."""
+    appended = {}
+    if PAYROLLS.name in cleanings:
+        appended[LOGS.name] = removal_logs(tables, cleanings[PAYROLLS.name].removed, as_of)
+    removed = {f"removed_{name}": cleaning.removed for name, cleaning in cleanings.items()}
+    return Change(appended=appended, reports=removed)
+
+
 def _as_change(
     tables: Tables,
     cleanings: Mapping[str, Cleaning],
     result: DataFrame,
     as_of: datetime | None = None,
-    **reports: DataFrame,
+    shows_whole_table: bool = True,
 ) -> Change:
-    """Keep the survivors, set the removed rows apart, and log each removed payroll."""
-    appended = {}
-    if PAYROLLS.name in cleanings:
-        appended[LOGS.name] = removal_logs(tables, cleanings[PAYROLLS.name].removed, as_of)
-    removed = {f"removed_{name}": cleaning.removed for name, cleaning in cleanings.items()}
-    return Change(
-        result=result,
-        replaced={name: cleaning.survivors.drop("removed") for name, cleaning in cleanings.items()},
-        appended=appended,
-        reports={**removed, **reports},
-    )
+    change = combined(_records(tables, cleanings, as_of), *(c.change for c in cleanings.values()))
+    return replace(change, result=result, shows_whole_table=shows_whole_table)
 
 
 def dedupe_table(
@@ -179,28 +195,30 @@ def dedupe_payrolls(tables: Tables, as_of: datetime | None = None) -> Change:
     return _as_change(tables, cleanings, result, as_of)
 
 
-def duplicates_with_children(tables: Tables) -> DataFrame:
+def duplicates_with_children(tables: Tables, groups: Tables | None = None) -> DataFrame:
     """The duplicate companies, definitions and employees that still have children, by table."""
+    groups = groups or _groups_of(tables, PARENT_TABLES)
     restrictions = []
     for table in PARENT_TABLES:
-        rows = tables[table.name]
-        grouped = lookup_with_nulls(
-            rows, _duplicate_groups(table, rows), table.business_key, "inner"
-        )
+        rows, key = tables[table.name], table.business_key
+        grouped = lookup_with_nulls(rows, groups[table.name], key, "inner")
         restrictions.append(children_of(tables, table, grouped.filter(f"kept_id <> {table.id}")))
     return union_all(restrictions)
 
 
-def _duplicate_counts(tables: Tables, blocking: DataFrame) -> DataFrame:
+def _groups_of(tables: Tables, chosen: Iterable[Table]) -> dict[str, DataFrame]:
+    return {table.name: _duplicate_groups(table, tables[table.name]) for table in chosen}
+
+
+def _duplicate_counts(tables: Tables, groups: Tables, blocking: DataFrame) -> DataFrame:
     """Rows, duplicates and blocked duplicates per table, and per kind for the definitions."""
     entities = [*DEFINITION_KINDS, *(name for name in STORED_TABLES if name != DEFINITIONS.name)]
     parts = [label_rows(blocking.sparkSession, "entity", entities)]
     for table in STORED_TABLES.values():
         rows = tables[table.name]
         entity = "kind AS entity" if table is DEFINITIONS else f"'{table.name}' AS entity"
-        groups = summarize(rows, table.business_key, "count(*) AS rows_before")
-        surplus = f"if({_has_key(table)}, rows_before - 1, 0) AS duplicates"
-        parts.append(groups.selectExpr(entity, "rows_before", surplus))
+        parts.append(rows.selectExpr(entity, "1L AS rows_before"))
+        parts.append(groups[table.name].selectExpr(entity, "removed AS duplicates"))
         if table in PARENT_TABLES:
             ids = blocking.filter(f"parent_table = '{table.name}'").selectExpr(
                 f"parent_id AS {table.id}"
@@ -214,19 +232,23 @@ def _duplicate_counts(tables: Tables, blocking: DataFrame) -> DataFrame:
 
 def remove_all_duplicates(tables: Tables, as_of: datetime | None = None) -> Change:
     """Clean every table, or none if any duplicate still has children. Counts rows per entity."""
-    blocking = materialize(duplicates_with_children(tables))
-    counts = _duplicate_counts(tables, blocking)
+    found = _groups_of(tables, STORED_TABLES.values())
+    found[DEFINITIONS.name] = found[DEFINITIONS.name].filter(_KNOWN_KIND)
+    steps = {table.name: partial(materialize, found[table.name]) for table in PARENT_TABLES}
+    parents = dict(zip(steps, in_parallel(tables[COMPANIES.name].sparkSession, steps.values())))
+    blocking = materialize(duplicates_with_children(tables, parents))
     if not blocking.isEmpty():
-        failed = counts.selectExpr(
+        failed = _duplicate_counts(tables, found | parents, blocking).selectExpr(
             "*", "rows_before AS rows_after", f"{CLEANUP_FAILED} AS error_code"
         )
         return Change(result=failed, reports={"blocking_rows": blocking})
 
-    cleanings = _clean(tables, STORED_TABLES.values(), **{DEFINITIONS.name: _KNOWN_KIND})
+    cleanings = _clean(tables, STORED_TABLES.values(), parents)
+    counts = _duplicate_counts(tables, {name: c.groups for name, c in cleanings.items()}, blocking)
     new_logs = f"if(entity = '{LOGS.name}', {cleanings[PAYROLLS.name].removed.count()}, 0)"
     rows_after = f"rows_before - duplicates + {new_logs} AS rows_after"
     result = counts.selectExpr("*", rows_after, "int(NULL) AS error_code")
-    return _as_change(tables, cleanings, result, as_of)
+    return _as_change(tables, cleanings, result, as_of, shows_whole_table=False)
 
 
 def _merged(table: Table, rows: DataFrame, parents: Mapping[str, Cleaning]) -> Cleaning:
@@ -252,4 +274,10 @@ def merge_duplicates(tables: Tables, as_of: datetime | None = None) -> Change:
         cleanings.update({cleaning.table.name: cleaning for cleaning in in_parallel(spark, steps)})
     mapping = "table_name", "removed_id", "kept_id"
     id_map = union_all(cleaning.id_map.selectExpr(*mapping) for cleaning in cleanings.values())
-    return _as_change(tables, cleanings, id_map, as_of, id_map=id_map)
+    change = _records(tables, cleanings, as_of)
+    return replace(
+        change,
+        result=id_map,
+        replaced={name: cleaning.survivors.drop("removed") for name, cleaning in cleanings.items()},
+        reports={**change.reports, "id_map": id_map},
+    )

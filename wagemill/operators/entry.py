@@ -12,7 +12,7 @@ from wagemill.change import Change
 from wagemill.functions.logic import translated
 from wagemill.functions.periods import whole_seconds
 from wagemill.functions.values import stored_as, table_row
-from wagemill.operators.attendance import hire_months, records_for_new_months
+from wagemill.operators.attendance import hire_months, records_for
 from wagemill.operators.audit import logs_for
 from wagemill.operators.links import eligible_parents
 from wagemill.operators.requests import (
@@ -188,7 +188,7 @@ def _store(tables: Tables, added: Mapping[str, Entries], result: DataFrame | Non
     appended = {name: entries.rows() for name, entries in added.items()}
     if EMPLOYEES.name in added:
         hires = added[EMPLOYEES.name].decisions.accepted
-        appended[ATTENDANCE.name] = records_for_new_months(tables, hire_months(hires))
+        appended[ATTENDANCE.name] = records_for(tables, hire_months(hires))
     if PAYROLLS.name in added:
         appended[LOGS.name] = logs_for(tables, added[PAYROLLS.name].decisions.accepted)
     rejects = union_all(entries.decisions.rejects for entries in added.values())

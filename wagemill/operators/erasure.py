@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, removal
 from wagemill.operators.audit import DELETED, logs_for
 from wagemill.operators.deletes import FINDS_NOTHING, receipts, with_targets
 from wagemill.operators.requests import matched_rows, reject, requests_of, settle
-from wagemill.relational.keyed import lookup, not_among, summarize, union_all
+from wagemill.relational.keyed import lookup, summarize, union_all
 from wagemill.schema import (
     ALLOWANCES,
     ATTENDANCE,
@@ -75,16 +75,15 @@ def erase_employees(tables: Tables, feed: DataFrame) -> Change:
         "fk_employee_id", "payroll_id", "payroll_id AS fk_payroll_id"
     )
     payrolls = materialize(payrolls.join(erased, "fk_employee_id"))
-    remaining = {
-        EMPLOYEES.name: not_among(tables[EMPLOYEES.name], erased, ["employee_id"]),
-        LOGS.name: not_among(tables[LOGS.name], payrolls, ["fk_payroll_id"]),
+    removals = {
+        EMPLOYEES.name: removal(erased.select("employee_id")),
+        LOGS.name: removal(payrolls.select("fk_payroll_id")),
+        **{table.name: removal(erased.select("fk_employee_id")) for table in EMPLOYEE_RECORDS},
     }
-    for table in EMPLOYEE_RECORDS:
-        remaining[table.name] = not_among(tables[table.name], erased, ["fk_employee_id"])
     logs = logs_for(tables, payrolls, repr(DELETED), order=["request_seq", "payroll_id"])
     return Change(
         result=receipts(decisions, "employee_id", **dict.fromkeys(ERASED_COUNTS.values(), "0")),
-        replaced=remaining,
+        edited=removals,
         appended={LOGS.name: logs},
         rejects=decisions.rejects,
     )

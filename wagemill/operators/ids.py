@@ -13,13 +13,31 @@ from wagemill.relational.ordered import with_position
 from wagemill.schema import Table, Tables
 from wagemill.session import in_parallel
 
+# A table of the highest id that a table has held, for jobs that go on where they left off.
+ISSUED_IDS = "issued_ids"
+
 
 def next_id(tables: Tables, table: Table) -> int:
-    """One above the highest stored id, or the table's first id while it is empty."""
-    highest = tables[table.name].selectExpr(f"max({table.id})").first()[0]
+    """One above the highest id that is stored or recorded as issued, or else the table's first.
+
+    Only ids above the recorded one are looked for, which lets Parquet skip the history.
+    """
+    ids, recorded = tables[table.name].select(table.id), None
+    if ISSUED_IDS in tables:
+        marks = tables[ISSUED_IDS].filter(f"table_name = '{table.name}'")
+        recorded = marks.selectExpr("max(highest_id)").first()[0]
+    if recorded is not None:
+        ids = ids.filter(f"{table.id} > {recorded}")
+    highest = ids.select(F.coalesce(F.max(table.id), F.lit(recorded))).first()[0]
     return table.first_id if highest is None else highest + 1
 
 
+def issued_ids(tables: Tables, table: Table, new_rows: DataFrame) -> Tables:
+    """What to append so that no id, stored or new, is issued again once its row is removed."""
+    highest = f"greatest(max({table.id}), {next_id(tables, table) - 1}L) AS highest_id"
+    return {ISSUED_IDS: new_rows.selectExpr(f"'{table.name}' AS table_name", highest)}
+
+
 def with_new_ids(
     rows: DataFrame, tables: Tables, table: Table, order: Sequence[str], step: int = 1
 ) -> DataFrame:

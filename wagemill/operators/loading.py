@@ -8,23 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wagemill.change import Change
-from wagemill.functions.logic import all_that_apply, any_of, exprs, first_that_applies
-from wagemill.functions.periods import month_number_of
+from wagemill.functions.logic import all_that_apply, any_of, first_that_applies
 from wagemill.functions.text import empty_as_null
 from wagemill.functions.values import exceeds, table_row
-from wagemill.operators.ledgers import LEDGERS
 from wagemill.operators.links import is_broken, with_parents
 from wagemill.relational.keyed import label_rows, not_among, summarize, union_all
-from wagemill.request_types import REQUESTS
-from wagemill.schema import COMPANIES, GENERATIONS, PERIOD, STORED_TABLES, TEXT, Table, Tables
+from wagemill.schema import COMPANIES, GENERATIONS, STORED_TABLES, TEXT, Table, Tables
 from wagemill.session import in_parallel
 from wagemill.sources.declared import require_columns
+from wagemill.sources.layout import clustered
 from wagemill.sources.scratch import materialize
 from wagemill.sources.text_dump import UNREADABLE_LINE
 
-_MONTH_COLUMNS = (*PERIOD, "record_year", "record_month")
-_OWNER_COLUMNS = ("kind", "fk_company_id", "fk_employee_id", "fk_payroll_id")
-
 
 def quarantine_name(table_name: str) -> str:
     """The report that holds a table's quarantined rows."""
@@ -77,20 +72,9 @@ def quarantine_orphans(tables: Tables) -> Change:
     return Change(replaced=kept, reports=quarantined)
 
 
-def clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows sorted by month, company and employee, so that Parquet statistics serve as an index.
-
-    The id comes last, which lets even the largest tenant be split over many files.
-    """
-    months = [column for column in _MONTH_COLUMNS if column in table.columns]
-    months += [month_number_of(ledger.date_column) for ledger in LEDGERS if ledger.table is table]
-    owners = [column for column in _OWNER_COLUMNS if column in table.columns]
-    return rows.orderBy(*exprs(*months, *owners, table.id))
-
-
 def compact(tables: Tables) -> Change:
-    """Rewrite every table, the stored ones ``clustered``. Counts the stored tables' rows."""
-    rewritten = {name: tables[name] for name in tables if name != REQUESTS.name}
+    """Rewrite every table and the feed, the stored tables ``clustered``. Counts their rows."""
+    rewritten = {name: tables[name] for name in tables}
     for name, table in STORED_TABLES.items():
         rewritten[name] = clustered(table, tables[name])
     counts = union_all(

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 
+from wagemill.functions.logic import any_of
 from wagemill.functions.periods import (
     END_OF_TIME,
     MONTH_NUMBER,
@@ -14,6 +18,8 @@ from wagemill.functions.periods import (
 from wagemill.relational.keyed import first_per_key
 from wagemill.schema import ATTENDANCE, CONTRACTS, PAYROLLS, PERIOD, Tables
 
+LISTED_MONTHS = 240
+
 
 def stored_payrolls(tables: Tables) -> DataFrame:
     """All payrolls, with their links called ``employee_id`` and ``company_id``."""
@@ -67,6 +73,22 @@ def contract_spans(tables: Tables) -> DataFrame:
     )
 
 
+def in_months_of(rows: DataFrame, period: Sequence[str] = PERIOD) -> str:
+    """A condition for the year and month of any of ``rows``, in a form that Parquet scans can use.
+
+    It lists the months of each year, or is simply true if there are too many to list.
+    """
+    year, month = period
+    listed = rows.select(year, month).dropna().distinct().take(LISTED_MONTHS + 1)
+    if len(listed) > LISTED_MONTHS:
+        return "true"
+    years = [
+        f"{year} = {number} AND {month} IN ({', '.join(str(row[1]) for row in months)})"
+        for number, months in groupby(sorted(listed), lambda row: row[0])
+    ]
+    return any_of(years or ["false"])
+
+
 def for_each_month(rows: DataFrame, months: DataFrame, where: str = "true") -> DataFrame:
     """Repeat ``rows`` for each distinct ``month`` number in ``months`` that meets ``where``.
 

@@ -8,21 +8,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit, removal
+from wagemill.functions.logic import any_null
 from wagemill.functions.money import total
-from wagemill.functions.periods import period_of
-from wagemill.functions.values import table_row
+from wagemill.functions.periods import VALID_PERIOD, period_of
+from wagemill.functions.values import same_names, table_row
 from wagemill.operators import audit, reports
-from wagemill.operators.attendance import merged_attendance
-from wagemill.operators.entry import stored_values, unique_keys
+from wagemill.operators.attendance import merge_attendance
+from wagemill.operators.entry import stored_values
 from wagemill.operators.gross_to_net import price_months, price_requests
-from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, LEDGERS, postings
-from wagemill.operators.months import attendance_months, counted_payrolls, stored_payrolls
-from wagemill.operators.requests import Decisions, reject_taken, requests_of, settle
+from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, LEDGERS, Ledger, postings
+from wagemill.operators.months import (
+    attendance_months,
+    counted_payrolls,
+    in_months_of,
+    stored_payrolls,
+)
+from wagemill.operators.requests import (
+    Decisions,
+    deliveries_of,
+    reject,
+    reject_taken,
+    requests_of,
+    settle,
+)
 from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.schema import (
     ALLOWANCES,
-    ATTENDANCE,
     DEDUCTIONS,
     FIGURES,
     LOGS,
@@ -47,11 +59,20 @@ def _priced(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def vet_runs(tables: Tables, feed: DataFrame) -> Decisions:
     """Price every payroll request. An employee-month and a payroll id can each be paid once."""
-    requests = _priced(tables, requests_of(feed, "run_payroll"))
-    for outcome, (key,) in unique_keys(PAYROLLS).items():
-        wanted = {column: PAID_PAYROLL[column] for column in key}
-        requests = reject_taken(materialize(requests), outcome, tables[PAYROLLS.name], wanted)
-    return settle(requests, PAID)
+    priced, in_periods = in_parallel(
+        feed.sparkSession,
+        [
+            lambda: materialize(_priced(tables, requests_of(feed, "run_payroll"))),
+            lambda: in_months_of(deliveries_of(feed, "run_payroll").filter(VALID_PERIOD)),
+        ],
+    )
+    # A request whose figures do not fit still takes its turn in the duplicate checks.
+    requests = priced.selectExpr("* EXCEPT (outcome)", "nullif(outcome, 'TOO_LARGE') AS outcome")
+    stored = tables[PAYROLLS.name]
+    month = {column: PAID_PAYROLL[column] for column in PAYROLLS.business_key}
+    requests = reject_taken(requests, "DUPLICATE_PERIOD", stored.filter(in_periods), month)
+    requests = reject_taken(materialize(requests), "DUPLICATE_ID", stored, same_names(PAYROLLS.id))
+    return settle(reject(requests, TOO_LARGE=any_null(*FIGURES)), PAID)
 
 
 def _store(tables: Tables, paid: DataFrame, actions: Sequence[str] = (audit.INSERTED,)) -> Change:
@@ -61,15 +82,16 @@ def _store(tables: Tables, paid: DataFrame, actions: Sequence[str] = (audit.INSE
     attendance, allowances, deductions, logs = in_parallel(
         paid.sparkSession,
         [
-            partial(merged_attendance, tables, paid),
+            partial(merge_attendance, tables, paid),
             partial(postings, tables, paid, ALLOWANCE_LEDGER),
             partial(postings, tables, paid, DEDUCTION_LEDGER),
             partial(audit.logs_for, tables, changes, "action", ["request_seq", "place"]),
         ],
     )
     return Change(
-        replaced={ATTENDANCE.name: attendance.drop("merge_action")},
+        edited=attendance.edited,
         appended={
+            **attendance.appended,
             ALLOWANCES.name: allowances,
             DEDUCTIONS.name: deductions,
             PAYROLLS.name: paid.selectExpr(*table_row(PAYROLLS, PAID_PAYROLL)),
@@ -136,13 +158,15 @@ def _latest_reruns(tables: Tables, feed: DataFrame) -> DataFrame:
     return latest.select("request.*")
 
 
-def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[Tables, DataFrame]:
-    """The tables without what the reruns replace, and how much that is for each payroll."""
+def _without_items(ledger: Ledger, items: DataFrame, entries: DataFrame) -> DataFrame:
+    dated = entries.selectExpr("*", *period_of(ledger.date_column))
+    return not_among(dated, items, items.columns).drop(*PERIOD)
+
+
+def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[dict[str, Edit], DataFrame]:
+    """The removal of what the reruns replace, and how much that is for each payroll."""
     owners = reruns.selectExpr("payroll_id AS fk_payroll_id")
-    kept = {
-        PAYROLLS.name: not_among(tables[PAYROLLS.name], reruns, ["payroll_id"]),
-        LOGS.name: not_among(tables[LOGS.name], owners, ["fk_payroll_id"]),
-    }
+    edits = {PAYROLLS.name: removal(reruns.select("payroll_id")), LOGS.name: removal(owners)}
     logs = among(tables[LOGS.name], owners, ["fk_payroll_id"])
     purged = [logs.selectExpr("fk_payroll_id AS payroll_id", "1L AS logs")]
     for ledger in LEDGERS:
@@ -155,25 +179,26 @@ def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[Tables, DataFra
             f"{types} AS {ledger.type_column}",
         )
         entries = tables[ledger.table.name].selectExpr("*", *period_of(ledger.date_column))
-        kept[ledger.table.name] = not_among(entries, items, key).drop(*PERIOD)
+        dates = among(entries, items, key).select("fk_employee_id", ledger.date_column)
+        edits[ledger.table.name] = Edit(partial(_without_items, ledger, items.select(*key)), [dates])
         counts = summarize(among(entries, items, key), key, "count(*) AS items")
         purged.append(lookup(items, counts, key, "inner").select("payroll_id", "items"))
     tallies = "sum(logs) AS logs", "sum(items) AS items"
-    return kept, summarize(union_all(purged), ["payroll_id"], *tallies)
+    return edits, summarize(union_all(purged), ["payroll_id"], *tallies)
 
 
 def rerun_payrolls(tables: Tables, feed: DataFrame) -> Change:
     """Pay stored payrolls again: purge each with its logs and pay items, then store the new one."""
     decisions = settle(_priced(tables, _latest_reruns(tables, feed)), "REPLACED")
-    kept, purged = _purge_for_rerun(tables, decisions.accepted)
+    purges, purged = _purge_for_rerun(tables, decisions.accepted)
     result = decisions.rows.join(purged, "payroll_id", "left").selectExpr(
         *("payroll_id", "request_seq", "outcome", "old_net_salary", *FIGURES),
         "coalesce(logs, 0) AS logs_purged",
         "coalesce(items, 0) AS items_purged",
     )
     change = _store(tables, decisions.accepted, actions=(audit.DELETED, audit.INSERTED))
-    replaced = {**change.replaced, **kept}
-    return replace(change, result=result, replaced=replaced, rejects=decisions.rejects)
+    edited = {**change.edited, **purges}
+    return replace(change, result=result, edited=edited, rejects=decisions.rejects)
 
 
 def backfill(tables: Tables) -> Change:

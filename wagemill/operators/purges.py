@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.change import Change
+from wagemill.change import Change, removal
 from wagemill.operators.audit import DELETED, logs_by_payroll, logs_for, removal_logs
 from wagemill.operators.links import children_of
 from wagemill.operators.months import stored_payrolls
@@ -17,7 +17,6 @@ from wagemill.relational.keyed import (
     Ids,
     among,
     first_per_key,
-    not_among,
     summarize,
     with_ids,
     with_marker,
@@ -38,7 +37,7 @@ def purge_payrolls(tables: Tables, feed: DataFrame) -> Change:
     effects = "requested_at AS purged_at", "coalesce(logs, 0) + 1 AS logs_after"
     return Change(
         result=purged.join(log_counts, "payroll_id", "left").selectExpr(*stored.columns, *effects),
-        replaced={PAYROLLS.name: not_among(tables[PAYROLLS.name], purged, ["payroll_id"])},
+        edited={PAYROLLS.name: removal(purged.select("payroll_id"))},
         appended={LOGS.name: logs_for(tables, purged, repr(DELETED))},
     )
 
@@ -75,6 +74,6 @@ def purge_rows(
     outcomes = materialize(_purge_outcomes(tables, table, named))
     return Change(
         result=outcomes.withColumnRenamed(table.id, "row_id"),
-        replaced={table_name: not_among(rows, outcomes.filter("outcome = 'PURGED'"), [table.id])},
+        edited={table_name: removal(outcomes.filter("outcome = 'PURGED'").select(table.id))},
         appended={LOGS.name: removal_logs(tables, named, as_of)} if table is PAYROLLS else {},
     )

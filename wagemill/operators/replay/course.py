@@ -3,7 +3,8 @@
 Contracts depend on employees, and payrolls on both. One thing points back: an erasure is blocked
 while the employee has a record under another company. So the blocked erasures are guessed,
 everything is traced, and the guess is corrected until it agrees with what follows from it. All
-that precedes the earliest wrong guess is right, so each correction fixes at least that one.
+that precedes the earliest wrong guess is right, so each correction fixes at least that one in
+every circle of employees. Only the circles with a wrong guess are traced again.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame
 from wagemill.operators.entry import stored_values, unique_keys
 from wagemill.operators.erasure import ERASURE
 from wagemill.operators.pay_run import PAID
+from wagemill.operators.replay.circles import Circles, circles_of
 from wagemill.operators.replay.lives import History, stored_lives, trace
 from wagemill.operators.replay.payrolls import trace_payrolls
 from wagemill.operators.replay.pricing import Terms, price_at_their_turn
 from wagemill.operators.requests import AFTER_FEED, HEADER, is_type, reject, standing
 from wagemill.operators.updates import JOB_CHANGE, SALARY_CHANGE
-from wagemill.relational.keyed import among, summarize, union_all
+from wagemill.relational.keyed import among, not_among, summarize, union_all
 from wagemill.relational.timeline import as_of
 from wagemill.request_types import REQUEST_TYPES
 from wagemill.schema import (
@@ -28,6 +30,7 @@ from wagemill.schema import (
     ATTENDANCE,
     DEDUCTIONS,
     EMPLOYEE_RECORDS,
+    EMPLOYEES,
     PAYROLLS,
     Tables,
 )
@@ -156,15 +159,54 @@ def _meeting_foreign_records(asked: DataFrame, lives: list[DataFrame]) -> DataFr
     return materialize(counted.filter("records > coalesce(own, 0)").selectExpr(*asked.columns))
 
 
+def _wrong_guesses(course: Course, blocked: DataFrame) -> DataFrame:
+    found = course.about_staff.filter(f"{is_type(ERASURE)} AND NOT outcome <=> 'NOT_FOUND'")
+    marked = blocked.selectExpr("request_seq", "'BLOCKED' AS follows")
+    return found.join(marked, "request_seq", "left").filter("NOT outcome <=> follows")
+
+
+def _owners(circles: Circles, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The employees of the circles, under the name that ``rows`` have for them, and that name."""
+    column = _OWNER[0] if _OWNER[0] in rows.columns else "employee_id"
+    return circles.employees.selectExpr(f"employee_id AS {column}"), [column]
+
+
+def _with_retraced(course: Course, part: Course, circles: Circles) -> Course:
+    """``course`` with everything about the ``circles`` taken from ``part`` instead."""
+
+    def requests(old: DataFrame, new: DataFrame) -> DataFrame:
+        return not_among(old, circles.requests, ["request_seq"]).unionByName(new)
+
+    def history(old: History, new: History) -> History:
+        others = not_among(old.lives, *_owners(circles, old.lives))
+        return History(requests(old.adds, new.adds), others.unionByName(new.lives))
+
+    return Course(
+        history(course.employees, part.employees),
+        history(course.contracts, part.contracts),
+        history(course.payrolls, part.payrolls),
+        requests(course.about_staff, part.about_staff),
+        requests(course.raises, part.raises),
+    )
+
+
 def settled_course(tables: Tables, known: Tables, requests: DataFrame, busiest: int) -> Course:
     """The one course that is consistent. ``known`` holds the histories of definitions and rules."""
-    suspects = blocked = _guess_blocked(tables, requests)
-    while True:
-        course = _course_if(blocked, tables, known, requests, busiest)
-        if suspects.isEmpty():
-            return course
-        blocked = _really_blocked(suspects, tables, requests, course)
-        found = course.about_staff.filter(f"{is_type(ERASURE)} AND NOT outcome <=> 'NOT_FOUND'")
-        marked = blocked.selectExpr("request_seq", "'BLOCKED' AS follows")
-        if found.join(marked, "request_seq", "left").filter("NOT outcome <=> follows").isEmpty():
-            return course
+    suspects = _guess_blocked(tables, requests)
+    course = part = _course_if(suspects, tables, known, requests, busiest)
+    circles = None
+    while not suspects.isEmpty():
+        blocked = _really_blocked(suspects, tables, requests, part)
+        wrong = _wrong_guesses(part, blocked)
+        if wrong.isEmpty():
+            break
+        circles = (circles or circles_of(tables, requests)).around(wrong)
+        stored = {table.name: tables[table.name] for table in (EMPLOYEES, *EMPLOYEE_RECORDS)}
+        tables = {
+            name: materialize(among(rows, *_owners(circles, rows))) for name, rows in stored.items()
+        }
+        suspects = materialize(among(suspects, circles.requests, ["request_seq"]))
+        theirs = materialize(among(requests, circles.requests, ["request_seq"]))
+        part = _course_if(blocked, tables, known, theirs, busiest)
+        course = _with_retraced(course, part, circles)
+    return course

@@ -31,7 +31,8 @@ class History:
 def busiest_key(requests: DataFrame, *keys: str) -> int:
     """A bound on the requests and lives that share one value of any of the ``keys``.
 
-    Measuring it once spares every later step its own search for hot groups.
+    Measuring it once spares every later step its own search for hot groups. Nulls do not count,
+    as no step gathers the rows with a null key.
     """
     values = ", ".join(f"'{key}=' || {key}" for key in keys)
     named = requests.selectExpr(f"explode(array_compact(array({values}))) AS value")

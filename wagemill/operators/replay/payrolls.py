@@ -7,13 +7,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit, combined
 from wagemill.operators import audit
 from wagemill.operators.entry import stored_values, well_formed
+from wagemill.operators.ids import issued_ids
 from wagemill.operators.replay.lives import IS_ALIVE, History, busiest_key, trace
 from wagemill.operators.requests import BEFORE_FEED, Decisions, is_type, reject, settle
 from wagemill.operators.updates import AMENDABLE, AMENDMENT, amended
-from wagemill.relational.keyed import among, lookup, summarize, union_all
+from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.relational.timeline import as_of
 from wagemill.schema import LOGS, PAYROLLS, Tables
 from wagemill.sources.scratch import materialize
@@ -60,10 +61,10 @@ def _not_wiped(logs: DataFrame, wipes: Sequence[DataFrame]) -> DataFrame:
     return logs.selectExpr(*LOGS.columns)
 
 
-def _logs_at_the_end(
+def _log_changes(
     tables: Tables, lives: DataFrame, applied: DataFrame, erasures: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
-    """The stored logs that remain, and the new ones that do.
+) -> Change:
+    """The removal of the stored logs that are wiped, and the new logs that are not.
 
     Every applied request writes a log. A delete first wipes its company's logs of the payroll. An
     erasure wipes all logs of the employee's payrolls, and writes one for each of them.
@@ -80,10 +81,15 @@ def _logs_at_the_end(
         events = events.union(erased.selectExpr(*event, "fk_company_id", repr(audit.DELETED)))
         wipes.append(erased.selectExpr(of_payroll, "request_seq"))
 
-    stored = tables[LOGS.name].selectExpr("*", f"{BEFORE_FEED} AS request_seq")
+    def remaining(stored: DataFrame) -> DataFrame:
+        return _not_wiped(stored.selectExpr("*", f"{BEFORE_FEED} AS request_seq"), wipes)
+
     in_turn = "request_seq", "payroll_id"
     written = audit.logs_for(tables, events, "action", order=in_turn, keep=["request_seq"])
-    return _not_wiped(stored, wipes), _not_wiped(written, wipes)
+    return Change(
+        edited={LOGS.name: Edit(remaining, [union_all(wipes).select("fk_payroll_id")])},
+        appended={LOGS.name: _not_wiped(written, wipes), **issued_ids(tables, LOGS, written)},
+    )
 
 
 def payroll_changes(
@@ -91,13 +97,20 @@ def payroll_changes(
 ) -> Change:
     """The payrolls and logs at the end. ``erasures`` are the requests that erased an employee."""
     amendments = decisions.accepted.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
-    payrolls = amended(history.lives.filter(IS_ALIVE), amendments).drop("amendments")
-    kept_logs, new_logs = _logs_at_the_end(tables, history.lives, decisions.accepted, erasures)
-    return Change(
-        replaced={PAYROLLS.name: payrolls, LOGS.name: kept_logs},
-        appended={LOGS.name: new_logs},
+    begun_or_ended = materialize(history.lives.filter(f"since > {BEFORE_FEED} OR NOT {IS_ALIVE}"))
+    ended = begun_or_ended.filter(f"since = {BEFORE_FEED}")
+
+    def remaining(stored: DataFrame) -> DataFrame:
+        return amended(not_among(stored, ended, ["payroll_id"]), amendments).drop("amendments")
+
+    added = amended(begun_or_ended.filter(IS_ALIVE), amendments).drop("amendments")
+    touched = union_all(rows.select("payroll_id") for rows in (ended, amendments))
+    change = Change(
+        edited={PAYROLLS.name: Edit(remaining, [touched])},
+        appended={PAYROLLS.name: added},
         rejects=decisions.rejects.drop("life"),
     )
+    return combined(change, _log_changes(tables, begun_or_ended, decisions.accepted, erasures))
 
 
 def replay_payroll_changes(tables: Tables, feed: DataFrame) -> Change:

@@ -1,4 +1,4 @@
-"""Attendance and ledger rows in a replay. Their ids are generated, so none is ever reused.
+"""Attendance and ledger rows in a replay. No id is ever reused, not even by a later instalment.
 
 Each function returns the table's change, with the vetted requests against it as the result.
 ``paid`` are the applied payroll requests, which carry the life of their ``employer``.
@@ -6,14 +6,17 @@ Each function returns the table's change, with the vetted requests against it as
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit, removal
 from wagemill.functions.periods import period_of
 from wagemill.functions.values import same_names
-from wagemill.operators.attendance import EMPLOYEE_MONTH, TIME_WORKED
-from wagemill.operators.ids import generated_rows
+from wagemill.operators.attendance import AS_ATTENDANCE, EMPLOYEE_MONTH, TIME_WORKED
+from wagemill.operators.ids import generated_rows, issued_ids
 from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, Ledger, postings
 from wagemill.operators.replay.lives import IS_ALIVE, added_lives, stored_lives
 from wagemill.operators.requests import is_type, matched_rows, reject, settle, standing
@@ -27,16 +30,9 @@ from wagemill.relational.keyed import (
     summarize,
 )
 from wagemill.request_types import REQUEST_TYPES
-from wagemill.schema import ALLOWANCES, ATTENDANCE, DEDUCTIONS, PERIOD, Tables
+from wagemill.schema import ALLOWANCES, ATTENDANCE, DEDUCTIONS, PERIOD, Table, Tables
 from wagemill.sources.scratch import materialize
 
-_AS_ATTENDANCE = {
-    "employee_id": "fk_employee_id",
-    "company_id": "fk_company_id",
-    "period_year": "record_year",
-    "period_month": "record_month",
-}
-
 
 def _reject_unless_alive(requests: DataFrame, name: str, lives: DataFrame) -> DataFrame:
     """The requests of one type, rejected unless the row that they name exists at their turn."""
@@ -47,21 +43,44 @@ def _reject_unless_alive(requests: DataFrame, name: str, lives: DataFrame) -> Da
     return reject(lookup(requests, named, call.match), NOT_FOUND=is_absent).drop("since", "until")
 
 
-def _attendance_lives(
+def _opened_attendance(
     tables: Tables, hires: DataFrame, paid: DataFrame, erasures: DataFrame, busiest: int
 ) -> DataFrame:
-    """The stored records, and one for each hire or run that finds its month without any."""
+    """The life of a record for each hire, and for each run that finds its month without any."""
     call = "employee_id", "company_id", "request_seq AS since"
-    hire_months = hires.selectExpr(*call, *period_of("requested_at"))
-    calls = hire_months.union(paid.selectExpr(*call, *PERIOD)).withColumnsRenamed(_AS_ATTENDANCE)
-    calls = added_lives(calls, erasures, busiest=busiest)
+    hire_months = hires.selectExpr(*call, *period_of("requested_at"), "true AS is_hire")
+    calls = hire_months.union(paid.selectExpr(*call, *PERIOD, "false"))
+    calls = added_lives(calls.withColumnsRenamed(AS_ATTENDANCE), erasures, busiest=busiest)
     # Records end only by erasure, so a call meets exactly those that share its next erasure.
     key = *EMPLOYEE_MONTH, "until"
-    firsts = materialize(first_per_key(calls, key, "since", "fk_company_id"))
-    stored = stored_lives(tables[ATTENDANCE.name], erasures)
-    opening = not_among(firsts, among(stored, firsts, key), key)
+    firsts = materialize(first_per_key(calls, key, "since", "fk_company_id", "is_hire"))
+    recorded = among(stored_lives(tables[ATTENDANCE.name], erasures), firsts, key)
+    opening = firsts.filter("is_hire").union(not_among(firsts.filter("NOT is_hire"), recorded, key))
     values, life = same_names(*opening.columns), ("since", "until")
-    return stored.unionByName(generated_rows(opening, tables, ATTENDANCE, values, life, keep=life))
+    return generated_rows(opening, tables, ATTENDANCE, values, life, keep=life)
+
+
+def _record_changes(
+    tables: Tables,
+    table: Table,
+    new_lives: DataFrame,
+    erasures: DataFrame,
+    at_the_end: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    keys: Sequence[DataFrame] = (),
+) -> Change:
+    """Keep the rows, stored and new, that are not erased, as they are ``at_the_end``.
+
+    That may change only rows with one of the ``keys``.
+    """
+
+    def final(lives: DataFrame) -> DataFrame:
+        return at_the_end(lives.filter(IS_ALIVE)).selectExpr(*table.columns)
+
+    touched = [erasures.select("fk_employee_id"), *keys]
+    return Change(
+        edited={table.name: Edit(lambda stored: final(stored_lives(stored, erasures)), touched)},
+        appended={table.name: final(new_lives), **issued_ids(tables, table, new_lives)},
+    )
 
 
 def replay_attendance(
@@ -73,44 +92,48 @@ def replay_attendance(
     busiest: int,
 ) -> Change:
     """A record ends with the values of the last run of its month or correction of its id."""
-    lives = _attendance_lives(tables, hires, paid, erasures, busiest)
+    opened = _opened_attendance(tables, hires, paid, erasures, busiest)
+    lives = stored_lives(tables[ATTENDANCE.name], erasures).unionByName(opened)
     corrections = settle(_reject_unless_alive(requests, CORRECTION, lives), "APPLIED")
 
-    runs = paid.filter(f"employer.{IS_ALIVE}").withColumnsRenamed(_AS_ATTENDANCE)
+    runs = paid.filter(f"employer.{IS_ALIVE}").withColumnsRenamed(AS_ATTENDANCE)
     last_runs = last_per_key(runs, EMPLOYEE_MONTH, "request_seq", *TIME_WORKED)
     last_runs = last_runs.selectExpr(
         *EMPLOYEE_MONTH, "struct(request_seq, worked_days, overtime_hours) AS run"
     )
-    submitted = {name: F.expr(f"if(run IS NULL, {name}, run.{name})") for name in TIME_WORKED}
-    records = lookup(lives.filter(IS_ALIVE), last_runs, EMPLOYEE_MONTH).withColumns(submitted)
-    last_written = "coalesce(run.request_seq, since)"
-    records = overwritten(records, corrections.accepted, CORRECTION, after=last_written)
-    return Change(corrections.rows, replaced={ATTENDANCE.name: records.drop("applied_seq")})
 
+    def last_written(records: DataFrame) -> DataFrame:
+        submitted = {name: F.expr(f"if(run IS NULL, {name}, run.{name})") for name in TIME_WORKED}
+        records = lookup(records, last_runs, EMPLOYEE_MONTH).withColumns(submitted)
+        after = "coalesce(run.request_seq, since)"
+        return overwritten(records, corrections.accepted, CORRECTION, after)
 
-def _ledger_lives(
-    tables: Tables, paid: DataFrame, erasures: DataFrame, ledger: Ledger
-) -> DataFrame:
+    keys = runs.select(*EMPLOYEE_MONTH), corrections.accepted.select(ATTENDANCE.id)
+    change = _record_changes(tables, ATTENDANCE, opened, erasures, last_written, keys)
+    return replace(change, result=corrections.rows)
+
+
+def _posted_lives(tables: Tables, paid: DataFrame, ledger: Ledger) -> DataFrame:
     posted = postings(tables, paid, ledger, keep=["request_seq"])
     posted = posted.join(paid.selectExpr("request_seq", "employer.until"), "request_seq")
-    stored = stored_lives(tables[ledger.table.name], erasures)
-    return stored.unionByName(posted.withColumnRenamed("request_seq", "since"))
+    return posted.withColumnRenamed("request_seq", "since")
 
 
 def replay_allowances(
     tables: Tables, paid: DataFrame, requests: DataFrame, erasures: DataFrame
 ) -> Change:
     """An allowance ends with its employee, or with the first request that deletes it."""
-    lives = _ledger_lives(tables, paid, erasures, ALLOWANCE_LEDGER)
+    posted, key = _posted_lives(tables, paid, ALLOWANCE_LEDGER), [ALLOWANCES.id]
+    lives = stored_lives(tables[ALLOWANCES.name], erasures).unionByName(posted)
     deletions = materialize(_reject_unless_alive(requests, "delete_allowance", lives))
-    firsts = summarize(standing(deletions), [ALLOWANCES.id], "min(request_seq) AS first_seq")
-    deletions = lookup(deletions, firsts, [ALLOWANCES.id])
-    deletions = reject(deletions, NOT_FOUND="first_seq < request_seq")
-    remaining = not_among(lives.filter(IS_ALIVE), firsts, [ALLOWANCES.id])
-    return Change(deletions, replaced={ALLOWANCES.name: remaining.selectExpr(*ALLOWANCES.columns)})
+    firsts = summarize(standing(deletions), key, "min(request_seq) AS first_seq")
+    deleted = removal(firsts.select(key))
+    change = _record_changes(tables, ALLOWANCES, posted, erasures, deleted.apply, deleted.keys)
+    vetted = reject(lookup(deletions, firsts, key), NOT_FOUND="first_seq < request_seq")
+    return replace(change, result=vetted)
 
 
 def replay_deductions(tables: Tables, paid: DataFrame, erasures: DataFrame) -> Change:
     """A deduction ends only with its employee."""
-    remaining = _ledger_lives(tables, paid, erasures, DEDUCTION_LEDGER).filter(IS_ALIVE)
-    return Change(replaced={DEDUCTIONS.name: remaining.selectExpr(*DEDUCTIONS.columns)})
+    posted = _posted_lives(tables, paid, DEDUCTION_LEDGER)
+    return _record_changes(tables, DEDUCTIONS, posted, erasures)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, removal
 from wagemill.functions.logic import exprs
 from wagemill.functions.money import STORED_AMOUNT, total
 from wagemill.functions.periods import period_of
@@ -14,18 +14,27 @@ from wagemill.operators.months import (
     counted_attendance,
     counted_payrolls,
     for_each_month,
+    in_months_of,
     paid_months,
     stored_payrolls,
 )
 from wagemill.operators.requests import deliveries_of
 from wagemill.operators.salaries import staff
 from wagemill.operators.updates import AMENDMENT, amended, vet_updates
-from wagemill.relational.keyed import first_per_key, not_among, summarize, with_marker
+from wagemill.relational.keyed import (
+    among,
+    first_per_key,
+    not_among,
+    summarize,
+    union_all,
+    with_marker,
+)
 from wagemill.schema import DEDUCTIONS, FIGURES, PAYROLLS, PERIOD, TOTALS, Tables
 from wagemill.sources.scratch import materialize
 
 ROLLUP_TABLE = "payroll_rollup"
 MONTHLY_TOTALS_TABLE = "monthly_totals"
+MONTHLY_IDS_TABLE = "monthly_payroll_ids"
 TENANT_MONTH = ("company_id", *PERIOD)
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -48,38 +57,65 @@ def payroll_rollup(tables: Tables) -> DataFrame:
     return totals.selectExpr("company_id", "grain", *PERIOD, "payrolls", "employees", *TOTALS)
 
 
-def monthly_totals(tables: Tables) -> DataFrame:
-    """The number of payrolls and their summed figures per company and month."""
-    return summarize(
-        stored_payrolls(tables), TENANT_MONTH, "count(*) AS payrolls", *_figure_totals()
-    )
+def _summed_months(payrolls: DataFrame, counts: str = "true", *further: str) -> DataFrame:
+    ids = [f"{end}(if({counts}, payroll_id, NULL)) AS {end}_id" for end in ("min", "max")]
+    measures = f"count_if({counts}) AS payrolls", *_figure_totals(counts), *ids, *further
+    return materialize(summarize(payrolls, TENANT_MONTH, *measures))
+
+
+def _as_tables(months: DataFrame) -> Tables:
+    return {
+        MONTHLY_TOTALS_TABLE: months.drop("min_id", "max_id"),
+        MONTHLY_IDS_TABLE: months.select(*TENANT_MONTH, "min_id", "max_id"),
+    }
+
+
+def monthly_totals(tables: Tables) -> Change:
+    """Store the number of payrolls, their summed figures and their ids' range per tenant-month."""
+    return Change(replaced=_as_tables(_summed_months(stored_payrolls(tables))))
+
+
+def _months_to_refresh(tables: Tables, amendments: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The tenant-months of the payrolls that are named, and those that one now gone may be from."""
+    payrolls, requests = stored_payrolls(tables), union_all([amendments, deletions])
+    named = materialize(among(payrolls, requests, ["payroll_id"]).select("payroll_id", *TENANT_MONTH))
+    gone = not_among(deletions, named, ["payroll_id"])
+    suspects = gone.join(tables[MONTHLY_IDS_TABLE], "company_id")
+    months = named, suspects.filter("payroll_id BETWEEN min_id AND max_id")
+    return materialize(union_all(rows.select(*TENANT_MONTH) for rows in months).distinct())
 
 
 def refresh_monthly_totals(tables: Tables, feed: DataFrame) -> Change:
     """Merge the feed's amendments and deletions into the stored monthly totals.
 
-    A touched month is summed afresh and not adjusted by differences, so repeating a refresh
-    changes nothing more. Gives the touched months; those left empty are dropped from the table.
+    It makes no difference whether they have been applied to the payrolls yet. A touched month is
+    summed afresh and no other is, so repeating a refresh changes nothing more. Gives the touched
+    months; those left empty are dropped from the table.
     """
-    payrolls = amended(tables[PAYROLLS.name], vet_updates(tables, feed, AMENDMENT).accepted)
+    amendments = vet_updates(tables, feed, AMENDMENT).accepted
     deletions = deliveries_of(feed, "delete_payroll").select("payroll_id", "company_id").distinct()
-    months = summarize(
-        with_marker(stored_payrolls({PAYROLLS.name: payrolls}), deletions, "deleted"),
-        TENANT_MONTH,
-        "count_if(deleted IS NULL) AS payrolls",
-        *_figure_totals("deleted IS NULL"),
-        "any(deleted OR amendments > 0) AS is_touched",
+    months = _months_to_refresh(tables, amendments, deletions)
+    of_months = months.withColumnRenamed("company_id", "fk_company_id")
+    stored = among(tables[PAYROLLS.name].filter(in_months_of(months)), of_months, of_months.columns)
+    payrolls = stored_payrolls({PAYROLLS.name: amended(stored, amendments)})
+    payrolls = with_marker(payrolls, deletions, "deleted")
+    summed = _summed_months(
+        union_all([payrolls, months]),
+        "payroll_id IS NOT NULL AND deleted IS NULL",
+        "any(deleted OR amendments > 0) AS is_named",
     )
-    touched = materialize(months.filter("is_touched").drop("is_touched"))
 
-    stored = tables[MONTHLY_TOTALS_TABLE]
-    merged = not_among(stored, touched, TENANT_MONTH).unionByName(touched.filter("payrolls > 0"))
-    before = stored.selectExpr(*TENANT_MONTH, "net_total AS net_before")
+    before = tables[MONTHLY_TOTALS_TABLE].selectExpr(
+        *TENANT_MONTH, "payrolls AS payrolls_before", "net_total AS net_before"
+    )
     net_change = "CAST(net_total - coalesce(net_before, 0) AS decimal(25,2)) AS net_change"
-    result = touched.join(before, list(TENANT_MONTH), "left").selectExpr(
-        *touched.columns, net_change
+    result = (
+        summed.join(before, list(TENANT_MONTH), "left")
+        .filter("is_named OR payrolls <> payrolls_before OR net_total <> net_before")
+        .selectExpr(*TENANT_MONTH, "payrolls", *TOTALS, net_change)
     )
-    return Change(result=result, replaced={MONTHLY_TOTALS_TABLE: merged})
+    fresh = _as_tables(summed.filter("payrolls > 0").drop("is_named"))
+    return Change(result=result, edited=dict.fromkeys(fresh, removal(months)), appended=fresh)
 
 
 def department_costs(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit
 from wagemill.functions.values import same_names, table_row
 from wagemill.operators.attendance import TIME_WORKED
 from wagemill.operators.audit import logs_for
@@ -78,12 +78,26 @@ def overwritten(
     )
 
 
+def named_keys(accepted: DataFrame, name: str) -> DataFrame:
+    """The keys of the rows that updates or deletes name, under the table's column names."""
+    call = REQUEST_TYPES[name]
+    return accepted.selectExpr(*(f"{key} AS {call.target(key).name}" for key in call.match))
+
+
+def overwriting(accepted: DataFrame, name: str) -> dict[str, Edit]:
+    """The edit that the accepted updates of one type make to their table."""
+    keys = [named_keys(accepted, name)]
+    edit = Edit(lambda rows: overwritten(rows, accepted, name).drop("applied_seq"), keys)
+    return {REQUEST_TYPES[name].table.name: edit}
+
+
 def _apply(tables: Tables, decisions: Decisions, name: str, *shown: str) -> Change:
     table = REQUEST_TYPES[name].table
     rows = overwritten(tables[table.name], decisions.accepted, name)
     return Change(
         result=rows.selectExpr(table.id, *shown, "applied_seq"),
-        replaced={table.name: rows.drop("applied_seq")},
+        shows_whole_table=True,
+        edited=overwriting(decisions.accepted, name),
         rejects=decisions.rejects,
     )
 
@@ -116,9 +130,9 @@ def promote_and_raise(tables: Tables, feed: DataFrame) -> Change:
         ],
     )
     change = Change(
-        replaced={
-            **_apply(tables, moves, JOB_CHANGE).replaced,
-            **_apply(tables, raises, SALARY_CHANGE).replaced,
+        edited={
+            **overwriting(moves.accepted, JOB_CHANGE),
+            **overwriting(raises.accepted, SALARY_CHANGE),
         },
         rejects=union_all([moves.rejects, raises.rejects]),
     )
@@ -161,9 +175,12 @@ def amend_payrolls(tables: Tables, feed: DataFrame) -> Change:
     # Any tenant's request is accepted, but the log belongs to the payroll's own company.
     owners = tables[PAYROLLS.name].selectExpr("payroll_id", "fk_company_id AS company_id")
     logged = decisions.accepted.drop("company_id").join(owners, "payroll_id")
+    keys = [decisions.accepted.select("payroll_id")]
+    edit = Edit(lambda rows: amended(rows, decisions.accepted).drop("amendments"), keys)
     return Change(
         result=payrolls.selectExpr("payroll_id", *AMENDABLE, "amendments"),
-        replaced={PAYROLLS.name: payrolls.drop("amendments")},
+        shows_whole_table=True,
+        edited={PAYROLLS.name: edit},
         appended={LOGS.name: logs_for(tables, logged)},
         rejects=decisions.rejects,
     )

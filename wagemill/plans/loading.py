@@ -1,4 +1,4 @@
-"""Jobs that bring data in: migrated data sets, text dumps and tenants' entries."""
+"""Jobs that bring data in and out: migrated data sets, months, extracts, dumps and entries."""
 
 from __future__ import annotations
 
@@ -8,11 +8,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.change import Change
 from wagemill.operators import attendance, audit, definitions, entry, ledgers, loading
-from wagemill.plans.runner import apply_requests, apply_to_tables
+from wagemill.operators.control_totals import control_totals
+from wagemill.operators.extracts import split_by_tenant
+from wagemill.plans.runner import RESULT, apply_requests, apply_to_tables
 from wagemill.schema import EMPLOYEES, STORED_TABLES
-from wagemill.sources.dataset import Dataset, publish
-from wagemill.sources.declared import read_all_checked
+from wagemill.sources.dataset import Dataset, Publication, publish
+from wagemill.sources.declared import read_all_checked, read_checked
+from wagemill.sources.files import Location
+from wagemill.sources.layout import MONTHLY_TABLES, clustered, write_extracts
+from wagemill.sources.periods import Period
 from wagemill.sources.text_dump import read_text_dump
 
 
@@ -39,6 +45,60 @@ def dataset_compaction(spark: SparkSession, data_dir: str, out_dir: str | None =
     return apply_to_tables(loading.compact, spark, data_dir, out_dir)
 
 
+def publish_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store attendance, ledgers, payrolls and logs in a folder per month. Gives control totals.
+
+    Later changes then write only the months that they touch.
+    """
+    dataset = Dataset(spark, data_dir)
+    monthly = {name: clustered(STORED_TABLES[name], dataset[name]) for name in MONTHLY_TABLES}
+    return control_totals(publish(Change(replaced=monthly), dataset, out_dir, "publish_by_month"))
+
+
+def period_rows(
+    spark: SparkSession, data_dir: str, table: str, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Read one month of a fact table, or its undated rows, without the files of other months."""
+    return Period(Dataset(spark, data_dir), table, year, month).rows()
+
+
+def period_replace(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    year: int | None = None,
+    month: int | None = None,
+    rows_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Replace one month of a fact table by the Parquet in ``rows_dir``, or else by no rows."""
+    paths = [] if rows_dir is None else [rows_dir]
+    rows = read_checked(spark, STORED_TABLES[table], paths)
+    change, rest = Period(Dataset(spark, data_dir), table, year, month).replaced_by(rows)
+    given = [table, year, month, *paths, *(Location(spark, path).stamps() for path in paths)]
+    published = publish(change, rest, out_dir, "period_replace", period=given)
+    return Period(published, table, year, month).rows()
+
+
+def tenant_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, company_id: int | None = None
+) -> DataFrame:
+    """Write a self-contained extract for each tenant, or for one. Counts rows by tenant and table.
+
+    Each is a data set in the subfolder ``tenant=ID`` of the report ``extracts``. Rows that link to
+    anything outside their tenant's extract are published apart, as ``withheld_TABLE``.
+    """
+    dataset = Dataset(spark, data_dir)
+    export = Publication(dataset, out_dir, "tenant_export", company_id=company_id)
+    if export.finished is not None:
+        return export.finished.report(RESULT)
+    extracts, folder = split_by_tenant(dataset, company_id), f"{export.attempt}/extracts"
+    write_extracts(extracts.exported, folder)
+    reports = {f"withheld_{name}": rows for name, rows in extracts.withheld.items()}
+    change = Change(reports={**reports, RESULT: extracts.counts()})
+    return export.publish(change, extracts=folder).report(RESULT)
+
+
 def text_import(
     spark: SparkSession,
     data_dir: str,
@@ -46,11 +106,14 @@ def text_import(
     table: str = EMPLOYEES.name,
     out_dir: str | None = None,
     as_of: datetime | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Replace one table by a delimited text dump, quarantining the rows that cannot be stored."""
     declared = STORED_TABLES[table]
-    change = loading.conform_rows(read_text_dump(spark, dump_dir, declared), declared, as_of)
-    return publish(change, Dataset(spark, data_dir), out_dir, "text_import", dump=dump_dir)[table]
+    dump = [dump_dir, table, delimiter, Location(spark, dump_dir).stamps()]
+    rows = read_text_dump(spark, dump_dir, declared, sep=delimiter)
+    change = loading.conform_rows(rows, declared, as_of)
+    return publish(change, Dataset(spark, data_dir), out_dir, "text_import", dump=dump)[table]
 
 
 def entry_load(

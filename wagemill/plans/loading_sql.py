@@ -48,6 +48,59 @@ DATASET_COMPACTION = union(
 )
 
 
+def _control_totals(table: str, year: str, month: str, amount: str) -> str:
+    return f"""SELECT '{table}' AS table_name,
+        (CASE WHEN {VALID_PERIOD} THEN period_year END)::INT AS period_year,
+        (CASE WHEN {VALID_PERIOD} THEN period_month END)::INT AS period_month,
+        count(*) AS row_count, count(DISTINCT id) AS distinct_ids,
+        count(DISTINCT fk_company_id) AS tenants, sum(amount)::DECIMAL(25,2) AS amount_total
+    FROM (
+        SELECT {ID_COLUMNS[table]} AS id, fk_company_id, {year} AS period_year,
+            {month} AS period_month, {amount}::DECIMAL(15,2) AS amount
+        FROM {table}
+    ) GROUP BY 2, 3"""
+
+
+PUBLISH_BY_MONTH = union(
+    _control_totals(*described)
+    for described in [
+        ("attendance_records", "record_year", "record_month", "NULL"),
+        ("employee_allowances", "year(payment_date)", "month(payment_date)", "amount"),
+        ("employee_deductions", "year(deduction_date)", "month(deduction_date)", "amount"),
+        ("payroll_summary", "period_year", "period_month", "net_salary"),
+        ("payroll_logs", "year(action_timestamp)", "month(action_timestamp)", "NULL"),
+    ]
+)
+
+
+def _exported(table: str) -> str:
+    owner = "company_id" if table == "companies" else "fk_company_id"
+    inside = [
+        f"""(c.{column} IS NULL OR EXISTS (FROM exported_{parent} p
+            WHERE p.{ID_COLUMNS[parent]} = c.{column} AND p.tenant = c.tenant AND {is_eligible}))"""
+        for child, column, parent, is_eligible in LINKS
+        if child == table
+    ]
+    where = " AND ".join(["tenant IS NOT NULL", *inside])
+    return f"""owned_{table} AS (SELECT DISTINCT *, {owner} AS tenant FROM {table}),
+        exported_{table} AS (FROM owned_{table} c WHERE {where})"""
+
+
+def _export_marks(table: str) -> str:
+    return f"""SELECT tenant, '{table}' AS table_name, exported, withheld FROM (
+        SELECT tenant, 0 AS exported, 1 AS withheld FROM owned_{table} WHERE tenant IS NOT NULL
+        UNION ALL SELECT tenant, 1, -1 FROM exported_{table}
+        UNION ALL SELECT c.company_id, 1, 0 FROM companies c, owned_{table} WHERE tenant IS NULL)"""
+
+
+TENANT_EXPORT = f"""
+WITH {", ".join(map(_exported, ID_COLUMNS))}
+SELECT tenant AS company_id, table_name, sum(exported)::BIGINT AS rows_exported,
+    sum(withheld)::BIGINT AS rows_withheld
+FROM ({union(map(_export_marks, ID_COLUMNS))}) GROUP BY ALL
+"""
+
+
 def _screened(types: tuple[str, ...], missing: str, oversized: str, has_parents: str) -> str:
     return f"""(SELECT r.*, CASE
         WHEN {missing} THEN 'MISSING_VALUE'

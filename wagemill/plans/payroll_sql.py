@@ -73,10 +73,16 @@ def _priced_months(months: str) -> str:
     LEFT JOIN {salaries()} s ON s.employee_id = m.employee_id""")
 
 
+# Figures that do not fit are only objected to after both duplicate checks.
+_CONTENDERS = f"(SELECT * REPLACE (nullif(outcome, 'TOO_LARGE') AS outcome) FROM {PRICED_REQUESTS})"
 _VETTED_RUNS = f"""(
     SELECT request_seq, payroll_id, employee_id, company_id, {figures("PAID")},
         period_year, period_month, deduction_amount
-    FROM {with_free_period_and_id(PRICED_REQUESTS)} j)"""
+    FROM (
+        SELECT * REPLACE (coalesce(outcome,
+            CASE WHEN {too_large("tax")} OR {too_large("net")} THEN 'TOO_LARGE' END) AS outcome)
+        FROM {with_free_period_and_id(_CONTENDERS)}
+    ) j)"""
 
 PAYROLL_RUN = f"SELECT * EXCLUDE (period_year, period_month, deduction_amount) FROM {_VETTED_RUNS}"
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.change import Change
 from wagemill.operators import reports, rollups
-from wagemill.sources.dataset import Dataset, publish
+from wagemill.plans.runner import apply_requests
+from wagemill.sources.dataset import Dataset, Publication, publish
 from wagemill.sources.documents import export_documents
 from wagemill.sources.scratch import fresh_folder
 
@@ -108,12 +109,11 @@ def payroll_rollup_refresh(
     """
     dataset = Dataset(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "rollup_refresh")
-    if rollups.MONTHLY_TOTALS_TABLE not in dataset:
-        totals = Change(replaced={rollups.MONTHLY_TOTALS_TABLE: rollups.monthly_totals(dataset)})
-        dataset = publish(totals, dataset, f"{out_dir}/starting", "monthly_totals")
-    change = rollups.refresh_monthly_totals(dataset, dataset.feed)
-    publish(change, dataset, f"{out_dir}/refreshed", "refresh_monthly_totals")
-    return change.result
+    if rollups.MONTHLY_IDS_TABLE not in dataset:
+        starting = Publication(dataset, f"{out_dir}/starting", "monthly_totals")
+        dataset = starting.finished or starting.publish(rollups.monthly_totals(dataset))
+    refresh = rollups.refresh_monthly_totals
+    return apply_requests(refresh, spark, dataset.folder, f"{out_dir}/refreshed")
 
 
 def payslip_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

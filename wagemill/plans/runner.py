@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.change import Change
-from wagemill.sources.dataset import Dataset, publish
+from wagemill.sources.dataset import Dataset, Publication
+
+# The report under which a job's result is stored with its version.
+RESULT = "result"
 
 
 def apply_requests(
@@ -20,11 +24,15 @@ def apply_requests(
 ) -> DataFrame:
     """Run ``operator`` on a data set and its feed, publish the change and return its result."""
     dataset = Dataset(spark, data_dir)
+    version = Publication(dataset, out_dir, operator.__name__, **options)
+    if version.finished is not None and RESULT in version.finished.manifest["reports"]:
+        if strict:
+            Change(rejects=version.finished.report("rejects")).raise_on_rejects()
+        return version.finished.report(RESULT)
     change = operator(dataset, dataset.feed, **options)
     if strict:
         change.raise_on_rejects()
-    publish(change, dataset, out_dir, operator.__name__, **options)
-    return change.result
+    return _publish_with_result(change, version, out_dir)
 
 
 def apply_to_tables(
@@ -36,6 +44,19 @@ def apply_to_tables(
 ) -> DataFrame:
     """Run an ``operator`` that needs no requests, publish the change and return its result."""
     dataset = Dataset(spark, data_dir)
-    change = operator(dataset, **options)
-    publish(change, dataset, out_dir, operator.__name__, **options)
-    return change.result
+    version = Publication(dataset, out_dir, operator.__name__, **options)
+    if version.finished is not None and RESULT in version.finished.manifest["reports"]:
+        return version.finished.report(RESULT)
+    return _publish_with_result(operator(dataset, **options), version, out_dir)
+
+
+def _publish_with_result(change: Change, version: Publication, out_dir: str | None) -> DataFrame:
+    """Store the result for a later run with this ``out_dir``, which then has nothing to do.
+
+    A result that shows a whole table is derived again instead, from input that is provably equal.
+    """
+    if out_dir is None or change.shows_whole_table:
+        version.publish(change)
+        return change.result
+    reports = {**change.reports, RESULT: change.result}
+    return version.publish(replace(change, reports=reports)).report(RESULT)

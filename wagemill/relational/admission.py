@@ -4,8 +4,10 @@ Whether a candidate gets its keys depends on which earlier ones did. A pass admi
 that no earlier one could stand in the way of, and refuses all that an admitted one does. Only the
 others, and the holders of their keys, enter the next pass. Two or three passes normally suffice.
 
-A hot key can tie the rest into one long chain, of which a pass would decide a single link. Later
-passes therefore also walk through a bounded stretch of the earliest undecided candidates in turn.
+What is left then are long chains, of which a pass would decide a single link. They are split into
+rivalries that cannot affect each other, and all of those are settled side by side. A rivalry for
+one key, however hot, takes a logarithmic number of joins. One that is tangled over several keys
+has no shortcut, and is walked through in turn as a stream.
 """
 
 from __future__ import annotations
@@ -15,16 +17,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.relational.keyed import among, summarize, union_all
+from wagemill.relational.components import component_roots
+from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.relational.ordered import Running, with_preceding
-from wagemill.sources.scratch import materialize
+from wagemill.relational.timeline import as_of
+from wagemill.sources.scratch import materialize, temporary_intermediates
 
-PARALLEL_PASSES = 4
-STRETCH_CLAIMS = 100_000
+PLAIN_PASSES = 4
 
 # A claim is one candidate's wish for one key. Its obstacle is the candidate's first key that is
 # taken for certain or may be taken, and is null once the candidate is admitted.
 _UNDECIDED = "NOT obstacle.certain"
+_KEY = ["rule", "key"]
+_HELD = {"held": Running("max", "if(admitted, until, NULL)")}
 
 
 def refusals(
@@ -40,20 +45,21 @@ def refusals(
     key with a null is not held.
     """
     claims = union_all(_claims(candidates, holders, rule, key) for rule, key in enumerate(keys))
-    passes = []
-    while True:
+    refused = []
+    for _ in range(PLAIN_PASSES):
         vetted = materialize(_with_obstacles(claims, largest_group))
-        if len(passes) >= PARALLEL_PASSES:
-            vetted = materialize(_with_earliest_decided(vetted))
-        passes.append(vetted)
+        refused.append(vetted.filter("obstacle.certain AND obstacle.rule = rule"))
         undecided = vetted.filter(_UNDECIDED)
         if undecided.isEmpty():
-            refused = union_all(passes).filter("obstacle.certain AND obstacle.rule = rule")
-            return refused.select("since", "rule")
-        admitted = among(vetted.filter("obstacle IS NULL"), undecided, ["rule", "key"])
+            break
+        admitted = among(vetted.filter("obstacle IS NULL"), undecided, _KEY)
         claims = undecided.unionByName(admitted).selectExpr(
-            "rule", "key", "since", "until", "obstacle IS NULL AS admitted"
+            *_KEY, "since", "until", "obstacle IS NULL AS admitted", "is_taken"
         )
+    else:
+        with temporary_intermediates(claims.sparkSession) as keep:
+            refused.append(keep(_refusals_in_chains(materialize(claims), largest_group)))
+    return union_all(refused).select("since", "rule")
 
 
 def _claims(candidates: DataFrame, holders: DataFrame, rule: int, key: Sequence[str]) -> DataFrame:
@@ -65,8 +71,9 @@ def _claims(candidates: DataFrame, holders: DataFrame, rule: int, key: Sequence[
 
 
 def _with_obstacles(claims: DataFrame, largest_group: int | None) -> DataFrame:
-    ends = {"held": Running("max", "if(admitted, until, NULL)"), "wanted": Running("max", "until")}
-    seen = with_preceding(claims, ["rule", "key"], ["since"], ends, largest_group)
+    claims = claims.drop("is_taken")
+    ends = {**_HELD, "wanted": Running("max", "until")}
+    seen = with_preceding(claims, _KEY, ["since"], ends, largest_group)
     is_taken = "(held > since) IS TRUE"
     obstacle = f"if(NOT admitted AND wanted > since, struct(rule, {is_taken} AS certain), NULL)"
     # A candidate has one claim per key. Holders have no arrival time, and each stands alone.
@@ -74,29 +81,71 @@ def _with_obstacles(claims: DataFrame, largest_group: int | None) -> DataFrame:
     return seen.selectExpr(*claims.columns, f"{is_taken} AS is_taken", first)
 
 
-def _with_earliest_decided(vetted: DataFrame) -> DataFrame:
-    """Decide in turn the earliest of the candidates that were open when this pass began."""
+def _refusals_in_chains(claims: DataFrame, largest_group: int | None) -> DataFrame:
+    """Find out who is admitted. Everyone else is then refused for the first key held by those."""
+    rivals = not_among(claims.filter("NOT admitted"), claims.filter("is_taken"), ["since"])
+    rivals = materialize(_with_rivalries(rivals, largest_group))
+    claimants = summarize(rivals, ["rivalry", *_KEY], "count(*) AS claimants")
+    listed = "collect_list(rule || key) AS keys"
+    members = summarize(rivals, ["rivalry", "since", "until"], listed)
+    sizes = summarize(members, ["rivalry"], "count(*) AS claimants")
+    for_one_key = materialize(among(sizes, claimants, sizes.columns))
+
+    winners = _succession(materialize(among(members, for_one_key, ["rivalry"]))).union(
+        _walked_in_turn(not_among(members, for_one_key, ["rivalry"]))
+    )
+    decided = claims.join(winners.selectExpr("since", "true AS has_won"), "since", "left")
+    decided = materialize(decided.withColumn("admitted", F.expr("admitted OR has_won IS TRUE")))
+    seen = with_preceding(decided, _KEY, ["since"], _HELD, largest_group)
+    return summarize(seen.filter("NOT admitted AND held > since"), ["since"], "min(rule) AS rule")
+
+
+def _with_rivalries(claims: DataFrame, largest_group: int | None) -> DataFrame:
+    """Candidates share a ``rivalry`` if claims that overlap in time lead from one to the other."""
+    reach = {"wanted": Running("max", "until")}
+    claims = materialize(with_preceding(claims, _KEY, ["since"], reach, largest_group))
+    opening = {"opener": Running("max", "if(wanted > since, NULL, since)")}
+    chained = with_preceding(claims, _KEY, ["since"], opening, largest_group)
+    roots = component_roots(chained.filter("wanted > since").select("since", "opener"))
+    rooted = claims.join(roots.withColumnRenamed("node", "since"), "since", "left")
+    return rooted.selectExpr("coalesce(root, since) AS rivalry", *_KEY, "since", "until")
+
+
+def _succession(members: DataFrame) -> DataFrame:
+    """The winners of rivalries for one key: the first, the first after its end, and so on.
+
+    Each pass follows the jumps from all winners found so far, and then doubles their length.
+    """
+    winners = summarize(members, ["rivalry"], "min(since) AS since").select("since")
+    ends = members.selectExpr("since", "rivalry", "until AS time")
+    arrivals = members.selectExpr("rivalry", "since AS time", "since AS next")
+    jumps = as_of(ends, arrivals, "min", later=True).select("since", "next").dropna()
+    while not (jumps := materialize(jumps)).isEmpty():
+        winners = materialize(winners.union(jumps.join(winners, "since").select("next")))
+        onward = jumps.selectExpr("since AS next", "next AS beyond")
+        jumps = lookup(jumps, onward, ["next"], "inner").selectExpr("since", "beyond AS next")
+    return winners
 
-    def walk(batches):
-        held_until = {}
 
-        def first_taken(since, until, claims):
-            for claim in claims:
-                if claim["is_taken"] or held_until.get(claim["key"], since) > since:
-                    return claim["rule"]
-            held_until.update((claim["key"], until) for claim in claims)
-            return -1
+def _walked_in_turn(members: DataFrame) -> DataFrame:
+    """The winners of any rivalries. A task remembers little more than the keys held just then."""
+
+    def walk(batches):
+        held_until, kept_last = {}, 0
+
+        def wins(rivalry, since, until, keys):
+            nonlocal held_until, kept_last
+            if len(held_until) > 2 * kept_last + 1000:
+                current = ((key, end) for key, end in held_until.items() if key[0] == rivalry)
+                held_until = {key: end for key, end in current if end > since}
+                kept_last = len(held_until)
+            if any(held_until.get((rivalry, key), since) > since for key in keys):
+                return False
+            held_until.update(((rivalry, key), until) for key in keys)
+            return True
 
         for batch in batches:
-            rules = list(map(first_taken, batch["since"], batch["until"], batch["claims"]))
-            yield batch[["since"]].assign(taken=rules)
-
-    waiting = vetted.filter("NOT admitted")
-    horizon = waiting.orderBy("since").limit(STRETCH_CLAIMS).selectExpr("max(since)").first()[0]
-    listed = "sort_array(collect_list(struct(rule, key, is_taken))) AS claims"
-    stretch = summarize(waiting.filter(f"since <= {horizon}"), ["since", "until"], listed)
-    in_turn = stretch.repartition(1).sortWithinPartitions("since")
-    decisions = in_turn.mapInPandas(walk, "since bigint, taken int")
-    obstacle = """CASE WHEN taken IS NULL THEN obstacle
-        WHEN taken >= 0 THEN struct(taken AS rule, true AS certain) END"""
-    return vetted.join(decisions, "since", "left").withColumn("obstacle", F.expr(obstacle))
+            yield batch.loc[[wins(*row) for row in batch.itertuples(index=False)], ["since"]]
+
+    in_turn = members.repartition("rivalry").sortWithinPartitions("rivalry", "since")
+    return in_turn.mapInPandas(walk, "since bigint")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wagemill.functions.logic import any_null
 from wagemill.relational.keyed import union_all
 from wagemill.relational.ordered import Running, with_preceding
 
@@ -22,7 +23,9 @@ def as_of(
     Both are sorted together, so no row is ever paired with all the events of its key.
     """
     *key, time, value = events.columns
-    both = union_all([rows.selectExpr("*", "true AS _asks"), events.dropna(subset=key)])
+    # A row with a null in its key meets no event. It gets a group of its own time, not a hot one.
+    asking = rows.selectExpr("*", "true AS _asks", f"if({any_null(*key)}, {time}, NULL) AS _apart")
+    both, group = union_all([asking, events.dropna(subset=key)]), [*key, "_apart"]
     order = f"~{time}" if later else time, "_asks"
-    seen = with_preceding(both, key, order, {"_found": Running(function, value)}, largest_group)
+    seen = with_preceding(both, group, order, {"_found": Running(function, value)}, largest_group)
     return seen.filter("_asks").selectExpr(*rows.columns, f"_found AS {value}")

@@ -1,29 +1,36 @@
 """Opening a data set, and publishing its next version all at once.
 
-A data set is a folder in one of two forms. A plain one holds ``NAME.parquet`` for each table. A
-published one holds a manifest that lists the Parquet folders of each table. A job writes only
-what it changed and points to its input for the rest, so that appending to a ledger does not copy
-the ledger. The manifest is written last; until then nothing of a job is visible.
+A data set is a folder in one of three forms. A plain one holds ``NAME.parquet`` for each table,
+and a tenant's extract ``table=NAME`` for each that has rows. A published one holds a manifest that
+lists the Parquet files of each table. A job writes only new rows and the files in which it changed
+some, and points to its input for the rest. The manifest is written last; until then nothing of a
+job is visible.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from copy import copy
 from functools import partial
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.change import Change
+from wagemill.change import Change, Edit
+from wagemill.relational.keyed import among, union_all
 from wagemill.request_types import REQUESTS
 from wagemill.schema import STORED_TABLES
 from wagemill.session import apply_runtime_settings, in_parallel
-from wagemill.sources.files import Location
+from wagemill.sources.files import Location, files_of, path_of
+from wagemill.sources.layout import write_table
 from wagemill.sources.scratch import fresh_folder, write_unmarked
 
 DECLARED_TABLES = {**STORED_TABLES, REQUESTS.name: REQUESTS}
-MANIFEST = "_manifest.json"
+MANIFEST = "manifest.json"
+# Earlier releases hid the manifest from Spark's readers, and so from streams.
+_HIDDEN_MANIFEST = "_manifest.json"
 ATTEMPT_PREFIX = "attempt-"
 
 
@@ -40,19 +47,20 @@ class Dataset(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = location.uri
         self._opened: dict[str, DataFrame] = {}
-        manifest = location / MANIFEST
-        if manifest.exists():
-            self.manifest = json.loads(manifest.read_text())
-        else:
-            plain = {name: [f"{self.folder}/{name}.parquet"] for name in DECLARED_TABLES}
-            self.manifest = {"origin": None, "tables": plain, "reports": {}}
+        present = location.children()
+        if manifests := [name for name in (MANIFEST, _HIDDEN_MANIFEST) if name in present]:
+            self.manifest = json.loads((location / manifests[0]).read_text())
+            return
+        is_extract = any(child.startswith("table=") for child in present)
+        tables = {}
+        for name in DECLARED_TABLES:
+            children = {f"table={name}"}.intersection(present) if is_extract else [f"{name}.parquet"]
+            tables[name] = [f"{self.folder}/{child}" for child in children]
+        self.manifest = {"origin": None, "tables": tables, "reports": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            paths, reader = self.paths(name), self.spark.read
-            if name in DECLARED_TABLES:
-                reader = reader.schema(DECLARED_TABLES[name].struct)
-            self._opened[name] = reader.parquet(*paths)
+            self._opened[name] = self.read(name, self.paths(name))
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -77,50 +85,114 @@ class Dataset(Mapping[str, DataFrame]):
         """The Parquet files or folders that together hold a table."""
         return self.manifest["tables"][name]
 
+    def listing(self, names: Iterable[str]) -> dict[str, list[str]]:
+        """The paths of those of the named tables that there are."""
+        return {name: self.paths(name) for name in names if name in self}
+
+    def relisted(self, listing: Mapping[str, list[str]]) -> Dataset:
+        """This data set with just the tables and paths of ``listing``. Nothing is written."""
+        other = copy(self)
+        other.manifest, other._opened = {**self.manifest, "tables": dict(listing)}, {}
+        return other
+
+    def read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of a table that lie in some of its files."""
+        reader = self.spark.read
+        if name in DECLARED_TABLES:
+            reader = reader.schema(DECLARED_TABLES[name].struct)
+        return reader.parquet(*paths)
+
     def report(self, name: str) -> DataFrame:
         """An output of the job that published this version, such as ``rejects``."""
         return self.spark.read.parquet(self.manifest["reports"][name])
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest that changes when a file of the named tables comes, goes or is written over."""
+        digest = sha256()
+        for name, paths in sorted(self.listing(names).items()):
+            for path in paths:
+                # What a job has published has a unique name and never changes.
+                state = [] if f"/{ATTEMPT_PREFIX}" in path else Location(self.spark, path).stamps()
+                digest.update(repr((name, path, state)).encode())
+        return digest.hexdigest()
 
-def publish(
-    change: Change, source: Dataset, out_dir: str | None, job: str, **options: object
-) -> Dataset:
-    """Publish ``source`` with ``change`` applied as a new data set in ``out_dir``.
 
-    Each attempt writes to a subfolder of its own, so a stopped job can simply be started again.
-    If the same job with the same ``options`` has already published this source there, nothing is
-    written. Without ``out_dir`` the version goes to a fresh folder under the checkpoint folder.
+class Publication:
+    """The version that a ``job`` with some ``options`` makes of ``source``, in ``out_dir``.
+
+    ``finished`` is that version if an earlier run has published it from the very same files.
+    Anything else in ``out_dir`` raises ``FolderInUse``, apart from the remains of a stopped run.
+    Without ``out_dir`` the version goes to a fresh folder under the checkpoint folder.
     """
-    spark = source.spark
-    target = Location(spark, out_dir or fresh_folder(spark, job))
-    origin = {"job": job, "source": source.folder, "options": repr(options)}
-    present = target.children()
-    if MANIFEST in present:
-        published = Dataset(spark, target.uri)
-        if published.manifest["origin"] == origin:
-            return published
-        raise FolderInUse(f"{target.uri} already holds a published data set")
-    if not all(name.startswith((ATTEMPT_PREFIX, MANIFEST)) for name in present):
-        raise FolderInUse(f"{target.uri} is not empty")
-
-    attempt = f"{target.uri}/{ATTEMPT_PREFIX}{uuid4().hex}"
-    writes = []
-
-    def planned(rows: DataFrame, subfolder: str) -> str:
-        path = f"{attempt}/{subfolder}"
-        writes.append(partial(write_unmarked, rows, path))
-        return path
-
-    tables = {name: source.paths(name) for name in source}
-    for name, rows in change.replaced.items():
-        tables[name] = [planned(rows, f"replaced/{name}")]
-    for name, rows in change.appended.items():
-        tables[name] = [*tables.get(name, []), planned(rows, f"appended/{name}")]
-    reports = {name: planned(rows, f"reports/{name}") for name, rows in change.reports.items()}
-    if change.rejects is not None:
-        reports["rejects"] = planned(change.rejects, "reports/rejects")
-    in_parallel(spark, writes)
-
-    manifest = {"origin": origin, "tables": tables, "reports": reports}
-    (target / MANIFEST).create_with_text(json.dumps(manifest, indent=2))
-    return Dataset(spark, target.uri)
+
+    def __init__(self, source: Dataset, out_dir: str | None, job: str, /, **options: object):
+        self.finished: Dataset | None = None
+        self._source = source
+        self._target = Location(source.spark, out_dir or fresh_folder(source.spark, job))
+        self.attempt = f"{self._target.uri}/{ATTEMPT_PREFIX}{uuid4().hex}"
+        self._origin = {
+            "job": job,
+            "source": source.folder,
+            "files": source.fingerprint(source) if out_dir else None,
+            "options": json.loads(json.dumps(options, default=repr)),
+        }
+        present = self._target.children()
+        if MANIFEST in present:
+            self.finished = Dataset(source.spark, self._target.uri)
+            if self.finished.manifest["origin"] != self._origin:
+                raise FolderInUse(f"{self._target.uri} was published by another job or input")
+        elif not all(name.startswith((ATTEMPT_PREFIX, MANIFEST)) for name in present):
+            raise FolderInUse(f"{self._target.uri} is not empty")
+
+    def publish(self, change: Change, **written_reports: str) -> Dataset:
+        """Write the change unless that has been done. Each ``attempt`` has a subfolder of its own.
+
+        ``written_reports`` are the paths of further reports that the caller has put there.
+        """
+        if self.finished is not None:
+            return self.finished
+        source, attempt = self._source, self.attempt
+        writes = [
+            (name, partial(write, name, content, f"{attempt}/{kind}/{name}"))
+            for kind, write, contents in [
+                ("replaced", write_table, change.replaced),
+                ("edited", partial(_write_edited, source), change.edited),
+                ("appended", write_table, change.appended),
+            ]
+            for name, content in contents.items()
+        ]
+        reported = dict(change.reports)
+        if change.rejects is not None:
+            reported["rejects"] = change.rejects
+        reports = {name: f"{attempt}/reports/{name}" for name in reported}
+        reporting = [partial(write_unmarked, reported[name], reports[name]) for name in reports]
+        written = in_parallel(source.spark, [*(write for _, write in writes), *reporting])
+
+        tables = source.listing(source) | dict.fromkeys([*change.replaced, *change.edited], [])
+        for (name, _), paths in zip(writes, written):
+            tables[name] = [*tables.get(name, []), *paths]
+        manifest = {"origin": self._origin, "tables": tables, "reports": reports | written_reports}
+        (self._target / MANIFEST).create_with_text(json.dumps(manifest, indent=2))
+        return Dataset(source.spark, self._target.uri)
+
+
+def publish(
+    change: Change, source: Dataset, out_dir: str | None, job: str, /, **options: object
+) -> Dataset:
+    """Publish ``source`` with ``change`` applied as a new data set; see ``Publication``."""
+    return Publication(source, out_dir, job, **options).publish(change)
+
+
+def _write_edited(source: Dataset, name: str, edit: Edit, folder: str) -> list[str]:
+    """Write the files again that hold rows which the edit may change. Returns the table's paths."""
+    rows = source[name]
+    files = touched = files_of(rows)
+    if len(files) > 1:
+        placed = rows.filter(edit.where).selectExpr("*", "_metadata.file_path AS _file")
+        matches = [among(placed, keys, keys.columns) for keys in edit.keys] or [placed]
+        found = union_all(matched.select("_file") for matched in matches).distinct()
+        touched = sorted(path_of(uri) for (uri,) in found.collect())
+        if not touched:
+            return source.paths(name)
+        rows = source.read(name, touched)
+    return [*sorted(set(files) - set(touched)), *write_table(name, edit.apply(rows), folder)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +34,18 @@ def read_checked(
     Other absent columns take their default. Nulls in a column that is present stay null.
     """
     parts = []
-    for path in paths:
-        found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    # The files that one job has written for a table, in a folder per month, share their schema.
+    for _, together in groupby(paths, lambda path: path.partition("/month=")[0]):
+        files = list(together)
+        found = {field.name: field.dataType for field in spark.read.parquet(files[0]).schema}
         require_columns(table, found)
         for field in table.fields:
             if found.get(field.name, field.type) != field.type:
                 actual = found[field.name].simpleString()
                 raise SchemaMismatch(f"{table.name}.{field.name} is {actual}, not {field.sql_type}")
-        rows = spark.read.schema(table.struct).parquet(path)
+        rows = spark.read.schema(table.struct).parquet(*files)
         parts.append(rows.selectExpr(*table_row(table, same_names(*found), as_of)))
-    return union_all(parts)
+    return union_all(parts or [spark.read.schema(table.struct).parquet()])
 
 
 def read_all_checked(dataset: Dataset, as_of: datetime | None = None) -> Tables:

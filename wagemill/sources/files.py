@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def path_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that its readers take."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that a table is read from."""
+    return sorted(map(path_of, rows.inputFiles()))
 
 
 class Location:
@@ -23,15 +34,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
-
     def children(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def stamps(self) -> list[tuple[str, int, int]]:
+        """The name, size and time of this file, or of each in this folder."""
+        found = self._fs.listStatus(self._path) if self.exists() else []
+        return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -38,9 +38,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wagemill-{application}/{label}-{uuid4().hex}"
 
 
-def write_unmarked(rows: DataFrame, folder: str) -> None:
+def write_unmarked(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write Parquet to a new folder that nobody looks into before the write has returned."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=partition_by)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

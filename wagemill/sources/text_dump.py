@@ -29,13 +29,16 @@ def write_text_dump(rows: DataFrame, folder: str, **dialect: str) -> None:
 def read_text_dump(spark: SparkSession, folder: str, table: Table, **dialect: str) -> DataFrame:
     """Read a dump of ``table`` by its declared types. Only the column names come from the files.
 
-    A record that cannot be read that way keeps its text in the column ``UNREADABLE_LINE``.
+    Lines end as the header does. A record that cannot be read keeps its text in the column
+    ``UNREADABLE_LINE``.
     """
 
     def reader():
         return spark.read.options(**{**_DIALECT, "multiLine": True, **dialect})
 
     header = reader().csv(folder).columns
+    if "lineSep" not in dialect and header and "\r" in "".join(header):
+        return read_text_dump(spark, folder, table, **dialect, lineSep="\r\n")
     unknown = [column for column in header if column not in table.columns]
     if unknown:
         raise SchemaMismatch(f"{table.name} has no column {', '.join(map(repr, unknown))}")

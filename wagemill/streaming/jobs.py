@@ -1,8 +1,9 @@
 """The streaming jobs.
 
 Each works through the files that have arrived in its source table and then returns its current
-result. Call it again with the same ``out_dir`` to take in later files, or to resume after a stop.
-``files_per_batch`` bounds the size of a micro-batch; results do not depend on it.
+result. Call it again with the same ``out_dir`` to take in later files, to resume after a stop, or
+to follow a version that a batch job has published since. ``files_per_batch`` bounds the size of a
+micro-batch; results do not depend on it.
 """
 
 from __future__ import annotations
@@ -11,31 +12,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.operators.attendance import TIME_WORKED, reported_hires
 from wagemill.operators.audit import reported_changes
+from wagemill.operators.ids import ISSUED_IDS
 from wagemill.operators.requests import deliveries_of
 from wagemill.operators.updates import CORRECTION
 from wagemill.request_types import REQUESTS
-from wagemill.schema import ALLOWANCES, LOGS
+from wagemill.schema import (
+    ALLOWANCES,
+    ATTENDANCE,
+    CONTRACTS,
+    DEFINITIONS,
+    EMPLOYEES,
+    LOGS,
+    RATES,
+    SLABS,
+)
 from wagemill.streaming import steps
+from wagemill.streaming.change_capture import follow_versions
 from wagemill.streaming.runner import StreamJob, run_stream
 
-OPEN_ATTENDANCE = StreamJob("open_attendance", REQUESTS, reported_hires, steps.open_attendance)
-PAYROLL_AUDIT = StreamJob("payroll_audit", REQUESTS, reported_changes, steps.log_changes)
+OPEN_ATTENDANCE = StreamJob(
+    "open_attendance",
+    REQUESTS,
+    reported_hires,
+    steps.open_attendance,
+    keeps=(steps.OPENED_ATTENDANCE,),
+    writes=(ATTENDANCE.name, ISSUED_IDS),
+)
+PAYROLL_AUDIT = StreamJob(
+    "payroll_audit",
+    REQUESTS,
+    reported_changes,
+    steps.log_changes,
+    keeps=(steps.LOGGED_CHANGES,),
+    writes=(LOGS.name, ISSUED_IDS),
+)
 ATTENDANCE_CORRECTIONS = StreamJob(
     "attendance_corrections",
     REQUESTS,
     lambda feed: deliveries_of(feed, CORRECTION),
     steps.correct_attendance,
+    keeps=(steps.APPLIED_CORRECTIONS, steps.UNMATCHED_CORRECTIONS),
+    writes=(ATTENDANCE.name,),
 )
 PAYSLIP_PREVIEW = StreamJob(
     "payslip_preview",
     REQUESTS,
     lambda feed: deliveries_of(feed, "run_payroll"),
     steps.preview_payslips,
+    keeps=(steps.PAYSLIP_PREVIEWS,),
+    reads=tuple(table.name for table in (EMPLOYEES, DEFINITIONS, CONTRACTS, SLABS, RATES)),
 )
 ALLOWANCE_TOTALS = StreamJob(
-    "allowance_totals", ALLOWANCES, lambda rows: rows.drop("fk_employee_id"), steps.total_allowances
+    "allowance_totals",
+    ALLOWANCES,
+    lambda rows: rows.drop("fk_employee_id"),
+    steps.total_allowances,
+    keeps=(steps.ALLOWANCE_TOTALS, steps.COUNTED_ALLOWANCES),
+    reads=(DEFINITIONS.name,),
+)
+EDIT_BURSTS = StreamJob(
+    "edit_bursts",
+    LOGS,
+    steps.timed_edits,
+    steps.track_edit_bursts,
+    keeps=(steps.EDIT_BURSTS, steps.EDIT_SERIES, steps.COUNTED_EDITS),
 )
-EDIT_BURSTS = StreamJob("edit_bursts", LOGS, steps.timed_edits, steps.track_edit_bursts)
 
 
 def stream_open_attendance(
@@ -102,3 +143,13 @@ def stream_edit_bursts(
 ) -> DataFrame:
     """Find payrolls edited three times or more, each within half an hour of the last."""
     return run_stream(EDIT_BURSTS, spark, data_dir, out_dir, files_per_batch)[steps.EDIT_BURSTS]
+
+
+def stream_row_history(
+    spark: SparkSession, data_dir: str, versions_dir: str, out_dir: str
+) -> DataFrame:
+    """Keep a history of the employees, contracts and payrolls that published versions change.
+
+    The versions of ``data_dir`` are the numbered subfolders of ``versions_dir``.
+    """
+    return follow_versions(spark, data_dir, versions_dir, out_dir)

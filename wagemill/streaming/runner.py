@@ -1,64 +1,87 @@
 """Running a table as a stream, and publishing one version of the data set per micro-batch.
 
 Payroll input may come months late or twice and must never be dropped, so no watermark could ever
-clear a state store. What a job has to remember is kept in its own tables instead. They are
-published in the same step as its output, and a batch that is delivered again after a stop finds
-its version already there.
+clear a state store. What a job has to remember is kept in its own tables instead, which are
+published in the same step as its output. Rows that it meets again change nothing, whether their
+batch is repeated after a stop or another job has copied them into new files.
+
+A stream can be resumed on a later version of its data set. It goes on from where it was as long
+as its results still hold there, and otherwise works through that version's source afresh.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wagemill.change import Change
-from wagemill.relational.keyed import union_all
+from wagemill.change import Change, Edit
+from wagemill.functions.logic import any_of
+from wagemill.relational.keyed import summarize, union_all
 from wagemill.schema import Table, Tables
 from wagemill.sources.dataset import Dataset, publish
 from wagemill.sources.files import Location
-from wagemill.sources.scratch import fresh_folder, materialize
+from wagemill.sources.scratch import fresh_folder, materialize, temporary_intermediates
+
+# After this many versions, the files below this size that a stream has written are merged.
+MERGE_EVERY = 32
+SMALL_FILE_BYTES = 8 << 20
+
+# A batch's ids are looked up in at most this many ranges.
+ID_RANGES = 32
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``select`` picks rows and columns from the stream; ``apply`` handles a batch of them."""
+    """``select`` picks rows and columns from the stream; ``apply`` handles a batch of them.
+
+    The job ``keeps`` some tables of its own, and ``reads`` or also ``writes`` stored ones.
+    """
 
     name: str
     source: Table
     select: Callable[[DataFrame], DataFrame]
     apply: Callable[[Tables, DataFrame], Change]
+    keeps: tuple[str, ...]
+    reads: tuple[str, ...] = ()
+    writes: tuple[str, ...] = ()
 
 
 def read_stream(dataset: Dataset, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a table as a stream with its declared schema."""
-    streams = []
+    """The files of a table as a stream with its declared schema.
+
+    All paths on one file system form one pattern. So they are one source, however many they
+    become, and Spark's checkpoint tells by their names which files are new.
+    """
+    by_file_system = defaultdict(list)
     for path in dataset.paths(table.name):
-        reader = dataset.spark.readStream.schema(table.struct)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Spark would skip a file that is a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if Location(dataset.spark, path).is_file():
-            # A stream takes folders and patterns, so a lone file is given as a pattern.
-            folder, _, name = path.rpartition("/")
-            path = f"{folder}/{{{name}}}"
-        streams.append(reader.parquet(path))
-    return union_all(streams)
+        root, rest = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", path).groups()
+        by_file_system[root].append(re.sub(r"[,{}]", r"\\\g<0>", rest))
+    # Spark would skip a file that is a week older than the newest it has seen.
+    reader = dataset.spark.readStream.schema(table.struct).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    patterns = (f"{root}{{{','.join(paths)}}}" for root, paths in sorted(by_file_system.items()))
+    return union_all(map(reader.parquet, patterns))
 
 
 def unseen(tables: Tables, batch: DataFrame, seen_table: str, row_id: str) -> DataFrame:
     """The rows of a batch whose id is not yet in ``seen_table``.
 
-    Only the batch's range of ids is read, which lets Parquet skip most of a long history.
+    Only the ranges in which the batch has ids are read, so Parquet can skip the long history
+    between a late row and the new ones.
     """
     if seen_table not in tables:
         return batch
-    lowest, highest = batch.selectExpr(f"min({row_id})", f"max({row_id})").first()
-    seen = tables[seen_table].filter(F.col(row_id).between(F.lit(lowest), F.lit(highest)))
-    return batch.join(seen, row_id, "left_anti")
+    extent = f"min({row_id}) AS low", f"max({row_id}) AS high"
+    lowest, highest = batch.selectExpr(*extent).first()
+    width = ((highest or 0) - (lowest or 0)) // ID_RANGES + 1
+    ranges = summarize(batch, [f"{row_id} DIV {width} AS part"], *extent).dropna().collect()
+    nearby = any_of(f"{row_id} BETWEEN {low} AND {high}" for _, low, high in ranges)
+    return batch.join(tables[seen_table].filter(nearby), row_id, "left_anti")
 
 
 def current_version(spark: SparkSession, out_dir: str) -> Dataset | None:
@@ -83,21 +106,50 @@ def run_stream(
     """
     stored = Dataset(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, job.name)
-
-    def version(batch_id: int) -> Dataset:
-        return stored if batch_id < 0 else Dataset(spark, f"{out_dir}/versions/{batch_id:012d}")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        before, after = version(batch_id - 1), version(batch_id)
-        if not after.is_published:
-            change = job.apply(before, materialize(batch.distinct(), spark))
-            publish(change, before, after.folder, job.name)
+    latest = current_version(spark, out_dir)
+    number = 0 if latest is None else int(latest.folder.rpartition("/")[2]) + 1
+    tables = None if latest is None else _continued(job, stored, latest)
+    if tables is None:
+        # Where a stream has written to stored tables, its own tables say what those contain.
+        usable = [name for name in stored if job.writes or name not in job.keeps]
+        tables = stored.relisted(stored.listing(usable))
+        checkpoint = f"from-{number}-{stored.fingerprint(job.reads + job.writes)[:12]}"
+    else:
+        checkpoint = latest.manifest["origin"]["options"]["checkpoint"]
+    progress = {
+        "checkpoint": checkpoint,
+        "sources": stored.paths(job.source.name),
+        "basis": stored.fingerprint(job.reads + job.writes),
+    }
+
+    def publish_next(change: Change) -> None:
+        nonlocal tables, number
+        tables = publish(change, tables, f"{out_dir}/versions/{number:012d}", job.name, **progress)
+        number += 1
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with temporary_intermediates(spark):
+            publish_next(job.apply(tables, materialize(batch.distinct(), spark)))
+        if number % MERGE_EVERY == 0:
+            is_small = f"_metadata.file_size < {SMALL_FILE_BYTES}"
+            merge = Edit(lambda rows: rows.hint("rebalance"), where=is_small)
+            publish_next(Change(edited=dict.fromkeys(tables.listing(job.keeps + job.writes), merge)))
 
     arrivals = job.select(read_stream(stored, job.source, files_per_batch))
     writer = arrivals.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{out_dir}/checkpoint").awaitTermination()
-
-    latest = current_version(spark, out_dir)
-    if latest is None:
-        return job.apply(stored, spark.createDataFrame([], arrivals.schema)).applied_to(stored)
-    return latest
+    writer.start(checkpointLocation=f"{out_dir}/checkpoints/{checkpoint}").awaitTermination()
+
+    if job.keeps[0] not in tables:
+        return job.apply(tables, spark.createDataFrame([], arrivals.schema)).applied_to(tables)
+    return tables
+
+
+def _continued(job: StreamJob, stored: Dataset, latest: Dataset) -> Dataset | None:
+    """``stored`` with the stream's work so far, or None if that work does not hold for it."""
+    own, before = job.keeps + job.writes, latest.manifest["origin"]["options"]
+    if job.writes and stored.listing(job.keeps) == latest.listing(job.keeps):
+        return stored
+    has_only_grown = set(before["sources"]) <= set(stored.paths(job.source.name))
+    if has_only_grown and before["basis"] == stored.fingerprint(job.reads + job.writes):
+        return stored.relisted(stored.listing(stored) | latest.listing(own))
+    return None

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from wagemill.change import Change
+from wagemill.change import Change, combined, removal
 from wagemill.functions.money import total
 from wagemill.functions.periods import period_of
 from wagemill.operators import audit
@@ -12,12 +14,14 @@ from wagemill.operators.attendance import (
     EMPLOYEE_MONTH,
     TIME_WORKED,
     hire_months,
-    records_for_new_months,
+    records_for,
+    unrecorded,
 )
 from wagemill.operators.gross_to_net import price_requests
+from wagemill.operators.ids import issued_ids
 from wagemill.operators.ledgers import with_taxability
 from wagemill.operators.requests import requests_of
-from wagemill.operators.updates import CORRECTION, vet_updates, overwritten
+from wagemill.operators.updates import CORRECTION, overwriting, vet_updates
 from wagemill.relational.keyed import among, last_per_key, not_among, summarize, union_all
 from wagemill.relational.ordered import Running, with_preceding
 from wagemill.request_types import REQUEST_TYPES
@@ -42,50 +46,63 @@ BURST_GAP_MINUTES = 30
 BURST_EDITS = 3
 
 
-def _with_earlier(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
-    return union_all([tables[name], rows]) if name in tables else rows
+def _with_earlier(tables: Tables, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` together with those that a table already has for their keys."""
+    return union_all([among(tables[name], rows, key), rows]) if name in tables else rows
+
+
+def _superseding(tables: Tables, name: str, rows: DataFrame, keys: DataFrame) -> Change:
+    """Put ``rows`` into a table in place of those that it has for the ``keys``."""
+    return Change(edited={name: removal(keys)} if name in tables else {}, appended={name: rows})
 
 
 def open_attendance(tables: Tables, hires: DataFrame) -> Change:
     """Open the months that have no record. An earlier hire that comes late takes its month over."""
     months = hire_months(hires)
-    opened = records_for_new_months(tables, months, keep=["request_seq"])
-    appended = {OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")}
-    corrected = _after_late_hires(tables, months) if OPENED_ATTENDANCE in tables else {}
-    return Change(replaced=corrected, appended=appended)
-
-
-def _after_late_hires(tables: Tables, months: DataFrame) -> Tables:
-    """The tables that change because a month was opened by a later hire than one of these."""
+    if OPENED_ATTENDANCE not in tables:
+        return _opening(tables, months)
     opened = tables[OPENED_ATTENDANCE].withColumnRenamed("request_seq", "opened_by")
-    contested = opened.drop("fk_company_id").join(months, list(EMPLOYEE_MONTH))
-    taken_over = materialize(contested.filter("request_seq < opened_by"))
-    if taken_over.isEmpty():
-        return {}
-    corrected = {}
-    for name in (OPENED_ATTENDANCE, ATTENDANCE.name):
-        others = not_among(tables[name], taken_over, [ATTENDANCE.id])
-        corrected[name] = others.union(taken_over.select(others.columns))
-    return corrected
+    contested = materialize(opened.drop("fk_company_id").join(months, list(EMPLOYEE_MONTH)))
+    changes = [_opening(tables, not_among(months, contested, EMPLOYEE_MONTH))]
+    taken_over = contested.filter("request_seq < opened_by")
+    if not taken_over.isEmpty():
+        for name in (OPENED_ATTENDANCE, ATTENDANCE.name):
+            present = materialize(among(tables[name], taken_over, [ATTENDANCE.id]))
+            rows = among(taken_over, present, [ATTENDANCE.id]).select(tables[name].columns)
+            changes.append(_superseding(tables, name, rows, present.select(ATTENDANCE.id)))
+    return combined(*changes)
+
+
+def _opening(tables: Tables, months: DataFrame) -> Change:
+    opened = records_for(tables, unrecorded(tables, months), keep=["request_seq"])
+    appended = {OPENED_ATTENDANCE: opened, ATTENDANCE.name: opened.drop("request_seq")}
+    return Change(appended={**appended, **issued_ids(tables, ATTENDANCE, opened)})
 
 
 def log_changes(tables: Tables, changes: DataFrame) -> Change:
     """Log the payroll changes that have not been logged before."""
     fresh = unseen(tables, changes, LOGGED_CHANGES, "request_seq")
     logs = audit.logs_for(tables, fresh, keep=["request_seq"])
-    return Change(appended={LOGGED_CHANGES: logs, LOGS.name: logs.drop("request_seq")})
+    appended = {LOGGED_CHANGES: logs, LOGS.name: logs.drop("request_seq")}
+    return Change(appended={**appended, **issued_ids(tables, LOGS, logs)})
 
 
 def correct_attendance(tables: Tables, requests: DataFrame) -> Change:
     """Merge corrections into attendance, unless a later one has already been applied."""
     fresh = unseen(tables, requests, UNMATCHED_CORRECTIONS, "request_seq")
-    decisions = vet_updates(tables, fresh, CORRECTION)
-    contenders = _with_earlier(tables, APPLIED_CORRECTIONS, decisions.accepted)
-    winners = last_per_key(contenders, REQUEST_TYPES[CORRECTION].match, "request_seq", *TIME_WORKED)
-    records = overwritten(tables[ATTENDANCE.name], winners, CORRECTION).drop("applied_seq")
-    return Change(
-        replaced={APPLIED_CORRECTIONS: winners, ATTENDANCE.name: records},
-        appended={UNMATCHED_CORRECTIONS: decisions.rejects},
+    decisions, key = vet_updates(tables, fresh, CORRECTION), REQUEST_TYPES[CORRECTION].match
+    winners = last_per_key(decisions.accepted, key, "request_seq", *TIME_WORKED)
+    if APPLIED_CORRECTIONS in tables:
+        earlier = among(tables[APPLIED_CORRECTIONS], decisions.accepted, key)
+        met = winners.join(earlier.selectExpr(*key, "request_seq AS applied"), list(key), "left")
+        winners = met.filter("(applied >= request_seq) IS NOT TRUE").drop("applied")
+    winners = materialize(winners)
+    return combined(
+        Change(
+            edited=overwriting(winners, CORRECTION),
+            appended={UNMATCHED_CORRECTIONS: decisions.rejects},
+        ),
+        _superseding(tables, APPLIED_CORRECTIONS, winners, winners.select(*key)),
     )
 
 
@@ -108,15 +125,14 @@ def total_allowances(tables: Tables, allowances: DataFrame) -> Change:
         "if(is_taxed, amount, 0) AS taxable_total",
         "if(is_taxed, 0, amount) AS untaxed_total",
     )
-    totals = summarize(
-        _with_earlier(tables, ALLOWANCE_TOTALS, additions),
-        ["company_id", *PERIOD],
-        "sum(entries) AS entries",
-        *(f"{total(name)} AS {name}" for name in ("taxable_total", "untaxed_total")),
-    )
-    return Change(
-        replaced={ALLOWANCE_TOTALS: totals},
-        appended={COUNTED_ALLOWANCES: fresh.select(ALLOWANCES.id)},
+    key = ["company_id", *PERIOD]
+    amounts = [f"{total(name)} AS {name}" for name in ("taxable_total", "untaxed_total")]
+    sums = "sum(entries) AS entries", *amounts
+    added = materialize(summarize(additions, key, *sums))
+    totals = summarize(_with_earlier(tables, ALLOWANCE_TOTALS, added, key), key, *sums)
+    return combined(
+        Change(appended={COUNTED_ALLOWANCES: fresh.select(ALLOWANCES.id)}),
+        _superseding(tables, ALLOWANCE_TOTALS, totals, added.select(key)),
     )
 
 
@@ -158,13 +174,10 @@ def track_edit_bursts(tables: Tables, edits: DataFrame) -> Change:
         "count(*) AS edits",
         "count_if(fk_user_id IS NULL) AS unsigned_edits",
     ).drop("slot")
-    if EDIT_SERIES in tables:
-        touched = among(tables[EDIT_SERIES], fresh, ["payroll_id"])
-        untouched = not_among(tables[EDIT_SERIES], fresh, ["payroll_id"])
-        series = untouched.unionByName(_joined_series(pieces.unionByName(touched)))
-    else:
-        series = _joined_series(pieces)
-    return Change(
-        replaced={EDIT_SERIES: series, EDIT_BURSTS: series.filter(f"edits >= {BURST_EDITS}")},
-        appended={COUNTED_EDITS: fresh.select("log_id")},
+    series = materialize(_joined_series(_with_earlier(tables, EDIT_SERIES, pieces, ["payroll_id"])))
+    touched, bursts = series.select("payroll_id"), series.filter(f"edits >= {BURST_EDITS}")
+    return combined(
+        Change(appended={COUNTED_EDITS: fresh.select("log_id")}),
+        _superseding(tables, EDIT_SERIES, series, touched),
+        _superseding(tables, EDIT_BURSTS, bursts, touched),
     )

@@ -54,7 +54,7 @@ def refusals(
             break
         admitted = among(vetted.filter("obstacle IS NULL"), undecided, _KEY)
         claims = undecided.unionByName(admitted).selectExpr(
-            *_KEY, "since", "until", "obstacle IS NULL AS admitted", "is_taken"
+            *_KEY, "since", "until", "obstacle IS NULL AS admitted"
         )
     else:
         with temporary_intermediates(claims.sparkSession) as keep:
@@ -71,19 +71,18 @@ def _claims(candidates: DataFrame, holders: DataFrame, rule: int, key: Sequence[
 
 
 def _with_obstacles(claims: DataFrame, largest_group: int | None) -> DataFrame:
-    claims = claims.drop("is_taken")
     ends = {**_HELD, "wanted": Running("max", "until")}
     seen = with_preceding(claims, _KEY, ["since"], ends, largest_group)
     is_taken = "(held > since) IS TRUE"
     obstacle = f"if(NOT admitted AND wanted > since, struct(rule, {is_taken} AS certain), NULL)"
     # A candidate has one claim per key. Holders have no arrival time, and each stands alone.
     first = f"min({obstacle}) OVER (PARTITION BY since, if(since IS NULL, key, NULL)) AS obstacle"
-    return seen.selectExpr(*claims.columns, f"{is_taken} AS is_taken", first)
+    return seen.selectExpr(*claims.columns, first)
 
 
 def _refusals_in_chains(claims: DataFrame, largest_group: int | None) -> DataFrame:
     """Find out who is admitted. Everyone else is then refused for the first key held by those."""
-    rivals = not_among(claims.filter("NOT admitted"), claims.filter("is_taken"), ["since"])
+    rivals = not_among(claims.filter("NOT admitted"), _taken(claims, largest_group), ["since"])
     rivals = materialize(_with_rivalries(rivals, largest_group))
     claimants = summarize(rivals, ["rivalry", *_KEY], "count(*) AS claimants")
     listed = "collect_list(rule || key) AS keys"
@@ -96,8 +95,13 @@ def _refusals_in_chains(claims: DataFrame, largest_group: int | None) -> DataFra
     )
     decided = claims.join(winners.selectExpr("since", "true AS has_won"), "since", "left")
     decided = materialize(decided.withColumn("admitted", F.expr("admitted OR has_won IS TRUE")))
-    seen = with_preceding(decided, _KEY, ["since"], _HELD, largest_group)
-    return summarize(seen.filter("NOT admitted AND held > since"), ["since"], "min(rule) AS rule")
+    return summarize(_taken(decided, largest_group), ["since"], "min(rule) AS rule")
+
+
+def _taken(claims: DataFrame, largest_group: int | None) -> DataFrame:
+    """The claims to a key that someone who is admitted holds at that time."""
+    seen = with_preceding(claims, _KEY, ["since"], _HELD, largest_group)
+    return seen.filter("NOT admitted AND held > since")
 
 
 def _with_rivalries(claims: DataFrame, largest_group: int | None) -> DataFrame:

@@ -58,10 +58,12 @@ def test_an_article_is_found_in_furniture_much_longer_than_it(template):
         ("<p>see <a href=x>this</a><p><a href=x>only a link</a>", ["see this", "only a link"]),
         ("<p>a</div></span><svg/>b<script>never closed", ["a", "b"]),
         ("<nav>menu</nav><article></article><footer>foot</footer>", []),
+        ("<main><h1>T</h1><div class=text><p>a b c</div></main>", ["T", "a b c"]),
+        ("<h1>Site</h1><article><h1>T</h1><p>a b c d e f</article>", ["T", "a b c d e f"]),
         ("no markup at all", ["no markup at all"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=lambda value: str(value)[:20],
 )
 def test_broken_and_unusual_markup_is_read_as_a_browser_would(html, expected):
     assert alone(html) == expected

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from wagemill.llm.edit_search import ItemIndex
 from wagemill.llm.selection import VERSION, Selection
-from wagemill.llm.tasks import map_texts, session_of
+from wagemill.llm.tasks import map_texts
 from wagemill.relational.keyed import summarize, union_all
 from wagemill.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def find_quotations(
     """
     if not (0 <= edit_share < 0.5 and 0 < target_recall <= 1):
         raise ValueError("edit_share must be in [0, 0.5) and target_recall in (0, 1]")
-    context = session_of(docs).sparkContext
+    context = docs.sparkSession.sparkContext
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{VERSION} AS version", "text")
     given = benchmark.filter("text IS NOT NULL")
     items = materialize(summarize(given, ["text"], "bigint(min(item_id)) AS item_id"))

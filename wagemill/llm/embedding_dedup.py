@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from wagemill.llm.arrays import as_matrix, as_rows, enumerate_lists, lowest_connected
 from wagemill.llm.cluster_shards import overlapping_shards
 from wagemill.llm.pruned_graph import build_graph, range_search, similarities
-from wagemill.llm.tasks import map_batches, map_each_group, session_of
+from wagemill.llm.tasks import map_batches, map_each_group, passes_over
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import lookup, summarize
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 # How often overlap and beam may be doubled.
 WIDENINGS = 3
@@ -65,7 +65,7 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
-    with temporary_intermediates(session_of(embeddings)) as keep:
+    with passes_over(embeddings) as keep:
         members = materialize(_members(embeddings))
         points = materialize(
             summarize(

@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from wagemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
-from wagemill.llm.tasks import map_texts, session_of
+from wagemill.llm.tasks import map_texts, passes_over
 from wagemill.relational.keyed import broadcast_if_small, summarize
-from wagemill.sources.scratch import materialize
 
 # A container gets this share of the credit that the one inside it gets for a block.
 OUTER_SHARE = 0.6
@@ -75,8 +74,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     furniture alone, has an empty text. A page without a host judges alone. Every row has a vote,
     repeated or not; tied paths go by their hash. Other columns are ignored; no rows give no rows.
     """
-    session_of(pages)
-    templates = materialize(host_templates(pages))
+    with passes_over(pages) as keep:
+        templates = keep(host_templates(pages))
     paths = templates.selectExpr("sum(1 + size(winning) + size(fixed))").first()[0] or 0
     hosted = pages.selectExpr("bigint(page_id) page_id", "url", f"{_HOST} AS host", "html AS text")
     guided = hosted.join(broadcast_if_small(templates, paths), "host", "left")
@@ -92,7 +91,10 @@ def article_blocks(
     path = next((path for path in winning if path in offered), None)
     if path is None and any(scores.values()):
         path = _widened(max(scores, key=scores.get)).path
-    return path, [block for block in blocks if _belongs(block, path, fixed)]
+    places = [place for place, block in enumerate(blocks) if _belongs(block, path, fixed)]
+    if places and places[0] and _is_title(blocks[places[0] - 1], blocks[places[0]]):
+        places.insert(0, places[0] - 1)
+    return path, [blocks[place] for place in places]
 
 
 def _container_scores(blocks: Sequence[Block]) -> dict[Element, float]:
@@ -136,6 +138,13 @@ def _belongs(block: Block, path: int | None, fixed: Collection[int]) -> bool:
     return False
 
 
+def _is_title(block: Block, first: Block) -> bool:
+    """Whether a heading right before the article's container, and beside it, is its only title."""
+    is_heading = block.element.tag in ("h1", "h2") and not block.element.is_furniture
+    is_beside = any(outer is block.element.parent for outer in _outwards(first.element))
+    return is_heading and is_beside and not block.link_share and first.element.tag != "h1"
+
+
 def _classed_parts(blocks: Sequence[Block], path: int) -> dict[int, list[str]]:
     """The texts under each path with a class inside the article, apart from headings."""
     parts = defaultdict(list)

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from wagemill.llm import shingle_sets
 from wagemill.llm.selection import Selection
 from wagemill.llm.shingle_sets import TOKENS
-from wagemill.llm.tasks import map_each_group, map_texts, map_whole_groups, session_of
+from wagemill.llm.tasks import map_each_group, map_texts, map_whole_groups, passes_over
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import lookup, summarize, union_all
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 # A pair at the threshold stays together in at least this many children of a bucket, on average.
 PATH_GROWTH = 1.6
@@ -87,7 +87,7 @@ def similarity_classes(
     """
     plan = plan_search(threshold, target_recall)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "if(doc_id IS NULL, '', text) AS text")
-    with temporary_intermediates(session_of(docs)) as keep:
+    with passes_over(docs) as keep:
         signed = materialize(
             map_texts(
                 texts,

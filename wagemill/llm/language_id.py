@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_matrix, as_rows
 from wagemill.llm.selection import VERSION, Selection
-from wagemill.llm.tasks import map_each_group, map_texts, session_of, small_table
+from wagemill.llm.tasks import map_each_group, map_texts, passes_over, small_table
 from wagemill.llm.text import category_table, code_points
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -105,9 +105,9 @@ def train_language_model(
     side. They are chosen by their hash and shared equally among the languages of a family. Without
     any such row the model knows no language.
     """
-    spark = session_of(labelled)
+    spark = labelled.sparkSession
     usable = labelled.select("lang", "text").filter(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    with temporary_intermediates(spark):
+    with passes_over(labelled):
         sample = materialize(_sample(usable, examples))
         known = sample.select("lang").distinct().limit(MOST_MACHINES).collect()
         members = _by_family(sorted(row.lang for row in known), families)

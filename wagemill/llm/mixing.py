@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from wagemill.llm.arrays import GOLDEN, enumerate_lists, scramble
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_each_group, session_of, small_table
+from wagemill.llm.tasks import map_each_group, passes_over, small_table
 from wagemill.llm.text import WORDS
 from wagemill.relational.keyed import lookup, summarize
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 Source = str | None
 
@@ -64,7 +64,6 @@ def take_inventory(docs: DataFrame) -> Inventory:
 
     A null text has no words. Rows with the same id, source and text are copies, and each counts.
     """
-    session_of(docs)
     sized = docs.selectExpr(
         f"{_DOCUMENT} AS document", "string(source) AS source", f"bigint(size({WORDS})) AS size"
     )
@@ -116,7 +115,7 @@ def draw_mix(
     to the block that it starts in, and is taken whole unless the tape ends in it. Documents
     without words are never drawn. The result depends on the rows and the ``seed`` alone.
     """
-    spark = session_of(inventory.documents)
+    spark = inventory.documents.sparkSession
     quotas = {s: round(targets.get(s, 0)) if size else 0 for s, size in inventory.words.items()}
     block_words = max(block_words, ceil(sum(quotas.values()) / MOST_BLOCKS))
     settings = [
@@ -127,7 +126,7 @@ def draw_mix(
         spark, settings, "name string, number long, words long, quota long, slices long"
     )
     documents = inventory.documents.join(sources.hint("broadcast"), F.expr("source <=> name"))
-    with temporary_intermediates(spark) as keep:
+    with passes_over(documents) as keep:
         draws = (
             _on_tapes(documents.filter("size > 0"), seed)
             .filter("start < quota")

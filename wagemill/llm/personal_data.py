@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.llm.span_expressions import let, matches, replaced
-from wagemill.llm.tasks import session_of
+from wagemill.llm.tasks import passes_over
 from wagemill.relational.keyed import broadcast_if_small, lookup, summarize
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 
 class Kind(NamedTuple):
@@ -102,7 +102,7 @@ def sanitise(
     repeated or not, and only its ``text`` is read. No rows give no rows.
     """
     rows = docs.select("text", F.struct("*").alias("original"))
-    with temporary_intermediates(session_of(docs)) as keep:
+    with passes_over(docs) as keep:
         holders = materialize(_holders(docs.select("text"), kinds))
         revealing = materialize(
             _revealing_forms(docs.select("text"), holders, disclosure_limit, reach, min_support)

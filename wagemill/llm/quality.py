@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_matrix, as_rows
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_batches, map_texts, session_of
+from wagemill.llm.tasks import map_batches, map_texts, passes_over
 from wagemill.llm.text_statistics import STATISTICS, text_statistics
 from wagemill.relational.keyed import lookup, summarize
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 FOLDS = 4
 
@@ -61,7 +61,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     marked = labels.filter("quality IN (0, 1)")
     agreed = summarize(marked, ["doc_id"], "int(min(quality)) AS label", "max(quality) AS highest")
-    with temporary_intermediates(session_of(docs)):
+    with passes_over(docs):
         known = materialize(agreed.filter("label = highest").drop("highest"))
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         described = map_texts(

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from wagemill.llm.arrays import as_lists, enumerate_lists, gram_hashes, sliding
 from wagemill.llm.fm_index import FMIndex
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_each_group, map_texts, session_of
+from wagemill.llm.tasks import map_each_group, map_texts, passes_over
 from wagemill.llm.text import WORDS, split_words
 from wagemill.relational.keyed import lookup, summarize
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import materialize
 
 # Texts travel in blocks of this many windows, which also bounds the steps of a search.
 BLOCK_WINDOWS = 256
@@ -59,9 +59,9 @@ def repeated_spans(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    spark = session_of(docs)
+    spark = docs.sparkSession
     texts = _keyed_texts(docs).filter("doc_id IS NOT NULL")
-    with temporary_intermediates(spark) as keep:
+    with passes_over(docs) as keep:
         passages = _route(texts, window, anchor_holders)
         words = passages.selectExpr(f"sum(end - start + {window})").first()[0] or 0
         shards = max(words // shard_words + 1, spark.sparkContext.defaultParallelism)
@@ -102,7 +102,7 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 def _route(texts: DataFrame, window: int, anchor_holders: int) -> DataFrame:
     """The passages to compare. Each repeated window shares a ``place`` with its first holder."""
     home = f"home.doc_id, home.start DIV {BLOCK_WINDOWS}"
-    with temporary_intermediates(texts.sparkSession) as keep:
+    with passes_over(texts) as keep:
         anchor_words = max(1, int(window * ANCHOR_SHARE))
         shared = materialize(_shared(texts.selectExpr("*", "0 AS start"), window, anchor_words))
         routed = shared.filter(f"holders <= {anchor_holders}").selectExpr(

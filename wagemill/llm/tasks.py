@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from wagemill.llm.arrays import run_bounds
 from wagemill.session import apply_runtime_settings
 from wagemill.sources.files import Location
-from wagemill.sources.scratch import fresh_folder
+from wagemill.sources.scratch import fresh_folder, temporary_intermediates
 
 # Takes a piece of the input, and returns the columns of its output in the order of the schema.
 Step = Callable[[pa.RecordBatch], Sequence]
@@ -36,13 +37,16 @@ _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def session_of(rows: DataFrame) -> SparkSession:
-    """The session of ``rows``, set to split skewed joins and to free shuffle files early."""
+@contextmanager
+def passes_over(rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of ``temporary_intermediates`` that also frees the shuffle files of each pass early."""
     spark = rows.sparkSession
     apply_runtime_settings(spark)
-    if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    return spark
+    with ExitStack() as afterwards:
+        if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+            afterwards.callback(spark.conf.unset, SHUFFLE_CLEANUP)
+        yield afterwards.enter_context(temporary_intermediates(spark))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

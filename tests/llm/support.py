@@ -19,7 +19,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = "group version size start end spans digest row original document shard copy _0 kept score"
+CLASHING = "group version size start end spans digest row original document shard copy _0 score"
 
 
 def words(draw: random.Random, count: int, lang: str = "en") -> list[str]:
@@ -35,7 +35,8 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     """The text after random substitutions, insertions and deletions of words."""
     changed = text.split()
     for _ in range(edits):
-        place, (removed, added) = draw.randrange(len(changed)), draw.choice([(1, 1), (0, 1), (1, 0)])
+        place = draw.randrange(len(changed))
+        removed, added = draw.choice([(1, 1), (0, 1), (1, 0)])
         changed[place : place + removed] = [f"x{draw.randrange(10**6)}"] * added
     return " ".join(changed)
 

@@ -72,7 +72,8 @@ def test_odd_rows_on_both_sides_have_their_stated_results(spark):
     assert tuples_of(found.drop("version")) == [
         (4, 3, 0, 200_020), (5, None, 0, 30), (5, None, 0, 30), (6, 3, 0, 20), (None, 3, 0, 20)
     ]
-    assert tuples_of(contamination_report(docs, benchmark), "doc_id", "contaminated", "n_items") == [
+    report = contamination_report(docs, benchmark)
+    assert tuples_of(report, "doc_id", "contaminated", "n_items") == [
         *((doc_id, False, 0) for doc_id in (1, 2, 3)),
         *((doc_id, True, 1) for doc_id in (4, 5, 6, None)),
     ]

@@ -1,19 +1,24 @@
 """Articles are put into made-up pages, and have to come out again."""
 
 import random
-from html import escape
+import re
+from html import escape, unescape
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support.data import tuples_of
+from wagemill.llm.__main__ import main
 from wagemill.llm.html_blocks import read_blocks
 from wagemill.llm.html_extraction import article_blocks, extract_main_text
 
 PAGES = "page_id long, url string, html string"
 
+FRAGMENTS = [*"<>/=\"' x&", "<p", "<div", "</p>", "<nav>", "<a ", "<!--", "<form>"]
+
 TEMPLATES = {
     "semantic": """<!DOCTYPE html><html><head><title>{noise}</title><style>p>b{{}}</style>
         <script>var t = "</p>";</script></head><body><header><h1>Site</h1></header>
@@ -70,7 +75,7 @@ def test_broken_and_unusual_markup_is_read_as_a_browser_would(html, expected):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p", "<div", "</p>", "<nav>", "<a ", "<!--", "<form>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(text and text == " ".join(text.split()) for text in alone("".join(parts)))
 
@@ -98,3 +103,14 @@ def test_odd_rows_have_their_stated_results(spark):
     texts = ["", "", "x", "x", "\n\n".join(long_article)]
     assert found == [(*row[:2], text) for row, text in zip(rows, texts)]
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
+
+
+def test_the_command_line_writes_the_articles_of_the_sample(spark, sample_dir, tmp_path):
+    main(["page_texts", str(sample_dir / "sf0.01"), str(tmp_path / "texts")])
+    found = {row["page_id"]: row for row in pq.read_table(tmp_path / "texts").to_pylist()}
+    for page in pq.read_table(sample_dir / "sf0.01" / "pages.parquet").to_pylist():
+        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        blocks = [" ".join(unescape(part).split()) for part in re.split("<[^>]*>", article)]
+        text = "\n\n".join(filter(None, blocks))
+        assert list(found.pop(page["page_id"]).values())[1:] == [page["url"], text, len(text)]
+    assert not found

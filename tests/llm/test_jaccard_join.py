@@ -58,7 +58,8 @@ def test_no_documents_give_no_classes(spark):
 
 
 def test_a_higher_target_recall_takes_more_runs():
-    assert plan_search(0.8, 0.9).runs < plan_search(0.8, 0.999).runs < plan_search(0.8, 0.99999).runs
+    few, more, most = (plan_search(0.8, recall).runs for recall in (0.9, 0.999, 0.99999))
+    assert few < more < most
     assert plan_search(1, 0.99999).runs == 1
     with pytest.raises(ValueError):
         plan_search(0.8, 1)

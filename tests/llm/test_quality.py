@@ -34,7 +34,7 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, sample_dir, tmp
 
     found, misled = (tuples_of(jobs.quality_scores(spark, str(it))) for it in (folder, tmp_path))
     assert [row[2] for row in found] == pytest.approx([row[2] for row in misled], abs=1e-9)
-    truth = {r["doc_id"]: r["quality"] for r in pq.read_table(folder / "labels.parquet").to_pylist()}
+    truth = dict(tuples_of(pq.read_table(folder / "labels.parquet"), "doc_id", "quality"))
     for label in (0, 1):
         guesses = [guess for i, held_out, _, guess in found if held_out and truth.get(i) == label]
         assert guesses.count(label) >= 0.9 * len(guesses) > 0

@@ -65,7 +65,7 @@ def test_crowded_and_rare_passages_go_as_by_brute_force(spark, window, anchor_ho
     texts = [
         *(edited(draw, article, number % 4 * 3) for number in range(20)),
         *(f"{prose(draw, draw.randrange(300))} {footer} {prose(draw, n)}" for n in range(30)),
-        *(f"{prose(draw, 230 + 9 * n)} {part} y{n}" for n in range(3) for part in (fitting, too_short)),
+        *(f"{prose(draw, 230 + 5 * n)} {(fitting, too_short)[n % 2]} y{n}" for n in range(6)),
         *("la " * count for count in (400, 60, 3)),
         prose(draw, 80) * 3,
     ]

@@ -52,7 +52,7 @@ def test_long_runs_are_counted_exactly(counter, count, unit):
 
 
 def test_budgets_are_answered_from_the_stored_counts(spark, model, count):
-    texts = [None, "", " ", "internationalisation of the international", prose(random.Random(1), 30)]
+    texts = [None, "", " ", "internationalisation of the nation", prose(random.Random(1), 30)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "x")]
     counted = token_counts.prefix_token_counts(with_clashing_columns(frame(spark, rows)), model)
     answers = counted.select(

@@ -1,4 +1,4 @@
-"""Cutting unit vectors into overlapping shards of bounded size, by clustering them level by level."""
+"""Cutting unit vectors into overlapping shards of bounded size, by clustering level by level."""
 
 from __future__ import annotations
 
@@ -66,10 +66,12 @@ def _split(large: DataFrame, threshold: float, shard_size: int, overlap: int) ->
         "cell long, load long, vec_id long, unit array<double>",
     )
     batches = f"ceil(load / {ASSIGNED_AT_ONCE})"
+    every_batch = f"explode(sequence(0L, {batches} - 1)) AS batch"
+    own_batch = f"pmod(xxhash64(vec_id), {batches}) AS batch"
     together = union_all(
         [
-            centres.selectExpr("*", f"explode(sequence(0L, {batches} - 1)) batch", "true is_centre"),
-            large.selectExpr("*", f"pmod(xxhash64(vec_id), {batches}) batch", "false is_centre"),
+            centres.selectExpr("*", every_batch, "true AS is_centre"),
+            large.selectExpr("*", own_batch, "false AS is_centre"),
         ]
     )
     return map_each_group(

@@ -93,9 +93,9 @@ def _members(embeddings: DataFrame) -> DataFrame:
     )
     usable = f"if({_IS_USABLE}, struct(xxhash64(label, size(vector)) AS cell, vector), NULL)"
     # hypot neither overflows nor underflows where a sum of squares would.
-    unit = "aggregate(vector, 0D, (n, x) -> hypot(n, x), n -> transform(vector, x -> x / n)) AS unit"
+    unit = "aggregate(vector, 0D, (n, x) -> hypot(n, x), n -> transform(vector, x -> x / n))"
     chosen = summarize(given, ["vec_id"], f"min({usable}) AS point").select("vec_id", "point.*")
-    return chosen.selectExpr("vec_id", "cell", unit)
+    return chosen.selectExpr("vec_id", "cell", f"{unit} AS unit")
 
 
 def _search(
@@ -194,4 +194,5 @@ def _classes(members: DataFrame, points: DataFrame, links: DataFrame, recall: fl
     classes = lookup(members, facts, ["cell", "unit"]).selectExpr(
         "vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
     )
-    return classes.selectExpr("*", "vec_id <=> component_id AS kept", f"{recall}D AS audited_recall")
+    is_kept = "vec_id <=> component_id AS kept"
+    return classes.selectExpr("*", is_kept, f"{recall}D AS audited_recall")

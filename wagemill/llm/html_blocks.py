@@ -173,7 +173,8 @@ def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
     """The classes and id without numbers, the words that name the element, and if it is hidden."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
-    classes, words = set(), set(f"{given.get('role', '')} {given.get('itemprop', '')}".lower().split())
+    roles = f"{given.get('role', '')} {given.get('itemprop', '')}".lower().split()
+    classes, words = set(), set(roles)
     for name in names:
         parts = [part.lower() for part in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(parts):

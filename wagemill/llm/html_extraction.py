@@ -45,7 +45,7 @@ _NO_HOST = "xxhash64('')"
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per hashed ``host``: the ``winning`` paths, most votes first, and those with ``fixed`` text."""
+    """Per hashed ``host``: the ``winning`` paths, best first, and those with ``fixed`` text."""
     schema = "host long, path long, is_vote boolean, content long, article long"
     ballots = map_texts(pages.selectExpr(f"{_HOST} AS host", "html AS text"), _vote, schema)
     tallies = summarize(
@@ -85,7 +85,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def article_blocks(
     blocks: Sequence[Block], winning: Sequence[int] = (), fixed: Collection[int] = ()
 ) -> tuple[int | None, list[Block]]:
-    """The first of the ``winning`` paths that a page has, or else its best, and the blocks there."""
+    """The first ``winning`` path that a page has, or else its own best, and the blocks there."""
     scores = _container_scores(blocks)
     offered = {container.path for container in scores}
     path = next((path for path in winning if path in offered), None)

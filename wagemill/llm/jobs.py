@@ -1,8 +1,8 @@
 """Each corpus operator applied to a whole table of a folder, as a report with a row per input row.
 
-The folder holds ``NAME.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages``
-(page_id, url, html).
+The folder holds ``NAME.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels``
+(doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and
+``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Removing personal identifiers, and the terms that would give them away, in Spark SQL alone.
 
 Masking an address is of little use if the rare surname beside it stays. Following Sánchez and Batet
-(JASIST 2016), each identifier is a protected entity ``c`` that carries ``-log p(c)`` of information.
+(JASIST 2016), each identifier is a protected entity ``c`` with ``-log p(c)`` of information.
 A term ``t`` discloses ``log(p(c | t) / p(c))`` of it, their pointwise mutual information. A term
 that discloses too large a share is generalised to its first letters, or removed if even those do.
 
@@ -165,7 +165,8 @@ def _revealing_forms(
     """Each ``entity`` with each ``form``, exact or general, of the terms that give it away."""
     # Merged with the terms by position, a mention is preceded by terms and by earlier mentions.
     merged = """sort_array(concat(
-        transform(terms.start, _start -> 2L * _start), transform(mentions, _m -> 2L * _m.start + 1)))"""
+        transform(terms.start, _start -> 2L * _start),
+        transform(mentions, _m -> 2L * _m.start + 1)))"""
     places = f"array_compact(transform({merged}, (_code, _n) -> if(_code % 2 = 1, _n, NULL)))"
     around = f"sequence(_place - _n - {reach}, _place - _n + {reach - 1})"
     nearby = f"array_compact(transform({around}, _i -> get(terms, _i).value))"
@@ -216,7 +217,8 @@ def _rewrite(holders: DataFrame, term_spans: DataFrame) -> DataFrame:
     masked = """transform(mentions, _m -> named_struct('start', _m.start, 'rank', _m.rank,
         'end', _m.end, 'kind', _m.kind, 'replacement', '[' || upper(_m.kind) || ']'))"""
     spans = f"""transform(sort_array(concat({masked}, coalesce(term_spans, array()))), _s ->
-        named_struct('start', _s.start, 'end', _s.end, 'kind', _s.kind, 'replacement', _s.replacement))"""
+        named_struct('start', _s.start, 'end', _s.end, 'kind', _s.kind,
+            'replacement', _s.replacement))"""
     text = replaced("text", "spans", lambda span, length: f"{span}.replacement")
     return (
         holders.join(term_spans, "digest", "left")

@@ -119,7 +119,7 @@ def _robust_prune(
 
 
 def _link_back(vectors: np.ndarray, graph: np.ndarray, batch: np.ndarray) -> None:
-    """Offer each new node to its neighbours. Each prunes its list with the nearest of its offers."""
+    """Offer each new node to its neighbours, which prune their lists with the nearest offers."""
     degree = graph.shape[1]
     sources, targets = np.repeat(batch, degree), graph[batch].ravel()
     order = np.lexsort((-similarities(vectors, sources, targets), targets))

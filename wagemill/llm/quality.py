@@ -93,7 +93,7 @@ def _describe(rows: pa.RecordBatch) -> list:
 
 
 def _summed(examples: DataFrame, measure: Callable, shape: Sequence[int]) -> np.ndarray:
-    """The sum of ``measure(statistics, labels, folds)``, an array of this shape, over all batches."""
+    """The sum over all batches of ``measure(statistics, labels, folds)``, which has this shape."""
 
     def partial_sums(rows: pa.RecordBatch) -> list:
         labels, folds = rows["label"].to_numpy(), rows["fold"].to_numpy()

@@ -39,7 +39,7 @@ _shipping = Lock()
 
 @contextmanager
 def passes_over(rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block of ``temporary_intermediates`` that also frees the shuffle files of each pass early."""
+    """A block of ``temporary_intermediates`` that also frees each pass's shuffle files early."""
     spark = rows.sparkSession
     apply_runtime_settings(spark)
     with ExitStack() as afterwards:

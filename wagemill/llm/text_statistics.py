@@ -68,7 +68,8 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 
 def _character_counts(texts: pa.Array) -> np.ndarray:
     """Per text: capitals, other letters, digits, spaces, symbols and sentence marks."""
-    kinds = np.array([0, 1, 1, 2, 3, 3, 4], np.uint8)[category_table("Lu", "L", "M", "N", "Z", "Cc")]
+    categories = category_table("Lu", "L", "M", "N", "Z", "Cc")
+    kinds = np.array([0, 1, 1, 2, 3, 3, 4], np.uint8)[categories]
     kinds[[ord(mark) for mark in SENTENCE_MARKS]] = 5
     points, owners = code_points(texts)
     return np.bincount(owners * 6 + kinds.take(points), minlength=len(texts) * 6).reshape(-1, 6).T

@@ -103,7 +103,8 @@ def backtests(large):
     """For each month of 2024, the forecasts that are made if the data end with it."""
 
     def cut_after(month: int) -> list[tuple]:
-        payrolls = large["payroll_summary"].filter(f"(period_year, period_month) <= (2024, {month})")
+        is_known = f"(period_year, period_month) <= (2024, {month})"
+        payrolls = large["payroll_summary"].filter(is_known)
         return tuples_of(forecast_costs({"payroll_summary": payrolls}))
 
     with ThreadPoolExecutor(3) as pool:
@@ -115,7 +116,7 @@ def test_the_forecast_beats_last_months_cost_whichever_month_is_tested(large, ba
     costs = "SELECT fk_company_id, sum(gross_salary) FROM payroll_summary WHERE period_year = 2024"
     previous = dict(query(large, f"{costs} AND period_month = {month - 1} GROUP BY 1"))
     error = sum(abs(float(actual) - forecast) for *_, actual, forecast in backtests[month])
-    assert error < sum(abs(actual - previous[company]) for company, _, actual, _ in backtests[month])
+    assert error < sum(abs(actual - previous[tenant]) for tenant, _, actual, _ in backtests[month])
 
 
 def test_with_one_month_of_history_the_forecast_repeats_it(make_dataset):

@@ -28,7 +28,7 @@ MONTHS = (1, 2, 3)
 
 
 def run(request_seq: int, payroll_id: int, month: int, **changed) -> dict:
-    who = {"request_seq": request_seq, "request_type": "run_payroll", "employee_id": 1, "company_id": 1}
+    who = call(request_seq, "run_payroll", employee_id=1)
     amounts = {"meal_amount": 10, "bonus_amount": 0, "deduction_amount": 0, "worked_days": 7}
     types = {"meal_type_id": 3, "bonus_type_id": 3, "deduction_type_id": 4}
     period = {"payroll_id": payroll_id, "period_year": 2024, "period_month": month}
@@ -91,7 +91,7 @@ SMALL_CHANGES = {
 
 @pytest.fixture(scope="module")
 def small_changes(spark, tmp_path_factory):
-    """Each job's version of a data set that lies in one file per table, and of one laid out by month."""
+    """Each job's version of a data set with one file per table, and of one laid out by month."""
     folder = tmp_path_factory.mktemp("changes") / "with space"
     plain = tenant(folder / "plain", *(request for request, _ in SMALL_CHANGES.values()))
     loading.publish_by_month(spark, plain, monthly := str(folder / "monthly"))
@@ -130,7 +130,8 @@ def test_a_finished_run_gives_its_stored_result_unless_the_input_has_changed(
     requests = run(1, 11, 4), run(2, 12, 1, **huge), run(3, 13, 5, **huge), run(4, 14, 5)
     data_dir, out_dir = tenant(tmp_path / "data", *requests), str(tmp_path / "out")
     first = tuples_of(payroll.payroll_run(spark, data_dir, out_dir))
-    assert [row[4] for row in first] == ["PAID", "DUPLICATE_PERIOD", "TOO_LARGE", "DUPLICATE_PERIOD"]
+    outcomes = [row[4] for row in first]
+    assert outcomes == ["PAID", "DUPLICATE_PERIOD", "TOO_LARGE", "DUPLICATE_PERIOD"]
 
     monkeypatch.delattr(scratch, "fresh_folder")
     assert tuples_of(payroll.payroll_run(spark, data_dir, out_dir)) == first
@@ -152,7 +153,7 @@ def test_a_hire_gets_a_record_although_an_orphan_has_that_month(spark, tmp_path)
 def test_stored_totals_are_refreshed_alike_before_and_after_the_deletion(spark, tmp_path):
     data_dir = tenant(tmp_path / "data")
     assert reports.payroll_rollup_refresh(spark, data_dir, str(tmp_path / "built")).isEmpty()
-    deliver(data_dir, call(1, "delete_payroll", payroll_id=2), call(2, "delete_payroll", payroll_id=8))
+    deliver(data_dir, *(call(number, "delete_payroll", payroll_id=number) for number in (2, 8)))
     changes.delete_payrolls(spark, str(tmp_path / "built/refreshed"), str(tmp_path / "deleted"))
     for source in ("built/refreshed", "deleted"):
         out_dir = tmp_path / f"from-{Path(source).name}"
@@ -242,7 +243,8 @@ def test_a_small_batch_rewrites_one_month_and_frees_its_scratch(spark, tmp_path,
 
 
 def test_one_period_is_read_and_replaced_without_the_files_of_others(spark, tmp_path):
-    loading.publish_by_month(spark, tenant(tmp_path / "plain"), monthly := str(tmp_path / "monthly"))
+    monthly = str(tmp_path / "monthly")
+    loading.publish_by_month(spark, tenant(tmp_path / "plain"), monthly)
     name, before = "payroll_summary", Dataset(spark, monthly)
     assert len(loading.period_rows(spark, monthly, name, 2024, 2).inputFiles()) == 1
 
@@ -260,7 +262,8 @@ def test_one_period_is_read_and_replaced_without_the_files_of_others(spark, tmp_
 
 def test_an_extract_is_a_data_set_with_no_orphan_and_no_other_tenant(spark, runs):
     export = runs("tenant_export")
-    counts = {row["table_name"]: row["rows_exported"] for row in export.rows if row["company_id"] == 1}
+    own = [row for row in export.rows if row["company_id"] == 1]
+    counts = {row["table_name"]: row["rows_exported"] for row in own}
     folder = f"{Dataset(spark, export.out_dir).manifest['reports']['extracts']}/tenant=1"
     for row in rows_of(loading.dataset_load(spark, folder)):
         assert row["rows_read"] == row["rows_published"] == counts.get(row["table_name"], 0)

@@ -78,7 +78,10 @@ TIDY = {
         (99, 7, day(2, 1)),
     ),
     "employee_deductions": table(
-        "fk_employee_id amount", (1, 30), (1, 40), (2, 5), fk_deduction_type_id=5, deduction_date=day(1, 9)
+        "fk_employee_id amount",
+        *((1, 30), (1, 40), (2, 5)),
+        fk_deduction_type_id=5,
+        deduction_date=day(1, 9),
     ),
     "payroll_summary": table(
         "fk_employee_id fk_company_id period_month gross_salary total_tax net_salary",
@@ -110,7 +113,11 @@ ON_TIDY = {
         (2, 1, 1000, 2, 1000, "OK"),
         (3, 2, 1000, None, None, "NO_ACTIVE_CONTRACT"),
     ],
-    "ledger_month_totals": [(1, 2024, 1, 200, 50, 70), (1, 2024, 2, 0, 7, 0), (2, 2024, 1, 0, 0, 5)],
+    "ledger_month_totals": [
+        (1, 2024, 1, 200, 50, 70),
+        (1, 2024, 2, 0, 7, 0),
+        (2, 2024, 1, 0, 0, 5),
+    ],
     # Ada's months would be 1300 - 520 - 70 + 50 and 1100 - 495 + 7, and Bo's 1000 - 250.
     "back_pay": [(1, 2, 0, -700, -325, -268), (2, 1, 0, -0.5, 250, -250.51), (3, 0, 1, 0, 0, 0)],
     "income_tax_lookup": [
@@ -129,11 +136,16 @@ ON_TIDY = {
         (1, 2024, 2, "Pension", 2, 0.05, 1, 0.1),
         (2, 2024, 1, "Pension", 1, 0.1, 0, 0),
     ],
-    # The new slab takes Ada's tax from 440 to 330 plus 5 % both times. Bo's stays 250.
+    # The new slab takes Ada's tax from 495 to 385. Bo's stays 250.
     "rule_change_impact": [(1, 2, 0, 745, 635, 0, 1)],
     # 1100 leaves 660, but 1000 would leave 800.
     "tax_cliff_losses": [(1, 1100, 1000, 140)],
-    "net_to_gross": [(4, 800, 1000, 1), (5, 801, 1335, 2), (6, 100, 142.86, 3), (7, 10**12, None, None)],
+    "net_to_gross": [
+        (4, 800, 1000, 1),
+        (5, 801, 1335, 2),
+        (6, 100, 142.86, 3),
+        (7, 10**12, None, None),
+    ],
     "unmatched_requests": [
         (9, "delete_employee", 2, -20004),
         (10, "update_contract_salary", 1, -20002),

@@ -57,7 +57,7 @@ CORRECTIONS = {
 
 
 def _tenant_months(tables: Tables) -> DataFrame:
-    """Each tenant-month with its corrections, known at its end, and the ``next_cost`` to predict."""
+    """Each tenant-month with the corrections known at its end, and the ``next_cost``."""
     employees = summarize(
         paid_months(tables),
         ["company_id", "employee_id", "month"],

@@ -13,7 +13,7 @@ _AMOUNTS = {ALLOWANCES.name: "amount", DEDUCTIONS.name: "amount", PAYROLLS.name:
 
 
 def control_totals(tables: Tables) -> DataFrame:
-    """Rows, ids, tenants and summed amount per fact table and month; a null month for the undated."""
+    """Rows, ids, tenants and summed amount per fact table and month, which is null if undated."""
     parts = []
     for name in MONTHLY_TABLES:
         months = summarize(

@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from wagemill.functions.logic import any_of
 from wagemill.functions.periods import (
     END_OF_TIME,
     MONTH_NUMBER,
     VALID_PERIOD,
+    is_in_month,
     month_number_of,
     period_of_number,
 )
 from wagemill.relational.keyed import first_per_key
 from wagemill.schema import ATTENDANCE, CONTRACTS, PAYROLLS, PERIOD, Tables
 
-LISTED_MONTHS = 240
+LISTED_MONTHS = 60
 
 
 def stored_payrolls(tables: Tables) -> DataFrame:
@@ -73,20 +74,30 @@ def contract_spans(tables: Tables) -> DataFrame:
     )
 
 
+def _listed_months(rows: DataFrame, period: Sequence[str]) -> list[Row] | None:
+    listed = rows.select(*period).dropna().distinct().take(LISTED_MONTHS + 1)
+    return sorted(listed) if len(listed) <= LISTED_MONTHS else None
+
+
 def in_months_of(rows: DataFrame, period: Sequence[str] = PERIOD) -> str:
     """A condition for the year and month of any of ``rows``, in a form that Parquet scans can use.
 
     It lists the months of each year, or is simply true if there are too many to list.
     """
-    year, month = period
-    listed = rows.select(year, month).dropna().distinct().take(LISTED_MONTHS + 1)
-    if len(listed) > LISTED_MONTHS:
+    if (listed := _listed_months(rows, period)) is None:
         return "true"
-    years = [
+    year, month = period
+    return any_of(
         f"{year} = {number} AND {month} IN ({', '.join(str(row[1]) for row in months)})"
-        for number, months in groupby(sorted(listed), lambda row: row[0])
-    ]
-    return any_of(years or ["false"])
+        for number, months in groupby(listed, lambda row: row[0])
+    )
+
+
+def dated_in_months_of(rows: DataFrame, time: str) -> str:
+    """Like ``in_months_of``, for the column ``time``. The periods of ``rows`` must be valid."""
+    if (listed := _listed_months(rows, PERIOD)) is None:
+        return "true"
+    return any_of(is_in_month(time, year, month) for year, month in listed)
 
 
 def for_each_month(rows: DataFrame, months: DataFrame, where: str = "true") -> DataFrame:

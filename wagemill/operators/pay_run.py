@@ -21,6 +21,7 @@ from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, LEDGE
 from wagemill.operators.months import (
     attendance_months,
     counted_payrolls,
+    dated_in_months_of,
     in_months_of,
     stored_payrolls,
 )
@@ -142,10 +143,16 @@ def close_months(tables: Tables, feed: DataFrame) -> Change:
 
 def _closing_reports(tables: Tables, paid: DataFrame) -> Tables:
     types = paid.selectExpr("employee_id", *PERIOD, *ALLOWANCE_LEDGER.type_arguments)
+    entries = {
+        ledger.table.name: tables[ledger.table.name].filter(
+            dated_in_months_of(paid, ledger.date_column)
+        )
+        for ledger in LEDGERS
+    }
     return {
         "register": reports.payroll_register(tables, paid.select("payroll_id")),
         "audit_trail": reports.audit_trail(tables, paid.select("payroll_id")),
-        "pay_items": reports.pay_item_totals(tables, reports.with_full_name(tables, paid), types),
+        "pay_items": reports.pay_item_totals(entries, reports.with_full_name(tables, paid), types),
     }
 
 
@@ -180,7 +187,8 @@ def _purge_for_rerun(tables: Tables, reruns: DataFrame) -> tuple[dict[str, Edit]
         )
         entries = tables[ledger.table.name].selectExpr("*", *period_of(ledger.date_column))
         dates = among(entries, items, key).select("fk_employee_id", ledger.date_column)
-        edits[ledger.table.name] = Edit(partial(_without_items, ledger, items.select(*key)), [dates])
+        purge = partial(_without_items, ledger, items.select(*key))
+        edits[ledger.table.name] = Edit(purge, [dates])
         counts = summarize(among(entries, items, key), key, "count(*) AS items")
         purged.append(lookup(items, counts, key, "inner").select("payroll_id", "items"))
     tallies = "sum(logs) AS logs", "sum(items) AS items"

@@ -6,11 +6,13 @@ id that one has or asks for and the other asks for too.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wagemill.operators.entry import stored_values, unique_keys
+from wagemill.operators.replay.payrolls import EDIT_TYPES
 from wagemill.operators.requests import is_type
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import among, lookup, union_all
@@ -22,7 +24,7 @@ from wagemill.sources.scratch import materialize
 _NAMED_BY = {
     "add_employee": ("add_employee",),
     "add_contract": ("add_contract",),
-    "add_payroll": ("add_payroll", "run_payroll", "amend_payroll", "delete_payroll", "purge_payroll"),
+    "add_payroll": ("add_payroll", "run_payroll", *EDIT_TYPES),
 }
 
 
@@ -50,7 +52,8 @@ def circles_of(tables: Tables, requests: DataFrame) -> Circles:
     for add, naming in _NAMED_BY.items():
         table, values = REQUEST_TYPES[add].table, stored_values(add)
         owner = EMPLOYEES.id if table is EMPLOYEES else "fk_employee_id"
-        for key in (key for keys in unique_keys(table).values() for key in keys if owner not in key):
+        keys = chain.from_iterable(unique_keys(table).values())
+        for key in (key for key in keys if owner not in key):
             asked = requests.filter(is_type(*naming)).selectExpr(
                 "employee_id", f"{_node(key[-1], *(values[column] for column in key))} AS key"
             )

@@ -78,7 +78,8 @@ def monthly_totals(tables: Tables) -> Change:
 def _months_to_refresh(tables: Tables, amendments: DataFrame, deletions: DataFrame) -> DataFrame:
     """The tenant-months of the payrolls that are named, and those that one now gone may be from."""
     payrolls, requests = stored_payrolls(tables), union_all([amendments, deletions])
-    named = materialize(among(payrolls, requests, ["payroll_id"]).select("payroll_id", *TENANT_MONTH))
+    placed = payrolls.select("payroll_id", *TENANT_MONTH)
+    named = materialize(among(placed, requests, ["payroll_id"]))
     gone = not_among(deletions, named, ["payroll_id"])
     suspects = gone.join(tables[MONTHLY_IDS_TABLE], "company_id")
     months = named, suspects.filter("payroll_id BETWEEN min_id AND max_id")

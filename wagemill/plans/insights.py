@@ -40,5 +40,5 @@ def pay_equity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payslip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score payslips against each employee's usual pay, to catch typing errors and fraud."""
+    """Score payslips against earlier months or colleagues, to catch typing errors and fraud."""
     return anomalies.anomaly_scores(Dataset(spark, data_dir))

@@ -56,7 +56,11 @@ def publish_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def period_rows(
-    spark: SparkSession, data_dir: str, table: str, year: int | None = None, month: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    year: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Read one month of a fact table, or its undated rows, without the files of other months."""
     return Period(Dataset(spark, data_dir), table, year, month).rows()

@@ -54,8 +54,8 @@ class Dataset(Mapping[str, DataFrame]):
         is_extract = any(child.startswith("table=") for child in present)
         tables = {}
         for name in DECLARED_TABLES:
-            children = {f"table={name}"}.intersection(present) if is_extract else [f"{name}.parquet"]
-            tables[name] = [f"{self.folder}/{child}" for child in children]
+            child = f"table={name}" if is_extract else f"{name}.parquet"
+            tables[name] = [] if is_extract and child not in present else [f"{self.folder}/{child}"]
         self.manifest = {"origin": None, "tables": tables, "reports": {}}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -29,7 +29,9 @@ def changed_rows(before: Dataset, after: Dataset, version: int) -> DataFrame:
     return changes.selectExpr(f"{version} AS version", "*")
 
 
-def follow_versions(spark: SparkSession, data_dir: str, versions_dir: str, out_dir: str) -> DataFrame:
+def follow_versions(
+    spark: SparkSession, data_dir: str, versions_dir: str, out_dir: str
+) -> DataFrame:
     """Add the versions to the history that were published since the last run. Gives all of it.
 
     Versions are the numbered subfolders of ``versions_dir``, which go back to ``data_dir``. Each
@@ -60,8 +62,9 @@ def follow_versions(spark: SparkSession, data_dir: str, versions_dir: str, out_d
 
 def _changes_in(table: Table, before: Dataset, after: Dataset) -> DataFrame:
     old_files, new_files = (set(files_of(version[table.name])) for version in (before, after))
+    row_id = f"{table.id} AS row_id"
     old, new = (
-        after.read(table.name, sorted(files)).selectExpr(f"{table.id} AS row_id", f"struct(*) AS {side}")
+        after.read(table.name, sorted(files)).selectExpr(row_id, f"struct(*) AS {side}")
         for side, files in (("old", old_files - new_files), ("new", new_files - old_files))
     )
     kind = first_that_applies({"INSERT": "old IS NULL", "DELETE": "new IS NULL"}, "UPDATE")
@@ -69,7 +72,7 @@ def _changes_in(table: Table, before: Dataset, after: Dataset) -> DataFrame:
         column: f"old IS NOT NULL AND new IS NOT NULL AND NOT old.{column} <=> new.{column}"
         for column in sorted(table.columns)
     }
-    net = "coalesce(new.net_salary, 0) - coalesce(old.net_salary, 0)" if table is PAYROLLS else "NULL"
+    net = "coalesce(new.net_salary, 0) - coalesce(old.net_salary, 0)"
     return (
         old.join(new, "row_id", "full")
         .filter("NOT old <=> new")
@@ -79,7 +82,7 @@ def _changes_in(table: Table, before: Dataset, after: Dataset) -> DataFrame:
             f"{kind} AS change_type",
             "coalesce(new, old).fk_company_id AS company_id",
             f"{all_that_apply(differing)} AS changed_columns",
-            f"CAST({net} AS decimal(16,2)) AS net_change",
+            f"CAST({net if table is PAYROLLS else 'NULL'} AS decimal(16,2)) AS net_change",
             *(f"to_json({side}, {_EXACT_TIMES}) AS {side}_row" for side in ("old", "new")),
         )
     )

@@ -133,7 +133,8 @@ def run_stream(
         if number % MERGE_EVERY == 0:
             is_small = f"_metadata.file_size < {SMALL_FILE_BYTES}"
             merge = Edit(lambda rows: rows.hint("rebalance"), where=is_small)
-            publish_next(Change(edited=dict.fromkeys(tables.listing(job.keeps + job.writes), merge)))
+            own = tables.listing(job.keeps + job.writes)
+            publish_next(Change(edited=dict.fromkeys(own, merge)))
 
     arrivals = job.select(read_stream(stored, job.source, files_per_batch))
     writer = arrivals.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from wagemill.llm.arrays import as_matrix, as_rows, enumerate_lists, lowest_connected
 from wagemill.llm.cluster_shards import overlapping_shards
+from wagemill.llm.passes import passes_over
 from wagemill.llm.pruned_graph import build_graph, range_search, similarities
-from wagemill.llm.tasks import map_batches, map_each_group, passes_over
+from wagemill.llm.tasks import map_batches, map_each_group
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from wagemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
-from wagemill.llm.tasks import map_texts, passes_over
+from wagemill.llm.passes import passes_over
+from wagemill.llm.tasks import map_texts
 from wagemill.relational.keyed import broadcast_if_small, summarize
 
 # A container gets this share of the credit that the one inside it gets for a block.

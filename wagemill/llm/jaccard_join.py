@@ -20,9 +20,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wagemill.llm import shingle_sets
+from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import Selection
 from wagemill.llm.shingle_sets import TOKENS
-from wagemill.llm.tasks import map_each_group, map_texts, map_whole_groups, passes_over
+from wagemill.llm.tasks import map_each_group, map_texts, map_whole_groups
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import lookup, summarize, union_all
 from wagemill.sources.scratch import materialize

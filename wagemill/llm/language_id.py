@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_matrix, as_rows
+from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import VERSION, Selection
-from wagemill.llm.tasks import map_each_group, map_texts, passes_over, small_table
+from wagemill.llm.tasks import map_each_group, map_texts, small_table
 from wagemill.llm.text import category_table, code_points
 from wagemill.sources.scratch import materialize
 

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.llm.arrays import GOLDEN, enumerate_lists, scramble
+from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_each_group, passes_over, small_table
+from wagemill.llm.tasks import map_each_group, small_table
 from wagemill.llm.text import WORDS
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize

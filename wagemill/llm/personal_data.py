@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.llm.passes import passes_over
 from wagemill.llm.span_expressions import let, matches, replaced
-from wagemill.llm.tasks import passes_over
 from wagemill.relational.keyed import broadcast_if_small, lookup, summarize
 from wagemill.sources.scratch import materialize
 

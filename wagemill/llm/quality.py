@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_matrix, as_rows
+from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_batches, map_texts, passes_over
+from wagemill.llm.tasks import map_batches, map_texts
 from wagemill.llm.text_statistics import STATISTICS, text_statistics
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize

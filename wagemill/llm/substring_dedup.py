@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_lists, enumerate_lists, gram_hashes, sliding
 from wagemill.llm.fm_index import FMIndex
+from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import Selection
-from wagemill.llm.tasks import map_each_group, map_texts, passes_over
+from wagemill.llm.tasks import map_each_group, map_texts
 from wagemill.llm.text import WORDS, split_words
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize
@@ -144,14 +145,10 @@ def _shared(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         runs,
         ["anchor"],
         "count(*) AS holders",
-        "min(doc_id) AS first_id",
+        "min(struct(doc_id, version, start)) AS home",
         "max(doc_id) AS last_id",
-        # One number for both, since a struct would rule out hash aggregation.
-        "min_by(shiftleft(bigint(version), 32) + start, doc_id) AS spot",
     )
-    home = """named_struct('doc_id', first_id,
-        'version', int(shiftright(spot, 32)), 'start', int(spot & 2147483647)) AS home"""
-    homes = anchors.filter("first_id < last_id").selectExpr("anchor", "holders", "last_id", home)
+    homes = anchors.filter("home.doc_id < last_id")
     return lookup(runs, homes, ["anchor"], "inner").drop("anchor")
 
 

@@ -14,7 +14,7 @@ from wagemill.llm.decontamination import drop_contaminated
 from wagemill.llm.jaccard_join import drop_near_duplicates
 from wagemill.llm.language_id import drop_unidentified
 from wagemill.llm.personal_data import sanitised_documents
-from wagemill.sources.scratch import materialize, temporary_intermediates
+from wagemill.sources.scratch import temporary_intermediates
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +55,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last of the stages has written. Its input is removed as soon as that is done."""
+    if not stages:
+        return jobs.read_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with temporary_intermediates(spark) as keep:
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        return keep(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir))

@@ -12,7 +12,7 @@ from wagemill.change import Change, Edit, removal
 from wagemill.functions.logic import any_null
 from wagemill.functions.money import total
 from wagemill.functions.periods import VALID_PERIOD, period_of
-from wagemill.functions.values import same_names, table_row
+from wagemill.functions.values import table_row
 from wagemill.operators import audit, reports
 from wagemill.operators.attendance import merge_attendance
 from wagemill.operators.entry import stored_values
@@ -29,11 +29,19 @@ from wagemill.operators.requests import (
     Decisions,
     deliveries_of,
     reject,
-    reject_taken,
+    reject_unless_in,
     requests_of,
     settle,
+    standing,
+)
+from wagemill.relational.keyed import (
+    among,
+    first_per_key,
+    lookup,
+    not_among,
+    summarize,
+    union_all,
 )
-from wagemill.relational.keyed import among, lookup, not_among, summarize, union_all
 from wagemill.schema import (
     ALLOWANCES,
     DEDUCTIONS,
@@ -69,10 +77,16 @@ def vet_runs(tables: Tables, feed: DataFrame) -> Decisions:
     )
     # A request whose figures do not fit still takes its turn in the duplicate checks.
     requests = priced.selectExpr("* EXCEPT (outcome)", "nullif(outcome, 'TOO_LARGE') AS outcome")
-    stored = tables[PAYROLLS.name]
-    month = {column: PAID_PAYROLL[column] for column in PAYROLLS.business_key}
-    requests = reject_taken(requests, "DUPLICATE_PERIOD", stored.filter(in_periods), month)
-    requests = reject_taken(materialize(requests), "DUPLICATE_ID", stored, same_names(PAYROLLS.id))
+    contenders, stored = standing(requests), stored_payrolls(tables)
+    winners = contenders.selectExpr("request_seq", "employee_id", *PERIOD, "payroll_id")
+    checks = {
+        "DUPLICATE_PERIOD": (stored.filter(in_periods), ["employee_id", *PERIOD], "payroll_id"),
+        "DUPLICATE_ID": (stored, ["payroll_id"]),
+    }
+    for outcome, (payrolls, key, *needed_later) in checks.items():
+        firsts = first_per_key(winners, key, "request_seq", *needed_later)
+        winners = not_among(firsts, among(payrolls, contenders, key), key)
+        requests = reject_unless_in(requests, winners.select("request_seq"), outcome)
     return settle(reject(requests, TOO_LARGE=any_null(*FIGURES)), PAID)
 
 

@@ -65,6 +65,8 @@ def test_an_article_is_found_in_furniture_much_longer_than_it(template):
         ("<nav>menu</nav><article></article><footer>foot</footer>", []),
         ("<main><h1>T</h1><div class=text><p>a b c</div></main>", ["T", "a b c"]),
         ("<h1>Site</h1><article><h1>T</h1><p>a b c d e f</article>", ["T", "a b c d e f"]),
+        ("<div class=col-4><p>aside</div><div class=col-8><p>a b c d e</div>", ["a b c d e"]),
+        ("<div><p>aside</div><div><h1>T</h1><p>the story</div><div>end</div>", ["T", "the story"]),
         ("no markup at all", ["no markup at all"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
@@ -82,7 +84,7 @@ def test_any_markup_gives_trimmed_blocks(parts):
 
 def test_the_host_overrules_a_page_that_would_judge_wrongly_alone(spark):
     draw = random.Random(2)
-    layout = """<div class="k{n}">{article}<div class="zz">The same on every page.</div></div>
+    layout = """<div class="k-100{n}">{article}<div class="zz">The same on every page.</div></div>
         <div class="qq"><p>{noise}</p></div>"""
     articles = [[prose(draw, 4), prose(draw, 3 if number < 2 else 200)] for number in range(14)]
     pages = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -61,12 +62,16 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``path`` is a hash of the tags and classes from the root down, with numbers left out."""
+    """``path`` is a hash of the tags and classes from the root down, without serial numbers.
+
+    A division or table cell that has no class is known by its place among its like instead.
+    """
 
     tag: str
     parent: Element | None
@@ -107,6 +112,7 @@ class _Reader:
         self._open = [Element("body", None, 0)]
         self._pieces: list[str] = []
         self._linked = 0
+        self._plain_children: Counter[Element] = Counter()
 
     def add(self, text: str) -> None:
         if not self._open[-1].is_hidden:
@@ -153,7 +159,11 @@ class _Reader:
         is_furniture |= not holder.in_article if is_header else tag in FURNITURE
         is_article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
         in_article = holder.in_article or tag == "article"
-        path = xxhash.xxh64_intdigest(f"{tag}.{classes}".encode(), holder.path) >> 1
+        step = f"{tag}.{classes}"
+        if tag in ("div", "td") and not classes:
+            self._plain_children[holder] += 1
+            step = f"{tag}:{self._plain_children[holder]}"
+        path = xxhash.xxh64_intdigest(step.encode(), holder.path) >> 1
         flags = (bool(classes), is_furniture, is_article, in_article, in_link, is_hidden)
         return Element(tag, holder, path, *flags)
 
@@ -170,7 +180,7 @@ class _Reader:
 
 @lru_cache(maxsize=4096)
 def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """The classes and id without numbers, the words that name the element, and if it is hidden."""
+    """The generalised classes and id, the words that name the element, and if it is hidden."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
     roles = f"{given.get('role', '')} {given.get('itemprop', '')}".lower().split()
@@ -179,6 +189,6 @@ def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool]:
         parts = [part.lower() for part in _NAME_WORD.findall(name)]
         if _DESCRIBING_WORDS.isdisjoint(parts):
             words.update(parts)
-            classes.add(re.split(r"\d", name)[0].lower())
+            classes.add(_SERIAL_NUMBER.sub("", name).lower())
     is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
     return " ".join(sorted(classes)), frozenset(words), is_hidden

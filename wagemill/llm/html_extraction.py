@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -24,8 +25,10 @@ from wagemill.relational.keyed import broadcast_if_small, summarize
 # A container gets this share of the credit that the one inside it gets for a block.
 OUTER_SHARE = 0.6
 
-# Scores are multiplied by these for a container that is named as an article, or is in furniture.
+# Scores are multiplied by these for a container that is named as an article, that has text right
+# under a main heading, and that is inside furniture.
 ARTICLE_BONUS = 1.5
+HEADLINE_BONUS = 2.0
 FURNITURE_PENALTY = 0.01
 
 # A block that is no paragraph or heading is a menu if more than this share of it is links.
@@ -107,6 +110,13 @@ def _container_scores(blocks: Sequence[Block]) -> dict[Element, float]:
             if element.tag in CONTAINERS or element.parent is None:
                 credit[element] += worth
                 worth *= OUTER_SHARE
+    headed = {
+        title.element.parent
+        for title, following in pairwise(blocks)
+        if title.element.tag == "h1" and title.element.parent is following.element.parent
+    }
+    for container in headed & credit.keys():
+        credit[container] *= HEADLINE_BONUS
     return {container: score * _standing(container) for container, score in credit.items()}
 
 

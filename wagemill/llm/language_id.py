@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import VERSION, Selection
 from wagemill.llm.tasks import map_each_group, map_texts, small_table
 from wagemill.llm.text import category_table, code_points
+from wagemill.relational.keyed import summarize
 from wagemill.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -55,6 +57,7 @@ DESCENT_STEPS = 200
 MARGIN_SLOPE = 4.0
 
 _AMONG_FAMILIES = ""
+_SIZES = "lang string, texts long"
 _FEATURES = 1 << FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -165,11 +168,14 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def _sample(usable: DataFrame, examples: int) -> DataFrame:
-    """The ``features`` of the texts with the lowest hashes in each language, and their ``place``."""
-    lots = usable.selectExpr("lang", "xxhash64(lang, text) AS lot").distinct()
+    """The ``features`` of some distinct texts of each language, and their ``place`` among those."""
+    lots = materialize(usable.selectExpr("lang", "xxhash64(lang, text) AS lot").distinct())
+    sizes = summarize(lots, ["lang"], "count(*)").take(MOST_MACHINES)
+    sized = lots.join(small_table(usable.sparkSession, sizes, _SIZES).hint("broadcast"), "lang")
+    # A large language is thinned out by hash first, so that it floods no window.
+    shortlist = sized.filter(f"pmod(lot, texts) < {examples + 5 * isqrt(examples) + 10}")
     place = "row_number() OVER (PARTITION BY lang ORDER BY lot) AS place"
-    # Spark applies this limit within each task first, so a large language floods no window.
-    chosen = materialize(lots.selectExpr("*", place).filter(f"place <= {examples}"))
+    chosen = materialize(shortlist.selectExpr("lang", "lot", place).filter(f"place <= {examples}"))
     texts = Selection(chosen.select("lot"), "xxhash64(lang, text)").inside(usable)
     distinct = texts.selectExpr("xxhash64(lang, text) AS lot", "text").dropDuplicates(["lot"])
     return chosen.join(map_texts(distinct, _describe, "lot long, features array<float>"), "lot")

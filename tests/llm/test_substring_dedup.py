@@ -70,6 +70,8 @@ def test_crowded_and_rare_passages_go_as_by_brute_force(spark, window, anchor_ho
         prose(draw, 80) * 3,
     ]
     rows = list(zip(draw.sample(range(-99, 10**12), len(texts)), texts))
+    # The last document has a crowded passage several times, always in the same surroundings.
+    rows.append((10**12, f"{prose(draw, 68)} {footer} " * 5))
     found = remove_repeated_passages(
         frame(spark, rows), window=window, anchor_holders=anchor_holders, shard_words=5000
     )

@@ -6,8 +6,9 @@ have equal anchors, so it is enough to send all text with one anchor to one shar
 first document to hold it. Neighbouring windows then travel together as one passage, and text
 whose anchors no other document holds does not travel at all.
 
-An anchor with many holders would flood its shard. Its windows are routed again, each as its own
-anchor, and their holders are spread over as many shards as needed, each with a copy of the first.
+An anchor with many holders would flood its shard. Holders of the very same text around it are then
+spread over as many shards as needed, each with a copy of the first. What differs is routed again
+by longer anchors, which set it further apart, and in the end by whole windows.
 
 Hashes only route. What is removed is decided on the words themselves: each shard indexes the
 earlier passages, streams the later ones through it, and reports matches of at least a window.
@@ -17,10 +18,12 @@ from __future__ import annotations
 
 import re
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from wagemill.llm.arrays import as_lists, enumerate_lists, gram_hashes, sliding
@@ -29,19 +32,22 @@ from wagemill.llm.passes import passes_over
 from wagemill.llm.selection import Selection
 from wagemill.llm.tasks import map_each_group, map_texts
 from wagemill.llm.text import WORDS, split_words
-from wagemill.relational.keyed import lookup, summarize
+from wagemill.relational.keyed import lookup, summarize, union_all
 from wagemill.sources.scratch import materialize
 
 # Texts travel in blocks of this many windows, which also bounds the steps of a search.
 BLOCK_WINDOWS = 256
 
-# An anchor spans this share of a window. Shorter anchors are fewer, but more often shared in vain.
-ANCHOR_SHARE = 0.4
+# Anchors span these shares of a window in turn. Short ones are fewer, but more often crowded.
+ANCHOR_SHARES = (0.4, 0.8, 1.0)
 
 # Tells the texts apart that share an id.
 _VERSION = "hash(text)"
 _TEXT_KEY = ["doc_id", "version"]
 
+_RUN = "anchor long, content long, doc_id long, version int, start int, end int"
+_POSITION = "struct(doc_id, version, start, end)"
+
 # The runs of windows in one block of a text are covered by one passage.
 _BLOCK_KEY = [*_TEXT_KEY, f"int(start DIV {BLOCK_WINDOWS}) AS block"]
 _COVER = ("min(start) AS start", "max(end) AS end")
@@ -101,55 +107,60 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def _route(texts: DataFrame, window: int, anchor_holders: int) -> DataFrame:
-    """The passages to compare. Each repeated window shares a ``place`` with its first holder."""
-    home = f"home.doc_id, home.start DIV {BLOCK_WINDOWS}"
+    """The passages to compare. Each repeated window shares a ``place`` with an earlier holder."""
+    routed, unrouted = [], texts.selectExpr("*", "0 AS start")
     with passes_over(texts) as keep:
-        anchor_words = max(1, int(window * ANCHOR_SHARE))
-        shared = materialize(_shared(texts.selectExpr("*", "0 AS start"), window, anchor_words))
-        routed = shared.filter(f"holders <= {anchor_holders}").selectExpr(
-            *_TEXT_KEY,
-            "start",
-            "end",
-            "doc_id < last_id AS is_indexed",
-            "doc_id > home.doc_id AS is_streamed",
-            f"xxhash64({home}, 0L) AS place",
-        )
-        crowded = shared.filter(f"holders > {anchor_holders}")
-        if not crowded.isEmpty():
-            again = _with_words(materialize(summarize(crowded, _BLOCK_KEY, *_COVER)), texts, window)
-            # A power of two, so that neighbouring windows mostly agree on the number of salts.
-            salts = f"shiftleft(1L, int(greatest(ceil(log2(holders / {anchor_holders})), 0)))"
-            place = f"xxhash64({home}, pmod(xxhash64(doc_id), {salts})) AS place"
-            with_first_holder = """stack(2,
-                doc_id, version, start, end, false, true,
-                home.doc_id, home.version, home.start, home.start + 1, true, false
-            ) AS (doc_id, version, start, end, is_indexed, is_streamed)"""
-            later = _shared(again, window, window).filter("doc_id > home.doc_id")
-            routed = routed.unionByName(
-                later.selectExpr("*", place).selectExpr(with_first_holder, "place")
+        for share in ANCHOR_SHARES:
+            cut = partial(_anchored_runs, window, ceil(window * share))
+            runs = materialize(map_texts(unrouted, cut, _RUN))
+            anchors = _holders(runs, "anchor").filter("home.doc_id < last_id")
+            shared = materialize(lookup(runs, anchors, ["anchor"], "inner"))
+            routed.append(_to_anchor_homes(shared.filter(f"holders <= {anchor_holders}")))
+            crowded = shared.filter(f"holders > {anchor_holders}")
+            if crowded.isEmpty():
+                break
+
+            firsts = _holders(crowded, "content").selectExpr(
+                "content", "holders AS copies", "home AS original"
             )
+            crowded = lookup(crowded, materialize(firsts), ["content"], "inner")
+            routed.append(_spread_copies(crowded, anchor_holders))
+            originals = crowded.filter("doc_id = original.doc_id")
+            if share == 1:
+                # Runs of one and the same window can differ in their length alone, so they are few.
+                routed.append(_to_anchor_homes(originals))
+            else:
+                covers = materialize(summarize(originals, _BLOCK_KEY, *_COVER))
+                unrouted = _with_words(covers, texts, window)
         roles = [f"any({role}) AS {role}" for role in ("is_indexed", "is_streamed")]
-        return keep(summarize(routed, [*_BLOCK_KEY, "place"], *_COVER, *roles))
+        return keep(summarize(union_all(routed), [*_BLOCK_KEY, "place"], *_COVER, *roles))
 
 
-def _shared(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """The runs of windows whose anchor several documents hold, with its ``home``, the first."""
-    runs = materialize(
-        map_texts(
-            texts,
-            partial(_anchored_runs, window, anchor_words),
-            "anchor long, doc_id long, version int, start int, end int",
-        )
+def _holders(runs: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: how many runs have it, the first as its ``home``, and the last id."""
+    ends = f"min({_POSITION}) AS home", "max(doc_id) AS last_id"
+    return summarize(runs, [key], "count(*) AS holders", *ends)
+
+
+def _place(first: str, salt: str) -> str:
+    return f"xxhash64({first}.doc_id, {first}.start DIV {BLOCK_WINDOWS}, {salt}) AS place"
+
+
+def _to_anchor_homes(runs: DataFrame) -> DataFrame:
+    roles = "doc_id < last_id AS is_indexed", "doc_id > home.doc_id AS is_streamed"
+    return runs.selectExpr(*_TEXT_KEY, "start", "end", *roles, _place("home", "0L"))
+
+
+def _spread_copies(runs: DataFrame, per_place: int) -> DataFrame:
+    """Salt the copies of a run in later documents, and send the original wherever one goes."""
+    # A power of two, so that neighbouring runs mostly agree on the number of salts.
+    salts = f"shiftleft(1L, int(greatest(ceil(log2(copies / {per_place})), 0)))"
+    later = runs.filter("doc_id > original.doc_id").selectExpr(
+        f"{_POSITION} AS own", "original", _place("original", f"pmod(xxhash64(doc_id), {salts})")
     )
-    anchors = summarize(
-        runs,
-        ["anchor"],
-        "count(*) AS holders",
-        "min(struct(doc_id, version, start)) AS home",
-        "max(doc_id) AS last_id",
+    return later.selectExpr("own.*", "false AS is_indexed", "true AS is_streamed", "place").union(
+        later.selectExpr("original.*", "true", "false", "place")
     )
-    homes = anchors.filter("home.doc_id < last_id")
-    return lookup(runs, homes, ["anchor"], "inner").drop("anchor")
 
 
 def _with_words(passages: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -175,19 +186,23 @@ def _with_words(passages: DataFrame, texts: DataFrame, window: int) -> DataFrame
 def _anchored_runs(window: int, anchor_words: int, rows: pa.RecordBatch) -> list:
     """Cut the windows of each text into runs with one anchor that stay within a block."""
     words = split_words(rows["text"])
-    grams = gram_hashes(words.hashes(), anchor_words)
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, anchor_words)
     texts, places = enumerate_lists(np.maximum(words.counts - window + 1, 0))
     anchors = sliding(grams, window - anchor_words + 1, np.minimum)[words.bounds[texts] + places]
     numbers = rows["start"].to_numpy()[texts] + places
     is_head = (places == 0) | (numbers % BLOCK_WINDOWS == 0) | (anchors != np.roll(anchors, 1))
     heads = np.flatnonzero(is_head)
     keys = [rows[name].take(texts[heads]) for name in _TEXT_KEY]
-    ends = numbers[heads] + np.diff(heads, append=len(anchors))
-    return [anchors[heads].view(np.int64), *keys, numbers[heads], ends]
+    counts, firsts = np.diff(heads, append=len(anchors)), words.bounds[texts[heads]] + places[heads]
+    spans = map(slice, firsts.tolist(), (firsts + counts + window - 1).tolist())
+    contents = np.fromiter((xxhash.xxh3_64_intdigest(hashes[span]) for span in spans), np.uint64)
+    hashed = anchors[heads].view(np.int64), contents.view(np.int64)
+    return [*hashed, *keys, numbers[heads], numbers[heads] + counts]
 
 
 def _match_in_shard(window: int, rows: pa.RecordBatch) -> list:
-    """The maximal matches of at least ``window`` words with passages of lower ids, which ascend.
+    """The spans that match passages of lower ids in ``window`` words or more. Ids are ascending.
 
     Equal passages are indexed once, under their lowest id. All with a higher id than that have the
     same matches, and are streamed once too.
@@ -211,15 +226,23 @@ def _match_in_shard(window: int, rows: pa.RecordBatch) -> list:
 
     index = FMIndex(*laid_out(indexed), highest=int(symbols.max()))
     stream, bounds, readers = laid_out(streamed[examples])
-    lengths = index.matching_statistics(stream, bounds, readers)
-    heads = np.flatnonzero((lengths >= window) & (np.diff(lengths, prepend=0) >= 0))
+    heads, lengths = _covered(index.matching_statistics(stream, bounds, readers), window)
 
     first_heads = np.searchsorted(heads, bounds)
     holders, numbers = enumerate_lists(np.diff(first_heads)[case_of])
-    heads = heads[first_heads[case_of[holders]] + numbers]
+    spans = first_heads[case_of[holders]] + numbers
     found = rows.select([*_TEXT_KEY, "start"]).take(streamed[holders])
-    starts = found["start"].to_numpy() + heads - bounds[case_of[holders]]
-    return [found["doc_id"], found["version"], starts, starts + lengths[heads]]
+    starts = found["start"].to_numpy() + heads[spans] - bounds[case_of[holders]]
+    return [found["doc_id"], found["version"], starts, starts + lengths[spans]]
+
+
+def _covered(statistics: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the intervals that overlapping matches of a window or more form."""
+    starts = np.flatnonzero(statistics >= window)
+    # A match never ends before one that starts earlier.
+    ends = np.concatenate([[0], starts + statistics[starts]])
+    firsts = np.flatnonzero(starts >= ends[:-1])
+    return starts[firsts], ends[np.append(firsts, len(starts))[1:]] - starts[firsts]
 
 
 def _cut_spans(rows: pa.RecordBatch) -> list:

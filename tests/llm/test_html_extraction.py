@@ -67,6 +67,7 @@ def test_an_article_is_found_in_furniture_much_longer_than_it(template):
         ("<h1>Site</h1><article><h1>T</h1><p>a b c d e f</article>", ["T", "a b c d e f"]),
         ("<div class=col-4><p>aside</div><div class=col-8><p>a b c d e</div>", ["a b c d e"]),
         ("<div><p>aside</div><div><h1>T</h1><p>the story</div><div>end</div>", ["T", "the story"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER} A"]),
         ("no markup at all", ["no markup at all"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],

@@ -63,6 +63,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
+# Eight digits are beyond any code point already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -116,7 +118,7 @@ class _Reader:
 
     def add(self, text: str) -> None:
         if not self._open[-1].is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             self._linked += self._open[-1].in_link and len(self._pieces[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:

@@ -32,9 +32,9 @@ def count(model):
     return lambda text: len(library.encode(text))
 
 
-@pytest.fixture(scope="module")
-def counter(model) -> PrefixCounter:
-    return PrefixCounter(model.read_bytes())
+@pytest.fixture(scope="module", params=[0, 2, 10**6], ids=["together", "both_ways", "alone"])
+def counter(model, request) -> PrefixCounter:
+    return PrefixCounter(model.read_bytes(), few_stretches=request.param)
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -51,6 +51,13 @@ def test_long_runs_are_counted_exactly(counter, count, unit):
     assert counts == [count(text[:end]) for end in range(len(text) + 1)]
 
 
+def test_a_very_long_run_among_ordinary_words_is_counted_exactly(model, count):
+    text = f"{prose(random.Random(3), 500)} {'-' * 100_000} {'ab' * 50_000}"
+    (counts,) = PrefixCounter(model.read_bytes()).prefix_counts([text]).to_pylist()
+    ends = [*range(0, len(text), 19_997), len(text)]
+    assert [counts[end] for end in ends] == [count(text[:end]) for end in ends]
+
+
 def test_budgets_are_answered_from_the_stored_counts(spark, model, count):
     texts = [None, "", " ", "internationalisation of the nation", prose(random.Random(1), 30)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "x")]

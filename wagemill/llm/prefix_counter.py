@@ -34,9 +34,11 @@ class PrefixCounter:
     """Counts under a SentencePiece BPE model with byte fallback that leaves text unnormalised.
 
     Tokens are numbered by their node in a trie of all their endings. Node 0 is the empty ending.
+    Stretches of text advance together, in arrays, until only ``few_stretches`` are unfinished.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, few_stretches: int = 32):
+        self._few_stretches = few_stretches
         library = SentencePieceProcessor(model_proto=model)
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
         self._scores = {
@@ -91,7 +93,7 @@ class PrefixCounter:
         return as_lists(counts, bounds)
 
     def _steps(self, points: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        """Per stretch, by how much each character changes the count. All advance together."""
+        """Per stretch, by how much each character changes the count."""
         bounds = bounds_of(sizes)
         last = self._longest_tokens(points, enumerate_lists(sizes)[1])
         # A character outside the vocabulary takes one token for each of its bytes.
@@ -100,7 +102,7 @@ class PrefixCounter:
         starts = bounds[:-1]
         for place in count(1):
             starts, sizes = starts[sizes > place], sizes[sizes > place]
-            if not len(starts):
+            if len(starts) <= self._few_stretches:
                 break
             ends = unsure = starts + place
             while len(unsure := unsure[self._shorter[last[unsure]] > 0]):
@@ -111,10 +113,24 @@ class PrefixCounter:
                 last[unsure] = self._shorter[last[unsure]]
             lengths = self._lengths[last[ends]]
             counts[ends] += (lengths <= place) * counts[ends - lengths]
+        for stretch in map(slice, starts, starts + sizes):
+            counts[stretch] = self._finished_alone(last[stretch], counts[stretch], place)
         steps = np.diff(counts, prepend=counts[:1])
         steps[bounds[:-1]] = counts[bounds[:-1]]
         return as_lists(steps, bounds)
 
+    def _finished_alone(self, last: np.ndarray, counts: np.ndarray, done: int) -> list[int]:
+        """The counts of one long stretch, such as a ruled line, whose first ``done`` are known."""
+        shorter, length = self._shorter.item, self._lengths.item
+        tokens, totals = [0, *last.tolist()], [0, *counts.tolist()]
+        for end in range(done + 1, len(tokens)):
+            token = tokens[end]
+            while shorter(token) and not self._fits(tokens[end - length(token)] << 32 | token):
+                token = shorter(token)
+            tokens[end] = token
+            totals[end] += totals[end - length(token)]
+        return totals[1:]
+
     def _longest_tokens(self, points: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The longest token within its stretch that ends at each character; 0 if there is none."""
         nodes, growing, depth = np.zeros(len(points), np.int64), np.arange(len(points)), 0

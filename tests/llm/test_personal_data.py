@@ -87,5 +87,14 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     )
 
 
+def test_a_long_contact_list_loses_every_name_and_the_term_that_they_share(spark):
+    contacts = 5000
+    listed = " ".join(f"call Quabek zy{n} p{n}@m.example" for n in range(contacts))
+    common = [(number, "call the quarry") for number in range(1, 41)]
+    result = sanitised_documents(frame(spark, [(0, listed), *common]))
+    texts = dict(tuples_of(result, "doc_id", "text"))
+    assert texts == {0: " ".join(["call Qua* [REDACTED] [EMAIL]"] * contacts), **dict(common)}
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitised_documents(frame(spark, [])).isEmpty()

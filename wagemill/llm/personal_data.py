@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.llm.passes import passes_over
-from wagemill.llm.span_expressions import let, matches, replaced
-from wagemill.relational.keyed import broadcast_if_small, lookup, summarize
+from wagemill.llm.span_expressions import distinct, let, matches, replaced
+from wagemill.relational.keyed import among, broadcast_if_small, lookup, summarize
 from wagemill.sources.scratch import materialize
 
 
@@ -151,12 +151,12 @@ def _forms(terms: str) -> str:
 def _holders(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each distinct text with ``mentions``, its ``copies``, and the ``terms`` outside them."""
     found = texts.selectExpr("text", f"{_mentions(kinds)} AS mentions").filter("size(mentions) > 0")
-    distinct = summarize(
+    once_each = summarize(
         found, [_DIGEST], "first(text) AS text", "first(mentions) AS mentions", "count(*) AS copies"
     )
     blanked = replaced("text", "mentions", lambda span, length: f"space({length})")
     terms = let(matches("_blanked", TERM_PATTERN), _blanked=blanked)
-    return distinct.selectExpr("*", f"{terms} AS terms")
+    return once_each.selectExpr("*", f"{terms} AS terms")
 
 
 def _revealing_forms(
@@ -173,7 +173,7 @@ def _revealing_forms(
     pairs = f"""transform({places}, (_place, _n) -> transform(
         {_forms(nearby)}, _form -> named_struct('entity', mentions[_n].entity, 'form', _form)))"""
     together = summarize(
-        holders.selectExpr("copies", f"inline(array_distinct(flatten({pairs})))"),
+        holders.selectExpr("copies", f"inline({distinct(f'flatten({pairs})')})"),
         ["entity", "form"],
         "sum(copies) AS together",
     ).filter(f"together >= {min_support}")
@@ -197,16 +197,21 @@ def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
     occurrences = holders.selectExpr("digest", "inline(terms)").selectExpr(
         "*", "xxhash64(lower(value)) AS form"
     )
+    revealing = broadcast_if_small(revealing, revealing.count())
+    suspects = materialize(among(occurrences, revealing, ["form"]))
+
+    # A list may repeat one term beside thousands of entities, so it is judged once per text.
+    general = f"xxhash64({_generalised('lower(value)')}) AS general"
+    terms = suspects.selectExpr("digest", "form", general).distinct()
     mentioned = holders.selectExpr("digest", "explode(array_distinct(mentions.entity)) AS entity")
-    risky = occurrences.join(broadcast_if_small(revealing, revealing.count()), "form").join(
-        mentioned, ["digest", "entity"], "left_semi"
-    )
-    general = risky.withColumn("form", F.expr(f"xxhash64({_generalised('lower(value)')})"))
-    judged = summarize(
-        general.join(revealing.selectExpr("*", "true AS still_risky"), ["entity", "form"], "left"),
-        ["digest", "start", "end", "value"],
+    risky = terms.join(revealing, "form").join(mentioned, ["digest", "entity"], "left_semi")
+    too_telling = revealing.selectExpr("entity", "form AS general", "true AS still_risky")
+    verdicts = summarize(
+        risky.join(too_telling, ["entity", "general"], "left"),
+        ["digest", "form"],
         "count(still_risky) = 0 AS can_generalise",
     )
+    judged = suspects.join(verdicts, ["digest", "form"])
     replacement = f"""if(can_generalise AND length(value) > {GENERALISED_LETTERS},
         {_generalised("value")}, '{REMOVED_TERM}')"""
     span = f"struct(start, 0 AS rank, end, '{TERM_KIND}' AS kind, {replacement} AS replacement)"

@@ -16,6 +16,12 @@ def let(body: str, **values: str) -> str:
     return body
 
 
+def distinct(values: str) -> str:
+    """``values`` in order, once each. For structs, ``array_distinct`` would compare all pairs."""
+    firsts = "filter(_sorted, (_value, _n) -> NOT _value <=> get(_sorted, _n - 1))"
+    return let(firsts, _sorted=f"sort_array({values})")
+
+
 def matches(text: str, pattern: str) -> str:
     """The leftmost matches of a Java pattern that do not overlap, as ``start, end, value``."""
     literal = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.logic import first_that_applies
 from wagemill.functions.money import RATE_SUM, half_cents
 from wagemill.functions.periods import MONTH_NUMBER, first_month_in_force
-from wagemill.relational.keyed import lookup, summarize
+from wagemill.relational.keyed import splittable, summarize
 from wagemill.relational.ranges import Ranges, flatten, with_range
 
 # The highest income that a slab holds: one without a maximum ends at 99999999999.
@@ -24,6 +24,9 @@ UPPER_INCOME = "coalesce(max_income, 99999999999.00)"
 
 _MAGNITUDES = 64
 
+# The number of the month after the last valid period.
+_CALENDAR_END = 10_000 * 12
+
 
 class SlabCounts(NamedTuple):
     of_tenants: int
@@ -93,25 +96,43 @@ def with_statutory_rate(rows: DataFrame, rates: DataFrame, month: str = MONTH_NU
     Every rate of the row's ``company_id`` and every global rate that is in force by then counts.
     A new version of a rate therefore adds to the old one; it does not replace it.
     """
-    # Rates are summed per first month before they are listed, so the calendar bounds each list.
-    steps = summarize(
-        rates,
-        ["fk_company_id AS company_id", f"{first_month_in_force('effective_date')} AS month"],
-        "count(*) AS rates",
-        "sum(bigint(rate * 10000)) AS points",
-    )
-    lists = summarize(steps, ["company_id"], "collect_list(struct(month, rates, points)) AS _own")
-    shared = lists.filter("company_id IS NULL").select("_own").scalar()
-    rows = lookup(rows, lists, ["company_id"]).withColumns(
-        {"_global": shared, "_month": F.expr(month)}
-    )
+    spans = _rate_spans(rates)
+    own = splittable(spans.filter("_owner IS NOT NULL"), "_owner")
+    holds_month = F.expr("company_id = _owner AND _month >= _low AND (_month < _high) IS NOT FALSE")
+
+    # Global rates have no tenant to join on. They go to every task as a list with an entry for each
+    # month from their first change to their last, which the calendar bounds.
+    months = "explode(sequence(_low, coalesce(_high - 1, _low))) AS month"
+    monthly = spans.filter("_owner IS NULL").selectExpr(months, "_own.*")
+    shared = monthly.selectExpr("sort_array(collect_list(struct(*)))").scalar()
+    offset = "_month - get(_global, 0).month"
+    entry = f"get(_global, if({offset} >= size(_global), size(_global) - 1, {offset}))"
 
     def in_force(measure: str) -> str:
-        add = f"(so_far, step) -> if(step.month <= _month, so_far + step.{measure}, so_far)"
-        return " + ".join(f"coalesce(aggregate({of}, 0L, {add}), 0)" for of in ("_own", "_global"))
+        return f"coalesce(_own.{measure}, 0) + coalesce({entry}.{measure}, 0)"
 
-    return rows.selectExpr(
-        "* EXCEPT (_own, _global, _month)",
+    rows = rows.withColumn("_month", F.expr(month)).join(own, holds_month, "left")
+    return rows.withColumn("_global", shared).selectExpr(
+        "* EXCEPT (_month, _owner, _low, _high, _own, _global)",
         f"{in_force('rates')} AS rates_applied",
         f"CAST(({in_force('points')}) * 0.0001 AS {RATE_SUM}) AS statutory_rate",
     )
+
+
+def _rate_spans(rates: DataFrame) -> DataFrame:
+    """Per owner, the rates in force from each month with a change up to the next, if any."""
+    first_month = f"least(greatest({first_month_in_force('effective_date')}, 0), {_CALENDAR_END})"
+    # Rates are summed per first month beforehand, so the calendar bounds each window.
+    steps = summarize(
+        rates.filter("effective_date IS NOT NULL"),
+        ["fk_company_id AS _owner", f"{first_month} AS _low"],
+        "count(*) AS rates",
+        "sum(bigint(rate * 10000)) AS points",
+    )
+    so_far = "OVER (PARTITION BY _owner ORDER BY _low)"
+    return steps.selectExpr(
+        "_owner",
+        "_low",
+        f"lead(_low) {so_far} AS _high",
+        f"struct(sum(rates) {so_far} AS rates, sum(points) {so_far} AS points) AS _own",
+    )

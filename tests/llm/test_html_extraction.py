@@ -14,6 +14,7 @@ from tests.support.data import tuples_of
 from wagemill.llm.__main__ import main
 from wagemill.llm.html_blocks import read_blocks
 from wagemill.llm.html_extraction import article_blocks, extract_main_text
+from wagemill.relational import keyed
 
 PAGES = "page_id long, url string, html string"
 
@@ -98,6 +99,26 @@ def test_the_host_overrules_a_page_that_would_judge_wrongly_alone(spark):
     assert [text for *_, text in found] == ["\n\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("broadcast_rows", [keyed.BROADCAST_ROWS, 0])
+def test_every_template_of_a_host_with_many_is_used(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", broadcast_rows)
+    draw = random.Random(3)
+    boxes = "".join(f'<div class="z{box}">Always there.</div>' for box in "abc")
+    rows, expected = [], {}
+    for template in range(40):
+        # The page with the short article needs the vote of the others.
+        for page, length in enumerate([3, 200, 200, 200]):
+            blocks = [prose(draw, 4), prose(draw, length)]
+            html = f"""<div class="k{template}">{marked_up(blocks)}{boxes}</div>
+                <div class="q{template}"><p>{prose(draw, 80)}</p></div>"""
+            url = f"https://many.example/{template}/{page}"
+            rows.append((page or None, url, html))
+            expected[url] = "\n\n".join(blocks)
+    found = tuples_of(extract_main_text(frame(spark, rows, PAGES)), "url", "text")
+    assert sum(text != expected[url] for url, text in found) == 0
+    assert sorted(url for url, _ in found) == sorted(expected)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_article = ["Title", *(f"Paragraph {number}" for number in range(30_000))]
     rows = [(1, "http://a.example", None), (2, None, ""), (3, "junk", "<p>x"), (3, "junk", "<p>x")]

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from wagemill.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, read_blocks
 from wagemill.llm.passes import passes_over
 from wagemill.llm.tasks import map_texts
-from wagemill.relational.keyed import broadcast_if_small, summarize
+from wagemill.relational.keyed import broadcast_if_small, lookup, summarize, union_all
+from wagemill.sources.scratch import materialize
 
 # A container gets this share of the credit that the one inside it gets for a block.
 OUTER_SHARE = 0.6
@@ -40,34 +41,30 @@ WINNING_SHARE = 0.2
 # A path holds fixed text if at least this many pages, not all the same, agree on it.
 FIXED_PAGES = 3
 
-# A host's most frequent paths of either kind are used. A page with no winning path judges alone.
-HOST_PATHS = 32
-
 _HOST = r"""xxhash64(lower(regexp_extract(
     coalesce(url, ''), r'^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)', 1)))"""
 _NO_HOST = "xxhash64('')"
 
+# Ids may be null or repeated, so a page is known by its host and content.
+_PAGE = (f"{_HOST} AS host", "unhex(sha2(html, 256)) AS digest", "html AS text")
+_BALLOT = """host long, digest binary, vote long, article long,
+    parts array<struct<path long, content long>>, paths array<long>"""
+
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """Per hashed ``host``: the ``winning`` paths, best first, and those with ``fixed`` text."""
-    schema = "host long, path long, is_vote boolean, content long, article long"
-    ballots = map_texts(pages.selectExpr(f"{_HOST} AS host", "html AS text"), _vote, schema)
-    tallies = summarize(
-        ballots.filter(f"host <> {_NO_HOST}"),
-        ["host", "is_vote", "path"],
+def host_templates(ballots: DataFrame) -> DataFrame:
+    """Each ``path`` of a ``host`` that wins, with its ``votes``, or has fixed text, with none."""
+    cast = ballots.filter("vote IS NOT NULL")
+    votes = summarize(cast, ["host", "vote AS path"], "count(*) AS votes")
+    winning = lookup(votes, summarize(votes, ["host"], "max(votes) AS most"), ["host"]).filter(
+        f"votes >= greatest(2, {WINNING_SHARE} * most)"
+    )
+    fixed = summarize(
+        cast.selectExpr("host", "article", "inline(parts)"),
+        ["host", "path"],
         "count(*) AS pages",
         "min(content) = max(content) AND min(article) < max(article) AS is_constant",
-    ).filter(f"is_vote OR is_constant AND pages >= {FIXED_PAGES}")
-    over = "OVER (PARTITION BY host, is_vote ORDER BY pages DESC, path)"
-    leading = tallies.selectExpr("*", f"row_number() {over} AS place")
-    listed = summarize(
-        leading.filter(f"place <= {HOST_PATHS}"),
-        ["host"],
-        "sort_array(collect_list(struct(place, pages, path)) FILTER (WHERE is_vote)) AS votes",
-        "collect_list(path) FILTER (WHERE NOT is_vote) AS fixed",
-    )
-    winning = f"filter(votes, vote -> vote.pages >= greatest(2, {WINNING_SHARE} * votes[0].pages))"
-    return listed.selectExpr("host", f"{winning}.path AS winning", "fixed")
+    ).filter(f"is_constant AND pages >= {FIXED_PAGES}")
+    return union_all([winning.select("host", "path", "votes"), fixed.select("host", "path")])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -78,11 +75,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     furniture alone, has an empty text. A page without a host judges alone. Every row has a vote,
     repeated or not; tied paths go by their hash. Other columns are ignored; no rows give no rows.
     """
+    hosted = pages.selectExpr("bigint(page_id) page_id", "url", *_PAGE)
     with passes_over(pages) as keep:
-        templates = keep(host_templates(pages))
-    paths = templates.selectExpr("sum(1 + size(winning) + size(fixed))").first()[0] or 0
-    hosted = pages.selectExpr("bigint(page_id) page_id", "url", f"{_HOST} AS host", "html AS text")
-    guided = hosted.join(broadcast_if_small(templates, paths), "host", "left")
+        voters = hosted.filter(f"host <> {_NO_HOST}").select("host", "digest", "text")
+        ballots = materialize(map_texts(voters, _vote, _BALLOT))
+        rulings = keep(_rulings(ballots, materialize(host_templates(ballots))))
+    paths = rulings.selectExpr("sum(1 + size(winning) + size(fixed))").first()[0] or 0
+    guided = hosted.join(broadcast_if_small(rulings, paths), ["host", "digest"], "left")
     return map_texts(guided, _extract, "page_id long, url string, text string")
 
 
@@ -101,6 +100,22 @@ def article_blocks(
     return path, [blocks[place] for place in places]
 
 
+def _rulings(ballots: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per page, those of its own paths that are ``winning``, best first, and that are ``fixed``.
+
+    A page that voted for its best winning path and has no fixed one needs no ruling.
+    """
+    own = ballots.selectExpr("host", "digest", "vote", "explode(paths) AS path")
+    ranked = "collect_set(struct(-votes AS rank, path)) FILTER (WHERE votes IS NOT NULL)"
+    listed = summarize(
+        own.join(broadcast_if_small(templates, templates.count()), ["host", "path"]),
+        ["host", "digest", "vote"],
+        f"sort_array({ranked}).path AS winning",
+        "collect_set(path) FILTER (WHERE votes IS NULL) AS fixed",
+    )
+    return listed.filter("size(fixed) > 0 OR NOT get(winning, 0) <=> vote").drop("vote")
+
+
 def _container_scores(blocks: Sequence[Block]) -> dict[Element, float]:
     """Credit the text outside links to the containers around it, up to the nearest furniture."""
     credit: dict[Element, float] = Counter()
@@ -172,16 +187,20 @@ def _digest(texts: Sequence[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(texts).encode()) >> 1
 
 
+def _ballot(html: str) -> tuple:
+    """A page's vote, the digests of its article and of its parts, and all paths around its text."""
+    blocks = read_blocks(html)
+    paths = list({element.path for block in blocks for element in _outwards(block.element)})
+    vote, article = article_blocks(blocks)
+    if not article:
+        return None, None, [], paths
+    parts = [(part, _digest(texts)) for part, texts in _classed_parts(article, vote).items()]
+    return vote, _digest([block.text for block in article]), parts, paths
+
+
 def _vote(rows: pa.RecordBatch) -> list:
-    ballots = []
-    for host, html in zip(rows["host"].to_pylist(), rows["text"].to_pylist()):
-        path, blocks = article_blocks(read_blocks(html))
-        if blocks:
-            article = _digest([block.text for block in blocks])
-            ballots.append((host, path, True, article, article))
-            for part, texts in _classed_parts(blocks, path).items():
-                ballots.append((host, part, False, _digest(texts), article))
-    return [[ballot[column] for ballot in ballots] for column in range(5)]
+    ballots = map(_ballot, rows["text"].to_pylist())
+    return [rows["host"], rows["digest"], *map(list, zip(*ballots))]
 
 
 def _extract(rows: pa.RecordBatch) -> list:

@@ -87,6 +87,30 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     )
 
 
+def test_terms_are_counted_with_an_entity_however_far_from_it_they_stand(spark):
+    filler = "write to " * 10
+    # "Quabek" is never near its address, and "Quazim" only once. "Quantum" is common elsewhere.
+    texts = [f"Quabek Quantum {filler * n}qb@m.example" for n in (1, 2)]
+    texts += [f"Quazim {filler * n}qz@m.example" for n in (0, 1, 2, 2)]
+    expected = [f"Qua* Quantum {filler * n}[EMAIL]" for n in (1, 2)]
+    expected += [f"Qua* {filler * n}[EMAIL]" for n in (0, 1, 2, 2)]
+    common = ["write to the quantum quarry"] * 40
+    result = sanitised_documents(frame(spark, enumerate(texts + common)))
+    found = [text for _, text in tuples_of(result, "doc_id", "text")]
+    assert sum("Quabek" in text or "Quazim" in text for text in found) == 0
+    assert found == expected + common
+
+
+def test_two_editions_of_a_long_contact_list_lose_the_name_far_above_them(spark):
+    filler, contacts = "call " * 10, 2000
+    listed = " ".join(f"zy{n} p{n}@m.example" for n in range(contacts))
+    texts = [f"Quabek {filler * n}{listed}" for n in (1, 2)] + ["call the quarry"] * 40
+    found = dict(tuples_of(sanitised_documents(frame(spark, enumerate(texts))), "doc_id", "text"))
+    masked = ["[REDACTED]", "[EMAIL]"] * contacts
+    for n in (1, 2):
+        assert found[n - 1].split() == ["Qua*", *(filler * n).split(), *masked]
+
+
 def test_a_long_contact_list_loses_every_name_and_the_term_that_they_share(spark):
     contacts = 5000
     listed = " ".join(f"call Quabek zy{n} p{n}@m.example" for n in range(contacts))

@@ -5,8 +5,9 @@ Masking an address is of little use if the rare surname beside it stays. Followi
 A term ``t`` discloses ``log(p(c | t) / p(c))`` of it, their pointwise mutual information. A term
 that discloses too large a share is generalised to its first letters, or removed if even those do.
 
-The probabilities are shares of all documents. A term counts as occurring with an entity where it
-stands near a mention, which keeps the number of pairs in proportion to the length of the texts.
+The probabilities are shares of all documents, and a term occurs with an entity wherever it stands in
+a text that mentions it. Any rare word of a single text would pass that test by chance. So a term
+also has to stand near a mention, or else recur in different texts that mention the entity.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wagemill.llm.passes import passes_over
 from wagemill.llm.span_expressions import distinct, let, matches, replaced
-from wagemill.relational.keyed import among, broadcast_if_small, lookup, summarize
+from wagemill.relational.keyed import among, broadcast_if_small, lookup, summarize, union_all
 from wagemill.sources.scratch import materialize
 
 
@@ -87,6 +88,7 @@ def sanitise(
     disclosure_limit: float = 0.9,
     reach: int = 8,
     min_support: int = 1,
+    min_texts: int = 2,
 ) -> DataFrame:
     """Return the sanitised ``text``, its ``spans``, and the whole ``original`` of every row.
 
@@ -95,19 +97,28 @@ def sanitise(
     Those of identifiers may overlap each other, but not those of kind ``term``.
 
     A term gives an entity away if it discloses at least ``disclosure_limit`` of its information,
-    on the evidence of ``min_support`` documents or more in which it is within ``reach`` terms of a
-    mention. It then goes wherever it stands in any text that mentions that entity.
+    counted over whole documents. The evidence is ``min_texts`` different texts or more that hold
+    both at any distance, or ``min_support`` documents or more in which it is within ``reach`` terms
+    of a mention. It then goes wherever it stands in any text that mentions that entity.
 
     Texts without an identifier are unchanged, null ones included. Every row counts as a document,
     repeated or not, and only its ``text`` is read. No rows give no rows.
     """
+    if min_texts < 2:
+        raise ValueError("min_texts must be at least 2")
     rows = docs.select("text", F.struct("*").alias("original"))
     with passes_over(docs) as keep:
         holders = materialize(_holders(docs.select("text"), kinds))
-        revealing = materialize(
-            _revealing_forms(docs.select("text"), holders, disclosure_limit, reach, min_support)
+        mentioned = holders.selectExpr(
+            "digest", "copies", "length", "explode(array_distinct(mentions.entity)) AS entity"
         )
-        rewritten = keep(_rewrite(holders, _term_spans(holders, revealing)))
+        entities = materialize(_entities(mentioned))
+        cohorts = materialize(_cohorts(mentioned, entities))
+        near, anywhere = _near_pairs(holders, reach), materialize(_cohort_pairs(holders, cohorts))
+        pairs = _supported_pairs(near, anywhere, entities, min_support, min_texts)
+        revealing = materialize(_revealing_forms(docs.select("text"), pairs, disclosure_limit))
+        protected = mentioned.select("digest", "entity").union(cohorts.select("digest", "cohort"))
+        rewritten = keep(_rewrite(holders, _term_spans(holders, protected, revealing)))
 
     is_holder = f"coalesce(size({_mentions(kinds)}) > 0, false)"
     changed = lookup(rows.filter(is_holder).selectExpr(_DIGEST, "original"), rewritten, ["digest"])
@@ -156,13 +167,60 @@ def _holders(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
     blanked = replaced("text", "mentions", lambda span, length: f"space({length})")
     terms = let(matches("_blanked", TERM_PATTERN), _blanked=blanked)
-    return once_each.selectExpr("*", f"{terms} AS terms")
+    return once_each.selectExpr("*", f"{terms} AS terms", "length(text) AS length")
 
 
-def _revealing_forms(
-    texts: DataFrame, holders: DataFrame, disclosure_limit: float, reach: int, min_support: int
-) -> DataFrame:
-    """Each ``entity`` with each ``form``, exact or general, of the terms that give it away."""
+def _entities(mentioned: DataFrame) -> DataFrame:
+    """Per ``entity``: its documents, its different ``texts``, and the ``longest`` of those.
+
+    Entities that are mentioned in just the same texts have the same counts, and share a ``cohort``.
+    """
+    return summarize(
+        mentioned,
+        ["entity"],
+        "sum(copies) AS with_entity",
+        "count(*) AS texts",
+        "max(struct(length, digest)).digest AS longest",
+        "bit_xor(xxhash64(digest)) AS cohort",
+    )
+
+
+def _cohorts(mentioned: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each ``cohort`` that has several texts, with the ``digest`` of each."""
+    recurring = lookup(mentioned, entities.filter("texts > 1"), ["entity"], "inner")
+    return recurring.select("cohort", "with_entity", "longest", "digest").distinct()
+
+
+def _cohort_pairs(holders: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each ``cohort`` and ``form`` that share several ``texts``, and their documents ``together``.
+
+    Such a form is in one of the shorter texts. So the longest, which may be a directory of
+    thousands of entities, is only asked for those forms, and is not paired with each entity.
+    """
+    forms = among(holders, cohorts, ["digest"]).selectExpr(
+        "digest", "copies", f"{_forms('terms.value')} AS forms"
+    )
+    forms = materialize(forms)
+    shorter = lookup(cohorts.filter("digest <> longest"), forms, ["digest"], "inner")
+    counted = summarize(
+        shorter.selectExpr("*", "explode(forms) AS form"),
+        ["cohort", "with_entity", "longest", "form"],
+        "sum(copies) AS together",
+        "count(*) AS texts",
+    )
+    in_longest = forms.selectExpr("digest AS longest", "copies", "explode(forms) AS form")
+    completed = lookup(counted, in_longest, ["longest", "form"]).selectExpr(
+        "cohort",
+        "with_entity",
+        "form",
+        "together + coalesce(copies, 0) AS together",
+        "texts + int(copies IS NOT NULL) AS texts",
+    )
+    return completed.filter("texts > 1")
+
+
+def _near_pairs(holders: DataFrame, reach: int) -> DataFrame:
+    """Each ``entity`` and ``form``, with the number of documents in which they stand ``near``."""
     # Merged with the terms by position, a mention is preceded by terms and by earlier mentions.
     merged = """sort_array(concat(
         transform(terms.start, _start -> 2L * _start),
@@ -172,27 +230,43 @@ def _revealing_forms(
     nearby = f"array_compact(transform({around}, _i -> get(terms, _i).value))"
     pairs = f"""transform({places}, (_place, _n) -> transform(
         {_forms(nearby)}, _form -> named_struct('entity', mentions[_n].entity, 'form', _form)))"""
-    together = summarize(
+    return summarize(
         holders.selectExpr("copies", f"inline({distinct(f'flatten({pairs})')})"),
         ["entity", "form"],
-        "sum(copies) AS together",
-    ).filter(f"together >= {min_support}")
+        "sum(copies) AS near",
+    )
 
-    entities = holders.selectExpr("copies", "explode(array_distinct(mentions.entity)) AS entity")
-    with_entity = summarize(entities, ["entity"], "sum(copies) AS with_entity")
+
+def _supported_pairs(
+    near: DataFrame, anywhere: DataFrame, entities: DataFrame, min_support: int, min_texts: int
+) -> DataFrame:
+    """The pairs with enough evidence, and their counts. A cohort stands as one ``entity``."""
+    beside = lookup(near.filter(f"near >= {min_support}"), entities, ["entity"])
+    beside = lookup(beside, anywhere.select("cohort", "form", "together"), ["cohort", "form"])
+    recurring = anywhere.filter(f"texts >= {min_texts}")
+    return union_all(
+        [
+            beside.selectExpr("entity", "form", "with_entity", "coalesce(together, near) together"),
+            recurring.selectExpr("cohort AS entity", "form", "with_entity", "together"),
+        ]
+    )
+
+
+def _revealing_forms(texts: DataFrame, pairs: DataFrame, disclosure_limit: float) -> DataFrame:
+    """Each ``entity`` with each ``form``, exact or general, of the terms that give it away."""
     all_terms = f"regexp_extract_all(text, r'{TERM_PATTERN}', 0)"
     forms = texts.selectExpr(f"explode({_forms(all_terms)}) AS form")
     with_form = summarize(forms, ["form"], "count(*) AS with_form")
 
     information = f"ln({texts.count()} / with_entity)"
     disclosed = f"ln(together / greatest(with_form, together)) + {information}"
-    counted = lookup(lookup(together, with_entity, ["entity"]), with_form, ["form"])
+    counted = lookup(pairs, with_form, ["form"])
     return counted.filter(
         f"{disclosed} > 1e-9 AND {disclosed} >= {disclosure_limit} * {information}"
     ).select("entity", "form")
 
 
-def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(holders: DataFrame, mentioned: DataFrame, revealing: DataFrame) -> DataFrame:
     """Per ``digest``, the spans of the terms that give away an entity which the text mentions."""
     occurrences = holders.selectExpr("digest", "inline(terms)").selectExpr(
         "*", "xxhash64(lower(value)) AS form"
@@ -203,7 +277,6 @@ def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
     # A list may repeat one term beside thousands of entities, so it is judged once per text.
     general = f"xxhash64({_generalised('lower(value)')}) AS general"
     terms = suspects.selectExpr("digest", "form", general).distinct()
-    mentioned = holders.selectExpr("digest", "explode(array_distinct(mentions.entity)) AS entity")
     risky = terms.join(revealing, "form").join(mentioned, ["digest", "entity"], "left_semi")
     too_telling = revealing.selectExpr("entity", "form AS general", "true AS still_risky")
     verdicts = summarize(

@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.support import classes_of, frame, with_clashing_columns
 from tests.support.data import tuples_of
-from wagemill.llm.embedding_dedup import embedding_classes
+from wagemill.llm import embedding_dedup
+from wagemill.llm.embedding_dedup import RecallNotReached, embedding_classes
 from wagemill.llm.pruned_graph import build_graph, range_search
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -48,6 +49,23 @@ def test_overlapping_shards_and_a_split_clump_reach_the_audited_recall(spark):
     assert np.mean(components == roots) >= 0.99 and (kept == (ids == components)).all()
 
 
+def test_the_audit_goes_on_until_it_notices_a_rare_link_that_was_missed(spark, monkeypatch):
+    ids = [row.id for row in spark.range(40).selectExpr("id", "xxhash64(id) h").sort("h").collect()]
+    vectors = np.eye(40)
+    vectors[-1] = vectors[-2] + 0.1 * vectors[-1]
+    embeddings = frame(spark, zip(ids, vectors.tolist(), [0] * 40), EMBEDDINGS)
+    no_links = frame(spark, [], "vec_id long, links long, root long")
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *_: no_links)
+    with pytest.raises(RecallNotReached):
+        embedding_classes(embeddings, audited=16)
+
+
+def test_the_recall_is_null_if_there_is_no_link_to_measure_it_on(spark):
+    rows = zip(range(5), np.eye(5).tolist(), [0] * 5)
+    found = embedding_classes(frame(spark, rows, EMBEDDINGS))
+    assert tuples_of(found, "n_links", "audited_recall") == [(0, None)] * 5
+
+
 def test_odd_rows_have_their_stated_results(spark):
     linked = [(1, [1, 2], 0), (2, [1, 2], 0), (3, [1e300, 2e300], 0), (4, [1.1, 2], 0)]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2

@@ -23,7 +23,7 @@ from wagemill.llm.arrays import as_matrix, as_rows, enumerate_lists, lowest_conn
 from wagemill.llm.cluster_shards import overlapping_shards
 from wagemill.llm.passes import passes_over
 from wagemill.llm.pruned_graph import build_graph, range_search, similarities
-from wagemill.llm.tasks import map_batches, map_each_group
+from wagemill.llm.tasks import map_batches, map_each_group, small_table
 from wagemill.relational.components import component_roots
 from wagemill.relational.keyed import lookup, summarize
 from wagemill.sources.scratch import materialize
@@ -51,13 +51,16 @@ def embedding_classes(
     overlap: int = 3,
     degree: int = 16,
     beam: int = 24,
+    min_linked: int = 100,
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine is at least ``threshold``.
 
     Returns a row per ``vec_id``: ``n_links``, the others linked directly, ``component_id``, the
     lowest id that links lead to, ``kept``, whether that is its own, and the ``audited_recall``.
-    That is measured on ``audited`` vectors chosen by hash, each against all rows, as the share of
-    their links that was found or the mean of their own shares, whichever is lower.
+    That is measured on vectors chosen by hash, each against all rows, as the share of their links
+    that was found or the mean of their own shares, whichever is lower. They are taken ``audited``
+    at a time, until ``min_linked`` of them have a link or none is left. So the recall is null only
+    if no two different vectors are linked, and finding that out takes quadratic time.
 
     A vector links with nothing if its label is null, if it is null or zero, or if it has a null or
     non-finite component. Vectors of different lengths are never compared. Rows that share an id
@@ -76,13 +79,13 @@ def embedding_classes(
                 "count(*) AS copies",
             )
         )
-        expected = materialize(_brute_force(points, threshold, audited))
+        expected = _audit(points, threshold, audited, min_linked)
         for widening in range(WIDENINGS + 1):
             shards = overlapping_shards(points, threshold, shard_size, overlap << widening)
             links = materialize(_search(points, shards, threshold, degree, beam << widening))
             counts = summarize(links, ["vec_id"], "sum(links) AS links")
             recall = _recall(expected, counts)
-            if recall >= target_recall:
+            if recall is None or recall >= target_recall:
                 return keep(_classes(members, points.join(counts, "vec_id", "left"), links, recall))
     raise RecallNotReached(f"the recall is {recall:.3f}, below {target_recall}")
 
@@ -163,9 +166,22 @@ def _share_a_value(lists: pa.Array) -> np.ndarray:
     return holds @ holds.T > 0
 
 
-def _brute_force(points: DataFrame, threshold: float, audited: int) -> DataFrame:
-    """The true number of links, ``expected``, of each audited vector."""
-    probes = points.orderBy(F.xxhash64("vec_id")).limit(audited).toArrow().combine_chunks()
+def _audit(points: DataFrame, threshold: float, audited: int, min_linked: int) -> DataFrame:
+    """The true number of links, ``expected``, of each audited vector that has any."""
+    lots = points.selectExpr("xxhash64(vec_id) AS lot", "vec_id", "cell", "unit")
+    waiting, linked = lots, []
+    while len(linked) < min_linked:
+        probes = waiting.orderBy("lot", "vec_id").limit(audited).toArrow().combine_chunks()
+        if not probes.num_rows:
+            break
+        linked += _brute_force(points, threshold, probes).collect()
+        lot, vec_id = probes["lot"][-1].as_py(), probes["vec_id"][-1].as_py()
+        waiting = lots.filter(f"lot > {lot} OR lot = {lot} AND vec_id > {vec_id}")
+    return small_table(points.sparkSession, linked, "vec_id long, expected long")
+
+
+def _brute_force(points: DataFrame, threshold: float, probes: pa.Table) -> DataFrame:
+    """Each of the ``probes`` that has links among all ``points``, and their number."""
 
     def compare_with_probes(rows: pa.RecordBatch) -> list:
         links = np.zeros(probes.num_rows, np.int64)
@@ -181,13 +197,14 @@ def _brute_force(points: DataFrame, threshold: float, audited: int) -> DataFrame
     return summarize(compared, ["vec_id"], "sum(links) AS expected")
 
 
-def _recall(expected: DataFrame, counts: DataFrame) -> float:
+def _recall(expected: DataFrame, counts: DataFrame) -> float | None:
     found = expected.join(counts, "vec_id", "left").fillna({"links": 0})
-    recall = "coalesce(least(sum(links) / sum(expected), avg(links / expected)), 1D)"
-    return found.selectExpr(recall).first()[0]
+    return found.selectExpr("least(sum(links) / sum(expected), avg(links / expected))").first()[0]
 
 
-def _classes(members: DataFrame, points: DataFrame, links: DataFrame, recall: float) -> DataFrame:
+def _classes(
+    members: DataFrame, points: DataFrame, links: DataFrame, recall: float | None
+) -> DataFrame:
     roots = component_roots(links.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
     facts = points.join(roots, "vec_id", "left").selectExpr(
         "cell", "unit", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, vec_id) AS root"
@@ -196,4 +213,5 @@ def _classes(members: DataFrame, points: DataFrame, links: DataFrame, recall: fl
         "vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
     )
     is_kept = "vec_id <=> component_id AS kept"
-    return classes.selectExpr("*", is_kept, f"{recall}D AS audited_recall")
+    measured = F.lit(recall).cast("double")
+    return classes.selectExpr("*", is_kept).withColumn("audited_recall", measured)

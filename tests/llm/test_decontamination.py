@@ -58,6 +58,21 @@ def test_quotations_with_the_most_edits_reach_the_target_recall(size):
     assert all(text == item for text, item in found) and len(found) >= 0.97 * len(items)
 
 
+def test_one_whole_piece_of_a_long_item_is_a_quotation():
+    draw = random.Random(4)
+    item = prose(draw, 300).split()
+
+    def second_piece(edits: int) -> list[str]:
+        return [*item[60:100], *["changed"] * edits, *item[100 + edits : 120]]
+
+    quoted = [item[:200], item[100:], second_piece(12), second_piece(13), item[70:100], item]
+    texts = [f"{prose(draw, 20, 'fr')} {' '.join(part)} {prose(draw, 20, 'fr')}" for part in quoted]
+    index = ItemIndex(pa.array([" ".join(item)]), edit_share=0.2, min_words=5, target_recall=0.99)
+    assert sorted(index.quotations(pa.array(texts))) == [
+        (0, 0, 0, 80), (1, 0, 0, 100), (2, 0, 12, 80), (5, 0, 0, 320)
+    ]
+
+
 def test_odd_rows_on_both_sides_have_their_stated_results(spark):
     draw = random.Random(2)
     first, second, clean = prose(draw, 20), prose(draw, 30, "fr"), prose(draw, 100)

@@ -39,6 +39,9 @@ def find_quotations(
     whatever the case and punctuation. Unchanged quotations are always found, and those with the
     most edits with about ``target_recall``. About ``share_bytes`` of items are broadcast at once.
 
+    An item of over 64 words is divided evenly into pieces of at most 64. A document that is close
+    to one whole piece quotes the item too; unless all of the item matches, that piece is reported.
+
     Returns ``doc_id``, ``version`` (the ``xxhash64`` of the text), ``item_id``, ``edits`` and
     ``end_word``, the number of words up to the end of the closest quotation.
 

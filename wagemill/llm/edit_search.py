@@ -124,7 +124,7 @@ class _SizeClass:
     """The hash table of the pieces that are looked for with windows of one size."""
 
     def __init__(self, size: int, pieces: list[tuple], hashes: np.ndarray, target_recall: float):
-        self.items, self.offsets, self.starts, edits = np.array(pieces).T
+        self.items, self.offsets, self.ends, self.starts, edits = np.array(pieces).T
         self.size, self.edits = size, int(edits.max())
         self._hashing = WalkHashes(size, self.edits, target_recall)
         keys = np.concatenate([keys for _, keys in self._hashed(hashes, self.starts)])
@@ -150,7 +150,10 @@ class _SizeClass:
 
 
 class ItemIndex:
-    """Finds the items that a text quotes with at most ``edit_share`` edits per word of the item."""
+    """Finds the items that a text quotes with at most ``edit_share`` edits per word of the item.
+
+    An item of several pieces also counts as quoted if one whole piece is, by the same measure.
+    """
 
     def __init__(self, items: pa.Array, edit_share: float, min_words: int, target_recall: float):
         words = plain_words(items)
@@ -160,7 +163,7 @@ class ItemIndex:
             first, length = words.bounds[item], int(words.bounds[item + 1] - words.bounds[item])
             count = ceil(length / PIECE_WORDS)
             for start, end in pairwise(length * number // count for number in range(count + 1)):
-                piece = (item, start, first + start, self._allowed_edits(end - start))
+                piece = (item, start, end, first + start, self._allowed_edits(end - start))
                 pieces[_window_size(end - start)].append(piece)
         self._classes = [
             _SizeClass(size, members, self._hashes, target_recall)
@@ -173,28 +176,41 @@ class ItemIndex:
             self._known_pairs[slots[sized.starts[:, None] + np.arange(sized.size - 1)]] |= 1 << bit
 
     def quotations(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """Per text and item that it quotes: both numbers, the edits, and the word it ends at."""
+        """Per text and item that it quotes: both numbers, the edits, and the word it ends at.
+
+        Those are of the whole item if it matches, and otherwise of the closest piece found.
+        """
         words = plain_words(texts)
         hashes = np.pad(words.hashes(), (0, 2 * PIECE_WORDS))
-        for (text, item), starts in self._candidates(hashes, words.bounds).items():
+        for (text, item), pieces in self._candidates(hashes, words.bounds).items():
             wanted = self._hashes[self._bounds[item] : self._bounds[item + 1]].tolist()
-            first, last = words.bounds[text : text + 2]
-            matches = []
-            for start, end in _surroundings(starts, len(wanted)):
-                start, end = max(start, first), min(end, last)
-                distance, reached = closest_match(wanted, hashes[start:end].tolist())
-                matches.append((distance, start - first + reached))
-            if min(matches)[0] <= self._allowed_edits(len(wanted)):
+            own = hashes[words.bounds[text] : words.bounds[text + 1]]
+            starts = [start - offset for (offset, _), found in pieces.items() for start in found]
+            matches = self._matches(wanted, own, starts)
+            if not matches and len(wanted) > PIECE_WORDS:
+                for (offset, end), found in pieces.items():
+                    matches += self._matches(wanted[offset:end], own, found)
+            if matches:
                 yield text, item, *min(matches)
 
+    def _matches(self, wanted: list[int], text: np.ndarray, starts: list[int]) -> list[tuple]:
+        """The edits and the end of the runs around ``starts`` that are close to ``wanted``."""
+        matches = []
+        for start, end in _surroundings(starts, len(wanted)):
+            start = max(start, 0)
+            distance, reached = closest_match(wanted, text[start:end].tolist())
+            if distance <= self._allowed_edits(len(wanted)):
+                matches.append((distance, start + reached))
+        return matches
+
     def _allowed_edits(self, length: int) -> int:
         return int(length * self._edit_share + 1e-9)
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple, list[int]]:
-        """For a text and an item, the words at which collisions say that the item would start."""
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple, dict]:
+        """For a text and an item: the span of each piece that collides, and where in the text."""
         classes_with_pair = self._known_pairs.take(_pair_slots(hashes))
         texts, _ = enumerate_lists(np.diff(bounds))
-        candidates = defaultdict(list)
+        candidates = defaultdict(lambda: defaultdict(list))
         for bit, sized in enumerate(self._classes):
             # An edit spoils at most two pairs of neighbouring words. A window with too few pairs
             # that occur in any item of its size cannot match, and need not be embedded.
@@ -202,7 +218,8 @@ class ItemIndex:
             pairs = known[sized.size - 1 :][: len(texts)] - known[: len(texts)]
             starts = np.flatnonzero(pairs >= sized.size - 1 - 2 * sized.edits)
             for start, piece in sized.collisions(hashes, starts):
-                candidates[texts[start], sized.items[piece]].append(start - sized.offsets[piece])
+                text, span = texts[start], (sized.offsets[piece], sized.ends[piece])
+                candidates[text, sized.items[piece]][span].append(start - bounds[text])
         return candidates
 
 

@@ -39,7 +39,7 @@ def test_blocks_are_permuted(count):
     assert count < 16 or (moved != places).mean() > 0.7
 
 
-def test_shards_hold_each_target_exactly_and_do_not_depend_on_the_layout(spark):
+def test_shards_fill_each_target_with_whole_texts_and_do_not_depend_on_the_layout(spark):
     draw = random.Random(1)
     sources = ["hot"] * 300 + ["rare"] * 20 + [None] * 30 + ["unwanted"] * 5
     rows = [(i, prose(draw, draw.randint(1, 40)), "en", source) for i, source in enumerate(sources)]
@@ -59,15 +59,30 @@ def test_shards_hold_each_target_exactly_and_do_not_depend_on_the_layout(spark):
     words, positions = Counter(), Counter()
     for shard, position, doc_id, source, text, clashing in mix:
         assert position == positions[shard] and clashing == "size"
-        assert doc_id is None or rows[doc_id][1].startswith(text)
+        assert doc_id is None or rows[doc_id][1] == text
         words[source] += len(text.split())
         positions[shard] += 1
+    inventory = mixing.take_inventory(docs)
+    last = mixing.draw_mix(inventory, targets).filter("taken < size").select("document", "taken")
+    last = last.join(inventory.documents, "document")
+    rests = tuples_of(last.selectExpr("source", "size - taken AS rest"))
+    assert len(rests) == len(dict(rests))
+    words.subtract(dict(rests))
     assert words == {"hot": 2500, "rare": 1000, None: 600}
     assert 64 < max(positions) < 103
     repeats = Counter(row[2] for row in mix if row[3] == "rare")
     assert len(repeats) == 21 and max(repeats.values()) - min(repeats.values()) <= 1
 
 
+def test_the_document_in_which_a_tape_ends_stays_whole(spark):
+    text = prose(random.Random(2), 100)
+    docs = frame(spark, [(1, text, "en", "a")]).selectExpr("*", "length(text) AS n_chars")
+    inventory = mixing.take_inventory(docs)
+    mix = mixing.mixed_documents(docs, inventory, mixing.draw_mix(inventory, {"a": 30}))
+    [(found, n_chars)] = tuples_of(mix, "text", "n_chars")
+    assert len(found.split()) == 100 and (found, n_chars) == (text, len(text))
+
+
 def test_the_standard_mix_reports_on_every_row(spark, tmp_path):
     rows = [(1, "a b c d", None, "b"), (1, "a b c d", None, "b"), (2, None, None, "b")]
     rows += [(3, "x " * 100_000, None, "B"), (4, "y\n" * 100_000), (None, "", None, "é")]

@@ -6,6 +6,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.support import SYLLABLES, edited, frame, prose, with_clashing_columns
 from tests.support.data import tuples_of
+from wagemill.llm import jobs, mixing
 from wagemill.sources.scratch import materialize
 
 
@@ -39,7 +40,11 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert texts.pop(50).endswith("[EMAIL]") and texts == {row[0]: row[1] for row in clean}
     words = sum(len(text.split()) for text in texts.values()) + 81
     drawn = tuples_of(mix(spark, docs, str(tmp_path)), "doc_id", "text")
-    assert abs(sum(len(text.split()) for _, text in drawn) - 1.5 * words) <= 2
+    assert set(drawn) == set(tuples_of(docs, "doc_id", "text"))
+    inventory = mixing.take_inventory(docs)
+    draws = mixing.draw_mix(inventory, jobs.standard_targets(inventory))
+    rests = draws.selectExpr("sum(size - taken)").first()[0]
+    assert abs(sum(len(text.split()) for _, text in drawn) - rests - 1.5 * words) <= 2
     assert max(Counter(doc_id for doc_id, _ in drawn).values()) <= 2
 
 

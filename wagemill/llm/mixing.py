@@ -113,8 +113,9 @@ def draw_mix(
 
     Returns a row per draw: ``document``, ``copy``, ``epoch``, ``size``, the words ``taken``, and
     the ``shard``. No document is drawn again before all of its source have been. A document belongs
-    to the block that it starts in, and is taken whole unless the tape ends in it. Documents
-    without words are never drawn. The result depends on the rows and the ``seed`` alone.
+    to the block that it starts in. ``taken`` is what counts towards the target: all its words,
+    unless the tape ends in it. Documents without words are never drawn. The result depends on the
+    rows and the ``seed`` alone.
     """
     spark = inventory.documents.sparkSession
     quotas = {s: round(targets.get(s, 0)) if size else 0 for s, size in inventory.words.items()}
@@ -152,23 +153,18 @@ def mixed_documents(
 ) -> DataFrame:
     """The row of ``docs`` for each draw, with its ``shard``, its ``position`` there and ``epoch``.
 
-    Each shard lies in one partition, in order. The one text per source in which the tape ends is
-    cut after the last word taken. Columns of ``docs`` with the three new names are replaced, and
-    of copies that differ in further columns, one stands for all.
+    Each shard lies in one partition, in order. Every text is whole, also the one in which a tape
+    ends, so a source exceeds its target by the rest of that one document. Columns of ``docs`` with
+    the three new names are replaced, and of copies that differ in further columns, one stands for
+    all.
     """
     repeated = Selection(inventory.documents.filter("copies > 1").select("document"), _DOCUMENT)
     rows = repeated.once_each(docs.drop("shard", "position", "epoch"))
     drawn = rows.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS row").join(draws, "document")
 
-    with_space = r"regexp_extract_all(row.text, r'[\x20\x09-\x0D]*+[^\x20\x09-\x0D]*+', 0)"
-    text = F.expr(f"if(taken < size, array_join(slice({with_space}, 1, int(taken)), ''), row.text)")
-    row = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        length = F.when(F.expr("taken < size"), F.length(text)).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
     order = f"xxhash64({seed}, document, copy, epoch), document, copy, epoch"
     position = F.expr(f"row_number() OVER (PARTITION BY shard ORDER BY {order}) - 1")
-    placed = drawn.select(row.alias("row"), "shard", position.alias("position"), "epoch")
+    placed = drawn.select("row", "shard", position.alias("position"), "epoch")
     return placed.select("row.*", "shard", "position", "epoch")
 
 

@@ -25,6 +25,7 @@ from wagemill.relational.keyed import (
     with_ids,
 )
 from wagemill.relational.ordered import largest_group_of, with_rank
+from wagemill.relational.parts import condensed, parts_for
 from wagemill.request_types import REQUEST_TYPES, RequestType
 from wagemill.schema import (
     ATTENDANCE,
@@ -176,10 +177,16 @@ def pay_item_totals(tables: Tables, months: DataFrame, types: DataFrame) -> Data
         "deduction_total": "kind = 'deduction'",
     }
     key = ["employee_id", *PERIOD]
-    typed = lookup(ledger_entries(tables), types, [c for c in key if c in types.columns], "inner")
+    link = [column for column in key if column in types.columns]
+    entries = ledger_entries(tables)
+    tasks = parts_for(entries, months)
+    # Entries get their types and are summed in the one task that they are dealt to.
+    dealt = condensed(entries, link, "amount").repartition(tasks, *link)
+    typed = dealt.join(types.repartition(tasks, *link), link)
     sums = [f"sum(if({where}, amount, NULL)) AS {name}" for name, where in parts.items()]
-    totals = [f"coalesce({name}, 0) AS {name}" for name in parts]
-    listed = months.join(summarize(typed, key, *sums), key, "left")
+    totals = [f"CAST(coalesce({name}, 0) AS {TOTAL}) AS {name}" for name in parts]
+    summed = summarize(typed, key, *sums).repartition(tasks, *key)
+    listed = months.repartition(tasks, *key).join(summed, key, "left")
     return listed.selectExpr(*key, "full_name", *totals)
 
 

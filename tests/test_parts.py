@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.data import tuples_of
 from wagemill.operators import reports
+from wagemill.operators.integrity import primary_key_violations
 from wagemill.relational import parts
 from wagemill.relational.ordered import largest_group_of
 
@@ -44,3 +45,20 @@ def test_pay_items_are_totalled_in_tasks_of_bounded_size(make_dataset):
     ]
     assert dict(found.dtypes)["meal_total"] == "decimal(25,2)"
     assert largest_task(found) <= PART_ROWS
+
+
+def test_ids_are_counted_in_tasks_of_bounded_size(make_dataset):
+    ids = range(1, 401)
+    hire = {"request_seq": 1, "request_type": "add_employee", "employee_id": 1}
+    tables = make_dataset(
+        employees=[{}, {}],
+        payroll_logs=[{"log_id": n} for n in [*ids, *ids, *[None] * 500]],
+        tenant_requests=[hire, hire],
+    )
+    found = primary_key_violations(tables, tables.feed)
+    assert tuples_of(found) == [
+        ("employees", 1, "REPEATED_ID", 1, 1),
+        *(("payroll_logs", n, "REPEATED_ID", 2, 0) for n in ids),
+        ("payroll_logs", None, "NULL_ID", 500, 0),
+    ]
+    assert largest_task(found) <= PART_ROWS

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wagemill.functions.logic import all_that_apply, any_of, first_that_applies, one_of
+from wagemill.functions.logic import all_that_apply, any_of, first_that_applies, one_of, translated
 from wagemill.functions.money import STORED_AMOUNT
 from wagemill.functions.text import WELL_FORMED_NATIONAL_ID
 from wagemill.operators.pay_rules import UPPER_INCOME
@@ -19,6 +19,7 @@ from wagemill.operators.requests import (
 from wagemill.operators.salaries import staff
 from wagemill.relational.keyed import lookup_with_nulls, summarize, union_all
 from wagemill.relational.ordered import Running, with_preceding
+from wagemill.relational.parts import condensed, parts_for
 from wagemill.request_types import ADD_TYPES, REQUESTS
 from wagemill.schema import (
     ATTENDANCE,
@@ -65,21 +66,28 @@ DEPENDENCIES = {
 
 def primary_key_violations(tables: Tables, feed: DataFrame) -> DataFrame:
     """Ids that are null or repeated among a table's stored rows and those waiting to be added."""
-    findings = []
-    for table in STORED_TABLES.values():
-        ids = tables[table.name].selectExpr(f"{table.id} AS row_id", "bigint(NULL) AS request_seq")
-        adds = [call.name for call in ADD_TYPES if call.table is table]
-        if adds:
-            ids = ids.union(
-                feed.filter(is_type(*adds)).selectExpr(table.id, "request_seq").distinct()
-            )
-        counts = summarize(
-            ids, ["row_id"], "count(*) AS found", "count(request_seq) AS requested_rows"
-        )
-        faulty = counts.filter("row_id IS NULL OR found > 1")
-        findings.append(faulty.selectExpr(f"'{table.name}' AS table_name", "*"))
-    return union_all(findings).selectExpr(
-        "table_name",
+    numbers = {name: number for number, name in enumerate(STORED_TABLES)}
+    stored = (
+        tables[name].selectExpr(f"{numbers[name]} AS table_no", f"{table.id} AS row_id")
+        for name, table in STORED_TABLES.items()
+    )
+    target = translated("request_type", {call.name: numbers[call.table.name] for call in ADD_TYPES})
+    new_id = " ".join(f"WHEN '{call.name}' THEN {call.table.id}" for call in ADD_TYPES)
+    requested = feed.filter(is_type(*ADD_NAMES)).selectExpr(
+        f"{target} AS table_no", f"CASE request_type {new_id} END AS row_id", "request_seq"
+    )
+    key = ["table_no", "row_id"]
+    ids = union_all([*stored, requested.distinct()]).selectExpr(
+        *key, "request_seq IS NOT NULL AS is_requested", "1L AS found"
+    )
+    counts = summarize(
+        condensed(ids, key, "found").repartition(parts_for(ids), *key),
+        key,
+        "sum(found) AS found",
+        "sum(if(is_requested, found, 0)) AS requested_rows",
+    )
+    return counts.filter("row_id IS NULL OR found > 1").selectExpr(
+        f"{translated('table_no', dict(enumerate(STORED_TABLES)))} AS table_name",
         "row_id",
         "if(row_id IS NULL, 'NULL_ID', 'REPEATED_ID') AS violation",
         "found - requested_rows AS stored_rows",

@@ -1,5 +1,6 @@
 """Reports and checks whose tasks must not grow with their input."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from wagemill.operators import reports
 from wagemill.operators.integrity import primary_key_violations
 from wagemill.relational import parts
 from wagemill.relational.ordered import largest_group_of
+from wagemill.sources.dataset import Dataset
 
 PART_ROWS = 100
 
@@ -62,3 +64,29 @@ def test_ids_are_counted_in_tasks_of_bounded_size(make_dataset):
         ("payroll_logs", None, "NULL_ID", 500, 0),
     ]
     assert largest_task(found) <= PART_ROWS
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_payslip_lines_are_shuffled_only_to_split_a_hot_employee(make_dataset, capsys, copies):
+    may = {"period_year": 2026, "period_month": 5}
+    not_may = {"period_year": 2025, "period_month": 17}
+    tables = make_dataset(
+        tenant_definitions=[{"kind": "allowance_type", "entry_name": "Meal"}],
+        employees=[{}, {}],
+        employee_allowances=[{"amount": 2}] * copies,
+        employee_deductions=[{"amount": 3}, {"deduction_date": None}],
+        payroll_summary=[not_may, {**may, "fk_employee_id": 2}, *[may] * copies],
+    )
+    session = tables.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = reports.payslips(Dataset(session, tables.folder))
+    found.explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\n(Input .*)", capsys.readouterr().out))
+    assert ("lines" in shuffled) == (copies > PART_ROWS)
+
+    lines = [
+        {"kind": "allowance", "type_id": 1, "type_name": "Meal", "amount": 2 * copies},
+        {"kind": "deduction", "type_id": 1, "type_name": None, "amount": 3},
+    ]
+    paid = [(3 + n, lines) for n in range(copies)]
+    assert tuples_of(found, "payroll_id", "pay_lines") == [(1, []), (2, []), *paid]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.logic import exprs
 from wagemill.functions.money import TOTAL, total
-from wagemill.functions.periods import PERIOD_LABEL, is_in_month
+from wagemill.functions.periods import MONTH_NUMBER, PERIOD_LABEL, is_in_month
 from wagemill.functions.text import FULL_NAME
 from wagemill.operators.definitions import definitions_of
 from wagemill.operators.ledgers import LEDGERS, ledger_entries
@@ -25,7 +25,7 @@ from wagemill.relational.keyed import (
     with_ids,
 )
 from wagemill.relational.ordered import largest_group_of, with_rank
-from wagemill.relational.parts import condensed, parts_for
+from wagemill.relational.parts import condensed, lookup_in_parts, parts_for
 from wagemill.request_types import REQUEST_TYPES, RequestType
 from wagemill.schema import (
     ATTENDANCE,
@@ -249,21 +249,28 @@ def payslips(tables: Tables) -> DataFrame:
         )
         for ledger in LEDGERS
     )
+    entries, payrolls = ledger_entries(tables).drop(*PERIOD), stored_payrolls(tables)
+    owner, tasks = ["employee_id"], parts_for(entries, payrolls)
+    # Everything is dealt out by employee once, so the finished lines are never shuffled.
+    dated = condensed(entries, owner, "amount").filter("month IS NOT NULL")
+    named = lookup(dated, type_names.distinct(), ["type_id", "kind"])
     # Entries are summed per type before they are listed, so a list does not grow with the ledger.
-    item = "employee_id", *PERIOD, "kind", "type_id"
-    items = summarize(ledger_entries(tables), item, f"{total('amount')} AS amount")
+    item = *owner, "month", "kind", "type_id", "type_name"
+    items = summarize(named.repartition(tasks, *owner), item, f"{total('amount')} AS amount")
     lines = summarize(
-        items.join(type_names, ["kind", "type_id"], "left"),
-        ["employee_id", *PERIOD],
+        items,
+        [*owner, "month"],
         "sort_array(collect_list(struct(kind, type_id, type_name, amount))) AS pay_lines",
     )
-    payrolls = with_full_name(tables, stored_payrolls(tables))
-    return lookup(payrolls, lines, ["employee_id", *PERIOD]).selectExpr(
+    by_month = "map_from_entries(collect_list(struct(month, pay_lines))) AS lines_by_month"
+    employees = staff(tables, FULL_NAME).drop("company_id").repartition(tasks, *owner)
+    employees = employees.join(summarize(lines, owner, by_month), owner, "left")
+    return lookup_in_parts(payrolls, employees, owner, tasks).selectExpr(
         "payroll_id",
         "company_id",
         "full_name",
         *FIGURES,
-        "coalesce(pay_lines, array()) AS pay_lines",
+        f"coalesce(try_element_at(lines_by_month, {MONTH_NUMBER}), array()) AS pay_lines",
     )
 
 

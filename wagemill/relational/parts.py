@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wagemill.relational.keyed import lookup_with_nulls, summarize, union_all
+from wagemill.relational.keyed import lookup, lookup_with_nulls, summarize, union_all
 from wagemill.sources.scratch import materialize
 
 # About the most rows that one task groups or sorts.
@@ -40,6 +40,16 @@ def condensed(rows: DataFrame, key: Sequence[str], *amounts: str) -> DataFrame:
     return lookup_with_nulls(rows, hot, key, "left_anti").unionByName(summed)
 
 
+def lookup_in_parts(rows: DataFrame, facts: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
+    """An inner ``lookup`` of ``facts`` that have been dealt out by ``key`` to so many ``parts``.
+
+    They stay where they are, unless a key is hot in ``rows`` and has to be split.
+    """
+    if _hot_keys(rows, key) is None:
+        return rows.repartition(parts, *key).join(facts, list(key))
+    return lookup(rows, facts, key, "inner")
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys that a sample shows to be hot, if any. They choose a route, never a result."""
     sample = rows.select(*key).sample(_SIGHTINGS / HOT_ROWS, seed=0)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import edited, frame, prose, with_clashing_columns
 from tests.support.data import tuples_of
-from wagemill.llm import jobs
+from wagemill.llm import jobs, substring_dedup
 from wagemill.llm.arrays import bounds_of
 from wagemill.llm.fm_index import FMIndex
 from wagemill.llm.substring_dedup import remove_repeated_passages
@@ -78,6 +78,24 @@ def test_crowded_and_rare_passages_go_as_by_brute_force(spark, window, anchor_ho
     assert [(i, text.split(), n) for i, text, n in tuples_of(found)] == brute_force(rows, window)
 
 
+def test_a_common_passage_in_many_surroundings_is_not_routed_window_by_window(spark, monkeypatch):
+    draw = random.Random(7)
+    notice = prose(draw, 60)
+    rows = [(n, f"{prose(draw, 40)} {notice} {prose(draw, 40)}") for n in range(400)]
+    runs, map_texts = [], substring_dedup.map_texts
+
+    def counting(*arguments):
+        mapped = map_texts(*arguments)
+        if "anchor" in mapped.columns:
+            runs.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(substring_dedup, "map_texts", counting)
+    found = remove_repeated_passages(frame(spark, rows))
+    assert [(i, text.split(), n) for i, text, n in tuples_of(found)] == brute_force(rows, 50)
+    assert 0 < sum(runs[1:]) < 20 * len(rows)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     draw = random.Random(1)
     shared, other, long_text = prose(draw, 50), prose(draw, 50), prose(draw, 120_000)

@@ -8,7 +8,9 @@ whose anchors no other document holds does not travel at all.
 
 An anchor with many holders would flood its shard. Holders of the very same text around it are then
 spread over as many shards as needed, each with a copy of the first. What differs is routed again
-by longer anchors, which set it further apart, and in the end by whole windows.
+by longer anchors, which set it further apart, and in the end by whole windows. The longer anchors
+avoid the most common runs of words, as weighted minimizers do (Jain et al., Bioinformatics 2020).
+A window that reaches out of a common passage is so anchored on what sets it apart.
 
 Hashes only route. What is removed is decided on the words themselves: each shard indexes the
 earlier passages, streams the later ones through it, and reports matches of at least a window.
@@ -25,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wagemill.llm.arrays import as_lists, enumerate_lists, gram_hashes, sliding
 from wagemill.llm.fm_index import FMIndex
@@ -41,6 +44,9 @@ BLOCK_WINDOWS = 256
 # Anchors span these shares of a window in turn. Short ones are fewer, but more often crowded.
 ANCHOR_SHARES = (0.4, 0.8, 1.0)
 
+# So many common runs of words are avoided at most. Any others merely take one more pass.
+AVOIDED_GRAMS = 100_000
+
 # Tells the texts apart that share an id.
 _VERSION = "hash(text)"
 _TEXT_KEY = ["doc_id", "version"]
@@ -52,6 +58,12 @@ _POSITION = "struct(doc_id, version, start, end)"
 _BLOCK_KEY = [*_TEXT_KEY, f"int(start DIV {BLOCK_WINDOWS}) AS block"]
 _COVER = ("min(start) AS start", "max(end) AS end")
 
+# Adjoining runs make one stretch. It starts where no run ends, and ends where none starts.
+_EDGES = (
+    "sort_array(array_except(collect_set(start), collect_set(end))) AS start",
+    "sort_array(array_except(collect_set(end), collect_set(start))) AS end",
+)
+
 _WORD_WITH_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -111,7 +123,11 @@ def _route(texts: DataFrame, window: int, anchor_holders: int) -> DataFrame:
     routed, unrouted = [], texts.selectExpr("*", "0 AS start")
     with passes_over(texts) as keep:
         for share in ANCHOR_SHARES:
-            cut = partial(_anchored_runs, window, ceil(window * share))
+            anchor_words, avoided = ceil(window * share), np.zeros(0, np.uint64)
+            if routed and anchor_words < window:
+                unrouted = materialize(unrouted)
+                avoided = _common_grams(unrouted, anchor_words, anchor_holders)
+            cut = partial(_anchored_runs, window, anchor_words, avoided)
             runs = materialize(map_texts(unrouted, cut, _RUN))
             anchors = _holders(runs, "anchor").filter("home.doc_id < last_id")
             shared = materialize(lookup(runs, anchors, ["anchor"], "inner"))
@@ -130,12 +146,22 @@ def _route(texts: DataFrame, window: int, anchor_holders: int) -> DataFrame:
                 # Runs of one and the same window can differ in their length alone, so they are few.
                 routed.append(_to_anchor_homes(originals))
             else:
-                covers = materialize(summarize(originals, _BLOCK_KEY, *_COVER))
-                unrouted = _with_words(covers, texts, window)
+                stretches = summarize(originals, _BLOCK_KEY, *_EDGES).selectExpr(
+                    *_TEXT_KEY, "block", "inline(arrays_zip(start, end))"
+                )
+                unrouted = _with_words(materialize(stretches), texts, window)
         roles = [f"any({role}) AS {role}" for role in ("is_indexed", "is_streamed")]
         return keep(summarize(union_all(routed), [*_BLOCK_KEY, "place"], *_COVER, *roles))
 
 
+def _common_grams(passages: DataFrame, anchor_words: int, anchor_holders: int) -> np.ndarray:
+    """The hashes of the most common runs of ``anchor_words``, which would be crowded anchors."""
+    seen = map_texts(passages, partial(_recurring_grams, anchor_words), "gram long, holders long")
+    counts = summarize(seen, ["gram"], "sum(holders) AS holders")
+    common = counts.filter(f"holders > {anchor_holders}").orderBy(F.desc("holders"), "gram")
+    return np.array([gram for gram, _ in common.take(AVOIDED_GRAMS)], np.int64).view(np.uint64)
+
+
 def _holders(runs: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``: how many runs have it, the first as its ``home``, and the last id."""
     ends = f"min({_POSITION}) AS home", "max(doc_id) AS last_id"
@@ -183,11 +209,27 @@ def _with_words(passages: DataFrame, texts: DataFrame, window: int) -> DataFrame
     )
 
 
-def _anchored_runs(window: int, anchor_words: int, rows: pa.RecordBatch) -> list:
-    """Cut the windows of each text into runs with one anchor that stay within a block."""
+def _recurring_grams(anchor_words: int, rows: pa.RecordBatch) -> list:
+    """The hashes of the runs of ``anchor_words`` that recur in these texts, and their counts."""
+    words = split_words(rows["text"])
+    texts, places = enumerate_lists(np.maximum(words.counts - anchor_words + 1, 0))
+    grams = gram_hashes(words.hashes(), anchor_words)[words.bounds[texts] + places]
+    grams, counts = np.unique(grams, return_counts=True)
+    return [grams[counts > 1].view(np.int64), counts[counts > 1]]
+
+
+def _anchored_runs(
+    window: int, anchor_words: int, avoided: np.ndarray, rows: pa.RecordBatch
+) -> list:
+    """Cut the windows of each text into runs with one anchor that stay within a block.
+
+    One of the ``avoided`` hashes becomes the anchor only of a window that has no other.
+    """
     words = split_words(rows["text"])
     hashes = words.hashes()
     grams = gram_hashes(hashes, anchor_words)
+    if len(avoided):
+        grams = grams >> 1 | np.isin(grams, avoided).astype(np.uint64) << 63
     texts, places = enumerate_lists(np.maximum(words.counts - window + 1, 0))
     anchors = sliding(grams, window - anchor_words + 1, np.minimum)[words.bounds[texts] + places]
     numbers = rows["start"].to_numpy()[texts] + places

@@ -4,9 +4,10 @@ import pytest
 
 from tests.support.data import assert_same_rows, complete, database, rows_of, write_dataset
 from tests.support.sequential import Service
+from wagemill.operators.replay.feed import replay_feed
 from wagemill.plans.changes import request_feed_replay
 from wagemill.schema import STORED_TABLES
-from wagemill.sources.dataset import DECLARED_TABLES
+from wagemill.sources.dataset import DECLARED_TABLES, Dataset
 
 FEEDS = ("tangled", "sample")
 
@@ -118,3 +119,23 @@ def test_an_id_that_was_deleted_is_not_issued_again_by_the_next_instalment(spark
     request_feed_replay(spark, str(tmp_path / "first"), str(tmp_path / "rest"))
     ledger = assert_replayed(data_dir, str(tmp_path / "rest")).tables["employee_allowances"]
     assert [row["emp_allowance_id"] for row in ledger] == [8001, 8003, 8004]
+
+
+def test_a_few_removals_in_a_long_feed_shuffle_no_stored_table(spark, tmp_path, capsys):
+    strangers = [pay("run_payroll", n, 1, employee=n, company=n) for n in range(100, 30_000)]
+    data_dir = write_dataset(
+        tmp_path,
+        employees=[{"employee_id": 7}, {"employee_id": 8}],
+        employee_deductions=[{"fk_employee_id": 7}, {"fk_employee_id": 8}],
+        tenant_requests=[call("delete_employee"), *strangers],
+    )
+    session = spark.newSession()
+    # The removals fit a broadcast of this size, and the feed does not.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    tables = Dataset(session, data_dir)
+    edits = replay_feed(tables, tables.feed).edited
+    remaining = {name: edit.apply(tables[name]) for name, edit in edits.items()}
+    for name, rows in remaining.items():
+        rows.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out, name
+    assert [row["fk_employee_id"] for row in rows_of(remaining["employee_deductions"])] == [8]

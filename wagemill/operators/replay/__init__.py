@@ -3,6 +3,9 @@
 Every row gets a life: the request ``since`` which it exists, and the one ``until`` which it does.
 With those known, any request can be vetted against the tables as they were at its turn.
 
+The keys that requests of one kind name are written down on their own before they meet a stored
+table. Spark would else take them to be as large as the feed, and shuffle the table for each kind.
+
 ``busiest``, wherever it is passed, is a measured bound on the rows that share one key. ``known``
 maps the tables whose rows are never removed to all their rows, each with its ``since``.
 """

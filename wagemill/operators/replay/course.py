@@ -58,7 +58,7 @@ class Course:
 
 def erasures_in(requests: DataFrame) -> DataFrame:
     """The applied erasures, as removals of everything that belongs to the employee."""
-    return standing(requests, ERASURE).selectExpr(_AS_OWNER[0], "request_seq")
+    return materialize(standing(requests, ERASURE).selectExpr(_AS_OWNER[0], "request_seq"))
 
 
 def _with_employer(requests: DataFrame, employees: History, busiest: int) -> DataFrame:
@@ -101,7 +101,7 @@ def _course_if(
     blocked: DataFrame, tables: Tables, known: Tables, requests: DataFrame, busiest: int
 ) -> Course:
     unblocked = standing(requests, ERASURE).join(blocked, "request_seq", "left_anti")
-    removal = unblocked.selectExpr("employee_id", _AS_OWNER[1], "request_seq")
+    removal = materialize(unblocked.selectExpr("employee_id", _AS_OWNER[1], "request_seq"))
     employees = _trace_adds(tables, requests, "add_employee", removal, busiest)
     about_staff = _with_employer(requests, employees, busiest)
     erasures = erasures_in(about_staff)
@@ -123,7 +123,7 @@ def _guess_blocked(tables: Tables, requests: DataFrame) -> DataFrame:
 
     No others can be blocked. New attendance and ledger rows always carry the employee's company.
     """
-    asked = standing(requests, ERASURE).selectExpr("request_seq", *_AS_OWNER)
+    asked = materialize(standing(requests, ERASURE).selectExpr("request_seq", *_AS_OWNER))
     adds = standing(requests, "add_contract", "add_payroll")
     added = adds.selectExpr(*_AS_OWNER, "request_seq AS since", f"{AFTER_FEED} AS until")
     stored = [stored_lives(tables[table.name]) for table in EMPLOYEE_RECORDS]
@@ -135,7 +135,7 @@ def _really_blocked(
 ) -> DataFrame:
     erasures = erasures_in(course.about_staff)
     deletions = standing(requests, "delete_allowance")
-    deletions = deletions.selectExpr(ALLOWANCES.id, _AS_OWNER[1], "request_seq")
+    deletions = materialize(deletions.selectExpr(ALLOWANCES.id, _AS_OWNER[1], "request_seq"))
     lives = [
         course.contracts.lives,
         course.payrolls.lives,

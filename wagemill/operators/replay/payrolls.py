@@ -35,7 +35,7 @@ def trace_payrolls(
     deletes = edits.filter(is_type("delete_payroll")).selectExpr(
         "payroll_id", "company_id AS fk_company_id", "request_seq"
     )
-    removals = [purges, deletes, *other_removals]
+    removals = [materialize(purges), materialize(deletes), *other_removals]
     values = stored_values("add_payroll")
     return trace(PAYROLLS, tables[PAYROLLS.name], adds, values, unique, removals, busiest)
 
@@ -44,7 +44,8 @@ def vet_payroll_requests(
     history: History, edits: DataFrame, busiest: int | None = None
 ) -> Decisions:
     """The adds, and the edits with the ``life`` that each meets. A removal must be its end."""
-    lives = among(history.lives, edits, ["payroll_id"]).selectExpr(
+    named = materialize(edits.select("payroll_id"))
+    lives = among(history.lives, named, ["payroll_id"]).selectExpr(
         "payroll_id", "since AS request_seq", "struct(since, until, fk_company_id) AS life"
     )
     applies = f"if({is_type(AMENDMENT)}, life.until > request_seq, life.until = request_seq)"
@@ -80,6 +81,7 @@ def _log_changes(
         erased = lives.filter(f"NOT {IS_ALIVE}").join(ends, "until")
         events = events.union(erased.selectExpr(*event, "fk_company_id", repr(audit.DELETED)))
         wipes.append(erased.selectExpr(of_payroll, "request_seq"))
+    wipes = [materialize(wipe) for wipe in wipes]
 
     def remaining(stored: DataFrame) -> DataFrame:
         return _not_wiped(stored.selectExpr("*", f"{BEFORE_FEED} AS request_seq"), wipes)
@@ -97,8 +99,9 @@ def payroll_changes(
 ) -> Change:
     """The payrolls and logs at the end. ``erasures`` are the requests that erased an employee."""
     amendments = decisions.accepted.filter(f"{is_type(AMENDMENT)} AND life.{IS_ALIVE}")
+    amendments = materialize(amendments.select("payroll_id", "request_seq", *AMENDABLE))
     begun_or_ended = materialize(history.lives.filter(f"since > {BEFORE_FEED} OR NOT {IS_ALIVE}"))
-    ended = begun_or_ended.filter(f"since = {BEFORE_FEED}")
+    ended = materialize(begun_or_ended.filter(f"since = {BEFORE_FEED}").select("payroll_id"))
 
     def remaining(stored: DataFrame) -> DataFrame:
         return amended(not_among(stored, ended, ["payroll_id"]), amendments).drop("amendments")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from wagemill.change import Change, Edit, removal
 from wagemill.functions.periods import period_of
 from wagemill.functions.values import same_names
-from wagemill.operators.attendance import AS_ATTENDANCE, EMPLOYEE_MONTH, TIME_WORKED
+from wagemill.operators.attendance import AS_ATTENDANCE, EMPLOYEE_MONTH, RECORD_PERIOD, TIME_WORKED
 from wagemill.operators.ids import generated_rows, issued_ids
 from wagemill.operators.ledgers import ALLOWANCE_LEDGER, DEDUCTION_LEDGER, Ledger, postings
+from wagemill.operators.months import in_months_of
 from wagemill.operators.replay.lives import IS_ALIVE, added_lives, stored_lives
 from wagemill.operators.requests import is_type, matched_rows, reject, settle, standing
 from wagemill.operators.updates import CORRECTION, overwritten
@@ -28,6 +29,7 @@ from wagemill.relational.keyed import (
     lookup,
     not_among,
     summarize,
+    union_all,
 )
 from wagemill.request_types import REQUEST_TYPES
 from wagemill.schema import ALLOWANCES, ATTENDANCE, DEDUCTIONS, PERIOD, Table, Tables
@@ -38,7 +40,8 @@ def _reject_unless_alive(requests: DataFrame, name: str, lives: DataFrame) -> Da
     """The requests of one type, rejected unless the row that they name exists at their turn."""
     call = REQUEST_TYPES[name]
     requests = requests.filter(is_type(name))
-    named = matched_rows({call.table.name: lives}, requests, name, "since", "until").distinct()
+    keys = materialize(requests.select(*call.match))
+    named = matched_rows({call.table.name: lives}, keys, name, "since", "until").distinct()
     is_absent = "(request_seq BETWEEN since AND until) IS NOT TRUE"
     return reject(lookup(requests, named, call.match), NOT_FOUND=is_absent).drop("since", "until")
 
@@ -54,8 +57,10 @@ def _opened_attendance(
     # Records end only by erasure, so a call meets exactly those that share its next erasure.
     key = *EMPLOYEE_MONTH, "until"
     firsts = materialize(first_per_key(calls, key, "since", "fk_company_id", "is_hire"))
-    recorded = among(stored_lives(tables[ATTENDANCE.name], erasures), firsts, key)
-    opening = firsts.filter("is_hire").union(not_among(firsts.filter("NOT is_hire"), recorded, key))
+    runs = firsts.filter("NOT is_hire")
+    stored = tables[ATTENDANCE.name].filter(in_months_of(runs, RECORD_PERIOD))
+    recorded = among(stored_lives(stored, erasures), runs, key)
+    opening = firsts.filter("is_hire").union(not_among(runs, recorded, key))
     values, life = same_names(*opening.columns), ("since", "until")
     return generated_rows(opening, tables, ATTENDANCE, values, life, keep=life)
 
@@ -101,10 +106,13 @@ def replay_attendance(
     last_runs = last_runs.selectExpr(
         *EMPLOYEE_MONTH, "struct(request_seq, worked_days, overtime_hours) AS run"
     )
+    in_paid_month = in_months_of(runs, RECORD_PERIOD)
 
     def last_written(records: DataFrame) -> DataFrame:
         submitted = {name: F.expr(f"if(run IS NULL, {name}, run.{name})") for name in TIME_WORKED}
-        records = lookup(records, last_runs, EMPLOYEE_MONTH).withColumns(submitted)
+        met = lookup(records.filter(in_paid_month), last_runs, EMPLOYEE_MONTH)
+        passed_over = records.filter(f"{in_paid_month} IS NOT TRUE")
+        records = union_all([met, passed_over]).withColumns(submitted)
         after = "coalesce(run.request_seq, since)"
         return overwritten(records, corrections.accepted, CORRECTION, after)
 

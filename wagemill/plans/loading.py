@@ -16,8 +16,9 @@ from wagemill.plans.runner import RESULT, apply_requests, apply_to_tables
 from wagemill.schema import EMPLOYEES, STORED_TABLES
 from wagemill.sources.dataset import Dataset, Publication, publish
 from wagemill.sources.declared import read_all_checked, read_checked
+from wagemill.sources.extracts import write_extracts
 from wagemill.sources.files import Location
-from wagemill.sources.layout import MONTHLY_TABLES, clustered, write_extracts
+from wagemill.sources.layout import MONTHLY_TABLES, clustered
 from wagemill.sources.periods import Period
 from wagemill.sources.text_dump import read_text_dump
 
@@ -89,15 +90,17 @@ def tenant_export(
 ) -> DataFrame:
     """Write a self-contained extract for each tenant, or for one. Counts rows by tenant and table.
 
-    Each is a data set in the subfolder ``tenant=ID`` of the report ``extracts``. Rows that link to
-    anything outside their tenant's extract are published apart, as ``withheld_TABLE``.
+    Each opens as a data set under the path ``tenant=ID`` of the report ``extracts``. The extracts
+    of one export share their files, so give a ``company_id`` for a folder to be handed over. Rows
+    that link to anything outside their tenant's extract are published apart, as ``withheld_TABLE``.
     """
     dataset = Dataset(spark, data_dir)
     export = Publication(dataset, out_dir, "tenant_export", company_id=company_id)
     if export.finished is not None:
         return export.finished.report(RESULT)
     extracts, folder = split_by_tenant(dataset, company_id), f"{export.attempt}/extracts"
-    write_extracts(extracts.exported, folder)
+    place = folder if company_id is None else f"{folder}/tenant={company_id:d}"
+    extracts = extracts._replace(exported=write_extracts(spark, extracts.exported, place))
     reports = {f"withheld_{name}": rows for name, rows in extracts.withheld.items()}
     change = Change(reports={**reports, RESULT: extracts.counts()})
     return export.publish(change, extracts=folder).report(RESULT)

@@ -1,10 +1,10 @@
 """Opening a data set, and publishing its next version all at once.
 
 A data set is a folder in one of three forms. A plain one holds ``NAME.parquet`` for each table,
-and a tenant's extract ``table=NAME`` for each that has rows. A published one holds a manifest that
-lists the Parquet files of each table. A job writes only new rows and the files in which it changed
-some, and points to its input for the rest. The manifest is written last; until then nothing of a
-job is visible.
+and a tenant's extract ``table=NAME``; in an export of all tenants, ``tenant=ID`` names one's rows
+of these. A published one holds a manifest that lists the Parquet files of each table. A job writes
+only new rows and the files in which it changed some, and points to its input for the rest. The
+manifest is written last; until then nothing of a job is visible.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemill.change import Change, Edit
 from wagemill.relational.keyed import among, union_all
 from wagemill.request_types import REQUESTS
-from wagemill.schema import STORED_TABLES
+from wagemill.schema import COMPANIES, STORED_TABLES
 from wagemill.session import apply_runtime_settings, in_parallel
+from wagemill.sources.extracts import is_stretch, read_paths, split_tenant, stored_at
 from wagemill.sources.files import Location, files_of, path_of
 from wagemill.sources.layout import write_table
 from wagemill.sources.scratch import fresh_folder, write_unmarked
@@ -51,12 +52,19 @@ class Dataset(Mapping[str, DataFrame]):
         if manifests := [name for name in (MANIFEST, _HIDDEN_MANIFEST) if name in present]:
             self.manifest = json.loads((location / manifests[0]).read_text())
             return
-        is_extract = any(child.startswith("table=") for child in present)
+        home, tenant = (self.folder, None) if present else split_tenant(self.folder)
+        stretch = self.folder.removeprefix(home)
+        if tenant is not None:
+            present = Location(spark, home).children()
+        is_extract = tenant is not None or any(child.startswith("table=") for child in present)
         tables = {}
         for name in DECLARED_TABLES:
             child = f"table={name}" if is_extract else f"{name}.parquet"
-            tables[name] = [] if is_extract and child not in present else [f"{self.folder}/{child}"]
+            is_absent = is_extract and child not in present
+            tables[name] = [] if is_absent else [f"{home}/{child}{stretch}"]
         self.manifest = {"origin": None, "tables": tables, "reports": {}}
+        if tenant is not None and self[COMPANIES.name].isEmpty():
+            raise FileNotFoundError(f"{home} holds no extract of tenant {tenant}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -85,6 +93,13 @@ class Dataset(Mapping[str, DataFrame]):
         """The Parquet files or folders that together hold a table."""
         return self.manifest["tables"][name]
 
+    def files(self, name: str) -> list[str]:
+        """The single files of a table. A tenant's stretch of an export counts as one."""
+        paths = self.paths(name)
+        stretches = list(filter(is_stretch, paths))
+        rows = self.read(name, sorted({*paths} - {*stretches})) if stretches else self[name]
+        return [*stretches, *files_of(rows)]
+
     def listing(self, names: Iterable[str]) -> dict[str, list[str]]:
         """The paths of those of the named tables that there are."""
         return {name: self.paths(name) for name in names if name in self}
@@ -97,10 +112,9 @@ class Dataset(Mapping[str, DataFrame]):
 
     def read(self, name: str, paths: Sequence[str]) -> DataFrame:
         """The rows of a table that lie in some of its files."""
-        reader = self.spark.read
         if name in DECLARED_TABLES:
-            reader = reader.schema(DECLARED_TABLES[name].struct)
-        return reader.parquet(*paths)
+            return read_paths(self.spark, DECLARED_TABLES[name].struct, paths)
+        return self.spark.read.parquet(*paths)
 
     def report(self, name: str) -> DataFrame:
         """An output of the job that published this version, such as ``rejects``."""
@@ -112,7 +126,8 @@ class Dataset(Mapping[str, DataFrame]):
         for name, paths in sorted(self.listing(names).items()):
             for path in paths:
                 # What a job has published has a unique name and never changes.
-                state = [] if f"/{ATTEMPT_PREFIX}" in path else Location(self.spark, path).stamps()
+                is_final = f"/{ATTEMPT_PREFIX}" in path
+                state = [] if is_final else Location(self.spark, stored_at(path)).stamps()
                 digest.update(repr((name, path, state)).encode())
         return digest.hexdigest()
 
@@ -186,8 +201,8 @@ def publish(
 def _write_edited(source: Dataset, name: str, edit: Edit, folder: str) -> list[str]:
     """Write the files again that hold rows which the edit may change. Returns the table's paths."""
     rows = source[name]
-    files = touched = files_of(rows)
-    if len(files) > 1:
+    files = touched = source.files(name)
+    if len(files) > 1 and not any(map(is_stretch, files)):
         placed = rows.filter(edit.where).selectExpr("*", "_metadata.file_path AS _file")
         matches = [among(placed, keys, keys.columns) for keys in edit.keys] or [placed]
         found = union_all(matched.select("_file") for matched in matches).distinct()

@@ -14,6 +14,7 @@ from wagemill.relational.keyed import union_all
 from wagemill.schema import STORED_TABLES, Table, Tables
 from wagemill.session import in_parallel
 from wagemill.sources.dataset import Dataset
+from wagemill.sources.extracts import read_paths, stored_at
 
 
 class SchemaMismatch(Exception):
@@ -37,13 +38,14 @@ def read_checked(
     # The files that one job has written for a table, in a folder per month, share their schema.
     for _, together in groupby(paths, lambda path: path.partition("/month=")[0]):
         files = list(together)
-        found = {field.name: field.dataType for field in spark.read.parquet(files[0]).schema}
+        first = spark.read.parquet(stored_at(files[0]))
+        found = {field.name: field.dataType for field in first.schema}
         require_columns(table, found)
         for field in table.fields:
             if found.get(field.name, field.type) != field.type:
                 actual = found[field.name].simpleString()
                 raise SchemaMismatch(f"{table.name}.{field.name} is {actual}, not {field.sql_type}")
-        rows = spark.read.schema(table.struct).parquet(*files)
+        rows = read_paths(spark, table.struct, files)
         parts.append(rows.selectExpr(*table_row(table, same_names(*found), as_of)))
     return union_all(parts or [spark.read.schema(table.struct).parquet()])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wagemill.functions.logic import exprs
-from wagemill.schema import ALLOWANCES, ATTENDANCE, DEDUCTIONS, LOGS, PAYROLLS, Table, Tables
+from wagemill.schema import ALLOWANCES, ATTENDANCE, DEDUCTIONS, LOGS, PAYROLLS, Table
 from wagemill.sources.files import files_of
 from wagemill.sources.scratch import write_unmarked
 
@@ -44,13 +44,6 @@ def write_table(name: str, rows: DataFrame, folder: str) -> list[str]:
     return files_of(spark.read.schema(schema).parquet(folder))
 
 
-def write_extracts(tables: Tables, folder: str) -> None:
-    """Write each row under ``tenant=ID/table=NAME``. A tenant's folder is a data set of its own."""
-    for name, rows in tables.items():
-        named = rows.hint("rebalance", "tenant").selectExpr("*", f"'{name}' AS table")
-        named.write.parquet(folder, mode="append", partitionBy=["tenant", "table"])
-
-
 def month_of(name: str) -> str:
     """A row's month as a number such as 202410. All rows without a real month share the 0."""
     year, month = _YEAR_AND_MONTH[name]

@@ -13,7 +13,7 @@ from wagemill.functions.logic import all_that_apply, first_that_applies
 from wagemill.relational.keyed import union_all
 from wagemill.schema import CONTRACTS, EMPLOYEES, PAYROLLS, Table
 from wagemill.sources.dataset import MANIFEST, Dataset, publish
-from wagemill.sources.files import files_of, path_of
+from wagemill.sources.files import path_of
 from wagemill.streaming.runner import current_version
 
 HISTORY = "row_history"
@@ -61,7 +61,7 @@ def follow_versions(
 
 
 def _changes_in(table: Table, before: Dataset, after: Dataset) -> DataFrame:
-    old_files, new_files = (set(files_of(version[table.name])) for version in (before, after))
+    old_files, new_files = (set(version.files(table.name)) for version in (before, after))
     row_id = f"{table.id} AS row_id"
     old, new = (
         after.read(table.name, sorted(files)).selectExpr(row_id, f"struct(*) AS {side}")

@@ -23,6 +23,7 @@ from wagemill.functions.logic import any_of
 from wagemill.relational.keyed import summarize, union_all
 from wagemill.schema import Table, Tables
 from wagemill.sources.dataset import Dataset, publish
+from wagemill.sources.extracts import own_rows, stored_at
 from wagemill.sources.files import Location
 from wagemill.sources.scratch import fresh_folder, materialize, temporary_intermediates
 
@@ -58,14 +59,18 @@ def read_stream(dataset: Dataset, table: Table, files_per_batch: int | None = No
     """
     by_file_system = defaultdict(list)
     for path in dataset.paths(table.name):
-        root, rest = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", path).groups()
+        root, rest = re.fullmatch(r"([^/]*(?://[^/]*)?/)(.*)", stored_at(path)).groups()
         by_file_system[root].append(re.sub(r"[,{}]", r"\\\g<0>", rest))
     # Spark would skip a file that is a week older than the newest it has seen.
-    reader = dataset.spark.readStream.schema(table.struct).option("maxFileAge", "36500d")
+    reader = dataset.spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     patterns = (f"{root}{{{','.join(paths)}}}" for root, paths in sorted(by_file_system.items()))
-    return union_all(map(reader.parquet, patterns))
+    return own_rows(
+        lambda columns: union_all(map(reader.schema(columns).parquet, patterns)),
+        table.struct,
+        dataset.paths(table.name),
+    )
 
 
 def unseen(tables: Tables, batch: DataFrame, seen_table: str, row_id: str) -> DataFrame:
